@@ -73,7 +73,7 @@ def join_in_lanes(
         return rows.join(lookup, keys, how)
 
     # The partition id separates exact copies. Unlike a random number, it is the same on a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salt = F.xxhash64(F.spark_partition_id(), *[name for name, kind in rows.dtypes if "map<" not in kind])
     first_lane = F.lit(0).cast("bigint")
     lanes = F.lit(1).cast("bigint")
     if hot is not None:

@@ -37,7 +37,8 @@ _NULL_MARKER = uuid.uuid4().hex
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine="true", nullValue=_NULL_MARKER)
+    # By default the parser takes U+0000 for a further escape character and drops it.
+    return spark.read.options(**_DIALECT, multiLine="true", nullValue=_NULL_MARKER, charToEscapeQuoteEscaping='"')
 
 
 def trim_header(name: str) -> str:

@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from coursegauge.sources.schemas import SCHEMAS
 
@@ -69,3 +70,15 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     left, right = (sorted(rows, key=lambda row: (_order(_exact_part(row)), _order(row))) for rows in (left, right))
     for one, other in zip(left, right, strict=True):
         assert all(map(_close, one, other)), f"{one} != {other}"
+
+
+def applied(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """The results of a column function for the values, in their order."""
+    frame = spark.createDataFrame(list(enumerate(values)), f"place int, value {kind}").coalesce(1)
+    return [_plain(row["result"]) for row in spark_rows(frame.select(function(frame["value"]).alias("result")))]
+
+
+def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: dict, kind: str = "string") -> None:
+    """The column function turns each key of ``cases`` into its value."""
+    results = dict(zip(cases, applied(spark, function, cases, kind), strict=True))
+    assert results == {given: _plain(expected) for given, expected in cases.items()}
