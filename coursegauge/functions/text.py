@@ -68,17 +68,17 @@ def split_lowered(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The maximal runs of characters other than ASCII white space."""
-    return matches(text, r"\S+")
+    return F.array_remove(F.split(text, r"\s+"), "")
 
 
 def word_count(text: ColumnOrName) -> Column:
     """The number of :func:`words`."""
-    return F.regexp_count(column(text), F.lit(r"\S+"))
+    return F.array_size(words(text))
 
 
 def letter_runs(text: ColumnOrName) -> Column:
     """The lower-cased text's maximal runs of letters."""
-    return matches(lower(text), r"\p{L}+")
+    return F.array_remove(F.split(lower(text), r"\P{L}+"), "")
 
 
 def all_letter_words(text: ColumnOrName) -> Column:
@@ -87,16 +87,6 @@ def all_letter_words(text: ColumnOrName) -> Column:
     return F.coalesce(matches(text, pattern), no_strings())
 
 
-def with_bigrams(tokens: Column) -> Column:
-    """The tokens, followed by each two neighbours joined by a space."""
-
-    def extend(items: Column) -> Column:
-        pairs = F.zip_with(items, F.slice(items, 2, F.size(items)), lambda one, two: F.concat(one, F.lit(" "), two))
-        return F.concat(items, F.slice(pairs, 1, F.greatest(F.size(items) - 1, F.lit(0))))
-
-    return let(F.coalesce(tokens, no_strings()), extend)
-
-
 def token_counts(tokens: ColumnOrName) -> Column:
     """``array<struct<term, tf>>`` of the distinct tokens, counted inside the row without a shuffle."""
 

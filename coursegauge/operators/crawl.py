@@ -13,7 +13,7 @@ from coursegauge.functions.payloads import parse_json
 from coursegauge.functions.text import null_if
 from coursegauge.functions.times import parse_utc_time
 from coursegauge.operators.balance import count_up
-from coursegauge.operators.keyed import last_per_key
+from coursegauge.operators.keyed import last_per_key, stack
 
 CARD_CLASS = "course-card"
 DATA_SCRIPT_ID = "__NEXT_DATA__"
@@ -177,7 +177,7 @@ def latest_reviews(pages: DataFrame) -> DataFrame:
     return _review_rows(newest, F.col("data.items"))
 
 
-def page_manifest(courses: DataFrame, pages: DataFrame, url_template: str) -> DataFrame:
+def review_manifest(courses: DataFrame, pages: DataFrame, url_template: str) -> DataFrame:
     """Every review page of every course, with its URL and whether it has been ``fetched``.
 
     The newest readable first page tells the number of pages; until then only page 1 is known.
@@ -201,6 +201,20 @@ def page_manifest(courses: DataFrame, pages: DataFrame, url_template: str) -> Da
     )
 
 
+def listing_manifest(pages: DataFrame) -> DataFrame:
+    """Per ``kind`` and ``category``, pages 1 to the highest one requested, and whether each was ``fetched``.
+
+    A page counts as fetched only if entries can be read from one of its responses.
+    """
+    readers = {"search": search_entries, "catalog": catalog_entries, "discovery": discovery_entries}
+    readable = F.coalesce(*[F.when(F.col("kind") == kind, read().isNotNull()) for kind, read in readers.items()])
+    requests = pages.select("kind", "category", "page", ((F.col("status") == 200) & readable).alias("fetched"))
+    listings = requests.groupBy("kind", "category").agg(F.max("page").alias("pages"))
+    wanted = count_up(listings, "pages", "page").selectExpr("kind", "category", "int(page) AS page", "FALSE AS fetched")
+    both = stack(wanted, requests.where(F.col("page") >= 1))
+    return both.groupBy("kind", "category", "page").agg(F.max("fetched").alias("fetched"))
+
+
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Successes, throttling and failures per ``source`` and ``hour_start``."""
     throttled = F.col("status").isin(429, 503)

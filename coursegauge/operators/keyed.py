@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from coursegauge.functions.expressions import ColumnOrName
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, pick) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), order).alias("_row"))
-    return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    values = [F.expr(f"{pick}(`{name}`, ({', '.join(order)})) AS `{name}`") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """Per key, the whole row with the lowest ``order``. Null is a key like any other."""
-    return _one_per_key(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Per key, the first row by the ``order`` columns, which must tell a key's rows apart.
+
+    Null is a key like any other.
+    """
+    return _one_per_key(rows, keys, order, "min_by")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """Per key, the whole row with the highest ``order``. Null is a key like any other."""
-    return _one_per_key(rows, keys, order, F.max_by)
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Like :func:`first_per_key`, but the last row."""
+    return _one_per_key(rows, keys, order, "max_by")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegauge.functions.expressions import ColumnOrName
+from coursegauge.operators.balance import hot_keys
 from coursegauge.sources.storage import stage
 
 
@@ -18,23 +19,29 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each named whole-number amount, its sum up to and including the row.
 
-    ``order`` must tell all rows of a group apart. A window would sort each group in one task.
-    Instead the rows are cut into sorted ranges, summed within each range, and shifted by the
-    totals of the group's earlier ranges.
+    ``order`` must tell all rows of a group apart. A window sorts each group in one task, so it is
+    used only after checking that no group is too large for that. Otherwise the rows are cut into
+    sorted ranges, summed within each, and shifted by the totals of the group's earlier ranges.
     """
+    if within and hot_keys(rows, within) is None:
+        return rows.withColumns({name: _sum_so_far(amount, within, order) for name, amount in amounts.items()})
+
     ranged = stage(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
     cell = [*within, "_range"]
     totals = ranged.groupBy(*cell).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     if within:
-        so_far = Window.partitionBy(*within).orderBy("_range")
-        offsets = totals.withColumns({name: F.sum(name).over(so_far) - F.col(name) for name in amounts})
-        shifted = ranged.join(offsets, cell)
+        earlier = {name: _sum_so_far(F.col(name), within, ["_range"]) - F.col(name) for name in amounts}
+        shifted = ranged.join(totals.withColumns(earlier), cell)
     else:
         per_range = {row["_range"]: row for row in totals.collect()}
         shifted = ranged.withColumns({name: _offset(per_range, name) for name in amounts})
-    local = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = shifted.withColumns({name: F.col(name) + F.sum(amount).over(local) for name, amount in amounts.items()})
-    return summed.select(*rows.columns, *amounts)
+    sums = {name: F.col(name) + _sum_so_far(amount, cell, order) for name, amount in amounts.items()}
+    return shifted.withColumns(sums).select(*rows.columns, *amounts)
+
+
+def _sum_so_far(amount: Column, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(window)
 
 
 def _offset(per_range: dict, name: str) -> Column:

@@ -44,6 +44,8 @@ def frequent_words(words: DataFrame, min_share: float, error: float) -> DataFram
         words.withColumn("merge", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
         .groupBy("merge")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("total"))
+        # Without a key, Spark would have to combine no sketches at all for an empty input, and fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
     )
     listed = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))")

@@ -43,7 +43,7 @@ def merge_reviews(spark: SparkSession, source: Source, output: str | None = None
 
 def _merge(table: KeyedTable, snapshot: DataFrame, crawled: DataFrame) -> DataFrame:
     table.upsert(snapshot.withColumn("origin", F.lit("kept")), batch="snapshot")
-    newest = last_per_key(crawled.select(*snapshot.columns, "fetch_id", "pos"), table.keys, F.struct("fetch_id", "pos"))
+    newest = last_per_key(crawled.select(*snapshot.columns, "fetch_id", "pos"), table.keys, "fetch_id", "pos")
     changes = merge_changes(table.read(), newest.select(*snapshot.columns), table.keys)
     table.upsert(changes, batch=f"crawl{len(table.batches())}")
     return table.read()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge.functions.text import split_spaces
-from coursegauge.operators import catalogs
+from coursegauge.operators import aspects, catalogs
+from coursegauge.operators.balance import join_skewed
 from coursegauge.operators.keyed import first_per_key
 from coursegauge.operators.term_table import TermTable
 from coursegauge.operators.tokens import CONTENT_TAGS, Morphology, without_stop_words
@@ -43,9 +44,9 @@ class CourseData(Inputs):
         """Each market review once. Rows with the same ``review_id`` are copies."""
         return self.table("market_reviews", "review_id", *columns).distinct()
 
-    def market_enrolments(self, *columns: str) -> DataFrame:
-        """``user_id`` and ``course_id`` of the enrolments in market courses."""
-        return on_platform(self.table("enrolments", "user_id", "platform", "lecture_id", *columns))
+    def enrolments(self, *columns: str, platform: str = MARKET) -> DataFrame:
+        """``user_id`` and ``course_id`` of the enrolments in one site's courses."""
+        return on_platform(self.table("enrolments", "user_id", "platform", "lecture_id", *columns), platform)
 
     def listing_pages(self, kind: str) -> DataFrame:
         """The fetched listing pages of one kind."""
@@ -78,3 +79,25 @@ class CourseData(Inputs):
         """Remove stop words from ``tokens``, sparing those that are English lexicon terms."""
         spared = TermTable(self.lexicon("en").select("term").distinct(), "spared")
         return without_stop_words(tokenized, "tokens", self.stop_words, spared)
+
+    def market_corpus(self, reviews: DataFrame) -> DataFrame:
+        """``(course_id, tokens)`` without stop words, for the reviews of catalogued market courses."""
+        courses = self.table("market_courses", "id").toDF("course_id").distinct()
+        catalogued = join_skewed(reviews, courses, "course_id", "left_semi")
+        return self.without_stop_words(with_pieces(catalogued)).select("course_id", "tokens")
+
+    @cached_property
+    def _english_weights(self) -> TermTable:
+        return aspects.weight_table(self.lexicon("en", "weight"))
+
+    @cached_property
+    def _korean_weights(self) -> TermTable:
+        return aspects.weight_table(self.lexicon("ko", "weight"))
+
+    def scored_in_english(self, reviews: DataFrame) -> DataFrame:
+        """Add the comment's aspect scores and polarity by the English lexicon's own weights."""
+        return aspects.score_reviews(with_pieces(reviews), self._english_weights)
+
+    def scored_in_korean(self, reviews: DataFrame) -> DataFrame:
+        """Add the comment's aspect scores and polarity by the Korean lexicon's own weights."""
+        return aspects.score_reviews(self.with_content_morphemes(reviews), self._korean_weights)

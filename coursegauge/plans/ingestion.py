@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 
 from coursegauge.operators import crawl
 from coursegauge.operators.balance import spread
+from coursegauge.operators.concurrency import together
 from coursegauge.plans.course_data import ACADEMY_URL, CourseData
 from coursegauge.sources.folders import Outputs, Source
 
 REVIEW_PAGE_URL = f"{ACADEMY_URL}/reviews/%s?pageSize=167&pageNumber=%s"
 
 
+def _ingest(outputs: Outputs, rows: DataFrame, name: str, unreadable: DataFrame) -> DataFrame:
+    written, _ = together(
+        outputs.spark, lambda: outputs.csv(rows, name), lambda: outputs.parquet(unreadable, "unreadable_pages")
+    )
+    return written
+
+
 def ingest_course_search(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn fetched course-search pages into the academy's catalog file."""
     pages = spread(CourseData(spark, source).listing_pages("search"))
-    outputs = Outputs(spark, output)
-    outputs.parquet(crawl.unreadable_pages(pages, crawl.search_entries()), "unreadable_pages")
-    return outputs.csv(crawl.search_courses(pages), "searched_courses")
+    unreadable = crawl.unreadable_pages(pages, crawl.search_entries())
+    return _ingest(Outputs(spark, output), crawl.search_courses(pages), "searched_courses", unreadable)
 
 
 def ingest_catalog_html(
@@ -27,9 +34,8 @@ def ingest_catalog_html(
 ) -> DataFrame:
     """Build the academy catalog, with links and discounts, from saved HTML pages."""
     pages = spread(CourseData(spark, source).listing_pages("catalog"))
-    outputs = Outputs(spark, output)
-    outputs.parquet(crawl.unreadable_pages(pages, crawl.catalog_entries()), "unreadable_pages")
-    return outputs.csv(crawl.catalog_courses(pages, card_class), "catalog_courses")
+    unreadable = crawl.unreadable_pages(pages, crawl.catalog_entries())
+    return _ingest(Outputs(spark, output), crawl.catalog_courses(pages, card_class), "catalog_courses", unreadable)
 
 
 def course_card_links(spark: SparkSession, source: Source, card_class: str = crawl.CARD_CLASS) -> DataFrame:
@@ -40,16 +46,16 @@ def course_card_links(spark: SparkSession, source: Source, card_class: str = cra
 def ingest_review_pages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn fetched review pages into the academy's review file, taking each page's newest fetch."""
     pages = spread(CourseData(spark, source).table("review_pages"))
-    outputs = Outputs(spark, output)
-    outputs.parquet(crawl.unreadable_pages(pages, crawl.review_entries()), "unreadable_pages")
-    return outputs.csv(crawl.latest_reviews(pages), "crawled_reviews")
+    unreadable = crawl.unreadable_pages(pages, crawl.review_entries())
+    return _ingest(Outputs(spark, output), crawl.latest_reviews(pages), "crawled_reviews", unreadable)
 
 
 def ingest_discovery_listings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the market's category listings to a folder per category, and merge those into one table."""
     pages = spread(CourseData(spark, source).listing_pages("discovery").where(F.col("category") != ""))
     outputs = Outputs(spark, output)
-    per_category = outputs.csv(crawl.discovery_listings(pages), "listings_by_category", folder_per="category")
+    listings = crawl.discovery_listings(pages).hint("rebalance", "category")
+    per_category = outputs.csv(listings, "listings_by_category", folder_per="category")
     return outputs.csv(per_category, "listings")
 
 
@@ -59,8 +65,17 @@ def review_page_manifest(
     """List every review page of the academy catalog, and write the missing ones as a work list."""
     data = CourseData(spark, source)
     pages = spread(data.table("review_pages", "fetch_id", "lecture_id", "page", "status", "body"))
-    outputs = Outputs(spark, output)
-    manifest = crawl.page_manifest(data.table("academy_courses", "lecture_id"), pages, url_template)
-    stored = outputs.parquet(manifest, "review_page_manifest")
+    manifest = crawl.review_manifest(data.table("academy_courses", "lecture_id"), pages, url_template)
+    return _with_work_list(manifest, Outputs(spark, output))
+
+
+def listing_page_manifest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """List every page of every listing up to the last one asked for, and write the gaps as a work list."""
+    pages = spread(CourseData(spark, source).table("listing_pages", "kind", "category", "page", "status", "body"))
+    return _with_work_list(crawl.listing_manifest(pages), Outputs(spark, output))
+
+
+def _with_work_list(manifest: DataFrame, outputs: Outputs) -> DataFrame:
+    stored = outputs.parquet(manifest, "page_manifest")
     outputs.csv(stored.where(~F.col("fetched")).drop("fetched"), "pages_to_fetch")
     return stored

@@ -12,7 +12,7 @@ from coursegauge.operators.balance import spread
 from coursegauge.operators.keyed import stack, top_per_key
 from coursegauge.operators.term_table import TermTable
 from coursegauge.plans.course_data import ACADEMY, MARKET, CourseData, with_pieces
-from coursegauge.plans.scorecards import market_totals, score_academy_reviews, score_market_reviews
+from coursegauge.plans.scorecards import market_totals
 from coursegauge.sources.folders import Source
 
 
@@ -20,7 +20,7 @@ def review_aspect_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score each academy review for praise and complaint on the four aspects, and call it good or bad."""
     data = CourseData(spark, source)
     reviews = spread(data.table("academy_reviews", "seq", "lecture_id", "comment"))
-    return score_academy_reviews(data, reviews).select("seq", "lecture_id", *SCORES, "polarity")
+    return data.scored_in_korean(reviews).select("seq", "lecture_id", *SCORES, "polarity")
 
 
 def course_aspect_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,7 +33,7 @@ def aspect_evidence_reviews(spark: SparkSession, source: Source, count: int = 3)
     data = CourseData(spark, source)
     written = data.table("academy_reviews", "seq", "lecture_id", "comment").dropna()
     distinct = written.groupBy("lecture_id", "comment").agg(F.min("seq").alias("seq"))
-    scores = aspects.scores_per_list(score_academy_reviews(data, spread(distinct)), "lecture_id", "seq", "comment")
+    scores = aspects.scores_per_list(data.scored_in_korean(spread(distinct)), "lecture_id", "seq", "comment")
     best = top_per_key(scores, ["lecture_id", "aspect", "polarity"], [F.desc("score"), "seq"], count)
     return best.select("lecture_id", "aspect", "polarity", "rank", "seq", "score", "comment")
 
@@ -64,7 +64,7 @@ def monthly_course_polarity(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each market course's good and bad reviews month by month, with the share good so far."""
     data = CourseData(spark, source)
     reviews = data.table("market_reviews", "review_id", "course_id", "created_at", "comment")
-    scored = score_market_reviews(data, spread(reviews.where("course_id IS NOT NULL AND created_at IS NOT NULL")))
+    scored = data.scored_in_english(spread(reviews.where("course_id IS NOT NULL AND created_at IS NOT NULL")))
     calls = scored.select("review_id", "course_id", F.trunc(utc_date("created_at"), "month").alias("month"), "polarity")
     months = calls.distinct().groupBy("course_id", "month").agg(*aspects.polarity_counts())
     so_far = Window.partitionBy("course_id").orderBy("month")
@@ -81,8 +81,8 @@ def polarity_star_agreement(spark: SparkSession, source: Source) -> DataFrame:
         return labelled.where(F.col("stars").isNotNull())
 
     scored = stack(
-        score_market_reviews(data, rated("market_reviews", "rate", MARKET)),
-        score_academy_reviews(data, rated("academy_reviews", "rating", ACADEMY)),
+        data.scored_in_english(rated("market_reviews", "rate", MARKET)),
+        data.scored_in_korean(rated("academy_reviews", "rating", ACADEMY)),
     )
     counts = scored.groupBy("platform", "stars").agg(*aspects.polarity_counts(), F.expr("count_if(hits = 0) AS without_terms"))
     return counts.withColumn("agreement", F.expr("if(stars >= 4, good, bad) / (good + bad)"))

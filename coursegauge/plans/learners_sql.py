@@ -1,27 +1,28 @@
 """What the learner jobs return, in DuckDB SQL."""
 
-from coursegauge.plans.course_data_sql import MARKET_ENROLMENTS, numbered
+from coursegauge.plans.course_data_sql import ACADEMY_CATALOG, MARKET_ENROLMENTS, numbered, stripped
 from coursegauge.plans.scorecards_sql import MARKET_SCORECARD
 from coursegauge.plans.tags_sql import ENGLISH_TAGS, KOREAN_TAGS, SLOTS
 
 _TAG_LIST = "[topword1, topword2, topword3, topword4, topword5]"
 
 
-def _pairs(tags: str) -> str:
+def _pairs(tags: str, platform: str = "market") -> str:
     return f"""
     SELECT user_id, name, seq, place, nullif(tag, '') AS tag, (3.5 - place / 2)::DOUBLE AS weight
-    FROM ({MARKET_ENROLMENTS}) e JOIN ({numbered(tags, _TAG_LIST, "tag")}) t ON id = lecture_id"""
+    FROM enrolments JOIN ({numbered(tags, _TAG_LIST, "tag")}) t ON id = lecture_id WHERE platform = '{platform}'"""
 
 
-def _profiles(tags: str) -> str:
+def _profiles(tags: str, platform: str = "market") -> str:
     return f"""
     WITH pairs AS (
-        FROM ({_pairs(tags)}) QUALIFY name IS NOT DISTINCT FROM first_value(name) OVER (PARTITION BY user_id ORDER BY seq)),
+        FROM ({_pairs(tags, platform)})
+        QUALIFY name IS NOT DISTINCT FROM first_value(name) OVER (PARTITION BY user_id ORDER BY seq)),
     sums AS (SELECT user_id, name, tag, sum(weight) AS weight, min([seq, place]) AS appeared FROM pairs GROUP BY ALL),
     ordered AS (
         SELECT user_id, name, list(tag ORDER BY weight DESC, appeared, tag) FILTER (tag IS NOT NULL) AS best
         FROM sums GROUP BY user_id, name)
-    SELECT user_id, 'market' AS platform, name, {SLOTS} FROM ordered"""
+    SELECT user_id, '{platform}' AS platform, name, {SLOTS} FROM ordered"""
 
 
 TAG_WEIGHTS = f"""
@@ -32,6 +33,18 @@ PROFILES_BY_EDITOR_TAGS = _profiles("FROM editor_tags")
 
 PROFILES_BY_CATALOG_TAGS = _profiles(f"({ENGLISH_TAGS}) UNION ALL ({KOREAN_TAGS})")
 
+_LISTED_SKILLS = numbered(ACADEMY_CATALOG, "string_split(lower(nullif(skills, 'N/A')), ',')", "piece")
+
+_SKILLS_AS_TAGS = f"""
+SELECT id, {SLOTS} FROM (
+    SELECT lecture_id AS id, list(skill ORDER BY first_place) FILTER (skill != '') AS best
+    FROM ({ACADEMY_CATALOG}) c LEFT JOIN (
+        SELECT lecture_id, {stripped("piece")} AS skill, min(place) AS first_place
+        FROM ({_LISTED_SKILLS}) GROUP BY ALL) s USING (lecture_id)
+    GROUP BY lecture_id)"""
+
+PROFILES_BY_SKILLS = _profiles(_SKILLS_AS_TAGS, "academy")
+
 _CARRIED_TAGS = f"SELECT DISTINCT * FROM (SELECT id AS course_id, unnest({_TAG_LIST}) AS tag FROM editor_tags) WHERE tag != ''"
 
 SUPPLY_AND_DEMAND = f"""

@@ -127,7 +127,10 @@ def chunk_reviews_by_course(
     numbers = stage(with_chunk_numbers(sizes, "course_id", "size", {"chunk": limit, "small_chunk": small_limit}))
     cleaned = reviews.withColumn("comment", strip_commas("comment"))
     chunked = join_skewed(cleaned, numbers.select("course_id", "chunk"), "course_id").select(*reviews.columns, "chunk")
-    written = Outputs(spark, output).csv(chunked, "review_chunks", folder_per="chunk")
+    # Even ranges keep the files few and a course's rows adjacent, yet split the busiest course.
+    ranged = chunked.repartitionByRange("chunk", "course_id", "review_id", F.spark_partition_id())
+    in_order = ranged.sortWithinPartitions("chunk", "course_id")
+    written = Outputs(spark, output).csv(in_order, "review_chunks", folder_per="chunk")
     per_course = written.groupBy("course_id", "chunk").agg(F.count("*").alias("review_rows"), _comment_characters())
     return per_course.join(numbers.select("course_id", "small_chunk"), "course_id").select(
         "course_id", "chunk", "small_chunk", "review_rows", "comment_chars"

@@ -4,97 +4,100 @@ They differ in the site, and in where the lexicon's weights come from: set by ha
 given word vectors, or derived from vectors learned from the reviews themselves.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegauge.operators import aspects, crawl
 from coursegauge.operators.aspects import ASPECTS
-from coursegauge.operators.balance import join_skewed, spread
+from coursegauge.operators.balance import spread
+from coursegauge.operators.concurrency import together
 from coursegauge.operators.embeddings import learn_vectors
 from coursegauge.operators.lexicon import term_weights
 from coursegauge.plans import archive
-from coursegauge.plans.course_data import CourseData, with_pieces
+from coursegauge.plans.course_data import CourseData
 from coursegauge.plans.sentiment import learn_detector
 from coursegauge.plans.vectors import ACADEMY_DIMENSIONS, MARKET_DIMENSIONS
 from coursegauge.sources.folders import Outputs, Source
 from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.storage import stage
 
-MARKET_COLUMNS = ("course_id", *ASPECTS, "rating", "good", "bad")
-ACADEMY_COLUMNS = ("lecture_id", *ASPECTS, "good", "bad", "lecture_type", "rating")
 
+class Layout(NamedTuple):
+    """What a site's scorecard looks like: its course key, its catalog values and its columns."""
+
+    key: str
+    catalog: DataFrame
+    columns: tuple[str, ...]
+
+    @classmethod
+    def market(cls, data: CourseData) -> "Layout":
+        """The market's layout."""
+        catalog = data.market_catalog("avg_rating").withColumnRenamed("avg_rating", "rating")
+        return cls("course_id", catalog, ("course_id", *ASPECTS, "rating", "good", "bad"))
 
-def score_market_reviews(data: CourseData, reviews: DataFrame) -> DataFrame:
-    """Add the eight aspect scores and the polarity by the English lexicon's own weights."""
-    return aspects.score_reviews(with_pieces(reviews), aspects.weight_table(data.lexicon("en", "weight")))
+    @classmethod
+    def academy(cls, courses: DataFrame) -> "Layout":
+        """The academy's layout, for a catalog with one row and a ``star_rate`` per course."""
+        catalog = courses.selectExpr("lecture_id", "'ACADEMY' AS lecture_type", "star_rate AS rating")
+        return cls("lecture_id", catalog, ("lecture_id", *ASPECTS, "good", "bad", "lecture_type", "rating"))
 
+    def rows(self, totals: DataFrame) -> DataFrame:
+        """The scorecard for score totals. Both sides of the join have one row per course."""
+        return aspects.with_ratings(totals).join(self.catalog, self.key).select(*self.columns)
 
-def score_academy_reviews(data: CourseData, reviews: DataFrame) -> DataFrame:
-    """Add the eight aspect scores and the polarity by the Korean lexicon's own weights."""
-    return aspects.score_reviews(data.with_content_morphemes(reviews), aspects.weight_table(data.lexicon("ko", "weight")))
+    def rate(self, scored: DataFrame) -> DataFrame:
+        """The scorecard for scored reviews."""
+        return self.rows(aspects.score_totals(scored, self.key))
 
 
 def market_totals(data: CourseData) -> DataFrame:
     """The score totals of every market course with a review, catalogued or not."""
     reviews = spread(data.table("market_reviews", "course_id", "comment"))
-    return aspects.score_totals(score_market_reviews(data, reviews), "course_id")
+    return aspects.score_totals(data.scored_in_english(reviews), "course_id")
 
 
 def _academy_reviews(data: CourseData) -> DataFrame:
     return spread(data.table("academy_reviews", "lecture_id", "comment"))
 
 
-def _market_ratings(data: CourseData) -> DataFrame:
-    return data.market_catalog("avg_rating").withColumnRenamed("avg_rating", "rating")
-
-
-def _market_rows(totals: DataFrame, ratings: DataFrame) -> DataFrame:
-    return aspects.with_ratings(totals).join(ratings, "course_id").select(*MARKET_COLUMNS)
-
-
-def academy_rows(totals: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Scorecard rows from score totals and a catalog with one row and ``star_rate`` per course."""
-    ratings = catalog.selectExpr("lecture_id", "'ACADEMY' AS lecture_type", "star_rate AS rating")
-    return aspects.with_ratings(totals).join(ratings, "lecture_id").select(*ACADEMY_COLUMNS)
-
-
-def market_scorecard(data: CourseData) -> DataFrame:
+def market_scorecard_rows(data: CourseData) -> DataFrame:
     """The market scorecard by the lexicon's own weights: one scan and one aggregate of the reviews."""
-    return _market_rows(market_totals(data), _market_ratings(data))
+    return Layout.market(data).rows(market_totals(data))
 
 
-def fixed_academy_scorecard(data: CourseData) -> DataFrame:
+def academy_scorecard_rows(data: CourseData) -> DataFrame:
     """The academy scorecard by the lexicon's own weights: one scan and one aggregate of the reviews."""
-    totals = aspects.score_totals(score_academy_reviews(data, _academy_reviews(data)), "lecture_id")
-    return academy_rows(totals, data.academy_catalog("star_rate"))
+    layout = Layout.academy(data.academy_catalog("star_rate"))
+    return layout.rate(data.scored_in_korean(_academy_reviews(data)))
 
 
 def market_scorecard_fixed_weights(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Rate the market's courses from all their reviews, by the English lexicon's own weights."""
-    return Outputs(spark, output).csv(market_scorecard(CourseData(spark, source)), "scorecard")
+    return Outputs(spark, output).csv(market_scorecard_rows(CourseData(spark, source)), "scorecard")
 
 
 def academy_scorecard_fixed_weights(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Rate the academy's courses from all their reviews, by the Korean lexicon's own weights."""
-    return Outputs(spark, output).csv(fixed_academy_scorecard(CourseData(spark, source)), "scorecard")
+    return Outputs(spark, output).csv(academy_scorecard_rows(CourseData(spark, source)), "scorecard")
 
 
-def _totals_by_vectors(
-    tokenized: DataFrame, key: str, lexicon: DataFrame, vectors: DataFrame, weight: str, outputs: Outputs
+def _rate_by_vectors(
+    tokenized: DataFrame, layout: Layout, lexicon: DataFrame, vectors: DataFrame, weight: str, outputs: Outputs
 ) -> DataFrame:
-    """Weigh the lexicon by the vectors, write those weights, and total the reviews' scores by them."""
+    """Weigh the lexicon by the vectors, and write those weights and the scorecard that they give."""
     weights = term_weights(lexicon, vectors).select("term", F.col(weight).alias("weight"))
     weighted = outputs.parquet(lexicon.join(weights, "term"), "term_weights")
-    return aspects.score_totals(aspects.score_reviews(tokenized, aspects.weight_table(weighted)), key)
+    return outputs.csv(layout.rate(aspects.score_reviews(tokenized, aspects.weight_table(weighted))), "scorecard")
 
 
 def scorecard_from_word_vectors(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Rate the academy's courses with term weights taken from existing word vectors."""
     data, outputs = CourseData(spark, source), Outputs(spark, output)
-    catalog, vectors = data.academy_catalog("star_rate"), data.table("word_vectors")
+    layout, vectors = Layout.academy(data.academy_catalog("star_rate")), data.table("word_vectors")
     tokenized = data.with_content_morphemes(_academy_reviews(data))
-    totals = _totals_by_vectors(tokenized, "lecture_id", data.lexicon("ko"), vectors, "weight_others", outputs)
-    return outputs.csv(academy_rows(totals, catalog), "scorecard")
+    return _rate_by_vectors(tokenized, layout, data.lexicon("ko"), vectors, "weight_others", outputs)
 
 
 def academy_scorecard(
@@ -102,22 +105,19 @@ def academy_scorecard(
 ) -> DataFrame:
     """Rate the academy's courses with term weights learned from all its reviews."""
     data, outputs = CourseData(spark, source), Outputs(spark, output)
-    catalog, lexicon = data.academy_catalog("star_rate"), data.lexicon("ko")
+    layout, lexicon = Layout.academy(data.academy_catalog("star_rate")), data.lexicon("ko")
     tokenized = stage(data.with_content_morphemes(_academy_reviews(data)).drop("comment"))
     vectors = outputs.parquet(learn_vectors(tokenized, ACADEMY_DIMENSIONS, seed=seed, method=method), "learned_vectors")
-    totals = _totals_by_vectors(tokenized, "lecture_id", lexicon, vectors, "weight_others", outputs)
-    return outputs.csv(academy_rows(totals, catalog), "scorecard")
+    return _rate_by_vectors(tokenized, layout, lexicon, vectors, "weight_others", outputs)
 
 
 def _learned_market_scorecard(
     data: CourseData, outputs: Outputs, reviews: DataFrame, language: str, method: str, seed: int
 ) -> DataFrame:
-    ratings, lexicon = _market_ratings(data), data.lexicon(language)
-    catalogued = join_skewed(reviews, ratings.select("course_id"), "course_id", "left_semi")
-    tokenized = stage(data.without_stop_words(with_pieces(catalogued)).select("course_id", "tokens"))
+    layout, lexicon = Layout.market(data), data.lexicon(language)
+    tokenized = stage(data.market_corpus(reviews))
     vectors = outputs.parquet(learn_vectors(tokenized, MARKET_DIMENSIONS, seed=seed, method=method), "learned_vectors")
-    totals = _totals_by_vectors(tokenized, "course_id", lexicon, vectors, "weight_with_self", outputs)
-    return outputs.csv(_market_rows(totals, ratings), "scorecard")
+    return _rate_by_vectors(tokenized, layout, lexicon, vectors, "weight_with_self", outputs)
 
 
 def market_scorecard_en(
@@ -128,9 +128,13 @@ def market_scorecard_en(
     reviews = spread(data.table("market_reviews", "review_id", "course_id", "comment", "lang_label"))
     detector = learn_detector(reviews, outputs)
     detected = stage(reviews.withColumn("language", detector.language("comment")).drop("lang_label"))
-    outputs.parquet(detected.select("review_id", "course_id", "language").distinct(), "review_languages")
     english = detected.where(F.col("language") == "en").select("course_id", "comment")
-    return _learned_market_scorecard(data, outputs, english, "en", method, seed)
+    scorecard, _ = together(
+        spark,
+        lambda: _learned_market_scorecard(data, outputs, english, "en", method, seed),
+        lambda: outputs.parquet(detected.select("review_id", "course_id", "language").distinct(), "review_languages"),
+    )
+    return scorecard
 
 
 def market_scorecard_ko(
@@ -146,42 +150,43 @@ def scorecard_from_crawl(spark: SparkSession, source: Source, output: str | None
     """Merge the fetched pages into the academy's reviews and catalog, then rate the courses."""
     data, outputs = CourseData(spark, source), Outputs(spark, output)
     search_pages, review_pages = spread(data.listing_pages("search")), spread(data.table("review_pages"))
-    outputs.parquet(crawl.unreadable_pages(search_pages, crawl.search_entries()), "unreadable_search_pages")
-    outputs.parquet(crawl.unreadable_pages(review_pages, crawl.review_entries()), "unreadable_review_pages")
-    catalog = archive.merge_catalog(spark, source, outputs.folder)
-    reviews = archive.merge_reviews(spark, source, outputs.folder).select("lecture_id", "comment")
-    totals = aspects.score_totals(score_academy_reviews(data, reviews), "lecture_id")
-    return outputs.csv(academy_rows(totals, catalog), "scorecard")
+    catalog, reviews, *_ = together(
+        spark,
+        lambda: archive.merge_catalog(spark, source, outputs.folder),
+        lambda: archive.merge_reviews(spark, source, outputs.folder).select("lecture_id", "comment"),
+        lambda: outputs.parquet(crawl.unreadable_pages(search_pages, crawl.search_entries()), "unreadable_searches"),
+        lambda: outputs.parquet(crawl.unreadable_pages(review_pages, crawl.review_entries()), "unreadable_reviews"),
+    )
+    return outputs.csv(Layout.academy(catalog).rate(data.scored_in_korean(reviews)), "scorecard")
 
 
 class RunningScorecard:
-    """A stored market scorecard that takes in review batches without reading earlier ones again.
+    """A stored scorecard that takes in batches of reviews without reading earlier ones again.
 
     A course's score totals are stored in the same row as its ratings, so one atomic write updates
     the state, updates the scorecard and records the batch.
     """
 
-    def __init__(self, data: CourseData, outputs: Outputs):
-        self.table = KeyedTable(data.spark, outputs.path("running_scorecard"), ["course_id"])
-        self._weights = aspects.weight_table(data.lexicon("en", "weight"))
-        self._ratings = _market_ratings(data).withColumn("catalogued", F.lit(True))
+    def __init__(self, layout: Layout, outputs: Outputs):
+        self._layout = layout
+        self._table = KeyedTable(outputs.spark, outputs.path("running_scorecard"), [layout.key])
 
-    def apply(self, reviews: DataFrame, batch: str) -> bool:
-        """Add a named batch of reviews. Returns False, and changes nothing, if it was applied before."""
-        totals = aspects.score_totals(aspects.score_reviews(with_pieces(reviews), self._weights), "course_id")
-        return self.table.accumulate(totals, self._rate, batch)
+    def apply(self, scored: DataFrame, batch: str) -> bool:
+        """Add a named batch of scored reviews. Returns False, and changes nothing, if it was applied before."""
+        return self._table.accumulate(aspects.score_totals(scored, self._layout.key), self._rate, batch)
 
     def _rate(self, totals: DataFrame) -> DataFrame:
-        return aspects.with_ratings(aspects.merge_totals(totals, "course_id")).join(self._ratings, "course_id", "left")
+        key, catalog = self._layout.key, self._layout.catalog.withColumn("catalogued", F.lit(True))
+        return aspects.with_ratings(aspects.merge_totals(totals, key)).join(catalog, key, "left")
 
     def read(self) -> DataFrame:
         """The current scorecard of the courses that were catalogued when they last got a review."""
-        return self.table.read().where("catalogued").select(*MARKET_COLUMNS)
+        return self._table.read().where("catalogued").select(*self._layout.columns)
 
 
 def apply_review_batch(spark: SparkSession, source: Source, output: str, batch: str) -> DataFrame:
     """Add the source's market reviews, as one named batch, to the running scorecard in the output."""
     data = CourseData(spark, source)
-    scorecard = RunningScorecard(data, Outputs(spark, output))
-    scorecard.apply(spread(data.table("market_reviews", "course_id", "comment")), batch)
+    scorecard = RunningScorecard(Layout.market(data), Outputs(spark, output))
+    scorecard.apply(data.scored_in_english(spread(data.table("market_reviews", "course_id", "comment"))), batch)
     return scorecard.read()

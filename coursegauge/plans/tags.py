@@ -50,19 +50,24 @@ def course_keywords_en(spark: SparkSession, source: Source, output: str | None =
     return _hand_over(lists, Outputs(spark, output))
 
 
-def course_keywords_en_detected(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Collect the distinct keywords of each course whose title reads as English, whatever it declares.
+def _detected_english_courses(data: CourseData, outputs: Outputs) -> DataFrame:
+    """``(seq, id, keywords)`` for every course whose title reads as English and that has a keyword.
 
     The detector learns from the catalog's own titles and declared languages: most declarations
     are right, so they outvote the wrong ones.
     """
-    data, outputs = CourseData(spark, source), Outputs(spark, output)
     courses = spread(first_per_key(data.table("market_courses", "seq", "id", *_FIELDS, "language"), ["id"], "seq"))
     declared = courses.select("title", null_if(lower(strip("language")), "").alias("declared"))
     detector = learn_detector(declared, outputs, "title", "declared")
     english = detector.keep(courses.dropna(subset=list(_FIELDS)), "title", "english")
-    lists = tagging.english_keywords(english, data.stop_words).withColumn("keywords", F.array_distinct("keywords"))
-    return _hand_over(lists, outputs)
+    return tagging.english_keywords(english.drop("language"), data.stop_words)
+
+
+def course_keywords_en_detected(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Collect the distinct keywords of each course whose title reads as English, whatever it declares."""
+    outputs = Outputs(spark, output)
+    lists = _detected_english_courses(CourseData(spark, source), outputs)
+    return _hand_over(lists.withColumn("keywords", F.array_distinct("keywords")), outputs)
 
 
 def course_keywords_ko(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -102,6 +107,13 @@ def course_tags_en(spark: SparkSession, source: Source, output: str | None = Non
     return Outputs(spark, output).csv(english_tags(CourseData(spark, source)), "course_tags")
 
 
+def course_tags_en_detected(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Give five tags to each course whose title reads as English, whatever language it declares."""
+    data, outputs = CourseData(spark, source), Outputs(spark, output)
+    lists = _cleaned(_detected_english_courses(data, outputs))
+    return outputs.csv(tagging.choose_tags(lists, data.word_list("tag_en")), "course_tags")
+
+
 def course_tags_ko(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Give each Korean course five tags: dictionary terms first, then keywords by TF-IDF."""
     return Outputs(spark, output).csv(korean_tags(CourseData(spark, source)), "course_tags")

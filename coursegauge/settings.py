@@ -1,10 +1,14 @@
 """Size limits that decide how work is split. All are read from the Spark session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.coursegauge.rowsPerTask"
 INLINE_TERMS = "spark.coursegauge.inlineTerms"
 TILE_ROWS = "spark.coursegauge.tileRows"
+BATCH_BYTES = "spark.coursegauge.batchBytes"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -22,6 +26,24 @@ def tile_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ROWS, "16384"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """Bytes of landing files that a stream takes in one batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(256 << 30)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def defaults(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session leaves open."""
+    unset = values.keys() - spark.conf.getAll.keys()
+    for key in unset:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -112,17 +112,15 @@ def write_csv(
 ) -> None:
     """Write a CSV dataset in parallel. Every file has a header, so appending is safe too.
 
-    ``folder_per`` gives each value of that column its own folder. The rows are rebalanced for
-    it: small values get one file, and a large one is spread over many tasks.
+    ``folder_per`` gives each value of that column its own folder.
     """
-    writer = rows.hint("rebalance", folder_per).write.partitionBy(folder_per) if folder_per else rows.write
-    writer.options(
+    rows.write.options(
         **_DIALECT,
         **storage.MARK_SUCCESS,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=rows_per_file,
         partitionOverwriteMode="static",
-    ).csv(path, mode=mode)
+    ).save(path, "csv", mode, folder_per)
 
 
 def export_csv(rows: DataFrame, path: str, bom: bool = False, max_rows: int = ROWS_PER_EXPORT) -> DataFrame:

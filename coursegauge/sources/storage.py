@@ -91,9 +91,6 @@ def stage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a block uses them several times. Lost parts are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

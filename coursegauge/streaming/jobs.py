@@ -4,8 +4,7 @@ Each takes static tables from ``source``, streams from ``landing``, and keeps it
 checkpoints in ``output``. Without an ``interval`` it catches up, stops and returns its table.
 
 No job uses a watermark: rows may arrive months late and must still count. The two jobs that
-remove repeats therefore remember one small key per review, and on a cluster they should run on
-the RocksDB state store.
+remove repeats therefore remember one small key per review.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +12,16 @@ from pyspark.sql import functions as F
 
 from coursegauge.functions.ratings import valid_stars
 from coursegauge.functions.times import utc_date, utc_hour
-from coursegauge.operators import aspects, crawl, profiles, thumbnails
+from coursegauge.operators import crawl, profiles, thumbnails
 from coursegauge.operators.keyed import stack
 from coursegauge.operators.sentiment import SentimentModel
 from coursegauge.plans.course_data import MARKET, CourseData, on_platform
-from coursegauge.plans.scorecards import academy_rows, score_academy_reviews
+from coursegauge.plans.scorecards import Layout, RunningScorecard
 from coursegauge.plans.sentiment import academy_features
 from coursegauge.sources.folders import Source
 from coursegauge.sources.schemas import TAG_SLOTS
 from coursegauge.sources.storage import cached
-from coursegauge.streaming.runs import StreamRun
+from coursegauge.streaming.runs import StreamRun, drop_repeats
 
 
 def follow_review_pages(
@@ -35,7 +34,7 @@ def follow_review_pages(
     # The state holds a digest of each review rather than its text.
     exact = F.struct(*reviews.drop("created_at").columns, F.unix_micros("created_at"))
     digested = reviews.withColumn("digest", F.unhex(F.sha2(F.to_json(exact), 256)))
-    run.append(digested.dropDuplicates(["digest"]).drop("digest"), "reviews")
+    run.append(drop_repeats(digested, "digest").drop("digest"), "reviews")
     run.append(crawl.unreadable_pages(pages, crawl.review_entries()), "unreadable_pages")
     run.wait()
     return run.appended("reviews")
@@ -57,12 +56,11 @@ def follow_review_sentiment(
 def follow_course_scorecard(
     spark: SparkSession, source: Source, output: str, landing: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep the academy scorecard current while reviews land. The state is 26 numbers per course."""
+    """Keep the academy scorecard current while reviews land."""
     data, run = CourseData(spark, source), StreamRun(spark, landing, output, interval)
-    catalog = data.academy_catalog("star_rate")
-    scored = score_academy_reviews(data, run.read("academy_reviews", "lecture_id", "comment"))
-    totals = aspects.score_totals(scored, "lecture_id")
-    scorecard = run.upsert(totals, "scorecard", ["lecture_id"], finish=lambda changed: academy_rows(changed, catalog))
+    scorecard = RunningScorecard(Layout.academy(data.academy_catalog("star_rate")), run.outputs)
+    reviews = run.read("academy_reviews", "lecture_id", "comment")
+    run.each_batch(reviews, "scorecard", lambda rows, batch: scorecard.apply(data.scored_in_korean(rows), batch))
     run.wait()
     return scorecard.read()
 
@@ -97,7 +95,7 @@ def follow_daily_review_counts(
         valid_stars("rate").isNotNull().cast("int").alias("rated"),
         valid_stars("rate").alias("rate_sum"),
     )
-    run.each_batch(slim.dropDuplicates(["review_id"]), "daily_review_counts", add)
+    run.each_batch(drop_repeats(slim, "review_id"), "daily_review_counts", add)
     run.wait()
     return days.read().select("day", "category", "reviews", "with_comment", "mean_rate")
 
@@ -126,10 +124,14 @@ def follow_learner_profiles(
     interests, learners = run.table("interests", profiles.INTEREST_KEYS), run.table("learner_profiles", ["user_id"])
 
     def add(enrolments: DataFrame, batch: str) -> bool:
-        with cached(profiles.interests(enrolments, weights)) as added:
-            interests.accumulate(added, profiles.merge_interests, batch)
-            changed = interests.read(matching=added.select("user_id").distinct())
-            return learners.upsert(profiles.top_tags(changed, MARKET), batch)
+        current = profiles.interests(enrolments, weights)
+        if interests.batches():
+            stored = interests.read(matching=enrolments.select("user_id").distinct())
+            current = profiles.merge_interests(stack(stored, current))
+        # The sums are written last, so a batch that is replayed after a stop is not yet in them.
+        with cached(current):
+            learners.upsert(profiles.top_tags(current, MARKET), batch)
+            return interests.upsert(current, batch)
 
     run.each_batch(on_platform(run.read("enrolments")).drop("enrolled_at"), "learner_profiles", add)
     run.wait()

@@ -1,15 +1,24 @@
 """Reading a landing folder as a stream, and running a job's queries against its output folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coursegauge import settings
 from coursegauge.sources.folders import Outputs
 from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import declared
 
-MAX_BATCH_BYTES = "spark.coursegauge.maxBatchBytes"
+# State grows with the number of reviews or courses, so it is kept on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -18,6 +27,20 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, however late its repeats arrive.
+
+    Streaming deduplication has no step before its shuffle, so all copies of a row would meet in
+    one task. Thinning them out batch by batch first leaves that task only a few.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 class StreamRun:
     """One start of a streaming job.
 
@@ -37,8 +60,8 @@ class StreamRun:
     def read(self, table: str, *columns: str) -> DataFrame:
         """The landing files of a table as a stream with its declared schema."""
         reader = self.spark.readStream.schema(declared(table, *columns))
-        batch_bytes = self.spark.conf.get(MAX_BATCH_BYTES, str(256 << 30))
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(f"{self.landing}/{table}")
+        bounded = reader.option("maxBytesPerTrigger", settings.batch_bytes(self.spark))
+        return bounded.parquet(f"{self.landing}/{table}", recursiveFileLookup=True)
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A keyed table in the output folder."""
@@ -53,7 +76,8 @@ class StreamRun:
                 rows.write.save(format="noop", mode="append")
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**self._trigger)
-        self._queries.append(writer.start(checkpointLocation=self.outputs.path(f"checkpoints/{name}")))
+        with settings.defaults(self.spark, _STATE_ON_DISK):
+            self._queries.append(writer.start(checkpointLocation=self.outputs.path(f"checkpoints/{name}")))
 
     def upsert(self, stream: DataFrame, name: str, keys: Sequence[str], finish: Transform = _unchanged) -> KeyedTable:
         """Start keeping a table current with a streaming aggregate; ``finish`` completes each batch."""

@@ -42,11 +42,6 @@ def test_splitting(spark):
     assert_maps(spark, text.strip_commas, {"a,b，c,": "ab，c", None: None})
 
 
-def test_bigrams(spark):
-    cases = {"a b c": ["a", "b", "c", "a b", "b c"], "a": ["a"], "": [], None: []}
-    assert_maps(spark, lambda value: text.with_bigrams(text.words(value)), cases)
-
-
 @given(st.lists(st.lists(st.sampled_from(["a", "b", "가", ""])), min_size=10))
 def test_token_counts_equal_a_counter(spark, lists):
     counted = applied(spark, text.token_counts, lists, "array<string>")
