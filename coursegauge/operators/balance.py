@@ -11,7 +11,7 @@ from coursegauge import settings
 MAX_HOT_KEYS = 4096
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
-_SMALLEST_USEFUL_PIECE = 48 << 10
+_SMALLEST_USEFUL_PIECE = 256 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
