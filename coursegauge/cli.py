@@ -85,8 +85,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the job's datasets go")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name == "source":
-                hint = "a folder of input tables; may be repeated, and the first one that has a table wins"
-                command.add_argument("--input", dest="source", action="append", required=True, metavar="FOLDER", help=hint)
+                command.add_argument(
+                    "--input",
+                    dest="source",
+                    action="append",
+                    required=True,
+                    metavar="FOLDER",
+                    help="a folder of input tables; may be repeated, and the first one that has a table wins",
+                )
             elif parameter.name not in ("spark", "output"):
                 _add_option(command, parameter)
     return parser

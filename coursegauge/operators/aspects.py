@@ -4,7 +4,7 @@ A review gets eight scores, one per aspect and polarity. Their minimum, maximum
 course can be merged, so the same totals serve batch, incremental and streaming scorecards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,12 @@ def score_reviews(reviews: DataFrame, weights: TermTable, tokens: str = "tokens"
     kept = [name for name in reviews.columns if name != tokens]
     hits = f"sort_array(filter(coalesce({tokens}, array()), token -> {weights.has('token')}))"
     add_hit = f"(sums, hit) -> zip_with(sums, {weights.get('hit')}, (total, weight) -> total + weight)"
+    sums = f"aggregate(_hits, array_repeat(0D, {len(SCORES)}), {add_hit})"
     praise, complaint = (" + ".join(f"{aspect}_{polarity}" for aspect in ASPECTS) for polarity in POLARITIES)
     return (
         weights.attach(reviews, tokens)
         .selectExpr("*", f"{hits} AS _hits")
-        .selectExpr(*kept, "size(_hits) AS hits", f"aggregate(_hits, array_repeat(0D, {len(SCORES)}), {add_hit}) AS _sums")
+        .selectExpr(*kept, "size(_hits) AS hits", f"{sums} AS _sums")
         .selectExpr(*kept, "hits", *[f"_sums[{index}] AS {score}" for index, score in enumerate(SCORES)])
         .selectExpr("*", f"if(({complaint}) - ({praise}) < {TOLERANCE}, 1, -1) AS polarity")
     )
@@ -63,36 +64,41 @@ def merge_totals(totals: DataFrame, key: str, *extra: Column) -> DataFrame:
     return totals.groupBy(key).agg(*statistics, F.sum("good").alias("good"), F.sum("bad").alias("bad"), *extra)
 
 
-def _bounds_and_mean(score: str) -> tuple[Column, Column, Column]:
-    return F.col(f"{score}_min"), F.col(f"{score}_max"), F.expr(f"{score}_sum / (good + bad)")
+def _range_and_mean(score: str) -> str:
+    return f"{score}_min AS min_score, {score}_max AS max_score, {score}_sum / (good + bad) AS mean_score"
 
 
-def _scaled(score: str) -> Column:
-    low, high, mean = _bounds_and_mean(score)
-    return scaled_mean(mean, low, high)
+def _scaled(statistics: Column | DataFrame) -> Column:
+    return scaled_mean(statistics["mean_score"], statistics["min_score"], statistics["max_score"])
 
 
 def with_ratings(totals: DataFrame) -> DataFrame:
     """Add a rating from 1 to 5 per aspect to rows of :func:`score_totals`."""
-    return totals.withColumns({name: aspect_rating(_scaled(f"{name}_pos"), _scaled(f"{name}_neg")) for name in ASPECTS})
 
+    def scaled_means(polarity: str) -> Column:
+        statistics = ", ".join(f"struct({_range_and_mean(f'{aspect}_{polarity}')})" for aspect in ASPECTS)
+        return F.transform(F.expr(f"array({statistics})"), _scaled)
 
-def _row_per_list(values: Sequence[str]) -> Column:
-    """A generator of eight rows; ``{0}`` in each SQL value stands for the list's score column."""
+    rated = totals.withColumn("_ratings", F.zip_with(scaled_means("pos"), scaled_means("neg"), aspect_rating))
+    named = [f"_ratings[{index}] AS {aspect}" for index, aspect in enumerate(ASPECTS)]
+    return rated.selectExpr("* EXCEPT (_ratings)", *named)
+
+
+def _row_per_list(values: Callable[[str], str]) -> Column:
+    """A generator of eight rows: each list's aspect and polarity, and SQL ``values`` of its score."""
     rows = [
-        f"struct('{aspect}' AS aspect, '{polarity}' AS polarity, {', '.join(values).format(score)})"
-        for (aspect, polarity), score in zip(LISTS, SCORES, strict=True)
+        f"struct('{aspect}' AS aspect, '{polarity}' AS polarity, {values(f'{aspect}_{polarity}')})"
+        for aspect, polarity in LISTS
     ]
     return F.expr(f"inline(array({', '.join(rows)}))")
 
 
 def statistics_per_list(totals: DataFrame, key: str) -> DataFrame:
     """Rows of :func:`score_totals` in long form: the range and mean of each aspect and polarity."""
-    values = ["good + bad AS reviews", "{0}_min AS min_score", "{0}_max AS max_score", "{0}_sum / (good + bad) AS mean_score"]
-    long = totals.select(key, _row_per_list(values))
-    return long.withColumn("scaled_mean", scaled_mean(F.col("mean_score"), F.col("min_score"), F.col("max_score")))
+    long = totals.select(key, _row_per_list(lambda score: f"good + bad AS reviews, {_range_and_mean(score)}"))
+    return long.withColumn("scaled_mean", _scaled(long))
 
 
 def scores_per_list(scored: DataFrame, *kept: str) -> DataFrame:
     """Scored reviews in long form: a row per aspect and polarity with a ``score`` above zero."""
-    return scored.select(*kept, _row_per_list(["{0} AS score"])).where(F.col("score") > 0)
+    return scored.select(*kept, _row_per_list(lambda score: f"{score} AS score")).where(F.col("score") > 0)

@@ -1,17 +1,19 @@
 """Keeping tasks evenly loaded: joins on hot keys, and inputs that come in too few pieces."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge import settings
+from coursegauge.sources.storage import stage
 
 # A key outside the most frequent 4,096 holds less than that share of the rows and needs no split.
 MAX_HOT_KEYS = 4096
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
-_SMALLEST_USEFUL_PIECE = 256 << 10
+_SMALLEST_USEFUL_PIECE = 64 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,6 +27,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read again: staged if computing them takes a shuffle."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return stage(rows) if re.search(r"(?m)^[ :+-]*(Aggregate|Join|Window)\b", plan) else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small scan among idle cores before costly text work. Large scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -53,12 +61,12 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     A lookup within the broadcast threshold is left to Spark, which then shuffles nothing. A
     larger one goes through :func:`join_in_lanes`. Adaptive execution cannot be relied on for
     that, because it does not split a join that follows or feeds an aggregate on the same key.
-    Finding the hot keys takes one more pass over the key columns, so stage ``rows`` first if
-    they are costly to compute.
+    Finding the hot keys takes one more pass over the key columns.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
+    rows = rereadable(rows)
     return join_in_lanes(rows, lookup, keys, hot_keys(rows, keys), how)
 
 

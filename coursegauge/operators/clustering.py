@@ -29,8 +29,9 @@ def _features(vectors: DataFrame) -> DataFrame:
     """MLlib sparse vectors over the commonest terms, built without leaving the JVM."""
     vocabulary = stage(top_by_count(vectors.select("term", "df").distinct(), "term", "df", MAX_TERMS).drop("df"))
     entry = F.when(F.col("rank").isNotNull(), F.struct((F.col("rank") - 1).alias("index"), "score"))
-    listed = join_skewed(vectors, vocabulary, "term", "left").groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("e"))
-    stored = f"struct(0 AS type, {vocabulary.count()} AS size, e.index AS indices, e.score AS values)"
+    indexed = join_skewed(vectors, vocabulary, "term", "left")
+    listed = indexed.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    stored = f"struct(0 AS type, {vocabulary.count()} AS size, entries.index AS indices, entries.score AS values)"
     parsed = F.from_json(F.expr(f"to_json(struct({stored} AS features))"), StructType().add("features", VectorUDT()))
     return stage(listed.select("id", parsed["features"].alias("features")).sortWithinPartitions("id"))
 

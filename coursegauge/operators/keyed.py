@@ -10,7 +10,8 @@ from coursegauge.functions.expressions import ColumnOrName
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    values = [F.expr(f"{pick}(`{name}`, ({', '.join(order)})) AS `{name}`") for name in rows.columns if name not in keys]
+    position = f"({', '.join(order)})"
+    values = [F.expr(f"{pick}(`{name}`, {position}) AS `{name}`") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*values).select(*rows.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegauge.functions.expressions import ColumnOrName
-from coursegauge.operators.balance import hot_keys
+from coursegauge.operators.balance import hot_keys, rereadable
 from coursegauge.sources.storage import stage
 
 
@@ -23,8 +23,10 @@ def running_totals(
     used only after checking that no group is too large for that. Otherwise the rows are cut into
     sorted ranges, summed within each, and shifted by the totals of the group's earlier ranges.
     """
-    if within and hot_keys(rows, within) is None:
-        return rows.withColumns({name: _sum_so_far(amount, within, order) for name, amount in amounts.items()})
+    if within:
+        rows = rereadable(rows)
+        if hot_keys(rows, within) is None:
+            return rows.withColumns({name: _sum_so_far(amount, within, order) for name, amount in amounts.items()})
 
     ranged = stage(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
     cell = [*within, "_range"]

@@ -52,7 +52,9 @@ class Recommender(NamedTuple):
     def learn(cls, paths: DataFrame, neighbourhood: int = 30, span: int = 5) -> "Recommender":
         """Associate each course with those that its learners most often took shortly before or after."""
         learners = count_per_key(paths, "course_id", "learners")
-        both_ways = moves(paths, span).selectExpr("weight", "stack(2, source, target, target, source) AS (course_id, target)")
+        both_ways = moves(paths, span).selectExpr(
+            "weight", "stack(2, source, target, target, source) AS (course_id, target)"
+        )
         together = both_ways.groupBy("course_id", "target").agg(F.sum("weight").alias("weight"))
         order = [F.desc("weight"), F.xxhash64("course_id", "target")]
         strongest = top_per_key(together, ["course_id"], order, neighbourhood).join(learners, "course_id")
@@ -69,7 +71,8 @@ class Recommender(NamedTuple):
         however many of them they have taken already.
         """
         taken = paths.select("user_id", "course_id")
-        associated = join_skewed(taken, self.associations, "course_id").selectExpr("user_id", "target AS course_id", "score")
+        followed = join_skewed(taken, self.associations, "course_id")
+        associated = followed.selectExpr("user_id", "target AS course_id", "score")
         needed = taken.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
         popular = join_skewed(count_up(needed, "needed", "rank"), self.popularity, "rank")
         candidates = (

@@ -54,6 +54,9 @@ def pretrained_class(
     Each Python worker loads the model once and runs it on one thread, since Spark already runs
     a task per core.
     """
-    files = spark.sparkContext.broadcast([_file_bytes(spark, f"{model}/{name}") for name in ("model.onnx", "tokenizer.json")])
-    classify = predict_batch_udf(lambda: _load(*files.value, max_tokens), return_type=IntegerType(), batch_size=batch_size)
+    contents = [_file_bytes(spark, f"{model}/{name}") for name in ("model.onnx", "tokenizer.json")]
+    files = spark.sparkContext.broadcast(contents)
+    classify = predict_batch_udf(
+        lambda: _load(*files.value, max_tokens), return_type=IntegerType(), batch_size=batch_size
+    )
     return classify(F.coalesce(text, F.lit("")))

@@ -17,7 +17,8 @@ def skill_sets(courses: DataFrame) -> DataFrame:
 
 def skill_counts(sets: DataFrame) -> DataFrame:
     """The number of ``courses`` per ``skill``."""
-    return sets.select(F.explode("skills").alias("skill"), "courses").groupBy("skill").agg(F.sum("courses").alias("courses"))
+    taught = sets.select(F.explode("skills").alias("skill"), "courses")
+    return taught.groupBy("skill").agg(F.sum("courses").alias("courses"))
 
 
 def pair_counts(sets: DataFrame) -> DataFrame:

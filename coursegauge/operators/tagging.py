@@ -47,10 +47,11 @@ def slot_columns(tag: str, first_rank: int = 1) -> list[Column]:
 def choose_tags(lists: DataFrame, dictionary: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Five tags per document: its dictionary terms in text order, then other keywords by TF-IDF.
 
-    ``lists`` is as :func:`keyword_scores` takes it, and ``dictionary`` has distinct ``term``s.
+    ``lists`` is as :func:`keyword_scores` takes it, and ``dictionary`` has a ``term`` column.
     """
     scored = keyword_scores(lists, keys).where(F.col("pos").isNotNull())
-    marked = join_skewed(scored, dictionary.select("term", F.lit(True).alias("preferred")), "term", "left")
+    preferred = dictionary.select("term").distinct().withColumn("preferred", F.lit(True))
+    marked = join_skewed(scored, preferred, "term", "left")
     by_score = F.when(F.col("preferred").isNull(), comparable("score"))
     order = [F.col("term").isNull(), by_score.desc_nulls_first(), "seq", "pos"]
     return top_per_key(marked, keys, order, len(TAG_SLOTS)).groupBy(*keys).agg(*slot_columns("term"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from coursegauge.operators import catalogs, crawl
 from coursegauge.operators.balance import join_skewed, spread
-from coursegauge.operators.keyed import stack
+from coursegauge.operators.concurrency import together
+from coursegauge.operators.keyed import count_per_key, stack
 from coursegauge.plans.course_data import ACADEMY, ACADEMY_URL, MARKET, MARKET_URL, CourseData
 from coursegauge.sources.folders import Outputs, Source
 from coursegauge.sources.storage import stage
@@ -28,14 +29,25 @@ def catalog_level_enrichment(spark: SparkSession, source: Source, output: str |
     A course appears once per listing that names a level, and not at all without one.
     """
     data, outputs = CourseData(spark, source), Outputs(spark, output)
-    courses = data.table("market_courses", *catalogs.DISPLAY_COLUMNS, "course_url")
-    listings = crawl.discovery_listings(spread(data.listing_pages("discovery")))
-    trimmed = catalogs.for_display(courses, MARKET_URL)
-    outputs.csv(trimmed, "trimmed_catalog")
-    joined = stage(join_skewed(trimmed, listings.select("id", "image_url", "instructional_level"), "id", "left"))
-    after_join, with_level = joined.selectExpr("count(*)", "count(instructional_level)").first()
-    enriched = outputs.csv(joined.where(F.col("instructional_level").isNotNull()), "enriched_catalog")
-    outputs.report(rows_before_join=courses.count(), rows_after_join=after_join, rows_with_level=with_level)
+    courses = catalogs.for_display(data.table("market_courses", *catalogs.DISPLAY_COLUMNS, "course_url"), MARKET_URL)
+    parsed = crawl.discovery_listings(spread(data.listing_pages("discovery")))
+    listings = stage(parsed.select("id", "image_url", "instructional_level"))
+    with_level = join_skewed(courses, listings.where(F.col("instructional_level").isNotNull()), "id")
+
+    # The figures describe a left join, and follow from the rows per id on either side.
+    listed = listings.groupBy("id").agg(F.count("*").alias("listed"), F.count("instructional_level").alias("levels"))
+    per_id = count_per_key(courses, "id", "repeats").join(listed, "id", "left")
+    figures = per_id.selectExpr(
+        "sum(repeats) AS rows_before_join",
+        "sum(repeats * coalesce(listed, 1)) AS rows_after_join",
+        "sum(repeats * levels) AS rows_with_level",
+    )
+    enriched, *_ = together(
+        spark,
+        lambda: outputs.csv(with_level, "enriched_catalog"),
+        lambda: outputs.csv(courses, "trimmed_catalog"),
+        lambda: outputs.report(**figures.fillna(0).first().asDict()),
+    )
     return enriched
 
 
@@ -72,7 +84,7 @@ def catalog_review_reconciliation(spark: SparkSession, source: Source) -> DataFr
         .groupBy("course_id")
         .agg(F.count_distinct(F.when(F.col("comment").isNotNull(), F.col("review_id"))).alias("collected"))
     )
-    claims = data.market_catalog("num_comments").selectExpr("course_id", "num_comments AS claimed", "TRUE AS catalogued")
+    claims = data.market_catalog("num_comments").toDF("course_id", "claimed").withColumn("catalogued", F.lit(True))
     difference = F.col("collected") - F.col("claimed")
     state = (
         F.when(F.col("catalogued").isNull(), "uncatalogued")

@@ -54,7 +54,8 @@ class CourseData(Inputs):
 
     def word_list(self, name: str, *columns: str) -> DataFrame:
         """The terms of one word list."""
-        return self.table("word_lists", "term", "list_name", *columns).where(F.col("list_name") == name).drop("list_name")
+        rows = self.table("word_lists", "term", "list_name", *columns)
+        return rows.where(F.col("list_name") == name).drop("list_name")
 
     def lexicon(self, language: str, *columns: str) -> DataFrame:
         """The aspect terms of one language."""

@@ -57,4 +57,5 @@ def morphemes(rows: str, text: str) -> str:
 
 
 ACADEMY_WORDS = f"""
-SELECT seq, lecture_id, rating, morpheme AS word FROM ({morphemes("FROM academy_reviews", "comment")}) WHERE {IS_CONTENT}"""
+SELECT seq, lecture_id, rating, morpheme AS word
+FROM ({morphemes("FROM academy_reviews", "comment")}) WHERE {IS_CONTENT}"""

@@ -41,7 +41,8 @@ def aspect_evidence_reviews(spark: SparkSession, source: Source, count: int = 3)
 def category_scorecard_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise the market scorecard by subcategory, by category and overall, weighted by reviews."""
     data = CourseData(spark, source)
-    courses = aspects.with_ratings(market_totals(data)).join(data.market_catalog("category", "subcategory"), "course_id")
+    categories = data.market_catalog("category", "subcategory")
+    courses = aspects.with_ratings(market_totals(data)).join(categories, "course_id")
     groups = courses.rollup("category", "subcategory").agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'subcategory' WHEN 1 THEN 'category' ELSE 'all' END AS grain"),
         F.expr("count(*) AS courses"),
@@ -64,7 +65,7 @@ def monthly_course_polarity(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each market course's good and bad reviews month by month, with the share good so far."""
     data = CourseData(spark, source)
     reviews = data.table("market_reviews", "review_id", "course_id", "created_at", "comment")
-    scored = data.scored_in_english(spread(reviews.where("course_id IS NOT NULL AND created_at IS NOT NULL")))
+    scored = data.scored_in_english(reviews.where("course_id IS NOT NULL AND created_at IS NOT NULL"))
     calls = scored.select("review_id", "course_id", F.trunc(utc_date("created_at"), "month").alias("month"), "polarity")
     months = calls.distinct().groupBy("course_id", "month").agg(*aspects.polarity_counts())
     so_far = Window.partitionBy("course_id").orderBy("month")
@@ -84,7 +85,8 @@ def polarity_star_agreement(spark: SparkSession, source: Source) -> DataFrame:
         data.scored_in_english(rated("market_reviews", "rate", MARKET)),
         data.scored_in_korean(rated("academy_reviews", "rating", ACADEMY)),
     )
-    counts = scored.groupBy("platform", "stars").agg(*aspects.polarity_counts(), F.expr("count_if(hits = 0) AS without_terms"))
+    without_terms = F.count_if(F.col("hits") == 0).alias("without_terms")
+    counts = scored.groupBy("platform", "stars").agg(*aspects.polarity_counts(), without_terms)
     return counts.withColumn("agreement", F.expr("if(stars >= 4, good, bad) / (good + bad)"))
 
 

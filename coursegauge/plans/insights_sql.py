@@ -39,7 +39,8 @@ _REVIEWS_BY_INSTRUCTOR = f"""
 SELECT instructor_url, course_id, comment FROM market_reviews JOIN ({MARKET_CATALOG}) c ON id = course_id"""
 
 INSTRUCTOR_SCORECARD = f"""
-SELECT * FROM (SELECT instructor_url, count(DISTINCT course_id) AS courses FROM ({_REVIEWS_BY_INSTRUCTOR}) GROUP BY ALL) c
+SELECT *
+FROM (SELECT instructor_url, count(DISTINCT course_id) AS courses FROM ({_REVIEWS_BY_INSTRUCTOR}) GROUP BY ALL) c
 JOIN ({rated(scored_market(_REVIEWS_BY_INSTRUCTOR), "instructor_url")}) r USING (instructor_url)"""
 
 MONTHLY_POLARITY = f"""

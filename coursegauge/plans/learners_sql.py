@@ -45,7 +45,8 @@ SELECT id, {SLOTS} FROM (
 
 PROFILES_BY_SKILLS = _profiles(_SKILLS_AS_TAGS, "academy")
 
-_CARRIED_TAGS = f"SELECT DISTINCT * FROM (SELECT id AS course_id, unnest({_TAG_LIST}) AS tag FROM editor_tags) WHERE tag != ''"
+_CARRIED_TAGS = f"""
+SELECT DISTINCT * FROM (SELECT id AS course_id, unnest({_TAG_LIST}) AS tag FROM editor_tags) WHERE tag != ''"""
 
 SUPPLY_AND_DEMAND = f"""
 SELECT tag, count(DISTINCT course_id) AS courses, count(seq) AS enrolment_count, count(DISTINCT user_id) AS learners,
@@ -59,7 +60,8 @@ FROM (SELECT tag, user_id, unnest([year(make_timestamp(epoch_us(enrolled_at)))::
 WHERE period IS NOT NULL GROUP BY tag, period"""
 
 _RANKED_PER_TAG = f"""
-SELECT tag, (row_number() OVER (PARTITION BY tag ORDER BY round(overall, 9) DESC, reviews DESC, course_id))::INT AS rank,
+SELECT tag,
+       (row_number() OVER (PARTITION BY tag ORDER BY round(overall, 9) DESC, reviews DESC, course_id))::INT AS rank,
        course_id, overall, reviews
 FROM ({_CARRIED_TAGS}) t JOIN (
     SELECT course_id, (level + teaching_quality + reference + practice) / 4 AS overall, good + bad AS reviews

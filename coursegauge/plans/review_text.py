@@ -29,7 +29,8 @@ def market_review_tokens(spark: SparkSession, source: Source) -> DataFrame:
 def korean_morphemes(spark: SparkSession, source: Source) -> DataFrame:
     """Cut each academy review into tagged morphemes, and pick out its content words."""
     data = CourseData(spark, source)
-    return data.morphology.with_analysis(spread(data.table("academy_reviews", "seq", "comment")), "comment").drop("comment")
+    reviews = spread(data.table("academy_reviews", "seq", "comment"))
+    return data.morphology.with_analysis(reviews, "comment").drop("comment")
 
 
 def _academy_documents(data: CourseData, key: str) -> DataFrame:
@@ -40,7 +41,8 @@ def _academy_documents(data: CourseData, key: str) -> DataFrame:
 def course_review_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all words of each academy course's reviews by TF-IDF, ordered by course and best first."""
     scores = tfidf.best_score_per_group(_academy_documents(CourseData(spark, source), "lecture_id"), "lecture_id")
-    ranked = with_rank(scores.withColumn("level", comparable("score")), [F.desc("level"), "term"], within=["lecture_id"])
+    compared = scores.withColumn("compared", comparable("score"))
+    ranked = with_rank(compared, [F.desc("compared"), "term"], within=["lecture_id"])
     rows = ranked.selectExpr("lecture_id", "term AS word", "score AS tfidf_value", "int(rank) AS rank")
     return rows.orderBy("lecture_id", "rank")
 

@@ -12,7 +12,8 @@ WITH lists AS (
            coalesce((SELECT list(term) FROM aspect_lexicon WHERE language = 'en'), []) AS spared),
 split AS (SELECT DISTINCT review_id, coalesce(string_split(comment, ' '), []) AS pieces FROM market_reviews)
 SELECT review_id,
-       list_filter(pieces, lambda piece: NOT list_contains(stop, lower(piece)) OR list_contains(spared, piece)) AS tokens,
+       list_filter(pieces,
+                   lambda piece: NOT list_contains(stop, lower(piece)) OR list_contains(spared, piece)) AS tokens,
        (len(pieces) - len(tokens))::INT AS removed
 FROM split, lists"""
 
@@ -30,7 +31,8 @@ WITH counts AS (
 best AS (
     SELECT lecture_id, word, max(tf * ln(((SELECT count(comment) FROM academy_reviews) + 1) / (df + 1))) AS tfidf_value
     FROM counts WHERE lecture_id IS NOT NULL GROUP BY lecture_id, word)
-SELECT *, (row_number() OVER (PARTITION BY lecture_id ORDER BY round(tfidf_value, 9) DESC, word))::INT AS rank FROM best"""
+SELECT *, (row_number() OVER (PARTITION BY lecture_id ORDER BY round(tfidf_value, 9) DESC, word))::INT AS rank
+FROM best"""
 
 EXACT_WORD_COUNTS = rf"""
 SELECT word, count(*) AS occurrences

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegauge.functions.text import strip_commas
-from coursegauge.operators.balance import join_skewed, spread
+from coursegauge.operators.balance import join_skewed
 from coursegauge.operators.chunking import with_chunk_numbers
 from coursegauge.operators.keyed import below_maximum, count_per_key, stack
 from coursegauge.operators.ordering import with_rank
@@ -23,7 +23,7 @@ def validate_market_reviews(spark: SparkSession, source: Source, output: str | N
     data, outputs = CourseData(spark, source), Outputs(spark, output)
     reviews = data.table("market_reviews")
     distinct = reviews.groupBy(*reviews.columns).agg(F.count("*").alias("copies"))
-    catalog = data.market_catalog("avg_rating").selectExpr("course_id", "avg_rating AS course_rating", "TRUE AS catalogued")
+    catalog = data.market_catalog("avg_rating").withColumn("catalogued", F.lit(True))
     verdict = (
         F.when(F.col("course_id").isNull(), "no_course")
         .when(F.col("catalogued").isNull(), "unknown_course")
@@ -40,7 +40,7 @@ def validate_market_reviews(spark: SparkSession, source: Source, output: str | N
         "count_if(verdict != 'ok') AS quarantined",
     )
     outputs.report(**figures.first().asDict())
-    return judged.select("review_id", "course_id", "copies", "verdict", "course_rating")
+    return judged.select("review_id", "course_id", "copies", "verdict", F.col("avg_rating").alias("course_rating"))
 
 
 def unified_reviews(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -57,7 +57,8 @@ def unified_reviews(spark: SparkSession, source: Source, output: str | None = No
 
 def comment_counts_below_max(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count written reviews per academy course, leaving out the busiest course as an outlier."""
-    written = Inputs(spark, source).table("academy_reviews", "lecture_id", "comment").where(F.col("comment").isNotNull())
+    reviews = Inputs(spark, source).table("academy_reviews", "lecture_id", "comment")
+    written = reviews.where(F.col("comment").isNotNull())
     counts = below_maximum(count_per_key(written, "lecture_id", "comment_count"), "comment_count")
     return Outputs(spark, output).single_csv(counts, "comment_counts")
 
@@ -103,7 +104,7 @@ def shard_and_merge_reviews(
     """
     reviews = Inputs(spark, source).table("market_reviews", "course_id", "comment")
     outputs = Outputs(spark, output)
-    shards = outputs.csv(spread(reviews), "review_shards", rows_per_file=shard_rows)
+    shards = outputs.csv(reviews, "review_shards", rows_per_file=shard_rows)
     merged = outputs.parquet(shards, "merged_reviews")
     source_rows, merged_rows = reviews.count(), merged.count()
     if merged_rows != source_rows:
@@ -142,7 +143,7 @@ def review_csv_round_trip(spark: SparkSession, source: Source, output: str | Non
 
     The header names are padded with spaces, as in the service's merged files.
     """
-    reviews = spread(Inputs(spark, source).table("academy_reviews"))
+    reviews = Inputs(spark, source).table("academy_reviews")
     path = Outputs(spark, output).path("exported_reviews.csv")
     csv_files.write_csv(reviews.toDF(*[f" {name} " for name in reviews.columns]), path)
     return csv_files.read_csv(spark, path, declared("academy_reviews"))

@@ -54,7 +54,7 @@ class Layout(NamedTuple):
 
 def market_totals(data: CourseData) -> DataFrame:
     """The score totals of every market course with a review, catalogued or not."""
-    reviews = spread(data.table("market_reviews", "course_id", "comment"))
+    reviews = data.table("market_reviews", "course_id", "comment")
     return aspects.score_totals(data.scored_in_english(reviews), "course_id")
 
 
@@ -188,5 +188,5 @@ def apply_review_batch(spark: SparkSession, source: Source, output: str, batch:
     """Add the source's market reviews, as one named batch, to the running scorecard in the output."""
     data = CourseData(spark, source)
     scorecard = RunningScorecard(Layout.market(data), Outputs(spark, output))
-    scorecard.apply(data.scored_in_english(spread(data.table("market_reviews", "course_id", "comment"))), batch)
+    scorecard.apply(data.scored_in_english(data.table("market_reviews", "course_id", "comment")), batch)
     return scorecard.read()

@@ -5,6 +5,9 @@ from coursegauge.plans.archive_sql import MERGED_CATALOG, MERGED_REVIEWS
 from coursegauge.plans.course_data_sql import ACADEMY_CATALOG, IS_CONTENT, MARKET_CATALOG, decimal_number, morphemes
 from coursegauge.plans.vectors_sql import KEYWORD_WEIGHTS
 
+_ENGLISH_LEXICON = "FROM aspect_lexicon WHERE language = 'en'"
+_KOREAN_LEXICON = "FROM aspect_lexicon WHERE language = 'ko'"
+
 
 def _scored(reviews: str, tokens: str, lexicon: str) -> str:
     sums = ", ".join(f"sum(weight) FILTER (aspect = '{a}' AND polarity = '{p}') AS {a}_{p}" for a, p in LISTS)
@@ -18,12 +21,12 @@ def _scored(reviews: str, tokens: str, lexicon: str) -> str:
     FROM reviews LEFT JOIN sums USING (review)"""
 
 
-def scored_market(reviews: str = "FROM market_reviews", lexicon: str = "FROM aspect_lexicon WHERE language = 'en'") -> str:
+def scored_market(reviews: str = "FROM market_reviews", lexicon: str = _ENGLISH_LEXICON) -> str:
     """Market reviews with their eight scores, ``hits`` and ``polarity``."""
     return _scored(reviews, "SELECT review, unnest(string_split(comment, ' ')) AS token FROM reviews", lexicon)
 
 
-def scored_academy(reviews: str = "FROM academy_reviews", lexicon: str = "FROM aspect_lexicon WHERE language = 'ko'") -> str:
+def scored_academy(reviews: str = "FROM academy_reviews", lexicon: str = _KOREAN_LEXICON) -> str:
     """Academy reviews with their eight scores, ``hits`` and ``polarity``."""
     tokens = f"SELECT review, morpheme AS token FROM ({morphemes('FROM reviews', 'comment')}) WHERE {IS_CONTENT}"
     return _scored(reviews, tokens, lexicon)
@@ -31,12 +34,16 @@ def scored_academy(reviews: str = "FROM academy_reviews", lexicon: str = "FROM a
 
 def scaled_mean(score: str) -> str:
     """The aggregate for where a score's mean lies in its range, from 0 to 10."""
-    return f"if(max({score}) - min({score}) < 1e-9, 0, 10 * (avg({score}) - min({score})) / (max({score}) - min({score})))"
+    width = f"(max({score}) - min({score}))"
+    return f"if({width} < 1e-9, 0, 10 * (avg({score}) - min({score})) / {width})"
 
 
 def rated(scored: str, key: str) -> str:
     """The four ratings and two review counts per key."""
-    ratings = [f"least(5, greatest(1, 3 + {scaled_mean(f'{a}_pos')} - {scaled_mean(f'{a}_neg')})) AS {a}" for a in ASPECTS]
+    ratings = [
+        f"least(5, greatest(1, 3 + {scaled_mean(f'{aspect}_pos')} - {scaled_mean(f'{aspect}_neg')})) AS {aspect}"
+        for aspect in ASPECTS
+    ]
     return f"""
     SELECT {key}, {", ".join(ratings)}, count(*) FILTER (polarity = 1) AS good, count(*) FILTER (polarity = -1) AS bad
     FROM ({scored}) GROUP BY {key}"""

@@ -28,4 +28,5 @@ def skill_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 def skill_groups(spark: SparkSession, source: Source, min_courses: int = 2, min_overlap: float = 0.1) -> DataFrame:
     """Group skills into families that are taught together, directly or through other skills."""
-    return skills.families(skills.skill_sets(CourseData(spark, source).academy_catalog("skills")), min_courses, min_overlap)
+    sets = skills.skill_sets(CourseData(spark, source).academy_catalog("skills"))
+    return skills.families(sets, min_courses, min_overlap)

@@ -39,8 +39,8 @@ def _korean_courses(data: CourseData) -> DataFrame:
 
 def _hand_over(lists: DataFrame, outputs: Outputs) -> DataFrame:
     """Write ``keyword_lists`` as the list literals that :func:`tags_from_keyword_lists` reads."""
-    written = outputs.csv(lists.select("id", keywords.format_list_literal("keywords").alias("keywords")), "keyword_lists")
-    return written.withColumn("keywords", keywords.parse_list_literal("keywords"))
+    literals = lists.select("id", keywords.format_list_literal("keywords").alias("keywords"))
+    return outputs.csv(literals, "keyword_lists").withColumn("keywords", keywords.parse_list_literal("keywords"))
 
 
 def course_keywords_en(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -162,9 +162,10 @@ def field_keywords_ko(
 ) -> DataFrame:
     """List the strong keywords of each Korean course's title and, separately, of its headline."""
     courses = _field_tokens(CourseData(spark, source))
-    strong = tfidf.strong_terms(tfidf.vocabulary_scores(courses, "id", _FIELDS, vocabulary_size), "id", _FIELDS, threshold)
+    scores = tfidf.vocabulary_scores(courses, "id", _FIELDS, vocabulary_size)
+    strong = courses.select("id").join(tfidf.strong_terms(scores, "id", _FIELDS, threshold), "id", "left")
     joined = [keywords.join_terms(field).alias(f"{field}_keywords") for field in _FIELDS]
-    return Outputs(spark, output).csv(courses.select("id").join(strong, "id", "left").select("id", *joined), "field_keywords")
+    return Outputs(spark, output).csv(strong.select("id", *joined), "field_keywords")
 
 
 def course_keyword_tfidf(spark: SparkSession, source: Source) -> DataFrame:

@@ -71,7 +71,8 @@ _KOREAN_COURSES = f"{_KOREAN_ROWS} QUALIFY row_number() OVER (PARTITION BY id OR
 
 
 def _fields(courses: str) -> str:
-    return f"SELECT seq, id, unnest(['title', 'headline']) AS field, unnest([title, headline]) AS content FROM ({courses})"
+    return f"""
+    SELECT seq, id, unnest(['title', 'headline']) AS field, unnest([title, headline]) AS content FROM ({courses})"""
 
 
 def _korean_keywords(courses: str) -> str:
@@ -96,7 +97,8 @@ KOREAN_TAGS = _tags(_KOREAN_DOCUMENTS, "tag_ko")
 _STEM_DOCUMENTS = f"""
 SELECT id AS doc, id, {_first_occurrences("coalesce(nouns, [])")} AS keywords FROM ({_KOREAN_COURSES}) c LEFT JOIN (
     SELECT id, list(morpheme ORDER BY place) AS nouns
-    FROM ({morphemes(_KOREAN_DOCUMENTS, "array_to_string(keywords, ' ')")}) WHERE tag LIKE 'N%' GROUP BY id) s USING (id)"""
+    FROM ({morphemes(_KOREAN_DOCUMENTS, "array_to_string(keywords, ' ')")})
+    WHERE tag LIKE 'N%' GROUP BY id) s USING (id)"""
 
 STEMMED_KOREAN_TAGS = _tags(_STEM_DOCUMENTS, "tag_ko")
 
@@ -108,7 +110,8 @@ vocabulary AS (
     SELECT field, term, count(*) AS df,
            (row_number() OVER (PARTITION BY field ORDER BY sum(tf) DESC, term))::INT AS vocabulary_rank
     FROM counts GROUP BY field, term QUALIFY vocabulary_rank <= 100)
-SELECT id, field, term, vocabulary_rank, tf, tf * ln(((SELECT count(*) FROM ({_KOREAN_COURSES})) + 1) / (df + 1)) AS score
+SELECT id, field, term, vocabulary_rank, tf,
+       tf * ln(((SELECT count(*) FROM ({_KOREAN_COURSES})) + 1) / (df + 1)) AS score
 FROM counts JOIN vocabulary USING (field, term)"""
 
 FIELD_KEYWORDS = f"""

@@ -1,6 +1,7 @@
 """What the exact word-vector jobs return, in DuckDB SQL."""
 
-_DIRECTIONS = "SELECT word, vector::DOUBLE[] AS v FROM word_vectors WHERE list_min(vector) != 0 OR list_max(vector) != 0"
+_DIRECTIONS = """
+SELECT word, vector::DOUBLE[] AS v FROM word_vectors WHERE list_min(vector) != 0 OR list_max(vector) != 0"""
 
 KEYWORD_WEIGHTS = f"""
 WITH terms AS (SELECT DISTINCT term, length(term)::INT AS k FROM aspect_lexicon),

@@ -9,6 +9,7 @@ ROWS_PER_TASK = "spark.coursegauge.rowsPerTask"
 INLINE_TERMS = "spark.coursegauge.inlineTerms"
 TILE_ROWS = "spark.coursegauge.tileRows"
 BATCH_BYTES = "spark.coursegauge.batchBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -31,9 +32,20 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(256 << 30)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of shuffles that adaptive execution does not resize.
+
+    It is the session's setting; a local session that leaves it open gets one partition per core.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if configured is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursegauge.settings import is_local
+
 SETTINGS_PREFIX = "spark.coursegauge.jdbc."
 
 
@@ -32,7 +34,7 @@ class Database:
         }
         if "url" in settings:
             return cls(settings.pop("url"), settings)
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls.in_memory(spark)
 
@@ -45,8 +47,9 @@ class Database:
     def overwrite(self, rows: DataFrame, table: str, split_on: str, column_types: str | None = None) -> DataFrame:
         """Replace a table's content and return it as read back, in ranges of ``split_on``.
 
-        JDBC inserts are not idempotent, so a retried task can double rows. The row count is
-        therefore checked, and a mismatch fails the job; running it again repairs the table.
+        Readers may see the table partly filled while this runs. JDBC inserts are not idempotent
+        either, so a retried task can double rows. The row count is therefore checked, and a
+        mismatch fails the job; running it again repairs the table.
         ``rows`` is read more than once and should be a stored table.
         """
         options = {**self.properties, "url": self.url, "dbtable": table, "numPartitions": self.connections}

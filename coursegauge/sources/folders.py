@@ -11,11 +11,10 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coursegauge.sources import csv_files, storage
-from coursegauge.sources.schemas import declared, require_columns
+from coursegauge.sources.parquet_files import read_parquet
+from coursegauge.sources.schemas import declared
 
 Source = str | Sequence[str]
 
@@ -28,7 +27,6 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.folders = [source] if isinstance(source, str | os.PathLike) else list(source)
-        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all declared ones. A missing column is refused."""
@@ -36,21 +34,13 @@ class Inputs:
         for folder in self.folders:
             base = f"{folder}/{name}"
             if storage.exists(self.spark, f"{base}.parquet"):
-                return self._parquet(f"{base}.parquet", schema)
+                return read_parquet(self.spark, f"{base}.parquet", schema)
             if storage.exists(self.spark, f"{base}.csv"):
                 return csv_files.read_csv(self.spark, f"{base}.csv", schema)
             if shards := storage.glob(self.spark, f"{base}_[0-9]*.csv"):
                 return csv_files.read_csv_many(self.spark, shards, schema)
         raise FileNotFoundError(f"No table {name} in {self.folders}")
 
-    def _parquet(self, path: str, schema: StructType) -> DataFrame:
-        if path not in self._opened:
-            self._opened[path] = csv_files.trim_headers(self.spark.read.parquet(path))
-        rows = self._opened[path]
-        require_columns(rows.columns, schema.names, path)
-        differing = {field.name: field.dataType for field in schema if rows.schema[field.name].dataType != field.dataType}
-        return rows.select(*[F.col(name).cast(differing[name]) if name in differing else name for name in schema.names])
-
 
 class Outputs:
     """Writes named datasets into a job's folder, replacing those of an earlier run.

@@ -72,9 +72,7 @@ class KeyedTable:
         if versions and kind == _SNAPSHOT:
             earlier = self.read().withColumn(_VERSION, F.lit(number - 1))
             rows = last_per_key(rows.unionByName(earlier), self.keys, _VERSION)
-        folder = f"{self.path}/{number:010d}-{kind}-{quote(batch, safe='')}"
-        rows.write.options(**storage.MARK_SUCCESS).parquet(folder, mode="overwrite")
-        return True
+        return storage.write_once(rows, f"{self.path}/{number:010d}-{kind}-{quote(batch, safe='')}")
 
     def accumulate(self, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: str) -> bool:
         """Add a batch's partial aggregates to the stored ones, unless it was applied before.

@@ -4,13 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursegauge import settings
+
 # Written last by a successful Spark write, so it tells a whole dataset from a half-written one.
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_stages", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +33,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def write_once(rows: DataFrame, path: str) -> bool:
+    """Write a Parquet dataset unless it is complete already; tells whether it wrote."""
+    if is_complete(rows.sparkSession, path):
+        return False
+    rows.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite")
+    return True
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
@@ -63,7 +76,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not settings.is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="coursegauge-"))
     return context.getCheckpointDir()
@@ -83,11 +96,31 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+    if (scope := _short_lived.get()) is not None:
+        scope.append(path)
+    else:
+        file_system, location = _locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stage` makes within a block as soon as the block ends.
+
+    A stream that runs for months would otherwise pile up those of all its batches.
+    """
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a block uses them several times. Lost parts are recomputed."""

@@ -6,10 +6,13 @@ following the same landing folder. A backfill that was stopped can be run again.
 """
 
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursegauge.operators.concurrency import together
 from coursegauge.plans.sentiment import train_academy_sentiment
 from coursegauge.sources import storage
 from coursegauge.sources.folders import Inputs, Outputs, Source
@@ -28,11 +31,12 @@ _ARRIVAL = {
 }
 
 
-def _deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """All rows, cut into equally wide ranges of the arrival column."""
+def _deliveries(inputs: Inputs, table: str) -> list[DataFrame]:
+    """All rows of a table, cut into equally wide ranges of its arrival column."""
+    rows, arrival = inputs.table(table), F.col(_ARRIVAL[table])
     low, high = (bound or 0 for bound in rows.select(F.min(arrival), F.max(arrival)).first())
-    cuts = [low + (high - low + 1) * part // count for part in range(count + 1)]
-    return [rows.where(F.col(arrival).between(cuts[part], cuts[part + 1] - 1)) for part in range(count)]
+    cuts = [low + (high - low + 1) * part // DELIVERIES for part in range(DELIVERIES + 1)]
+    return [rows.where(arrival.between(start, end - 1)) for start, end in pairwise(cuts)]
 
 
 def _backfill(
@@ -41,12 +45,10 @@ def _backfill(
     """Deliver the tables to a job of :mod:`coursegauge.streaming.jobs`, and return its final table."""
     inputs, outputs = Inputs(spark, source), Outputs(spark, output)
     landing = outputs.path("landing")
-    parts = {table: _deliveries(inputs.table(table), _ARRIVAL[table], DELIVERIES) for table in tables}
-    for delivery in range(DELIVERIES):
-        for table in tables:
-            folder = f"{landing}/{table}/backfill{delivery}"
-            if not storage.is_complete(spark, folder):
-                parts[table][delivery].write.options(**storage.MARK_SUCCESS).parquet(folder, mode="overwrite")
+    parts = {table: _deliveries(inputs, table) for table in tables}
+    for number in range(DELIVERIES):
+        folders = {table: f"{landing}/{table}/backfill{number}" for table in tables}
+        together(spark, *[partial(storage.write_once, parts[table][number], folders[table]) for table in tables])
         result = follow(spark, source, outputs.folder, landing)
     return result
 
@@ -60,7 +62,8 @@ def stream_review_sentiment(spark: SparkSession, source: Source, output: str | N
     """Learn the academy's sentiment model, then backfill the labelled reviews from the fetched pages."""
     folder = Outputs(spark, output).folder
     train_academy_sentiment(spark, source, folder)
-    return _backfill(spark, [folder, *Inputs(spark, source).folders], folder, jobs.follow_review_sentiment, "review_pages")
+    with_model = [folder, *Inputs(spark, source).folders]
+    return _backfill(spark, with_model, folder, jobs.follow_review_sentiment, "review_pages")
 
 
 def stream_course_scorecard(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -85,4 +88,5 @@ def stream_learner_profiles(spark: SparkSession, source: Source, output: str | N
 
 def stream_crawl_health(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill the hourly crawl health from all three tables of responses."""
-    return _backfill(spark, source, output, jobs.follow_crawl_health, "listing_pages", "review_pages", "detail_responses")
+    tables = ("listing_pages", "review_pages", "detail_responses")
+    return _backfill(spark, source, output, jobs.follow_crawl_health, *tables)

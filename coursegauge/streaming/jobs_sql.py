@@ -7,8 +7,8 @@ from coursegauge.plans.thumbnails_sql import FIRST_THUMBNAILS, LAST_RESPONSES
 DISTINCT_CRAWLED_REVIEWS = f"SELECT DISTINCT * EXCLUDE (page, pos, fetch_id) FROM ({ALL_CRAWLED_REVIEWS})"
 
 DAILY_REVIEW_COUNTS = f"""
-SELECT make_timestamp(epoch_us(created_at))::DATE AS day, coalesce(category, 'Unknown') AS category, count(*) AS reviews,
-       count(comment) AS with_comment, avg(rate) FILTER (rate BETWEEN 0.5 AND 5) AS mean_rate
+SELECT make_timestamp(epoch_us(created_at))::DATE AS day, coalesce(category, 'Unknown') AS category,
+       count(*) AS reviews, count(comment) AS with_comment, avg(rate) FILTER (rate BETWEEN 0.5 AND 5) AS mean_rate
 FROM (SELECT DISTINCT * FROM market_reviews) r LEFT JOIN ({MARKET_CATALOG}) c ON id = course_id
 WHERE created_at IS NOT NULL GROUP BY 1, 2"""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coursegauge import settings
+from coursegauge.sources import storage
 from coursegauge.sources.folders import Outputs
 from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import declared
@@ -71,12 +72,15 @@ class StreamRun:
         """Start calling ``write(rows, batch)``, which tells whether the batch was new to it."""
 
         def handle(rows: DataFrame, number: int) -> None:
-            if not write(rows, f"batch{number}"):
+            with storage.short_lived_stages(self.spark):
+                is_new = write(rows, f"batch{number}")
+            if not is_new:
                 # Spark commits a batch's state only if its rows are computed, even on a replay.
                 rows.write.save(format="noop", mode="append")
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**self._trigger)
-        with settings.defaults(self.spark, _STATE_ON_DISK):
+        width = {settings.SHUFFLE_PARTITIONS: str(settings.shuffle_partitions(self.spark))}
+        with settings.defaults(self.spark, _STATE_ON_DISK | width):
             self._queries.append(writer.start(checkpointLocation=self.outputs.path(f"checkpoints/{name}")))
 
     def upsert(self, stream: DataFrame, name: str, keys: Sequence[str], finish: Transform = _unchanged) -> KeyedTable:
@@ -89,8 +93,7 @@ class StreamRun:
         """Start appending a stream to the table ``name``; ``finish`` completes each batch."""
 
         def write(rows: DataFrame, batch: str) -> bool:
-            finish(rows).write.parquet(self.outputs.path(f"{name}.parquet/batch={batch}"), mode="overwrite")
-            return True
+            return storage.write_once(finish(rows), self.outputs.path(f"{name}.parquet/batch={batch}"))
 
         self.each_batch(stream, name, write)
 

@@ -36,6 +36,7 @@ TEXTS = [
     "clear " * 5000 + "broken",
 ]
 
+_MARKET_FIELDS = [(BIG, 0.5, NEW_YEAR), (BIG, 10.0, NEW_YEARS_EVE), (None, 3.5, None)]
 _REVIEW = {"userId": 7, "userName": "", "star": 4, "createdAt": "2024-02-30T10:00:00Z", "body": "", "comments": [{}]}
 _GOOD_PAGE = json.dumps({"data": {"totalPage": 12, "items": [_REVIEW, None, {}, {**_REVIEW, "body": "수월해요\r\n"}]}})
 _PAGE_BODIES = [
@@ -85,7 +86,9 @@ _COURSE_TEXTS = [
     ("것 저는 누리별에서 Quillet", "우리　강의를 V++", "English"),
     ("1강!", "", None),
 ]
-_NUMBERS = ["9223372036854775807", "9223372036854775808", "-0", "47.000", "12.5", "1e3", "+4", ".5", "\t7\n", "NaN", "٣"]
+_NUMBERS = [
+    "9223372036854775807", "9223372036854775808", "-0", "47.000", "12.5", "1e3", "+4", ".5", "\t7\n", "NaN", "٣"
+]
 
 
 def _responses(bodies: list, **request) -> list[dict]:
@@ -96,7 +99,7 @@ EXTRA_ROWS = {
     "market_reviews": [
         {"review_id": BIG + place, "course_id": course, "rate": rate, "created_at": created, "comment": text}
         for place, text in enumerate(TEXTS)
-        for course, rate, created in [[(BIG, 0.5, NEW_YEAR), (BIG, 10.0, NEW_YEARS_EVE), (None, 3.5, None)][place % 3]] * 2
+        for course, rate, created in [_MARKET_FIELDS[place % 3]] * 2
     ],
     "market_courses": [
         {"id": course, "title": title, "headline": headline, "language": language}
@@ -121,7 +124,14 @@ EXTRA_ROWS = {
         ]
     ],
     "editor_tags": [
-        {"id": BIG, "topword1": "", "topword2": "q" if place % 2 else "Q", "topword4": "🙂", "topword5": "ｚ", "keywords": text}
+        {
+            "id": BIG,
+            "topword1": "",
+            "topword2": "q" if place % 2 else "Q",
+            "topword4": "🙂",
+            "topword5": "ｚ",
+            "keywords": text,
+        }
         for place, text in enumerate(_KEYWORD_LISTS * 2)
     ]
     + [{"id": BIG + 1}],

@@ -17,11 +17,14 @@ def test_frequent_review_words_are_complete_and_close(spark, small, small_db):
     total = exact.total()
     reported = dict(tuples(review_text.approx_frequent_review_words(spark, small)))
     assert {word for word, count in exact.items() if count >= 0.002 * total} <= reported.keys()
-    assert all(exact[word] >= 0.001 * total and abs(exact[word] - count) <= 0.0005 * total for word, count in reported.items())
+    assert all(
+        exact[word] >= 0.001 * total and abs(exact[word] - count) <= 0.0005 * total for word, count in reported.items()
+    )
 
 
 def test_frequent_words_among_far_more_distinct_words_than_the_sketch_holds(spark):
-    word = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 = 1 THEN 'warm' WHEN id % 1500 = 2 THEN 'cool' ELSE string(id) END"
+    word = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 = 1 THEN 'warm' WHEN id % 1500 = 2 THEN 'cool'
+              ELSE string(id) END"""
     words = spark.range(300_000, numPartitions=5).selectExpr(f"{word} AS word")
     assert tuples(sketches.frequent_words(words, min_share=0.0015, error=0.0003)) == [
         ("hot", pytest.approx(100_000, abs=90)),
@@ -35,17 +38,24 @@ def test_learner_estimates_are_exact_while_small(spark, awkward, awkward_db):
 
 
 def test_large_learner_estimates_are_close_and_ignore_repeats(spark):
-    enrolments = spark.range(90_000).selectExpr("id AS user_id", "id % 3 AS course_id", "timestamp(NULL) AS enrolled_at")
+    enrolments = spark.range(90_000).selectExpr(
+        "id AS user_id", "id % 3 AS course_id", "timestamp(NULL) AS enrolled_at"
+    )
     tags = spark.createDataFrame([(0, "wide"), (1, "wide"), (2, "narrow")], "course_id bigint, tag string")
     once = tuples(sketches.learners_per_tag(enrolments, tags))
-    assert once == [("narrow", "all", pytest.approx(30_000, rel=0.05)), ("wide", "all", pytest.approx(60_000, rel=0.05))]
-    repeated = enrolments.union(enrolments.where("user_id % 7 = 0")).repartition(5).sortWithinPartitions(F.desc("user_id"))
-    assert tuples(sketches.learners_per_tag(repeated, tags.union(tags))) == once
+    assert once == [
+        ("narrow", "all", pytest.approx(30_000, rel=0.05)), ("wide", "all", pytest.approx(60_000, rel=0.05))
+    ]
+    repeated = enrolments.union(enrolments.where("user_id % 7 = 0"))
+    reordered = repeated.repartition(5).sortWithinPartitions(F.desc("user_id"))
+    assert tuples(sketches.learners_per_tag(reordered, tags.union(tags))) == once
 
 
 def test_length_quantiles_lie_within_half_a_percent(spark, small, small_db):
     lengths = defaultdict(list)
-    for row in sql_rows(small_db, "SELECT rate, comment FROM market_reviews WHERE rate BETWEEN 0.5 AND 5 AND comment NOT NULL"):
+    for row in sql_rows(
+        small_db, "SELECT rate, comment FROM market_reviews WHERE rate BETWEEN 0.5 AND 5 AND comment NOT NULL"
+    ):
         lengths[math.ceil(row["rate"])].append(len(row["comment"].encode().split()))
     rows = spark_rows(review_text.approx_review_length_quantiles(spark, small))
     assert sorted(row["stars"] for row in rows) == sorted(lengths)
@@ -79,7 +89,9 @@ def murmur3(data: bytes, seed: int = 42) -> int:
 
 
 def test_hashed_tfidf_equals_brute_force(spark, awkward, awkward_db):
-    counts = Counter((row["seq"], murmur3(row["word"].encode()) % 10_000) for row in sql_rows(awkward_db, ACADEMY_WORDS))
+    counts = Counter(
+        (row["seq"], murmur3(row["word"].encode()) % 10_000) for row in sql_rows(awkward_db, ACADEMY_WORDS)
+    )
     frequencies = Counter(bucket for _, bucket in counts)
     documents = sql_rows(awkward_db, "SELECT count(comment) AS n FROM academy_reviews")[0]["n"]
     expected = [

@@ -27,25 +27,31 @@ def test_lower_follows_unicode_whatever_the_locale(spark):
 
 
 def test_normalize_comment(spark):
-    cases = {"좋은 강의 Café OK!": "좋은 강의 café ok", " a_b\t②\u00a0🙂\r\n": " a_b\t②\r\n", "e\u0301!": "e", "?!": "", None: None}
+    cases = {
+        "좋은 강의 Café OK!": "좋은 강의 café ok", " a_b\t②\u00a0🙂\r\n": " a_b\t②\r\n", "e\u0301!": "e", "?!": "", None: None
+    }
     assert_maps(spark, text.normalize_comment, cases)
     assert_maps(spark, lambda value: text.normalize_comment(value, ascii_only=True), {"좋은 Café 5!": " caf 5"})
 
 
 def test_splitting(spark):
     assert_maps(spark, text.split_spaces, {" A,  b\tc ": ["", "A,", "", "b\tc", ""], "": [""], None: []})
-    assert_maps(spark, text.split_lowered, {" A,  b\tc \n": ["", "a,", "", "b", "c"], " ": [], "a\u00a0b": ["a\u00a0b"], None: []})
+    cases = {" A,  b\tc \n": ["", "a,", "", "b", "c"], " ": [], "a\u00a0b": ["a\u00a0b"], None: []}
+    assert_maps(spark, text.split_lowered, cases)
     assert_maps(spark, text.all_letter_words, {"강의를\u3000Café v++ 3d ok": ["강의를", "Café", "ok"], None: []})
-    assert_maps(spark, text.words, {" a\tb\u00a0c\r\n d ": ["a", "b\u00a0c", "d"], "a  b": ["a", "b"], "": [], None: None})
+    cases = {" a\tb\u00a0c\r\n d ": ["a", "b\u00a0c", "d"], "a  b": ["a", "b"], "": [], None: None}
+    assert_maps(spark, text.words, cases)
     assert_maps(spark, text.word_count, {" a\tb\u00a0c\n": 2, " ": 0, "": 0, None: None})
-    assert_maps(spark, text.letter_runs, {"Don't 3D Café": ["don", "t", "d", "café"], "It's A-1": ["it", "s", "a"], "": []})
+    cases = {"Don't 3D Café": ["don", "t", "d", "café"], "It's A-1": ["it", "s", "a"], "": []}
+    assert_maps(spark, text.letter_runs, cases)
     assert_maps(spark, text.strip_commas, {"a,b，c,": "ab，c", None: None})
 
 
 @given(st.lists(st.lists(st.sampled_from(["a", "b", "가", ""])), min_size=10))
 def test_token_counts_equal_a_counter(spark, lists):
     counted = applied(spark, text.token_counts, lists, "array<string>")
-    assert [[(entry["term"], entry["tf"]) for entry in row] for row in counted] == [sorted(Counter(t).items()) for t in lists]
+    for tokens, entries in zip(lists, counted, strict=True):
+        assert [(entry["term"], entry["tf"]) for entry in entries] == sorted(Counter(tokens).items())
 
 
 def test_keyword_cleaning(spark):
@@ -95,17 +101,29 @@ def test_times_are_utc(spark):
 
 def test_rating_arithmetic(spark):
     assert_maps(spark, ratings.clamp, {-7.0: 1.0, 3.25: 3.25, 13.0: 5.0, None: None}, "double")
-    assert_maps(spark, lambda high: ratings.scaled_mean(F.lit(1.0), F.lit(0.0), high), {4.0: 2.5, 0.0: 0, None: 0}, "double")
+    cases = {4.0: 2.5, 0.0: 0, None: 0}
+    assert_maps(spark, lambda high: ratings.scaled_mean(F.lit(1.0), F.lit(0.0), high), cases, "double")
     assert_maps(spark, ratings.star_class, {0.0: None, 0.5: 0, 3.0: 2, 3.5: 3, 5.0: 4, 10.0: None}, "double")
     assert_maps(spark, ratings.sentiment_label, {0: "negative", 2: "negative", 3: "positive", None: None}, "int")
 
 
 def test_only_wholly_valid_json_is_read(spark):
     # The broken bodies are made up for the test.
-    broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1}, {"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": 1, "b": NaN}', "", None]
+    broken = [
+        '{"a": 1',
+        '{"a": 1}}',
+        '{"a": 1} x',
+        '{"a": 1}, {"a": 2}',
+        '{"a": 1}]',
+        "{'a': 1}",
+        '{"a": 1, "b": NaN}',
+        "",
+        None,
+    ]
     cases = {' {"a": 1, "extra": [{}]}\n': 1, '{"b": {}, "a": 2}': 2, '{"a": 1, "a": 3}': 3} | dict.fromkeys(broken)
     assert_maps(spark, lambda body: parse_json(body, "struct<a: int, b: double>")["a"], cases)
-    assert_maps(spark, lambda body: json_text(body, "a"), {'{"a": "\\u00e9\\/"}': "é/", '{"a": 1}': None, '{"b": {"a": "x"}}': None})
+    cases = {'{"a": "\\u00e9\\/"}': "é/", '{"a": 1}': None, '{"b": {"a": "x"}}': None}
+    assert_maps(spark, lambda body: json_text(body, "a"), cases)
 
 
 def test_sql_literals_survive_the_parser(spark):

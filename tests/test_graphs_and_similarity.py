@@ -46,7 +46,8 @@ def random_documents() -> dict[int, dict[str, float]]:
     for key in chance.sample(range(-(2**62), 2**62, 2**40), 900):
         kind = chance.random()
         common = Counter(f"t{int(chance.paretovariate(0.5))}" for _ in range(chance.randint(1, 9)))
-        bags[key] = Counter(["t1", "t2", "t5"]) if kind < 0.33 else Counter(["t3", "t4", f"own{key}"]) if kind < 0.4 else common
+        copy, tied = Counter(["t1", "t2", "t5"]), Counter(["t3", "t4", f"own{key}"])
+        bags[key] = copy if kind < 0.33 else tied if kind < 0.4 else common
     return {key: {term: count / math.hypot(*bag.values()) for term, count in bag.items()} for key, bag in bags.items()}
 
 
@@ -54,10 +55,16 @@ def random_documents() -> dict[int, dict[str, float]]:
 def test_most_similar_equals_all_pairs(spark, either_scale, threshold):
     documents = random_documents()
     frequencies = Counter(term for vector in documents.values() for term in vector)
-    rows = [(key, term, frequencies[term], score) for key, vector in documents.items() for term, score in vector.items()]
+    rows = [
+        (key, term, frequencies[term], score) for key, vector in documents.items() for term, score in vector.items()
+    ]
     expected = []
     for key, vector in sorted(documents.items()):
-        cosines = {other: sum(v * terms.get(t, 0) for t, v in vector.items()) for other, terms in documents.items() if other != key}
+        cosines = {
+            other: sum(v * terms.get(t, 0) for t, v in vector.items())
+            for other, terms in documents.items()
+            if other != key
+        }
         best = sorted((-round(cosine, 9), other) for other, cosine in cosines.items() if round(cosine, 9) >= threshold)
         expected += [(key, rank, other, pytest.approx(cosines[other])) for rank, (_, other) in enumerate(best[:5], 1)]
     vectors = spark.createDataFrame(rows, "id bigint, term string, df bigint, score double")

@@ -23,7 +23,9 @@ class Page(HTMLParser):
             self.open_links.append(attrs.get("href"))
         elif tag == "article" and "course-card" in attrs.get("class", "").split():
             self.cards.append(self.open_links[-1] if self.open_links else None)
-        self.in_data_script = (tag, attrs.get("id"), attrs.get("type")) == ("script", "__NEXT_DATA__", "application/json")
+        self.in_data_script = (tag, attrs.get("id"), attrs.get("type")) == (
+            "script", "__NEXT_DATA__", "application/json"
+        )
 
     def handle_endtag(self, tag):
         self.in_data_script = False
@@ -55,7 +57,9 @@ def test_card_links_on_tricky_markup(spark):
         f'<a href="/outer"><a href="/like">♥</a >{CARD}</a>': ["/outer"],
         f'<a href="/outer"><a title="href=\'no\'">{CARD}': [None],
         f'</a><a href=""><abbr></abbr><aside>{CARD}': [""],
-        '<article class="tile\ncourse-card wide"><article class="course-card-banner"><article id="course-card">': [None],
+        '<article class="tile\ncourse-card wide"><article class="course-card-banner"><article id="course-card">': [
+            None
+        ],
         f"<!-- {CARD} --><script>show('{CARD}')</script><img alt='{CARD}'><!-- {CARD}": [],
         f'<a href="/cut">{CARD}<article class="course-card"': ["/cut"],
         f'<p title="{"x" * 200_000}">{"<b>" * 20_000}{CARD}': [None],
@@ -75,7 +79,9 @@ def test_script_text_takes_the_first_script_with_both_attributes(spark):
 
 
 def test_card_links_of_the_saved_pages(spark, small, small_db):
-    expected = [(fetch, pos, href) for fetch, page in catalog_pages(small_db).items() for pos, href in enumerate(page.cards, 1)]
+    expected = [
+        (fetch, pos, href) for fetch, page in catalog_pages(small_db).items() for pos, href in enumerate(page.cards, 1)
+    ]
     assert tuples(ingestion.course_card_links(spark, small)) == sorted(expected)
 
 
@@ -87,12 +93,13 @@ def test_catalog_of_the_saved_pages(spark, small, small_db, tmp_path):
             course, instructor, price = (entry.get(name) or {} for name in ("course", "instructor", "listPrice"))
             metadata = course.get("metadata") or {}
             copied = "slug thumbnailUrl title description reviewCount studentCount likeCount star updatedAt publishedAt"
+            joined = "skills parentCategories childCategories"
             expected.append(
                 (
                     *(fetch, pos, course.get("id"), dict(enumerate(page.cards, 1)).get(pos)),
                     *map(course.get, copied.split()),
                     metadata.get("level"),
-                    *(", ".join(metadata.get(name) or []) for name in ("skills", "parentCategories", "childCategories")),
+                    *(", ".join(metadata.get(name) or []) for name in joined.split()),
                     *map(instructor.get, ("id", "name")),
                     *map(price.get, ("payPrice", "regularPrice", "discountRate", "discountTitle")),
                 )

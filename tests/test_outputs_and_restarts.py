@@ -7,13 +7,27 @@ from pathlib import Path
 import pytest
 
 from coursegauge import cli
-from coursegauge.plans import archive, catalogs, ingestion, reviews, scorecards_sql, service, skills_sql, tags, tags_sql
+from coursegauge.plans import (
+    archive,
+    catalogs,
+    ingestion,
+    ingestion_sql,
+    reviews,
+    scorecards,
+    scorecards_sql,
+    service,
+    skills_sql,
+    tags,
+    tags_sql,
+)
 from coursegauge.sources import csv_files
+from coursegauge.sources.database import SETTINGS_PREFIX, Database
 from coursegauge.sources.folders import Inputs
 from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import MissingColumnsError, declared
 from coursegauge.streaming import jobs
 from tests.comparison import assert_same_rows, spark_rows, sql_rows, tuples
+from tests.conftest import configured
 
 
 def report(folder: Path) -> dict:
@@ -74,7 +88,9 @@ def test_bad_catalog_rows_are_quarantined_as_received(spark, awkward, tmp_path):
 
 def test_shards_respect_their_size(spark, tiny, tmp_path):
     reviews.shard_and_merge_reviews(spark, tiny, tmp_path, shard_rows=100)
-    shards = csv_files.read_written_csv(spark, str(tmp_path / "review_shards.csv"), declared("market_reviews", "course_id", "comment"))
+    shards = csv_files.read_written_csv(
+        spark, str(tmp_path / "review_shards.csv"), declared("market_reviews", "course_id", "comment")
+    )
     sizes = [size for _, size in tuples(shards.selectExpr("input_file_name() AS file").groupBy("file").count())]
     assert max(sizes) == 100
     assert sum(sizes) == report(tmp_path)["source_rows"]
@@ -113,7 +129,9 @@ def test_refresh_redoes_a_half_written_job_and_no_finished_one(spark, tiny, tmp_
 
 
 @pytest.mark.parametrize("stored_before_stop", [False, True])
-def test_a_stream_that_stops_in_a_batch_neither_loses_nor_doubles_rows(spark, tiny, tmp_path, monkeypatch, stored_before_stop):
+def test_a_stream_that_stops_in_a_batch_neither_loses_nor_doubles_rows(
+    spark, tiny, tmp_path, monkeypatch, stored_before_stop
+):
     def land(*days_by_id: tuple[int, int]):
         rows = [(key, None, 4.0, datetime(2024, 1, day, 23, tzinfo=UTC), None, "", None) for key, day in days_by_id]
         frame = spark.createDataFrame(rows, declared("market_reviews"))
@@ -138,3 +156,48 @@ def test_a_stream_that_stops_in_a_batch_neither_loses_nor_doubles_rows(spark, ti
         catch_up()
     land((3, 1), (4, 30))
     assert catch_up() == [(date(2024, 1, 1), 2), (date(2024, 1, 30), 2)]
+
+
+def test_enrichment_reports_the_rows_around_its_join(spark, awkward, awkward_db, tmp_path):
+    catalogs.catalog_level_enrichment(spark, awkward, tmp_path)
+    sql = f"""SELECT count(DISTINCT seq) AS rows_before_join, count(*) AS rows_after_join,
+                     count(instructional_level) AS rows_with_level
+              FROM market_courses LEFT JOIN ({ingestion_sql.ALL_LISTINGS}) l USING (id)"""
+    assert [report(tmp_path)] == sql_rows(awkward_db, sql)
+
+
+def test_listing_manifest_names_the_gaps(spark, tmp_path):
+    listing = '{"unit": {"items": []}}'
+    responses = [
+        ("discovery", "art", 1, 429, listing),
+        ("discovery", "art", 1, 200, listing),
+        ("discovery", "art", 3, 200, listing[:-1]),
+        ("discovery", "art", 4, None, None),
+        ("search", None, 2, 200, '{"data": {"items": [{}]}}'),
+        ("catalog", None, 1, 200, listing),
+        ("other", None, 0, 200, listing),
+    ]
+    pages = spark.createDataFrame(responses, declared("listing_pages", "kind", "category", "page", "status", "body"))
+    pages.write.parquet(str(tmp_path / "listing_pages.parquet"))
+    manifest = ingestion.listing_page_manifest(spark, tmp_path, tmp_path)
+    assert tuples(manifest.where("fetched")) == [("discovery", "art", 1, True), ("search", None, 2, True)]
+    assert tuples(csv_files.read_csv(spark, str(tmp_path / "pages_to_fetch.csv"))) == [
+        ("catalog", None, 1),
+        *[("discovery", "art", page) for page in (2, 3, 4)],
+        ("search", None, 1),
+    ]
+
+
+def test_review_batches_count_once_per_name(spark, tiny, tmp_path):
+    def reviews_after(batch: str) -> int:
+        return scorecards.apply_review_batch(spark, tiny, tmp_path, batch).selectExpr("sum(good + bad)").first()[0]
+
+    first, repeated, second = map(reviews_after, ["monday", "monday", "tuesday"])
+    assert (repeated, second) == (first, 2 * first)
+
+
+def test_scorecards_go_to_the_database_that_the_session_names(spark, tiny):
+    url = Database.in_memory(spark).url
+    with configured(spark, {f"{SETTINGS_PREFIX}url": url}):
+        published = service.publish_scorecards(spark, tiny)
+    assert tuples(spark.read.jdbc(url, "lecture_detail")) == tuples(published) != []

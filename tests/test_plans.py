@@ -44,7 +44,8 @@ def test_pages_are_filtered_in_the_scan_and_parsed_once(spark, tiny):
     data = CourseData(spark, tiny)
     search = plan_of(crawl.search_courses(data.listing_pages("search")))
     assert "EqualTo(kind,search)" in search and "EqualTo(status,200)" in search
-    assert search.count("from_json(") == plan_of(crawl.latest_reviews(data.table("review_pages"))).count("from_json(") == 1
+    latest = plan_of(crawl.latest_reviews(data.table("review_pages")))
+    assert search.count("from_json(") == latest.count("from_json(") == 1
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny):

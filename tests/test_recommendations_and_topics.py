@@ -38,7 +38,9 @@ def test_recommendations_are_new_to_the_learner_and_beat_chance(spark, small, sm
 
 def test_a_learner_who_took_nearly_everything_gets_all_that_is_left(spark, either_scale):
     taken = [(1, course) for course in range(40)] + [(2, course) for course in (0, 40, 41, 42)] + [(3, 0), (3, None)]
-    enrolments = spark.createDataFrame([(*pair, seq) for seq, pair in enumerate(taken)], "user_id long, course_id long, seq long")
+    enrolments = spark.createDataFrame(
+        [(*pair, seq) for seq, pair in enumerate(taken)], "user_id long, course_id long, seq long"
+    )
     steps = paths.learner_paths(enrolments)
     rows = spark_rows(paths.Recommender.learn(steps).recommend(steps, 10))
     assert {row["course_id"] for row in rows if row["user_id"] == 1} == {40, 41, 42}

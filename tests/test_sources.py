@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -51,7 +52,8 @@ def test_foreign_csv_is_read_by_trimmed_header_names(spark, tmp_path):
         inputs.table("market_reviews")
     with pytest.raises(FileNotFoundError, match="enrolments"):
         inputs.table("enrolments")
-    assert csv_files.read_csv(spark, str(tmp_path / "market_reviews.csv")).columns == ["comment", "unused", "course_id", "rate"]
+    inferred = csv_files.read_csv(spark, str(tmp_path / "market_reviews.csv"))
+    assert inferred.columns == ["comment", "unused", "course_id", "rate"]
 
 
 def test_shards_with_different_headers_are_read_once_each(spark, tmp_path):
@@ -66,11 +68,18 @@ def test_shards_with_different_headers_are_read_once_each(spark, tmp_path):
 
 def test_parquet_is_checked_and_widened_to_the_declared_types(spark, tmp_path):
     spark.range(1).selectExpr("int(id) AS course_id").write.parquet(str(tmp_path / "market_reviews.parquet"))
-    assert Inputs(spark, tmp_path).table("market_reviews", "course_id").dtypes == [("course_id", "bigint")]
+    assert Inputs(spark, tmp_path).table("market_reviews", "course_id").toArrow() == pa.table({"course_id": [0]})
     with pytest.raises(MissingColumnsError, match="comment"):
         Inputs(spark, tmp_path).table("market_reviews", "course_id", "comment")
 
 
+def test_parquet_partition_columns_and_odd_folder_names(spark, tmp_path):
+    folder = tmp_path / "odd %20 name"
+    lists = spark.createDataFrame([("the", "stop")], "term string, list_name string")
+    lists.write.parquet(str(folder / "word_lists.parquet"), partitionBy="list_name")
+    assert tuples(Inputs(spark, folder).table("word_lists", "term", "list_name")) == [("the", "stop")]
+
+
 @pytest.mark.parametrize(("rows", "files"), [(0, 1), (10, 1), (25, 3)])
 def test_export_is_one_marked_file_up_to_its_size_limit(spark, tmp_path, rows, files):
     csv_files.export_csv(spark.range(rows, numPartitions=5), str(tmp_path), bom=True, max_rows=10)
@@ -93,6 +102,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(storage.shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_short_lived_stages_remove_only_their_own_tables(spark):
+    lasting = storage.stage(spark.range(3))
+    with storage.short_lived_stages(spark):
+        brief = storage.stage(lasting)
+        assert brief.count() == 3
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in (lasting, brief)] == [True, False]
+
+
 def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
     expected = {}
@@ -127,5 +144,7 @@ def test_publishing_leaves_nothing_of_the_old_table(spark):
     assert (database.url, database.properties) == (url, {"password": "made-up"})
     assert "made-up" not in repr(database)
     database.overwrite(spark.range(50).selectExpr("id", "'old' AS note"), "details", "id")
-    stored = database.overwrite(spark.createDataFrame([(2**62, 0.1), (-4, None)], "id bigint, rating double"), "details", "id")
+    stored = database.overwrite(
+        spark.createDataFrame([(2**62, 0.1), (-4, None)], "id bigint, rating double"), "details", "id"
+    )
     assert tuples(stored) == [(-4, None), (2**62, 0.1)]

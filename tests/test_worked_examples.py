@@ -31,19 +31,35 @@ TAGS = [
 
 
 def rate(spark, lexicon, reviews: dict[int, list]) -> list[tuple]:
-    weights = aspects.weight_table(spark.createDataFrame(lexicon, "term string, aspect string, polarity string, weight double"))
-    rows = spark.createDataFrame([(key, text) for key, texts in reviews.items() for text in texts], "course int, text string")
-    totals = aspects.score_totals(aspects.score_reviews(rows.withColumn("tokens", split_spaces("text")), weights), "course")
+    weights = aspects.weight_table(
+        spark.createDataFrame(lexicon, "term string, aspect string, polarity string, weight double")
+    )
+    rows = spark.createDataFrame(
+        [(key, text) for key, texts in reviews.items() for text in texts], "course int, text string"
+    )
+    totals = aspects.score_totals(
+        aspects.score_reviews(rows.withColumn("tokens", split_spaces("text")), weights), "course"
+    )
     return tuples(aspects.with_ratings(totals).select("course", *aspects.ASPECTS, "good", "bad"))
 
 
 def test_scorecard(spark, either_scale):
-    reviews = {1: ["easy easy code", "basic hard", "hard lack lack", None], 2: ["hard"], 3: ["easy", "lack", "easy"], None: ["easy"]}
+    reviews = {
+        1: ["easy easy code", "basic hard", "hard lack lack", None],
+        2: ["hard"],
+        3: ["easy", "lack", "easy"],
+        None: ["easy"],
+    }
     assert rate(spark, LEXICON, reviews) == [(1, 2.375, 3, 3, 3, 3, 1), (2, 3, 3, 3, 3, 0, 1), (3, 5, 3, 3, 1, 2, 1)]
 
 
 def test_floating_point_noise_decides_neither_a_rating_nor_a_tie(spark):
-    lexicon = [("a", "level", "neg", 0.1), ("b", "level", "neg", 0.2), ("c", "level", "neg", 0.3), ("d", "practice", "pos", 0.3)]
+    lexicon = [
+        ("a", "level", "neg", 0.1),
+        ("b", "level", "neg", 0.2),
+        ("c", "level", "neg", 0.3),
+        ("d", "practice", "pos", 0.3),
+    ]
     assert rate(spark, lexicon, {1: ["a b d", "c d"]}) == [(1, 3, 3, 3, 3, 2, 0)]
 
 
@@ -70,7 +86,9 @@ def test_stop_words_go_in_any_case_unless_spared_exactly(spark, either_scale):
     def table(name, *terms):
         return TermTable(spark.createDataFrame([(term,) for term in terms], "term string"), name)
 
-    rows = spark.createDataFrame([(["The", "not", "Not", "", "the,", "ok", "ok"],), ([],), ([],)], "tokens array<string>")
+    rows = spark.createDataFrame(
+        [(["The", "not", "Not", "", "the,", "ok", "ok"],), ([],), ([],)], "tokens array<string>"
+    )
     kept = without_stop_words(rows, "tokens", table("stop", "the", "not"), table("spared", "not", "ok"))
     assert tuples(kept) == [([],), ([],), (["not", "", "the,", "ok", "ok"],)]
 
@@ -85,9 +103,13 @@ def test_tags_and_vectors(spark):
 
 def test_profiles(spark):
     tags = spark.createDataFrame([*TAGS, (4, "", None, None, None, None)], declared("course_tags"))
-    taken = [(1, "a", 1), (1, "a", 2), (2, None, 2), (2, "renamed", 1), (2, None, 3), (3, "c", 99), (4, "d", 4), (4, "e", 1)]
+    taken = [
+        (1, "a", 1), (1, "a", 2), (2, None, 2), (2, "renamed", 1), (2, None, 3), (3, "c", 99), (4, "d", 4), (4, "e", 1)
+    ]
     enrolments = spark.createDataFrame(taken, "user_id int, name string, course_id bigint").coalesce(1)
-    weighted = profiles.interests(enrolments.withColumn("seq", F.monotonically_increasing_id()), profiles.course_weights(tags))
+    weighted = profiles.interests(
+        enrolments.withColumn("seq", F.monotonically_increasing_id()), profiles.course_weights(tags)
+    )
     assert tuples(profiles.top_tags(weighted, "market").drop("platform")) == [
         (1, "a", "python", "java", "c", "fast", "data"),
         (2, None, "learn", "java", "cooking", "fast", None),
