@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegauge.functions.numbers import comparable
+from coursegauge.operators.balance import spread
 from coursegauge.operators.keyed import top_per_key
 from coursegauge.operators.tiles import search_blocks
 from coursegauge.sources.storage import stage
@@ -45,7 +46,7 @@ def most_similar(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
     # Of documents with equal vectors, only the first few can be among anyone's best matches.
     findable = top_per_key(documents, ["terms", "scores"], ["id"], count + 1).select("id", "rank")
     entries = (
-        stage(documents.join(findable, "id", "left"))
+        spread(stage(documents.join(findable, "id", "left")))
         .selectExpr("id", "terms", "scores", "rank IS NOT NULL AS member", "inline(leading)")
         .selectExpr("id", "terms", "scores", "member", "reach", f"if(rare, pmod(term, {packs}), term) AS block")
     )

@@ -17,7 +17,7 @@ from coursegauge.operators.embeddings import learn_vectors
 from coursegauge.operators.lexicon import term_weights
 from coursegauge.plans import archive
 from coursegauge.plans.course_data import CourseData
-from coursegauge.plans.sentiment import learn_detector
+from coursegauge.plans.sentiment import learn_review_detector
 from coursegauge.plans.vectors import ACADEMY_DIMENSIONS, MARKET_DIMENSIONS
 from coursegauge.sources.folders import Outputs, Source
 from coursegauge.sources.keyed_table import KeyedTable
@@ -125,9 +125,9 @@ def market_scorecard_en(
 ) -> DataFrame:
     """Rate the market's courses from the reviews detected as English, with learned term weights."""
     data, outputs = CourseData(spark, source), Outputs(spark, output)
-    reviews = spread(data.table("market_reviews", "review_id", "course_id", "comment", "lang_label"))
-    detector = learn_detector(reviews, outputs)
-    detected = stage(reviews.withColumn("language", detector.language("comment")).drop("lang_label"))
+    reviews = spread(data.table("market_reviews", "review_id", "course_id", "comment"))
+    detector = learn_review_detector(data, outputs)
+    detected = stage(reviews.withColumn("language", detector.language("comment")))
     english = detected.where(F.col("language") == "en").select("course_id", "comment")
     scorecard, _ = together(
         spark,

@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegauge.operators import thumbnails
+from coursegauge.operators.balance import spread
 from coursegauge.operators.keyed import first_per_key
 from coursegauge.sources import csv_files, storage
 from coursegauge.sources.folders import Inputs, Outputs, Source
 
 
+def _responses(inputs: Inputs) -> DataFrame:
+    return spread(inputs.table("detail_responses"))
+
+
 def thumbnail_fetch_decisions(spark: SparkSession, source: Source) -> DataFrame:
     """Decide for each detail response whether to use its image, use the default, retry or give up."""
-    decided = thumbnails.with_decisions(Inputs(spark, source).table("detail_responses"))
+    decided = thumbnails.with_decisions(_responses(Inputs(spark, source)))
     return decided.select("fetch_id", "course_id", "action", "thumbnail", "wait_seconds")
 
 
 def pending_thumbnail_courses(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the work list of market courses that still lack a thumbnail, with when to ask again."""
     inputs = Inputs(spark, source)
-    states = thumbnails.course_states(inputs.table("detail_responses"))
+    states = thumbnails.course_states(_responses(inputs))
     pending = thumbnails.still_pending(inputs.table("market_courses", "id"), states)
     return Outputs(spark, output).csv(pending, "thumbnails_to_fetch")
 
@@ -32,7 +37,7 @@ def append_thumbnails(
     a stop each course is either in it or is appended by the next run.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output)
-    responses = inputs.table("detail_responses")
+    responses = _responses(inputs)
     if last_fetch_id is not None:
         responses = responses.where(F.col("fetch_id") <= last_fetch_id)
     catalog = first_per_key(inputs.table("market_courses"), ["id"], "seq").drop("seq")

@@ -1,5 +1,6 @@
 """A Parquet table that takes inserts and updates by key, one named batch at a time."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -37,12 +38,15 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
 
     def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in storage.glob(self.spark, f"{self.path}/*/{storage.SUCCESS_MARKER}"):
-            folder = marker.rpartition("/")[0]
+        """The complete folders, oldest first, from a single listing."""
+        found = []
+        for folder in storage.glob(self.spark, f"{self.path}/[0-9]*"):
             number, kind, batch = folder.rpartition("/")[2].split("-", 2)
-            versions.append(_Version(int(number), kind, unquote(batch), folder))
-        return versions
+            found.append(_Version(int(number), kind, unquote(batch), folder))
+        # A failed write is either the newest folder or shares its number with a later attempt.
+        attempts = Counter(version.number for version in found)
+        doubtful = {number for number, count in attempts.items() if count > 1 or number == found[-1].number}
+        return [one for one in found if one.number not in doubtful or storage.is_complete(self.spark, one.path)]
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""

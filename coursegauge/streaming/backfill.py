@@ -12,6 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursegauge.operators.balance import spread
 from coursegauge.operators.concurrency import together
 from coursegauge.plans.sentiment import train_academy_sentiment
 from coursegauge.sources import storage
@@ -36,57 +37,60 @@ def _deliveries(inputs: Inputs, table: str) -> list[DataFrame]:
     rows, arrival = inputs.table(table), F.col(_ARRIVAL[table])
     low, high = (bound or 0 for bound in rows.select(F.min(arrival), F.max(arrival)).first())
     cuts = [low + (high - low + 1) * part // DELIVERIES for part in range(DELIVERIES + 1)]
-    return [rows.where(arrival.between(start, end - 1)) for start, end in pairwise(cuts)]
+    return [spread(rows.where(arrival.between(start, end - 1))) for start, end in pairwise(cuts)]
 
 
-def _backfill(
-    spark: SparkSession, source: Source, output: str | None, follow: Callable[..., DataFrame], *tables: str
-) -> DataFrame:
-    """Deliver the tables to a job of :mod:`coursegauge.streaming.jobs`, and return its final table."""
-    inputs, outputs = Inputs(spark, source), Outputs(spark, output)
+def _backfill(inputs: Inputs, tables: list[str], output: str | None, follow: Callable[..., DataFrame]) -> DataFrame:
+    """Deliver the tables to a streaming job, called as ``follow(output, landing)``; returns its final table."""
+    outputs = Outputs(inputs.spark, output)
     landing = outputs.path("landing")
     parts = {table: _deliveries(inputs, table) for table in tables}
     for number in range(DELIVERIES):
         folders = {table: f"{landing}/{table}/backfill{number}" for table in tables}
-        together(spark, *[partial(storage.write_once, parts[table][number], folders[table]) for table in tables])
-        result = follow(spark, source, outputs.folder, landing)
+        writes = [partial(storage.write_once, parts[table][number], folders[table]) for table in tables]
+        together(inputs.spark, *writes)
+        result = follow(outputs.folder, landing)
     return result
 
 
 def stream_review_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill the table of distinct academy reviews from the fetched review pages."""
-    return _backfill(spark, source, output, jobs.follow_review_pages, "review_pages")
+    return _backfill(Inputs(spark, source), ["review_pages"], output, partial(jobs.follow_review_pages, spark))
 
 
 def stream_review_sentiment(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Learn the academy's sentiment model, then backfill the labelled reviews from the fetched pages."""
-    folder = Outputs(spark, output).folder
+    inputs, folder = Inputs(spark, source), Outputs(spark, output).folder
     train_academy_sentiment(spark, source, folder)
-    with_model = [folder, *Inputs(spark, source).folders]
-    return _backfill(spark, with_model, folder, jobs.follow_review_sentiment, "review_pages")
+    follow = partial(jobs.follow_review_sentiment, spark, [folder, *inputs.folders])
+    return _backfill(inputs, ["review_pages"], folder, follow)
 
 
 def stream_course_scorecard(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill the streaming academy scorecard from the review archive."""
-    return _backfill(spark, source, output, jobs.follow_course_scorecard, "academy_reviews")
+    follow = partial(jobs.follow_course_scorecard, spark, source)
+    return _backfill(Inputs(spark, source), ["academy_reviews"], output, follow)
 
 
 def stream_daily_review_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill the daily review counts from the market reviews."""
-    return _backfill(spark, source, output, jobs.follow_daily_review_counts, "market_reviews")
+    follow = partial(jobs.follow_daily_review_counts, spark, source)
+    return _backfill(Inputs(spark, source), ["market_reviews"], output, follow)
 
 
 def stream_thumbnail_enrichment(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill the courses' thumbnail states from the fetched detail responses."""
-    return _backfill(spark, source, output, jobs.follow_thumbnails, "detail_responses")
+    follow = partial(jobs.follow_thumbnails, spark, source)
+    return _backfill(Inputs(spark, source), ["detail_responses"], output, follow)
 
 
 def stream_learner_profiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill the streaming learner profiles from all enrolments."""
-    return _backfill(spark, source, output, jobs.follow_learner_profiles, "enrolments")
+    follow = partial(jobs.follow_learner_profiles, spark, source)
+    return _backfill(Inputs(spark, source), ["enrolments"], output, follow)
 
 
 def stream_crawl_health(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill the hourly crawl health from all three tables of responses."""
-    tables = ("listing_pages", "review_pages", "detail_responses")
-    return _backfill(spark, source, output, jobs.follow_crawl_health, *tables)
+    tables = ["listing_pages", "review_pages", "detail_responses"]
+    return _backfill(Inputs(spark, source), tables, output, partial(jobs.follow_crawl_health, spark))

@@ -1,6 +1,6 @@
 """Jobs that follow a landing folder.
 
-Each takes static tables from ``source``, streams from ``landing``, and keeps its tables and
+Each streams from ``landing``, takes any static tables from ``source``, and keeps its tables and
 checkpoints in ``output``. Without an ``interval`` it catches up, stops and returns its table.
 
 No job uses a watermark: rows may arrive months late and must still count. The two jobs that
@@ -24,9 +24,7 @@ from coursegauge.sources.storage import cached
 from coursegauge.streaming.runs import StreamRun, drop_repeats
 
 
-def follow_review_pages(
-    spark: SparkSession, source: Source, output: str, landing: str, interval: str | None = None
-) -> DataFrame:
+def follow_review_pages(spark: SparkSession, output: str, landing: str, interval: str | None = None) -> DataFrame:
     """Parse review pages as they land and append each distinct review once."""
     run = StreamRun(spark, landing, output, interval)
     pages = run.read("review_pages")
@@ -138,9 +136,7 @@ def follow_learner_profiles(
     return learners.read()
 
 
-def follow_crawl_health(
-    spark: SparkSession, source: Source, output: str, landing: str, interval: str | None = None
-) -> DataFrame:
+def follow_crawl_health(spark: SparkSession, output: str, landing: str, interval: str | None = None) -> DataFrame:
     """Count the crawlers' successes, throttling and failures per kind of request and hour."""
     run = StreamRun(spark, landing, output, interval)
     outcome = ("fetched_at", "status", "retry_after")

@@ -32,7 +32,7 @@ TEXTS = [
     "  outer\tspace  ",
     "not not NOT clear, clear Superb superb missing step by step",
     "실습실에서 실습은 PDF랑 pdf 못해요 누락",
-    "실습 Café 🙂 a b ${spark.app.name} it's",
+    "\u1109\u1175\u11af\u1109\u1173\u11b8 Cafe\u0301 🙂 a\u00a0b ${spark.app.name} it's",
     "clear " * 5000 + "broken",
 ]
 
@@ -70,8 +70,8 @@ _KEYWORD_LISTS = [
     "['a', 3]",
     "['cut",
     " ['joined, after all']",
-    r"""['it\'s',"say \"hi\"" , 'a\\n', '\x41é\U0001f642', 'keep\d', '﻿mark', '']""",
-    ", ,　a ,a,(1)",
+    r"""['it\'s',"say \"hi\"" , 'a\\n', '\x41é\U0001f642', 'keep\d', '\ufeffmark', '']""",
+    ", ,\u3000a\u00a0,a,(1)",
     "",
 ]
 _COURSE_TEXTS = [
@@ -83,7 +83,7 @@ _COURSE_TEXTS = [
     ("Twin guitar harmony", "same words", "English"),
     ("Twin guitar harmony", "same words", "English"),
     ("강의", None, "English"),
-    ("것 저는 누리별에서 Quillet", "우리　강의를 V++", "English"),
+    ("것 저는 누리별에서 Quillet", "우리\u3000강의를 V++", "English"),
     ("1강!", "", None),
 ]
 _NUMBERS = [
@@ -108,7 +108,7 @@ EXTRA_ROWS = {
     ],
     "academy_reviews": [{"lecture_id": course, "comment": text} for text in TEXTS for course in (BIG, BIG, None)],
     "academy_courses": [
-        {"lecture_id": BIG + place // 2, "slug": "N/A", "skills": "V++, v ,V++,,A/B,　", "review_count": number}
+        {"lecture_id": BIG + place // 2, "slug": "N/A", "skills": "V++, v ,V++,,A/B,\u3000", "review_count": number}
         | {"student_count": number, "star_rate": number}
         for place, number in enumerate(_NUMBERS)
     ],

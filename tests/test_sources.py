@@ -131,9 +131,12 @@ def test_a_failed_batch_leaves_the_keyed_table_whole_and_can_be_applied_later(sp
     add(spark.range(2).selectExpr("id", "1L AS total"), "first")
     with pytest.raises(Exception, match="lost"):
         table.upsert(spark.range(3).selectExpr("id", "if(id = 2, raise_error('lost'), 5L) AS total"), "second")
+    (tmp_path / "0000000001-changes-abandoned").mkdir()
     assert tuples(table.read()) == [(0, 1), (1, 1)]
     assert [add(spark.range(1, 3).selectExpr("id", "5L AS total"), "second") for _ in range(2)] == [True, False]
     assert tuples(table.read()) == [(0, 1), (1, 6), (2, 5)]
+    add(spark.range(1).selectExpr("id", "1L AS total"), "third")
+    assert table.batches() == ["first", "second", "third"]
 
 
 def test_publishing_leaves_nothing_of_the_old_table(spark):
