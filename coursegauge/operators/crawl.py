@@ -201,15 +201,16 @@ def review_manifest(courses: DataFrame, pages: DataFrame, url_template: str) ->
     )
 
 
-def listing_manifest(pages: DataFrame) -> DataFrame:
+def listing_manifest(pages: DataFrame, min_pages: int) -> DataFrame:
     """Per ``kind`` and ``category``, pages 1 to the highest one requested, and whether each was ``fetched``.
 
-    A page counts as fetched only if entries can be read from one of its responses.
+    Each listing has at least ``min_pages``. A page counts as fetched only if entries can be read
+    from one of its responses.
     """
     readers = {"search": search_entries, "catalog": catalog_entries, "discovery": discovery_entries}
     readable = F.coalesce(*[F.when(F.col("kind") == kind, read().isNotNull()) for kind, read in readers.items()])
     requests = pages.select("kind", "category", "page", ((F.col("status") == 200) & readable).alias("fetched"))
-    listings = requests.groupBy("kind", "category").agg(F.max("page").alias("pages"))
+    listings = requests.groupBy("kind", "category").agg(F.greatest(F.max("page"), F.lit(min_pages)).alias("pages"))
     wanted = count_up(listings, "pages", "page").selectExpr("kind", "category", "int(page) AS page", "FALSE AS fetched")
     both = stack(wanted, requests.where(F.col("page") >= 1))
     return both.groupBy("kind", "category", "page").agg(F.max("fetched").alias("fetched"))

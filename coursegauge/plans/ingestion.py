@@ -69,10 +69,15 @@ def review_page_manifest(
     return _with_work_list(manifest, Outputs(spark, output))
 
 
-def listing_page_manifest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """List every page of every listing up to the last one asked for, and write the gaps as a work list."""
+def listing_page_manifest(
+    spark: SparkSession, source: Source, output: str | None = None, min_pages: int = 0
+) -> DataFrame:
+    """List every page of every listing up to the last one asked for, and write the gaps as a work list.
+
+    Listings do not report their length. Pass ``min_pages`` to crawl each to a fixed depth.
+    """
     pages = spread(CourseData(spark, source).table("listing_pages", "kind", "category", "page", "status", "body"))
-    return _with_work_list(crawl.listing_manifest(pages), Outputs(spark, output))
+    return _with_work_list(crawl.listing_manifest(pages, min_pages), Outputs(spark, output))
 
 
 def _with_work_list(manifest: DataFrame, outputs: Outputs) -> DataFrame:

@@ -72,6 +72,13 @@ def test_a_model_over_budget_keeps_its_frequent_features(spark):
     assert dict(predicted.collect()) == {"common": "x", "usual": "y", "rare3": None}
 
 
+def test_hundreds_of_stray_labels_do_not_crowd_out_the_real_ones(spark):
+    examples = [("hello", "en"), ("bonjour", "fr")] * 3 + [("hello", f"a typo {number}") for number in range(300)]
+    labelled = spark.createDataFrame(examples, "text string, label string")
+    detected = labelled.select("text", LanguageDetector(train_detector(labelled, "text", "label")).language("text"))
+    assert set(tuples(detected)) == {("hello", "en"), ("bonjour", "fr")}
+
+
 def test_detector_rules(spark):
     examples = [
         ("the course is good", "en"), ("le cours est très bon", "fr"), ("とても良い", "ja"), ("좋아요", "en"), (None, "de")
