@@ -5,6 +5,7 @@ and quoted fields may span lines. Null is an empty field and empty text is ``""`
 """
 
 import math
+import secrets
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -114,7 +115,11 @@ def write_csv(
 
     ``folder_per`` gives each value of that column its own folder.
     """
+    # Hadoop publishes whatever lies in its attempt's work folder. With the default attempt number,
+    # an append would also publish the files that a killed run left there, and double their rows.
+    own_work_folder = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
     rows.write.options(
+        **own_work_folder,
         **_DIALECT,
         **storage.MARK_SUCCESS,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

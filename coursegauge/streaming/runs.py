@@ -61,7 +61,8 @@ class StreamRun:
     def read(self, table: str, *columns: str) -> DataFrame:
         """The landing files of a table as a stream with its declared schema."""
         reader = self.spark.readStream.schema(declared(table, *columns))
-        bounded = reader.option("maxBytesPerTrigger", settings.batch_bytes(self.spark))
+        # By default Spark skips files that are a week older than the newest, such as restored ones.
+        bounded = reader.options(maxBytesPerTrigger=settings.batch_bytes(self.spark), maxFileAge="36500d")
         return bounded.parquet(f"{self.landing}/{table}", recursiveFileLookup=True)
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:

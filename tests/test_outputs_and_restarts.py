@@ -1,6 +1,8 @@
 """What the jobs write besides their result, and how they come back from a stop."""
 
 import json
+import os
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -19,6 +21,7 @@ from coursegauge.plans import (
     skills_sql,
     tags,
     tags_sql,
+    thumbnails,
 )
 from coursegauge.sources import csv_files
 from coursegauge.sources.database import SETTINGS_PREFIX, Database
@@ -103,6 +106,14 @@ def test_a_new_run_replaces_all_chunks(spark, tiny, tmp_path):
     assert [folder.name for folder in tmp_path.glob("review_chunks.csv/chunk=*")] == ["chunk=1"]
 
 
+def test_appending_ignores_what_a_killed_run_left_unpublished(spark, tiny, tmp_path):
+    expected = tuples(thumbnails.append_thumbnails(spark, tiny, tmp_path / "undisturbed"))
+    # The killed run's task had finished, but its job had not yet moved the file into the output.
+    left_behind = tmp_path / "killed/courses_with_thumbnails.csv/_temporary/0/task_20240101000000_0001_m_000000"
+    shutil.copytree(tmp_path / "undisturbed/courses_with_thumbnails.csv", left_behind)
+    assert tuples(thumbnails.append_thumbnails(spark, tiny, tmp_path / "killed")) == expected
+
+
 def test_a_repeated_merge_writes_no_rows(spark, awkward, tmp_path):
     first, second = (tuples(archive.merge_reviews(spark, awkward, tmp_path)) for _ in range(2))
     assert first == second
@@ -158,6 +169,20 @@ def test_a_stream_that_stops_in_a_batch_neither_loses_nor_doubles_rows(
     assert catch_up() == [(date(2024, 1, 1), 2), (date(2024, 1, 30), 2)]
 
 
+def test_a_stream_takes_files_of_any_age_and_keeps_its_state_on_disk(spark, tiny, tmp_path):
+    folder = tmp_path / "landing/detail_responses"
+    folder.mkdir(parents=True)
+
+    def attempts_after_landing(name: str, modified: int) -> int:
+        os.utime(shutil.copyfile(f"{tiny}/detail_responses.parquet", folder / name), (modified, modified))
+        states = jobs.follow_thumbnails(spark, tiny, str(tmp_path / "out"), str(folder.parent))
+        return states.selectExpr("sum(attempts)").first()[0]
+
+    first = attempts_after_landing("new.parquet", 1_700_000_000)
+    assert attempts_after_landing("restored.parquet", 1_600_000_000) == 2 * first
+    assert any(tmp_path.glob("out/checkpoints/**/*.changelog"))
+
+
 def test_enrichment_reports_the_rows_around_its_join(spark, awkward, awkward_db, tmp_path):
     catalogs.catalog_level_enrichment(spark, awkward, tmp_path)
     sql = f"""SELECT count(DISTINCT seq) AS rows_before_join, count(*) AS rows_after_join,
