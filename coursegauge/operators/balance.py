@@ -41,13 +41,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if pieces > 2 * (size // _SMALLEST_SCAN_SPLIT) + 1 else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than one task should get, each with its number of ``_lanes``.
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
+    """The keys with more rows than ``limit`` or than one task should get, with their ``_lanes``.
 
     Returns None if there are none. The result has at most :data:`MAX_HOT_KEYS` rows.
     """
     spark = rows.sparkSession
-    limit = settings.rows_per_task(spark)
+    limit = limit or settings.rows_per_task(spark)
     counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
     lanes = F.least(F.ceil(F.col("_rows") / limit), F.lit(4 * settings.shuffle_partitions(spark)))

@@ -35,7 +35,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     )
     from_lump = targets.withColumns({"source": lump, "share": F.lit(1 / size), "uniform": F.lit(1 / size)})
     # An empty link to itself keeps the lump alive in a graph where every node has an outgoing edge.
-    lump_to_itself = nodes.sparkSession.range(1).select(
+    lump_to_itself = nodes.sparkSession.range(1, numPartitions=1).select(
         lump.alias("source"), lump.alias("holder"), F.lit(0.0).alias("share"), F.lit(0.0).alias("uniform")
     )
     links = stage(stack(join_skewed(shares, targets, "target"), from_lump, lump_to_itself).hint("rebalance"))

@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursegauge import settings
 from coursegauge.functions.numbers import comparable
-from coursegauge.operators.balance import spread
-from coursegauge.operators.keyed import top_per_key
+from coursegauge.operators.balance import hot_keys, join_skewed, spread
+from coursegauge.operators.keyed import stack, top_per_key
 from coursegauge.operators.tiles import search_blocks
 from coursegauge.sources.storage import stage
 
@@ -40,32 +41,58 @@ def most_similar(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
     """
     if threshold <= 0:
         raise ValueError("The threshold must be positive, or documents without a shared term would match")
+    shared = stage(vectors.where(F.col("df") > 1).select("id", F.xxhash64("term").alias("term"), "df", "score"))
+    long = hot_keys(shared, ["id"], limit=settings.tile_rows(vectors.sparkSession) // 8)
+    if long is None:
+        matches = _matches_by_blocks(shared, count, threshold)
+    else:
+        short_vectors, long_vectors = (shared.join(F.broadcast(long), "id", how) for how in ("left_anti", "left_semi"))
+        matches = stack(
+            _matches_by_blocks(short_vectors, count, threshold), _matches_by_join(long_vectors, shared, threshold)
+        )
+    pairs = matches.groupBy("id", "similar_id").agg(F.max("similarity").alias("similarity"))
+    best = top_per_key(pairs, ["id"], [comparable("similarity").desc(), "similar_id"], count)
+    return best.select("id", "rank", "similar_id", "similarity")
+
+
+def _matches_by_join(long_vectors: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """All matches, in both directions, of the few vectors that are too long to travel as one row."""
+    others = long_vectors.selectExpr("id AS other", "term", "score AS other_score")
+    return (
+        join_skewed(vectors, others, "term")
+        .where(F.col("id") != F.col("other"))
+        .groupBy("id", "other")
+        .agg(F.expr("sum(score * other_score) AS similarity"))
+        .where(comparable("similarity") >= threshold)
+        .selectExpr("stack(2, id, other, other, id) AS (id, similar_id)", "similarity")
+    )
+
+
+def _matches_by_blocks(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Each document's best matches in the block of each of its leading terms."""
     documents = stage(_documents(vectors, threshold))
     packs = documents.count() // _DOCUMENTS_PER_PACK + 1
 
     # Of documents with equal vectors, only the first few can be among anyone's best matches.
-    findable = top_per_key(documents, ["terms", "scores"], ["id"], count + 1).select("id", "rank")
+    findable = stage(top_per_key(documents, ["terms", "scores"], ["id"], count + 1).select("id", "rank"))
     entries = (
-        spread(stage(documents.join(findable, "id", "left")))
+        spread(documents)
+        .join(findable, "id", "left")
         .selectExpr("id", "terms", "scores", "rank IS NOT NULL AS member", "inline(leading)")
         .selectExpr("id", "terms", "scores", "member", "reach", f"if(rare, pmod(term, {packs}), term) AS block")
     )
-    matches = search_blocks(
+    return search_blocks(
         entries,
         "id",
         lambda probes, members: _search(probes, members, count, threshold),
         "id bigint, similar_id bigint, similarity double",
     )
-    pairs = matches.groupBy("id", "similar_id").agg(F.max("similarity").alias("similarity"))
-    best = top_per_key(pairs, ["id"], [comparable("similarity").desc(), "similar_id"], count)
-    return best.select("id", "rank", "similar_id", "similarity")
 
 
 def _documents(vectors: DataFrame, threshold: float) -> DataFrame:
-    """A row per document: the terms it shares with any other, and the ``leading`` ones among them."""
-    shared = vectors.where(F.col("df") > 1).withColumn("term", F.xxhash64("term"))
+    """A row per document: its ``terms`` and ``scores``, and the ``leading`` terms with their reach."""
     from_common = Window.partitionBy("id").orderBy(F.desc("df"), "term")
-    reaching = shared.withColumn("reach", F.sqrt(F.sum(F.col("score") ** 2).over(from_common)))
+    reaching = vectors.withColumn("reach", F.sqrt(F.sum(F.col("score") ** 2).over(from_common)))
     lead = F.struct("term", "reach", (F.col("df") <= _RARE_TERM_DOCUMENTS).alias("rare"))
     grouped = reaching.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("term", "score"))).alias("vector"),

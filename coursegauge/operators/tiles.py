@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coursegauge import settings
 from coursegauge.operators.balance import join_skewed
+from coursegauge.sources.storage import stage
 
 
 def search_blocks(
@@ -29,7 +30,7 @@ def search_blocks(
     as_probe = f"transform(sequence(1L, columns), n -> (TRUE AS probe, pmod(xxhash64({key}), rows) + 1 AS y, n AS x))"
     as_member = f"transform(sequence(1L, rows), n -> (FALSE AS probe, n AS y, pmod(xxhash64({key}), columns) + 1 AS x))"
     tiled = (
-        join_skewed(entries, grids.where("columns > 0"), "block")
+        join_skewed(entries, stage(grids.where("columns > 0")), "block")
         .selectExpr(*entries.columns, f"inline(concat({as_probe}, if(member, {as_member}, array())))")
         .repartition(settings.shuffle_partitions(spark), "block", "y", "x")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coursegauge.functions.text import strip_commas
 from coursegauge.operators.balance import join_skewed
 from coursegauge.operators.chunking import with_chunk_numbers
+from coursegauge.operators.concurrency import together
 from coursegauge.operators.keyed import below_maximum, count_per_key, stack
 from coursegauge.operators.ordering import with_rank
 from coursegauge.plans.course_data import ACADEMY, MARKET, CourseData
@@ -31,15 +32,20 @@ def validate_market_reviews(spark: SparkSession, source: Source, output: str | N
         .otherwise("ok")
     )
     judged = stage(join_skewed(distinct, catalog, "course_id", "left").withColumn("verdict", verdict))
-    outputs.parquet(judged.where("verdict = 'ok'").select(*reviews.columns), "valid_reviews")
-    outputs.parquet(judged.where("verdict != 'ok'").select(*reviews.columns, "verdict"), "quarantined_reviews")
+    accepted = judged.where("verdict = 'ok'").select(*reviews.columns)
+    quarantined = judged.where("verdict != 'ok'").select(*reviews.columns, "verdict")
     figures = judged.selectExpr(
         "coalesce(sum(copies), 0) AS rows_read",
         "coalesce(sum(copies - 1), 0) AS repeats_removed",
         "count_if(verdict = 'ok') AS accepted",
         "count_if(verdict != 'ok') AS quarantined",
     )
-    outputs.report(**figures.first().asDict())
+    together(
+        spark,
+        lambda: outputs.parquet(accepted, "valid_reviews"),
+        lambda: outputs.parquet(quarantined, "quarantined_reviews"),
+        lambda: outputs.report(**figures.first().asDict()),
+    )
     return judged.select("review_id", "course_id", "copies", "verdict", F.col("avg_rating").alias("course_rating"))
 
 

@@ -36,6 +36,7 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._reader = spark.read
 
     def _versions(self) -> list[_Version]:
         """The complete folders, oldest first, from a single listing."""
@@ -59,7 +60,7 @@ class KeyedTable:
             raise FileNotFoundError(f"No batch has been written to {self.path}")
         start = max(version.number for version in versions if version.kind == _SNAPSHOT)
         live = [version.path for version in versions if version.number >= start]
-        rows = self.spark.read.parquet(*live)
+        rows = self._reader.parquet(*live)
         if matching is not None:
             keys = [key for key in self.keys if key in matching.columns]
             rows = rows.join(matching, same_keys(rows, matching, keys), "left_semi")
@@ -76,6 +77,7 @@ class KeyedTable:
         if versions and kind == _SNAPSHOT:
             earlier = self.read().withColumn(_VERSION, F.lit(number - 1))
             rows = last_per_key(rows.unionByName(earlier), self.keys, _VERSION)
+        self._reader = self.spark.read.schema(rows.schema)
         return storage.write_once(rows, f"{self.path}/{number:010d}-{kind}-{quote(batch, safe='')}")
 
     def accumulate(self, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: str) -> bool:
