@@ -66,10 +66,6 @@ def _as_declared(field: StructField) -> Column:
     return F.col(field.name)
 
 
-def _header(spark: SparkSession, path: str | list[str]) -> list[str]:
-    return _reader(spark).csv(path).columns
-
-
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Read CSV files that share a header, finding the declared columns by their trimmed names.
 
@@ -78,7 +74,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
     """
     if schema is None:
         return trim_headers(_reader(spark).csv(path, inferSchema=True))
-    header = _header(spark, path)
+    header = _reader(spark).csv(path).columns
     require_columns([trim_header(name) for name in header], schema.names, str(path))
     types = {field.name: _as_stored(field).dataType for field in schema}
     stored = StructType([StructField(name, types.get(trim_header(name), StringType())) for name in header])
@@ -89,12 +85,12 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
 def read_csv_many(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read several CSV outputs as one table, each once; absent ones are skipped.
 
-    Their headers may differ in order and in extra columns.
+    Their headers may differ in order and in extra columns. Files with equal headers share a scan.
     """
-    by_header: dict[tuple[str, ...], list[str]] = {}
+    by_header: dict[bytes | str, list[str]] = {}
     for path in dict.fromkeys(paths):
         if storage.exists(spark, path):
-            by_header.setdefault(tuple(_header(spark, path)), []).append(path)
+            by_header.setdefault(storage.first_line(spark, path) or path, []).append(path)
     parts = [read_csv(spark, alike, schema) for alike in by_header.values()]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 

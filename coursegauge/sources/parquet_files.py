@@ -1,5 +1,7 @@
 """Reading Parquet with a declared schema."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,11 +30,7 @@ def _first_file_has(rows: DataFrame, names: list[str]) -> bool:
     if not len(files):
         return False
     apache = spark._jvm.org.apache
-    reader = apache.parquet.hadoop.ParquetFileReader.open(
-        spark._jsc.hadoopConfiguration(), apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
-    )
-    try:
+    first = apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    with closing(apache.parquet.hadoop.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), first)) as reader:
         stored = reader.getFileMetaData().getSchema()
-        return all(stored.containsField(name) for name in names)
-    finally:
-        reader.close()
+    return all(stored.containsField(name) for name in names)

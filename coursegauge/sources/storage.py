@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,21 +50,25 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def write_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Write a small file; text is stored as UTF-8."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(content.encode() if isinstance(content, str) else content)
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def first_line(spark: SparkSession, path: str) -> bytes | None:
+    """A file's first line, or None for a folder or a line of more than 64 KB."""
+    file_system, location = _locate(spark, path)
+    if file_system.getFileStatus(location).isDirectory():
+        return None
+    with closing(file_system.open(location)) as stream:
+        line, ended, _ = bytes(stream.readNBytes(1 << 16)).partition(b"\n")
+    return line if ended else None
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -105,8 +105,9 @@ class StreamRun:
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, the others are stopped."""
         try:
-            while not all([query.awaitTermination(1) for query in self._queries]):
-                pass
+            running = self._queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in self._queries:
                 query.stop()
