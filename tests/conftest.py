@@ -2,16 +2,15 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
-from coursegauge import settings
 from tests.awkward_rows import write_awkward_tables
 from tests.comparison import duck
+from tests.session_settings import LARGE_SCALE, configured
 
 hypothesis.settings.register_profile(
     "spark",
@@ -24,15 +23,6 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
-# With these limits, tables of a few thousand rows take the paths meant for huge ones.
-LARGE_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    settings.ROWS_PER_TASK: "7",
-    settings.INLINE_TERMS: "1",
-    settings.TILE_ROWS: "40",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -53,22 +43,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@contextmanager
-def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = spark.conf.getAll
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
-                spark.conf.unset(key)
-
-
 @pytest.fixture
 def large_scale(spark) -> Iterator[None]:
     """No broadcasts, no inlined word lists, and almost every key hot."""

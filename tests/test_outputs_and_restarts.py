@@ -32,7 +32,7 @@ from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import MissingColumnsError, declared
 from coursegauge.streaming import jobs, jobs_sql
 from tests.comparison import assert_same_rows, spark_rows, sql_rows, tuples
-from tests.conftest import configured
+from tests.session_settings import configured
 
 
 def report(folder: Path) -> dict:

@@ -7,7 +7,7 @@ import pytest
 from coursegauge.operators import crawl
 from coursegauge.plans import ingestion, insights, learners, review_text, reviews, scorecards, sentiment, skills, tags
 from coursegauge.plans.course_data import CourseData
-from tests.conftest import configured
+from tests.session_settings import configured
 
 
 def plan_of(frame) -> str:

@@ -17,7 +17,7 @@ from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import MissingColumnsError
 from tests.awkward_rows import TEXTS
 from tests.comparison import tuples
-from tests.conftest import configured
+from tests.session_settings import configured
 
 
 def python_rows(folder: Path) -> list[list[list[str]]]:
