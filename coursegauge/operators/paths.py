@@ -67,18 +67,22 @@ class Recommender(NamedTuple):
     def recommend(self, paths: DataFrame, count: int) -> DataFrame:
         """``(user_id, rank, course_id, score)``: the best courses that each learner has not taken.
 
-        Each learner's candidates include as many popular courses as it takes to fill the list,
-        however many of them they have taken already.
+        A course scores its popularity plus its associations with the learner's courses. The lists
+        are the exact best of all courses: one without an association can only make a list if it
+        is among the ``count`` most popular that the learner has not taken.
         """
         taken = paths.select("user_id", "course_id")
-        followed = join_skewed(taken, self.associations, "course_id")
-        associated = followed.selectExpr("user_id", "target AS course_id", "score")
+        targets = self.popularity.selectExpr("course_id AS target", "score AS popularity", "rank")
+        associations = stage(join_skewed(self.associations, targets.drop("rank"), "target"))
+        associated = join_skewed(taken, associations, "course_id").drop("course_id")
         needed = taken.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
-        popular = join_skewed(count_up(needed, "needed", "rank"), self.popularity, "rank")
+        popular = join_skewed(count_up(needed, "needed", "rank"), targets, "rank").drop("needed", "rank")
+        barred = taken.selectExpr("user_id", "course_id AS target", "TRUE AS taken")
+        score = comparable(F.expr("coalesce(sum(score), 0) + max(popularity)"))
         candidates = (
-            stack(associated, popular.select(*associated.columns), taken)
-            .groupBy("user_id", "course_id")
-            .agg(comparable(F.sum("score")).alias("score"), F.expr("max(score IS NULL) AS taken"))
+            stack(associated, popular, barred)
+            .groupBy("user_id", F.col("target").alias("course_id"))
+            .agg(score.alias("score"), F.expr("count(taken) > 0 AS taken"))
         )
         best = top_per_key(candidates.where(~F.col("taken")), ["user_id"], [F.desc("score"), "course_id"], count)
         return best.select("user_id", "rank", "course_id", "score")

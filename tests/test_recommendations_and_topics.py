@@ -1,6 +1,7 @@
 """Course recommendations and topic clusters, whose exact values are open."""
 
 import json
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from coursegauge.operators import paths
 from coursegauge.plans import learners, tags, tags_sql
-from tests.comparison import spark_rows, sql_rows
+from tests.comparison import spark_rows, sql_rows, tuples
 
 
 def test_recommendations_are_new_to_the_learner_and_beat_chance(spark, small, small_db, tmp_path):
@@ -47,6 +48,23 @@ def test_a_learner_who_took_nearly_everything_gets_all_that_is_left(spark, eithe
     assert Counter(row["user_id"] for row in rows) == {1: 3, 2: 10, 3: 10}
 
 
+def test_recommendations_are_the_models_best_of_all_courses(spark):
+    chance = random.Random(6)
+    taken = [(chance.randrange(40), int(chance.expovariate(0.05)), seq) for seq in range(300)]
+    steps = paths.learner_paths(spark.createDataFrame(taken, "user_id long, course_id long, seq long"))
+    model = paths.Recommender.learn(steps, neighbourhood=2)
+    associations, popularity = tuples(model.associations), dict(tuples(model.popularity.drop("rank")))
+    expected = []
+    for user in sorted({row[0] for row in taken}):
+        own = {course for learner, course, _ in taken if learner == user}
+        scores = Counter(popularity)
+        for course, target, score in associations:
+            scores[target] += score * (course in own)
+        best = sorted((-round(score, 9), course) for course, score in scores.items() if course not in own)
+        expected += [(user, rank, course) for rank, (_, course) in enumerate(best[:10], 1)]
+    assert tuples(model.recommend(steps, 10).drop("score")) == expected
+
+
 def test_topic_clusters_are_tight_and_their_distances_exact(spark, small, small_db, tmp_path):
     rows = spark_rows(tags.course_topic_clusters(spark, small, tmp_path))
     entries = sql_rows(small_db, tags_sql.KEYWORD_VECTORS)
