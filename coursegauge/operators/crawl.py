@@ -114,7 +114,8 @@ def _course_rows(entries: DataFrame, columns: list[str]) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame, entries: Column) -> DataFrame:
     """The status-200 responses, as received, from which no list of entries can be read."""
-    return _succeeded(pages).where(entries.isNull())
+    # A plain filter would be pushed into the scan, and parse there however few tasks that has.
+    return _succeeded(pages).withColumn("_unreadable", keep_if(entries, F.isnull)).drop("_unreadable")
 
 
 def search_courses(pages: DataFrame) -> DataFrame:
