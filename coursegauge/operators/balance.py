@@ -46,11 +46,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
 
     Returns None if there are none. The result has at most :data:`MAX_HOT_KEYS` rows.
     """
-    spark = rows.sparkSession
-    limit = limit or settings.rows_per_task(spark)
     counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hottest = counts.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    lanes = F.least(F.ceil(F.col("_rows") / limit), F.lit(4 * settings.shuffle_partitions(spark)))
+    return hot_among(counts, keys, "_rows", limit)
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], count: str, limit: int | None = None) -> DataFrame | None:
+    """Like :func:`hot_keys`, from a table that has each key's number of rows in ``count`` already."""
+    spark = counts.sparkSession
+    limit = limit or settings.rows_per_task(spark)
+    hottest = counts.where(F.col(count) > limit).orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
+    lanes = F.least(F.ceil(F.col(count) / limit), F.lit(4 * settings.shuffle_partitions(spark)))
     found = hottest.select(*keys, lanes.alias("_lanes")).toArrow()
     return spark.createDataFrame(found) if found.num_rows else None
 
