@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coursegauge.plans import (
     archive,
     catalogs,
+    course_pages,
     drills,
+    imports,
     ingestion,
     insights,
     learners,
@@ -31,6 +33,7 @@ from coursegauge.streaming import backfill, jobs
 Job = Callable[..., DataFrame]
 
 _MODULES = (
+    imports,
     ingestion,
     thumbnails,
     catalogs,
@@ -44,6 +47,7 @@ _MODULES = (
     skills,
     vectors,
     sentiment,
+    course_pages,
     service,
     drills,
     jobs,

@@ -1,7 +1,9 @@
 """Small building blocks for other expressions."""
 
+import json
 import re
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,17 +40,23 @@ def matches(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def sql_literal(value: str | bool | float | tuple | None) -> str:
-    """A Python value as Spark SQL text; tuples become arrays.
+def sql_literal(text: str | None) -> str:
+    """A string, or None, as Spark SQL text.
 
     Long lists of constants reach the JVM much faster as one SQL string than one call at a time.
     """
-    if value is None:
+    if text is None:
         return "NULL"
-    if isinstance(value, str):
-        return "'" + re.sub(r"[\x00-\x1f'\\$]", lambda m: f"\\u{ord(m[0]):04x}", value) + "'"
-    if isinstance(value, bool):
-        return str(value).upper()
-    if isinstance(value, tuple):
-        return f"array({', '.join(map(sql_literal, value))})"
-    return f"double('{float(value)!r}')"
+    return "'" + re.sub(r"[\x00-\x1f'\\$]", lambda m: f"\\u{ord(m[0]):04x}", text) + "'"
+
+
+def hash_buckets(entries: Mapping[str, object]) -> tuple[str, int]:
+    """A dictionary as a JSON array of small objects, and their number; a key is in number ``crc32(key) % that``.
+
+    Spark searches a constant map from end to end. Folded into a constant by ``from_json``, these buckets
+    give a lookup whose cost does not grow with the dictionary.
+    """
+    buckets = [{} for _ in range(len(entries) // 2 + 1)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    return json.dumps(buckets, ensure_ascii=False, separators=(",", ":")), len(buckets)

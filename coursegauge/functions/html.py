@@ -1,9 +1,11 @@
 """The two things needed from a saved catalog page: its card links and its embedded JSON."""
 
+from html import entities, unescape
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursegauge.functions.expressions import ColumnOrName, let, matches, no_strings
+from coursegauge.functions.expressions import ColumnOrName, hash_buckets, let, matches, no_strings
 from coursegauge.functions.text import words
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
@@ -23,6 +25,12 @@ _MARKUP = "(?is)" + "|".join(
 )
 _SCRIPT_GROUP, _LINK_OR_ARTICLE_GROUP = 1, 2
 
+# HTML's named character references, and the numbers that it reads as Windows-1252 or as invalid.
+_REFERENCES, _REFERENCE_BUCKETS = hash_buckets(
+    {f"&{name}": text for name, text in entities.html5.items()}
+    | {str(number): unescape(f"&#{number};") for number in (0, *range(0x80, 0xA0))}
+)
+
 
 def _attribute(tag: Column, name: str) -> Column:
     """The decoded value of a start tag's attribute, or null if it has none of that name."""
@@ -34,12 +42,23 @@ def _attribute(tag: Column, name: str) -> Column:
 
 
 def _decode_entities(text: Column) -> Column:
-    # Commons Text ships with Spark. Its entity table lacks only the apostrophe among common ones.
-    return F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(text, F.lit("&apos;"), F.lit("&#39;")),
-    )
+    """Decode as HTML5 does in attributes: a name without its semicolon stays before '=', a letter or a digit."""
+
+    def decode(piece: Column, number: Column) -> Column:
+        key = F.coalesce(number.cast("string"), piece)
+        table = F.from_json(F.lit(_REFERENCES), "array<map<string, string>>")
+        listed = F.try_element_at(table[(F.crc32(key) % _REFERENCE_BUCKETS).cast("int")], key)
+        valid = F.when((number > 0x10FFFF) | number.between(0xD800, 0xDFFF), 0xFFFD).otherwise(number)
+        numbered = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(valid), 8, "0"))), "UTF-32")
+        return F.coalesce(listed, numbered, piece)
+
+    def code_point(piece: Column) -> Column:
+        # Eight digits are beyond Unicode already, so further ones need not be read.
+        digits = F.regexp_extract(piece, r"\A&#[xX]?0*(\p{XDigit}{1,8})", 1)
+        return F.when(piece.rlike(r"\A&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
+
+    pieces = matches(text, r"[^&]++|&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}*+[;=]?")
+    return F.concat_ws("", F.zip_with(pieces, F.transform(pieces, code_point), decode))
 
 
 def card_links(html: ColumnOrName, card_class: str) -> Column:

@@ -1,5 +1,7 @@
 """Strict JSON parsing for response bodies."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,20 +13,24 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# A field name that no body can know, and so cannot use to close or imitate its envelope.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def parse_json(body: ColumnOrName, schema: str) -> Column:
     """The body as the struct type ``schema``, or null unless all of it is valid JSON.
 
     ``from_json`` alone returns the readable half of a cut-off body and ignores trailing text.
-    Here the body is placed in an envelope whose last field is only reached when the body is
-    exactly one value. A valid body with a value of an unexpected type takes a slower path
-    through the variant type, which converts or nulls that value and keeps the rest.
+    Here the body is put in a list before a seal, which is that list's second and last element only
+    if the body is exactly one value. A valid body with a value of an unexpected type takes a slower
+    path through the variant type, which converts or nulls that value and keeps the rest.
     """
-    envelope = F.concat(F.lit('{"content":['), body, F.lit('],"complete":true}'))
-    fields = f"content: array<{schema}>, complete: boolean"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    fields = f"{_SEAL}: array<struct<{_SEAL}: boolean, {schema.removeprefix('struct<')}>"
 
     def content(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.size(parsed["content"]) == 1), parsed["content"][0])
+        values = parsed[_SEAL]
+        return F.when((F.size(values) == 2) & F.get(values, 1)[_SEAL], F.get(values, 0).dropFields(_SEAL))
 
     exact = F.from_json(envelope, f"struct<{fields}, rejected: string>", _STRICT)
     converted = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{fields}>")

@@ -1,39 +1,61 @@
-"""K-means topics for sparse ``(id, term, df, score)`` vectors."""
+"""K-means topics for sparse ``(id, term, df, score)`` vectors.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+Vectors and centres are both tables with a row per term, so the vocabulary may have any size.
+"""
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from coursegauge.operators.balance import join_skewed
-from coursegauge.operators.keyed import top_by_count
+from coursegauge.functions.numbers import comparable
+from coursegauge.operators.balance import hot_keys, join_in_lanes, join_skewed
+from coursegauge.operators.keyed import count_per_key, top_by_count
 from coursegauge.sources.storage import stage
 
-# MLlib's centres are dense and are broadcast, so they are searched for over a bounded vocabulary.
-MAX_TERMS = 65_536
-
-
-def cluster(vectors: DataFrame, clusters: int, iterations: int = 20, seed: int = 42) -> DataFrame:
-    """``(id, cluster_id, cluster_size)``, where a cluster is named after its lowest id."""
-    features = _features(vectors)
-    if features.isEmpty():
-        return features.selectExpr("id", "id AS cluster_id", "0L AS cluster_size")
-    model = KMeans(k=clusters, maxIter=iterations, tol=1e-3, seed=seed).fit(features)
-    assigned = stage(model.transform(features).select("id", "prediction"))
-    names = assigned.groupBy("prediction").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return assigned.join(F.broadcast(names.limit(clusters)), "prediction").drop("prediction")
-
-
-def _features(vectors: DataFrame) -> DataFrame:
-    """MLlib sparse vectors over the commonest terms, built without leaving the JVM."""
-    vocabulary = stage(top_by_count(vectors.select("term", "df").distinct(), "term", "df", MAX_TERMS).drop("df"))
-    entry = F.when(F.col("rank").isNotNull(), F.struct((F.col("rank") - 1).alias("index"), "score"))
-    indexed = join_skewed(vectors, vocabulary, "term", "left")
-    listed = indexed.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    stored = f"struct(0 AS type, {vocabulary.count()} AS size, entries.index AS indices, entries.score AS values)"
-    parsed = F.from_json(F.expr(f"to_json(struct({stored} AS features))"), StructType().add("features", VectorUDT()))
-    return stage(listed.select("id", parsed["features"].alias("features")).sortWithinPartitions("id"))
+
+def cluster(vectors: DataFrame, clusters: int, iterations: int = 20, settled: float = 0.98) -> DataFrame:
+    """``(id, cluster_id, cluster_size)``, where a cluster is named after its lowest id.
+
+    Lloyd's iteration ends once the share ``settled`` of the vectors stay in their cluster. ``vectors``
+    is read in every iteration and should be a stored table.
+    """
+    if vectors.isEmpty():
+        return vectors.selectExpr("id", "id AS cluster_id", "0L AS cluster_size")
+    hot_terms, hot_ids = hot_keys(vectors, ["term"]), hot_keys(vectors, ["id"])
+    members, sizes, _ = _stored(_first_members(vectors, clusters), clusters)
+    for _ in range(iterations):
+        placed = join_in_lanes(vectors, members, ["id"], hot_ids)
+        means = [F.sum(F.when(F.col("label") == label, F.col("score")).otherwise(0)) / sizes[label] for label in sizes]
+        weights, measured = [F.col("weights")[place] for place in range(len(sizes))], Observation()
+        per_term = placed.groupBy("term").agg(F.array(*means).alias("weights"))
+        per_term = stage(per_term.observe(measured, *[F.sum(weight * weight) for weight in weights]))
+        distances = [
+            F.struct(comparable(length - 2 * F.sum(F.col("score") * weight)).alias("far"), F.lit(label).alias("label"))
+            for label, weight, length in zip(sizes, weights, measured.get.values(), strict=True)
+        ]
+        nearest = F.array_min(F.array(*distances))["label"].alias("label")
+        paired = join_in_lanes(placed, per_term, ["term"], hot_terms)
+        members, sizes, stayed = _stored(paired.groupBy("id", F.col("label").alias("before")).agg(nearest), clusters)
+        if stayed >= settled * sum(sizes.values()):
+            break
+    names = members.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return members.join(F.broadcast(names.limit(clusters)), "label").drop("label")
+
+
+def _first_members(vectors: DataFrame, clusters: int) -> DataFrame:
+    """Each vector votes for a heavy, widespread term; the voters of the winning terms found the clusters."""
+    appeal = F.struct(comparable(F.col("score") * F.sqrt("df")), "term")
+    votes = stage(vectors.groupBy("id").agg(F.max_by("term", appeal).alias("term")))
+    winners = top_by_count(count_per_key(votes, "term", "votes"), "term", "votes", clusters)
+    return votes.join(F.broadcast(winners), "term", "left").selectExpr("id", "rank - 1 AS label", "-1 AS before")
+
+
+def _stored(members: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, int], int]:
+    """The stored ``(id, label)`` rows, the size of each cluster in use, and how many have their label of before."""
+    counted = Observation()
+    tallies = [F.count_if(F.col("label") == label) for label in (F.col("before"), *range(clusters))]
+    stored = stage(members.observe(counted, *tallies).drop("before"))
+    stayed, *sizes = counted.get.values()
+    return stored, {label: size for label, size in enumerate(sizes) if size}, stayed
 
 
 def centres(vectors: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Turning fetched responses into rows.
 
 Every reader takes a table of responses with ``fetch_id``, ``status`` and ``body``, and works on
-streams too unless it has to choose between refetches.
+streams too unless it has to choose between refetches. It also takes :func:`parsed_pages`, so that
+several readers can share one parse.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +103,26 @@ def _review_data() -> Column:
     return parse_json("body", _REVIEW_BODY)["data"]
 
 
+def parsed_pages(pages: DataFrame, entries: Column) -> DataFrame:
+    """The status-200 responses with their ``entries``; only those without any keep their body."""
+    parsed = _succeeded(pages).withColumn("entries", entries)
+    return parsed.withColumn("body", F.when(F.col("entries").isNull(), F.col("body")))
+
+
+def parsed_catalog_pages(pages: DataFrame, card_class: str = CARD_CLASS) -> DataFrame:
+    """:func:`parsed_pages` for HTML pages, which also have the ``links`` of their cards."""
+    return parsed_pages(pages.withColumn("links", card_links("body", card_class)), catalog_entries())
+
+
+def set_aside(parsed: DataFrame) -> DataFrame:
+    """The :func:`parsed_pages` without a list of entries, as they were received."""
+    return parsed.where(F.col("entries").isNull()).drop("entries", "links")
+
+
+def _entries(pages: DataFrame, read: Callable[[], Column]) -> Column:
+    return F.col("entries") if "entries" in pages.columns else read()
+
+
 def _succeeded(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == 200)
 
@@ -120,13 +143,19 @@ def unreadable_pages(pages: DataFrame, entries: Column) -> DataFrame:
 
 def search_courses(pages: DataFrame) -> DataFrame:
     """A row per course on each search page. Refetches and repeats stay."""
-    return _course_rows(_row_per_entry(_succeeded(pages), search_entries(), "fetch_id"), _SEARCH_COLUMNS)
+    return _course_rows(_row_per_entry(_succeeded(pages), _entries(pages, search_entries), "fetch_id"), _SEARCH_COLUMNS)
+
+
+def catalog_courses(parsed: DataFrame) -> DataFrame:
+    """A row per course of the :func:`parsed_catalog_pages`, with the link of the card in the same place."""
+    return _course_rows(_row_per_entry(parsed, F.col("entries"), "fetch_id", "links"), _CATALOG_COLUMNS)
 
 
-def catalog_courses(pages: DataFrame, card_class: str = CARD_CLASS) -> DataFrame:
-    """A row per course embedded in each HTML page, with the link of the card in the same place."""
-    linked = _succeeded(pages).withColumn("links", card_links("body", card_class))
-    return _course_rows(_row_per_entry(linked, catalog_entries(), "fetch_id", "links"), _CATALOG_COLUMNS)
+def price_sightings(parsed: DataFrame) -> DataFrame:
+    """The ``price`` and ``star`` of each identified course on parsed search or catalog pages, with where and when."""
+    entries = _row_per_entry(parsed, F.col("entries"), "fetched_at", "fetch_id")
+    values = {name: F.expr(_COURSE_FIELDS[name]) for name in ("lecture_id", "price", "star")}
+    return entries.withColumns(values).drop("entry").dropna(subset="lecture_id")
 
 
 def course_cards(pages: DataFrame, card_class: str = CARD_CLASS) -> DataFrame:
@@ -174,8 +203,9 @@ def _usable_review_pages(pages: DataFrame) -> DataFrame:
 
 def latest_reviews(pages: DataFrame) -> DataFrame:
     """A row per review on the newest readable fetch of each page."""
-    newest = last_per_key(_usable_review_pages(pages), ["lecture_id", "page"], "fetch_id")
-    return _review_rows(newest, F.col("data.items"))
+    entries = keep_if(_entries(pages, review_entries), F.isnotnull)
+    readable = _succeeded(pages).select("lecture_id", "page", "fetch_id", entries.alias("entries"))
+    return _review_rows(last_per_key(readable, ["lecture_id", "page"], "fetch_id"), F.col("entries"))
 
 
 def review_manifest(courses: DataFrame, pages: DataFrame, url_template: str) -> DataFrame:
@@ -202,16 +232,18 @@ def review_manifest(courses: DataFrame, pages: DataFrame, url_template: str) ->
     )
 
 
-def listing_manifest(pages: DataFrame, min_pages: int) -> DataFrame:
-    """Per ``kind`` and ``category``, pages 1 to the highest one requested, and whether each was ``fetched``.
+def listing_manifest(pages: DataFrame, totals: DataFrame, min_pages: int) -> DataFrame:
+    """Every page of each listing of a ``kind`` and ``category``, and whether it was ``fetched``.
 
-    Each listing has at least ``min_pages``. A page counts as fetched only if entries can be read
-    from one of its responses.
+    A listing reaches to the highest page requested or to its latest ``page_count`` in ``totals``, and has
+    at least ``min_pages``. A page counts as fetched only if entries can be read from one of its responses.
     """
     readers = {"search": search_entries, "catalog": catalog_entries, "discovery": discovery_entries}
     readable = F.coalesce(*[F.when(F.col("kind") == kind, read().isNotNull()) for kind, read in readers.items()])
     requests = pages.select("kind", "category", "page", ((F.col("status") == 200) & readable).alias("fetched"))
-    listings = requests.groupBy("kind", "category").agg(F.greatest(F.max("page"), F.lit(min_pages)).alias("pages"))
+    reported = last_per_key(totals.dropna(subset="page_count"), ["kind", "category"], "report_id")
+    ends = stack(requests, reported.withColumnRenamed("page_count", "page"))
+    listings = ends.groupBy("kind", "category").agg(F.greatest(F.max("page"), F.lit(min_pages)).alias("pages"))
     wanted = count_up(listings, "pages", "page").selectExpr("kind", "category", "int(page) AS page", "FALSE AS fetched")
     both = stack(wanted, requests.where(F.col("page") >= 1))
     return both.groupBy("kind", "category", "page").agg(F.max("fetched").alias("fetched"))

@@ -46,6 +46,11 @@ def top_by_count(rows: DataFrame, key: str, count: str, limit: int) -> DataFrame
     return placed.select(f"col.{key}", f"col.{count}", (F.col("pos") + 1).alias("rank"))
 
 
+def last_rows(rows: DataFrame, order: str, count: int) -> DataFrame:
+    """The last ``count`` rows by a column that tells all rows apart, in that order."""
+    return rows.orderBy(F.desc(order)).limit(count).orderBy(order)
+
+
 def count_per_key(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows of each non-null key."""
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))

@@ -19,13 +19,14 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each named whole-number amount, its sum up to and including the row.
 
-    ``order`` must tell all rows of a group apart. A window sorts each group in one task, so it is
-    used only after checking that no group is too large for that. Otherwise the rows are cut into
-    sorted ranges, summed within each, and shifted by the totals of the group's earlier ranges.
+    ``order`` must tell all rows of a group apart, and null is a group like any other. A window sorts
+    each group in one task, so it is used only after checking that no group is too large for that.
+    Otherwise the rows are cut into sorted ranges, summed within each, and shifted by the totals of the
+    group's earlier ranges.
     """
     if within:
         rows = rereadable(rows)
-        if hot_keys(rows, within) is None:
+        if hot_keys(rows.select(F.struct(*within).alias("group")), ["group"]) is None:
             return rows.withColumns({name: _sum_so_far(amount, within, order) for name, amount in amounts.items()})
 
     ranged = stage(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
@@ -33,7 +34,9 @@ def running_totals(
     totals = ranged.groupBy(*cell).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     if within:
         earlier = {name: _sum_so_far(F.col(name), within, ["_range"]) - F.col(name) for name in amounts}
-        shifted = ranged.join(totals.withColumns(earlier), cell)
+        offsets = totals.withColumns(earlier).select(F.struct(*cell).alias("_cell"), *amounts)
+        shifted = ranged.withColumn("_cell", F.struct(*cell)).join(offsets, "_cell")
+        cell = ["_cell"]
     else:
         per_range = {row["_range"]: row for row in totals.collect()}
         shifted = ranged.withColumns({name: _offset(per_range, name) for name in amounts})
@@ -55,5 +58,5 @@ def _offset(per_range: dict, name: str) -> Column:
 def with_rank(
     rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
-    """Number all rows from 1, over the table or within groups whose keys are not null."""
+    """Number all rows from 1, over the table or within groups."""
     return running_totals(rows, order, {name: F.lit(1)}, within)

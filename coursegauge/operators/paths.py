@@ -1,19 +1,11 @@
-"""Learners' paths from course to course, and recommendations learned from them."""
-
-from typing import NamedTuple
+"""Learners' paths from course to course."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursegauge.functions.numbers import comparable
-from coursegauge.operators.balance import count_up, join_skewed
-from coursegauge.operators.keyed import count_per_key, stack, top_per_key
 from coursegauge.operators.ordering import with_rank
 from coursegauge.sources.storage import stage
 
-# Added to a course's number of learners, so that a course with few says less about the others.
-_SHRINKAGE = 10
-
 
 def learner_paths(enrolments: DataFrame) -> DataFrame:
     """``(user_id, course_id, step)``: each learner's distinct courses in order of first enrolment."""
@@ -21,12 +13,12 @@ def learner_paths(enrolments: DataFrame) -> DataFrame:
     return stage(with_rank(firsts, ["seq"], within=["user_id"], name="step").drop("seq"))
 
 
-def moves(paths: DataFrame, span: int = 1) -> DataFrame:
-    """``(source, target, weight)``: how often a course is followed by another within ``span`` steps.
+def moves(paths: DataFrame) -> DataFrame:
+    """``(source, target, weight)``: how often a course is directly followed by another.
 
     The join is on learner and step, so even the longest path is shared among many tasks.
     """
-    earlier = paths.selectExpr("user_id", "course_id AS source", f"explode(sequence(step + 1, step + {span})) AS step")
+    earlier = paths.selectExpr("user_id", "course_id AS source", "step + 1 AS step")
     pairs = earlier.join(paths.withColumnRenamed("course_id", "target"), ["user_id", "step"])
     return pairs.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
@@ -35,54 +27,3 @@ def latest_courses(paths: DataFrame, min_courses: int) -> DataFrame:
     """``(user_id, course_id)``: the last course of each learner who took at least that many."""
     ends = paths.groupBy("user_id").agg(F.max_by("course_id", "step").alias("course_id"), F.max("step").alias("steps"))
     return ends.where(F.col("steps") >= min_courses).drop("steps")
-
-
-class Recommender(NamedTuple):
-    """An item-to-item neighbourhood model (Deshpande and Karypis, 2004), kept as two tables.
-
-    ``associations`` has ``(course_id, target, score)``, and ``popularity`` has every course's
-    ``(course_id, score, rank)``. Unlike matrix factorisation, it recommends without scoring
-    every course for every learner.
-    """
-
-    associations: DataFrame
-    popularity: DataFrame
-
-    @classmethod
-    def learn(cls, paths: DataFrame, neighbourhood: int = 30, span: int = 5) -> "Recommender":
-        """Associate each course with those that its learners most often took shortly before or after."""
-        learners = count_per_key(paths, "course_id", "learners")
-        both_ways = moves(paths, span).selectExpr(
-            "weight", "stack(2, source, target, target, source) AS (course_id, target)"
-        )
-        together = both_ways.groupBy("course_id", "target").agg(F.sum("weight").alias("weight"))
-        order = [F.desc("weight"), F.xxhash64("course_id", "target")]
-        strongest = top_per_key(together, ["course_id"], order, neighbourhood).join(learners, "course_id")
-        ranked = with_rank(learners, [F.desc("learners"), "course_id"])
-        return cls(
-            strongest.selectExpr("course_id", "target", f"weight / (learners + {_SHRINKAGE}) AS score"),
-            ranked.selectExpr("course_id", f"learners / {max(paths.count(), 1)} AS score", "rank"),
-        )
-
-    def recommend(self, paths: DataFrame, count: int) -> DataFrame:
-        """``(user_id, rank, course_id, score)``: the best courses that each learner has not taken.
-
-        A course scores its popularity plus its associations with the learner's courses. The lists
-        are the exact best of all courses: one without an association can only make a list if it
-        is among the ``count`` most popular that the learner has not taken.
-        """
-        taken = paths.select("user_id", "course_id")
-        targets = self.popularity.selectExpr("course_id AS target", "score AS popularity", "rank")
-        associations = stage(join_skewed(self.associations, targets.drop("rank"), "target"))
-        associated = join_skewed(taken, associations, "course_id").drop("course_id")
-        needed = taken.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
-        popular = join_skewed(count_up(needed, "needed", "rank"), targets, "rank").drop("needed", "rank")
-        barred = taken.selectExpr("user_id", "course_id AS target", "TRUE AS taken")
-        score = comparable(F.expr("coalesce(sum(score), 0) + max(popularity)"))
-        candidates = (
-            stack(associated, popular, barred)
-            .groupBy("user_id", F.col("target").alias("course_id"))
-            .agg(score.alias("score"), F.expr("count(taken) > 0 AS taken"))
-        )
-        best = top_per_key(candidates.where(~F.col("taken")), ["user_id"], [F.desc("score"), "course_id"], count)
-        return best.select("user_id", "rank", "course_id", "score")

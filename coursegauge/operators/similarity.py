@@ -7,7 +7,9 @@ product of their reaches at t (Bayardo et al., 2007; Anastasiu and Karypis, 2014
 - a vector enters the block of a term only while its reach meets the threshold, which keeps it
   out of the blocks of its commonest terms;
 - within a block, members are visited by falling reach, and a probe stops as soon as that
-  product cannot beat the matches it already has.
+  product cannot beat the matches it already has;
+- a block that is too large for one task is cut into tiers by reach. All probes search the first
+  tier, and are then sent only to those tiers that could still improve their lists.
 """
 
 from typing import NamedTuple
@@ -15,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegauge import settings
 from coursegauge.functions.numbers import comparable
 from coursegauge.operators.balance import hot_keys, join_skewed, spread
 from coursegauge.operators.keyed import stack, top_per_key
+from coursegauge.operators.ordering import with_rank
 from coursegauge.operators.tiles import search_blocks
 from coursegauge.sources.storage import stage
 
@@ -50,9 +53,12 @@ def most_similar(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
         matches = stack(
             _matches_by_blocks(short_vectors, count, threshold), _matches_by_join(long_vectors, shared, threshold)
         )
+    return _ranked(matches, count).select("id", "rank", "similar_id", "similarity")
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
     pairs = matches.groupBy("id", "similar_id").agg(F.max("similarity").alias("similarity"))
-    best = top_per_key(pairs, ["id"], [comparable("similarity").desc(), "similar_id"], count)
-    return best.select("id", "rank", "similar_id", "similarity")
+    return top_per_key(pairs, ["id"], [comparable("similarity").desc(), "similar_id"], count)
 
 
 def _matches_by_join(long_vectors: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -81,12 +87,38 @@ def _matches_by_blocks(vectors: DataFrame, count: int, threshold: float) -> Data
         .selectExpr("id", "terms", "scores", "rank IS NOT NULL AS member", "inline(leading)")
         .selectExpr("id", "terms", "scores", "member", "reach", f"if(rare, pmod(term, {packs}), term) AS block")
     )
-    return search_blocks(
-        entries,
-        "id",
-        lambda probes, members: _search(probes, members, count, threshold),
-        "id bigint, similar_id bigint, similarity double",
-    )
+    side = settings.tile_rows(vectors.sparkSession)
+    if hot_keys(entries.where("member"), ["block"], limit=side) is None:
+        return _searched(entries.withColumn("probing", F.lit(True)), count, threshold)
+    return _matches_by_tiers(stage(entries), side, count, threshold)
+
+
+def _searched(entries: DataFrame, count: int, threshold: float) -> DataFrame:
+    schema = "id bigint, similar_id bigint, similarity double"
+    return search_blocks(entries, "id", lambda probes, members: _search(probes, members, count, threshold), schema)
+
+
+def _matches_by_tiers(entries: DataFrame, side: int, count: int, threshold: float) -> DataFrame:
+    """The same matches as one search of the blocks gives, with a bar from their first tiers for the others."""
+    ranked = with_rank(entries.where("member"), [comparable("reach").desc(), "id"], within=["block"])
+    members = stage(ranked.selectExpr("* EXCEPT (rank)", f"(rank - 1) DIV {side} AS tier", "FALSE AS probing"))
+    probes = entries.selectExpr("* EXCEPT (member)", "FALSE AS member", "TRUE AS probing")
+    first = stage(_ranked(_searched(stack(probes, members.where("tier = 0").drop("tier")), count, threshold), count))
+
+    later = members.where("tier > 0")
+    tiers = later.groupBy("block", "tier").agg(F.max("reach").alias("top"), F.min("id").alias("first_id"))
+    per_block = tiers.groupBy("block").agg(F.collect_list(F.struct("tier", "top", "first_id")).alias("tiers"))
+    bars = first.where(F.col("rank") == count).select("id", comparable("similarity").alias("bar"), "similar_id")
+
+    def could_improve(tier: Column) -> Column:
+        best = comparable(F.col("reach") * tier["top"] + _SLACK)
+        beats = (best > F.col("bar")) | ((best == F.col("bar")) & (tier["first_id"] < F.col("similar_id")))
+        return F.coalesce(beats, best >= threshold)
+
+    informed = join_skewed(probes, stage(per_block), "block").join(bars, "id", "left")
+    sent = informed.select(*probes.columns, F.explode(F.filter("tiers", could_improve)["tier"]).alias("tier"))
+    tiered = stage(stack(sent, later).withColumn("block", F.xxhash64("block", "tier")).drop("tier"))
+    return stack(first.drop("rank"), _searched(tiered, count, threshold))
 
 
 def _documents(vectors: DataFrame, threshold: float) -> DataFrame:

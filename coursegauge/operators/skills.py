@@ -1,8 +1,11 @@
 """Which skills are taught together."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursegauge import settings
 from coursegauge.functions.keywords import skill_set
 from coursegauge.operators.balance import join_skewed
 from coursegauge.operators.graphs import connected_components
@@ -25,11 +28,19 @@ def pair_counts(sets: DataFrame) -> DataFrame:
     """``(skill_a, skill_b, courses_both, courses_a, courses_b)`` for skills that share a course.
 
     Pairs arise only inside one course's own list, once per distinct list. Courses are never
-    paired, however many teach a skill.
+    paired, however many teach a skill. A long list is cut into slices, and the pairs of slices are
+    dealt to different tasks before they are expanded.
     """
+    spark = sets.sparkSession
+    width = math.isqrt(settings.rows_per_task(spark))
     pairs = (
-        sets.selectExpr("*", "posexplode(skills) AS (pos, skill_a)")
-        .selectExpr("courses", "skill_a", "explode(slice(skills, pos + 2, size(skills))) AS skill_b")
+        sets.selectExpr("*", f"explode(sequence(1, size(skills), {width})) AS low")
+        .selectExpr("*", f"explode(sequence(low, size(skills), {width})) AS high")
+        .selectExpr("courses", f"slice(skills, low, {width}) AS firsts", f"slice(skills, high, {width}) AS seconds")
+        .repartition(settings.shuffle_partitions(spark), "firsts", "seconds")
+        .selectExpr("courses", "explode(firsts) AS skill_a", "seconds")
+        .selectExpr("courses", "skill_a", "explode(seconds) AS skill_b")
+        .where("skill_a < skill_b")
         .groupBy("skill_a", "skill_b")
         .agg(F.sum("courses").alias("courses_both"))
     )
@@ -39,6 +50,15 @@ def pair_counts(sets: DataFrame) -> DataFrame:
     return with_both.select("skill_a", "skill_b", "courses_both", "courses_a", "courses_b")
 
 
+def _linkable(sets: DataFrame, min_courses: int) -> DataFrame:
+    """The sets without the skills that too few courses teach to be linked with any other."""
+    numbered = stage(sets.withColumn("set", F.monotonically_increasing_id()))
+    taught = numbered.select("set", "courses", F.explode("skills").alias("skill"))
+    frequent = skill_counts(sets).where(F.col("courses") >= min_courses).select("skill")
+    kept = join_skewed(taught, frequent, "skill", "left_semi").groupBy("set", "courses")
+    return stage(kept.agg(F.sort_array(F.collect_list("skill")).alias("skills")).drop("set"))
+
+
 def families(sets: DataFrame, min_courses: int, min_overlap: float) -> DataFrame:
     """``(skill, courses, group_name, group_size)``: skills connected by chains of strong links.
 
@@ -46,7 +66,8 @@ def families(sets: DataFrame, min_courses: int, min_overlap: float) -> DataFrame
     of the courses with either.
     """
     overlap = F.expr("courses_both / (courses_a + courses_b - courses_both)")
-    links = pair_counts(sets).where((F.col("courses_both") >= min_courses) & (overlap >= min_overlap))
+    pairs = pair_counts(_linkable(sets, min_courses))
+    links = pairs.where((F.col("courses_both") >= min_courses) & (overlap >= min_overlap))
     roots = connected_components(links.selectExpr("skill_a AS low", "skill_b AS high"))
     named = skill_counts(sets).join(roots.withColumnRenamed("node", "skill"), "skill", "left")
     others = roots.groupBy(F.col("root").alias("group_name")).agg(F.count("*").alias("others"))

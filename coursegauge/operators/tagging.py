@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from coursegauge.functions.keywords import join_terms
 from coursegauge.functions.numbers import comparable
-from coursegauge.functions.text import all_letter_words, split_lowered, title_and_headline
+from coursegauge.functions.text import all_letter_words, lower, split_lowered, title_and_headline
 from coursegauge.operators.balance import join_skewed
-from coursegauge.operators.keyed import top_per_key
+from coursegauge.operators.keyed import stack, top_per_key
 from coursegauge.operators.term_table import TermTable
 from coursegauge.operators.tfidf import keyword_scores
 from coursegauge.operators.tokens import KEYWORD_TAGS, NOUN_TAGS, Morphology, without_stop_words
 from coursegauge.sources.schemas import TAG_SLOTS
+from coursegauge.sources.storage import stage
 
 
 def english_keywords(courses: DataFrame, stop: TermTable) -> DataFrame:
@@ -61,3 +62,30 @@ def carried_tags(tags: DataFrame) -> DataFrame:
     """The distinct ``(course_id, tag)`` pairs in a table of tag slots; empty tags are none."""
     slots = tags.select(F.col("id").alias("course_id"), F.explode(F.array(*TAG_SLOTS)).alias("tag"))
     return slots.where(F.col("tag") != "").distinct()
+
+
+def agreement(computed: DataFrame, edited: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per lower-cased tag, how many courses have it by either table of tag slots and by both.
+
+    Only the courses with a row in ``computed`` and a tag in ``edited`` take part.
+    """
+    ours, theirs = (carried_tags(tags).withColumn("tag", lower("tag")) for tags in (computed, edited))
+    judged = stage(computed.select(F.col("id").alias("course_id")).intersect(theirs.select("course_id").distinct()))
+    sides = stack(ours.withColumn("computed", F.lit(True)), theirs.withColumn("edited", F.lit(True)))
+    per_course = join_skewed(sides, judged, "course_id").groupBy("course_id", "tag")
+    counts = (
+        per_course.agg(F.max("computed").alias("computed"), F.max("edited").alias("edited"))
+        .groupBy("tag")
+        .agg(
+            F.expr("count_if(computed) AS computed_courses"),
+            F.expr("count_if(edited) AS editor_courses"),
+            F.expr("count_if(computed AND edited) AS agreed_courses"),
+        )
+    )
+    listed = dictionary.select(lower("term").alias("tag"), F.lit(True).alias("listed")).distinct()
+    return counts.join(listed, "tag", "left").select(
+        *counts.columns,
+        F.try_divide("agreed_courses", "computed_courses").alias("precision"),
+        F.try_divide("agreed_courses", "editor_courses").alias("recall"),
+        F.col("listed").isNotNull().alias("in_dictionary"),
+    )

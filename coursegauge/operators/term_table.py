@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge import settings
-from coursegauge.functions.expressions import sql_literal
+from coursegauge.functions.expressions import hash_buckets, sql_literal
 from coursegauge.operators.balance import join_skewed
 
-_MAX_INLINE_VALUES = 256
-
 
 class TermTable:
     """A table of distinct ``term``s with an optional ``value``, usable inside SQL lambdas.
 
     Token lists must keep their order, and reviews without a hit must keep their row, so
     exploding and joining would cost a shuffle of every token. A list that passes the size check
-    is instead compiled into the plan as hash sets. A larger one is joined, and each row receives
+    is instead compiled into the plan as a hash table. A larger one is joined, and each row receives
     a map of just the entries it needs. Callers write the same expression for both::
 
         table.attach(rows, "tokens").selectExpr(f"filter(tokens, t -> {table.has('t')})")
@@ -26,9 +24,7 @@ class TermTable:
         self.column = f"_{name}_entries"
         limit = settings.inline_terms(terms.sparkSession)
         found = self.terms.take(limit + 1)
-        entries = {term: tuple(value) if isinstance(value, list) else value for term, value in found}
-        small = len(found) <= limit and len(set(entries.values())) <= _MAX_INLINE_VALUES
-        self._entries = dict(sorted(entries.items())) if small else None
+        self._entries = dict(sorted(map(tuple, found))) if len(found) <= limit else None
 
     def lengths(self) -> list[int]:
         """The lengths that occur among the terms, longest first."""
@@ -61,13 +57,10 @@ class TermTable:
         """SQL for the value of the term ``key``, or the SQL ``default`` if it is no term."""
         if self._entries is None:
             return f"if({self.has(key)}, {self.column}[{key}], {default})"
-        by_value: dict[object, list[str]] = {}
-        for term, value in self._entries.items():
-            by_value.setdefault(value, []).append(term)
-        commonest_first = sorted(by_value.items(), key=lambda group: -len(group[1]))
-        cases = " ".join(f"WHEN {_is_in(key, terms)} THEN {sql_literal(value)}" for value, terms in commonest_first)
-        otherwise = f"CAST({default} AS {self.terms.schema['value'].dataType.simpleString()})"
-        return f"CASE {cases} ELSE {otherwise} END" if cases else otherwise
+        buckets, count = hash_buckets(self._entries)
+        kind = f"array<map<string, {self.terms.schema['value'].dataType.simpleString()}>>"
+        value = f"from_json({sql_literal(buckets)}, '{kind}')[int(crc32({key}) % {count})][{key}]"
+        return value if default == "NULL" else f"if({self.has(key)}, {value}, {default})"
 
 
 def _is_in(key: str, terms: list[str]) -> str:

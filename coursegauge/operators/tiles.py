@@ -17,21 +17,22 @@ def search_blocks(
 ) -> DataFrame:
     """Call ``search(probes, members)`` so that every probe meets every member of its block once.
 
-    Each row of ``entries`` probes its ``block``; the rows flagged ``member`` can also be found
-    there. A block above the tile size is cut into a grid by hashing ``key``, and each tile of the
+    The rows of ``entries`` that are flagged ``probing`` search their ``block`` for those flagged
+    ``member``. A block above the tile size is cut into a grid by hashing ``key``, and each tile of the
     grid is its own call. ``search`` returns only each probe's best matches, so no pairs are
     ever shuffled; the caller merges those lists.
     """
     spark = entries.sparkSession
     side = settings.tile_rows(spark)
     grids = entries.groupBy("block").agg(
-        F.expr(f"ceil(count(*) / {side}) AS rows"), F.expr(f"ceil(count_if(member) / {side}) AS columns")
+        F.expr(f"ceil(count_if(probing) / {side}) AS rows"), F.expr(f"ceil(count_if(member) / {side}) AS columns")
     )
     as_probe = f"transform(sequence(1L, columns), n -> (TRUE AS probe, pmod(xxhash64({key}), rows) + 1 AS y, n AS x))"
     as_member = f"transform(sequence(1L, rows), n -> (FALSE AS probe, n AS y, pmod(xxhash64({key}), columns) + 1 AS x))"
+    places = f"concat(if(probing, {as_probe}, array()), if(member, {as_member}, array()))"
     tiled = (
-        join_skewed(entries, stage(grids.where("columns > 0")), "block")
-        .selectExpr(*entries.columns, f"inline(concat({as_probe}, if(member, {as_member}, array())))")
+        join_skewed(entries, stage(grids.where("rows > 0 AND columns > 0")), "block")
+        .selectExpr(*entries.columns, f"inline({places})")
         .repartition(settings.shuffle_partitions(spark), "block", "y", "x")
     )
 

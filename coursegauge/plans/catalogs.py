@@ -1,15 +1,15 @@
-"""Jobs that clean, enrich and check the two course catalogs."""
+"""Jobs that clean, enrich and check the two course catalogs, and follow them over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursegauge.operators import catalogs, crawl
+from coursegauge.operators import catalogs, crawl, history
 from coursegauge.operators.balance import join_skewed, spread
 from coursegauge.operators.concurrency import together
 from coursegauge.operators.keyed import count_per_key, stack
 from coursegauge.plans.course_data import ACADEMY, ACADEMY_URL, MARKET, MARKET_URL, CourseData
 from coursegauge.sources.folders import Outputs, Source
-from coursegauge.sources.storage import stage
+from coursegauge.sources.storage import cached, stage
 
 TYPED_COLUMNS = ("title", "level", "skills", "review_count", "student_count", "star_rate", "pay_price")
 
@@ -95,3 +95,19 @@ def catalog_review_reconciliation(spark: SparkSession, source: Source) -> DataFr
     )
     both = claims.join(collected, "course_id", "full").fillna(0, ["collected"])
     return both.select("course_id", "claimed", "collected", difference.alias("difference"), state.alias("state"))
+
+
+def academy_catalog_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Turn repeated catalog crawls into the versions of each academy course's price and stars.
+
+    A version holds from the fetch that first showed it until the fetch that showed the next; the last
+    stays open. Pages count at the time they were fetched, however late they landed.
+    """
+    data, outputs = CourseData(spark, source), Outputs(spark, output)
+    searches = crawl.parsed_pages(spread(data.listing_pages("search")), crawl.search_entries())
+    pages = searches.union(crawl.parsed_pages(spread(data.listing_pages("catalog")), crawl.catalog_entries()))
+    with cached(pages):
+        outputs.parquet(crawl.set_aside(pages), "unreadable_pages")
+        sightings = crawl.price_sightings(pages)
+        periods = history.versions(sightings, "lecture_id", ["price", "star"], "fetched_at", "fetch_id", "pos")
+    return outputs.parquet(periods, "catalog_history")

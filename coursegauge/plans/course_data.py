@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge.functions.text import split_spaces
@@ -83,10 +83,18 @@ class CourseData(Inputs):
 
     def market_corpus(self, reviews: DataFrame) -> DataFrame:
         """``(course_id, tokens)`` without stop words, for the reviews of catalogued market courses."""
-        courses = self.table("market_courses", "id").toDF("course_id").distinct()
-        catalogued = join_skewed(reviews, courses, "course_id", "left_semi")
+        catalogued = join_skewed(reviews, self._market_ids(), "course_id", "left_semi")
         return self.without_stop_words(with_pieces(catalogued)).select("course_id", "tokens")
 
+    def with_corpus_tokens(self, reviews: DataFrame, wanted: Column) -> DataFrame:
+        """Replace the comment by the ``tokens`` of :meth:`market_corpus`; null unless catalogued and ``wanted``."""
+        marked = join_skewed(reviews, self._market_ids().withColumn("catalogued", F.lit(True)), "course_id", "left")
+        kept = marked.withColumn("tokens", F.when(F.col("catalogued") & wanted, split_spaces("comment")))
+        return self.without_stop_words(kept.drop("catalogued", "comment"))
+
+    def _market_ids(self) -> DataFrame:
+        return self.table("market_courses", "id").toDF("course_id").distinct()
+
     @cached_property
     def _english_weights(self) -> TermTable:
         return aspects.weight_table(self.lexicon("en", "weight"))

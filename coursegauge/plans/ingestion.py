@@ -3,6 +3,8 @@
 Successful responses that cannot be read go to the ``unreadable_pages`` table as received.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +13,27 @@ from coursegauge.operators.balance import spread
 from coursegauge.operators.concurrency import together
 from coursegauge.plans.course_data import ACADEMY_URL, CourseData
 from coursegauge.sources.folders import Outputs, Source
+from coursegauge.sources.storage import cached
 
 REVIEW_PAGE_URL = f"{ACADEMY_URL}/reviews/%s?pageSize=167&pageNumber=%s"
 
 
-def _ingest(outputs: Outputs, rows: DataFrame, name: str, unreadable: DataFrame) -> DataFrame:
-    written, _ = together(
-        outputs.spark, lambda: outputs.csv(rows, name), lambda: outputs.parquet(unreadable, "unreadable_pages")
-    )
+def _ingest(outputs: Outputs, parsed: DataFrame, read: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """Write the rows and the quarantine of parsed pages, from one pass over their bodies."""
+    with cached(parsed):
+        written, _ = together(
+            outputs.spark,
+            lambda: outputs.csv(read(parsed), name),
+            lambda: outputs.parquet(crawl.set_aside(parsed), "unreadable_pages"),
+        )
     return written
 
 
 def ingest_course_search(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn fetched course-search pages into the academy's catalog file."""
     pages = spread(CourseData(spark, source).listing_pages("search"))
-    unreadable = crawl.unreadable_pages(pages, crawl.search_entries())
-    return _ingest(Outputs(spark, output), crawl.search_courses(pages), "searched_courses", unreadable)
+    parsed = crawl.parsed_pages(pages, crawl.search_entries())
+    return _ingest(Outputs(spark, output), parsed, crawl.search_courses, "searched_courses")
 
 
 def ingest_catalog_html(
@@ -34,8 +41,8 @@ def ingest_catalog_html(
 ) -> DataFrame:
     """Build the academy catalog, with links and discounts, from saved HTML pages."""
     pages = spread(CourseData(spark, source).listing_pages("catalog"))
-    unreadable = crawl.unreadable_pages(pages, crawl.catalog_entries())
-    return _ingest(Outputs(spark, output), crawl.catalog_courses(pages, card_class), "catalog_courses", unreadable)
+    parsed = crawl.parsed_catalog_pages(pages, card_class)
+    return _ingest(Outputs(spark, output), parsed, crawl.catalog_courses, "catalog_courses")
 
 
 def course_card_links(spark: SparkSession, source: Source, card_class: str = crawl.CARD_CLASS) -> DataFrame:
@@ -46,8 +53,8 @@ def course_card_links(spark: SparkSession, source: Source, card_class: str = cra
 def ingest_review_pages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn fetched review pages into the academy's review file, taking each page's newest fetch."""
     pages = spread(CourseData(spark, source).table("review_pages"))
-    unreadable = crawl.unreadable_pages(pages, crawl.review_entries())
-    return _ingest(Outputs(spark, output), crawl.latest_reviews(pages), "crawled_reviews", unreadable)
+    parsed = crawl.parsed_pages(pages, crawl.review_entries())
+    return _ingest(Outputs(spark, output), parsed, crawl.latest_reviews, "crawled_reviews")
 
 
 def ingest_discovery_listings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -72,12 +79,15 @@ def review_page_manifest(
 def listing_page_manifest(
     spark: SparkSession, source: Source, output: str | None = None, min_pages: int = 0
 ) -> DataFrame:
-    """List every page of every listing up to the last one asked for, and write the gaps as a work list.
+    """List every page of every listing, and write those without a readable response as a work list.
 
-    Listings do not report their length. Pass ``min_pages`` to crawl each to a fixed depth.
+    A listing ends at the last page asked for or at the length that it last reported in the optional
+    table ``listing_totals``, whichever is further. Pass ``min_pages`` to crawl each to a fixed depth.
     """
-    pages = spread(CourseData(spark, source).table("listing_pages", "kind", "category", "page", "status", "body"))
-    return _with_work_list(crawl.listing_manifest(pages, min_pages), Outputs(spark, output))
+    data = CourseData(spark, source)
+    pages = spread(data.table("listing_pages", "kind", "category", "page", "status", "body"))
+    manifest = crawl.listing_manifest(pages, data.table("listing_totals"), min_pages)
+    return _with_work_list(manifest, Outputs(spark, output))
 
 
 def _with_work_list(manifest: DataFrame, outputs: Outputs) -> DataFrame:

@@ -112,10 +112,9 @@ def academy_scorecard(
 
 
 def _learned_market_scorecard(
-    data: CourseData, outputs: Outputs, reviews: DataFrame, language: str, method: str, seed: int
+    data: CourseData, outputs: Outputs, tokenized: DataFrame, language: str, method: str, seed: int
 ) -> DataFrame:
     layout, lexicon = Layout.market(data), data.lexicon(language)
-    tokenized = stage(data.market_corpus(reviews))
     vectors = outputs.parquet(learn_vectors(tokenized, MARKET_DIMENSIONS, seed=seed, method=method), "learned_vectors")
     return _rate_by_vectors(tokenized, layout, lexicon, vectors, "weight_with_self", outputs)
 
@@ -127,8 +126,8 @@ def market_scorecard_en(
     data, outputs = CourseData(spark, source), Outputs(spark, output)
     reviews = spread(data.table("market_reviews", "review_id", "course_id", "comment"))
     detector = learn_review_detector(data, outputs)
-    detected = stage(reviews.withColumn("language", detector.language("comment")))
-    english = detected.where(F.col("language") == "en").select("course_id", "comment")
+    detected = stage(data.with_corpus_tokens(detector.with_language(reviews, "comment"), F.col("language") == "en"))
+    english = detected.select("course_id", "tokens").dropna()
     scorecard, _ = together(
         spark,
         lambda: _learned_market_scorecard(data, outputs, english, "en", method, seed),
@@ -142,8 +141,8 @@ def market_scorecard_ko(
 ) -> DataFrame:
     """Rate the market's courses by the Korean lexicon over all reviews, with learned term weights."""
     data = CourseData(spark, source)
-    reviews = spread(data.table("market_reviews", "course_id", "comment"))
-    return _learned_market_scorecard(data, Outputs(spark, output), reviews, "ko", method, seed)
+    tokenized = stage(data.market_corpus(spread(data.table("market_reviews", "course_id", "comment"))))
+    return _learned_market_scorecard(data, Outputs(spark, output), tokenized, "ko", method, seed)
 
 
 def scorecard_from_crawl(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -8,12 +8,14 @@ from coursegauge.functions.numbers import comparable
 from coursegauge.functions.text import has_hangul, lower, null_if, strip
 from coursegauge.operators import clustering, tagging, tfidf
 from coursegauge.operators.balance import spread
-from coursegauge.operators.keyed import first_per_key, top_per_key
+from coursegauge.operators.concurrency import together
+from coursegauge.operators.keyed import first_per_key, stack, top_per_key
 from coursegauge.operators.similarity import most_similar
 from coursegauge.operators.tokens import CONTENT_TAGS
 from coursegauge.plans.course_data import CourseData
 from coursegauge.plans.sentiment import learn_detector
 from coursegauge.sources.folders import Outputs, Source
+from coursegauge.sources.schemas import TAG_SLOTS
 from coursegauge.sources.storage import stage
 
 _FIELDS = ("title", "headline")
@@ -143,6 +145,50 @@ def tags_from_keyword_lists(
     return outputs.csv(tagging.choose_tags(_cleaned(lists), dictionary, keys=["row", "id"]).drop("row"), "course_tags")
 
 
+def _tags_of_joined(lists: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Five tags for every ``(id, keywords)`` row of comma-joined text, which is not cleaned."""
+    terms = F.array_distinct(keywords.split_terms(F.coalesce("keywords", F.lit(""))))
+    numbered = stage(lists.withColumns({"keywords": terms, "seq": F.lit(0), "row": F.monotonically_increasing_id()}))
+    return tagging.choose_tags(numbered, dictionary, keys=["row", "id"]).drop("row")
+
+
+def tag_joined_keywords(
+    spark: SparkSession, source: Source, output: str | None = None, dictionary: str = "tag_ko"
+) -> DataFrame:
+    """Tag the comma-joined ``keyword_lists`` that :func:`course_keywords_ko` writes, or any of that form."""
+    data = CourseData(spark, source)
+    tagged = _tags_of_joined(data.table("keyword_lists"), data.word_list(dictionary))
+    return Outputs(spark, output).csv(tagged, "course_tags")
+
+
+def tags_from_joined_keywords(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Tag the Korean courses' written keyword lists and, separately, the joined lists that instructors typed."""
+    data, outputs = CourseData(spark, source), Outputs(spark, output)
+    typed = data.table("editor_tags", "id", "keywords").where(keywords.list_form("keywords") == "joined")
+
+    def tagged(name: str, lists: DataFrame) -> DataFrame:
+        return _tags_of_joined(lists, data.word_list("tag_ko")).select(F.lit(name).alias("source"), "*")
+
+    both = together(
+        spark,
+        lambda: tagged("catalog", course_keywords_ko(spark, source, outputs.folder)),
+        lambda: tagged("typed", typed),
+    )
+    return outputs.csv(stack(*both), "course_tags")
+
+
+def course_tag_evaluation(spark: SparkSession, source: Source) -> DataFrame:
+    """Check the computed tags against the editors', tag by tag, to find noisy tags and gaps in the dictionaries."""
+    data = CourseData(spark, source)
+    edited = data.table("editor_tags", "id", *TAG_SLOTS)
+
+    def checked(language: str, computed: DataFrame) -> DataFrame:
+        counts = tagging.agreement(stage(computed), edited, data.word_list(f"tag_{language}"))
+        return counts.select(F.lit(language).alias("language"), "*")
+
+    return stack(*together(spark, lambda: checked("en", english_tags(data)), lambda: checked("ko", korean_tags(data))))
+
+
 def _field_tokens(data: CourseData) -> DataFrame:
     """Each Korean course's title and headline as lower-cased content morphemes."""
     courses = _korean_courses(data).drop("seq")
@@ -179,11 +225,11 @@ def similar_courses(spark: SparkSession, source: Source, count: int = 5, thresho
 
 
 def course_topic_clusters(
-    spark: SparkSession, source: Source, output: str | None = None, clusters: int = 13, seed: int = 42
+    spark: SparkSession, source: Source, output: str | None = None, clusters: int = 13
 ) -> DataFrame:
     """Group the English courses into topics by their keywords, and write each topic's ten heaviest terms."""
     vectors = stage(course_keyword_tfidf(spark, source))
-    members = stage(clustering.cluster(vectors, clusters, seed=seed))
+    members = stage(clustering.cluster(vectors, clusters))
     centres = stage(clustering.centres(vectors, members))
     heaviest = top_per_key(centres, ["cluster_id"], [comparable("weight").desc(), "term"], 10)
     Outputs(spark, output).csv(heaviest.select("cluster_id", "rank", "term", "weight"), "topic_terms")

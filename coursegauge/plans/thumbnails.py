@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegauge.operators import thumbnails
-from coursegauge.operators.balance import spread
+from coursegauge.operators.balance import join_skewed, spread
 from coursegauge.operators.keyed import first_per_key
 from coursegauge.sources import csv_files, storage
 from coursegauge.sources.folders import Inputs, Outputs, Source
@@ -34,16 +34,19 @@ def append_thumbnails(
     """Append the catalog rows of courses that have newly got a thumbnail; returns the whole output.
 
     The output itself is the record of what is done. Spark publishes only whole files, so after
-    a stop each course is either in it or is appended by the next run.
+    a stop each course is either in it or is appended by the next run. Finished courses are taken
+    out of both inputs before any response is parsed.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output)
-    responses = _responses(inputs)
+    responses, courses = _responses(inputs), inputs.table("market_courses")
     if last_fetch_id is not None:
         responses = responses.where(F.col("fetch_id") <= last_fetch_id)
-    catalog = first_per_key(inputs.table("market_courses"), ["id"], "seq").drop("seq")
-    enriched = thumbnails.with_thumbnails(catalog, thumbnails.course_states(responses))
     path = outputs.path("courses_with_thumbnails.csv")
     if storage.exists(spark, path):
-        done = csv_files.read_written_csv(spark, path, enriched.schema).select("id")
-        enriched = enriched.join(done, "id", "left_anti")
+        done = csv_files.read_written_csv(spark, path, courses.drop("seq").schema.add("thumbnail", "string"))
+        done = storage.stage(done.select("id"))
+        responses = join_skewed(responses, done.toDF("course_id"), "course_id", "left_anti")
+        courses = join_skewed(courses, done, "id", "left_anti")
+    catalog = first_per_key(courses, ["id"], "seq").drop("seq")
+    enriched = thumbnails.with_thumbnails(catalog, thumbnails.course_states(responses))
     return outputs.csv(enriched, "courses_with_thumbnails", mode="append")

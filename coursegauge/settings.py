@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.coursegauge.rowsPerTask"
 INLINE_TERMS = "spark.coursegauge.inlineTerms"
 TILE_ROWS = "spark.coursegauge.tileRows"
+MODEL_CELLS = "spark.coursegauge.modelCells"
 BATCH_BYTES = "spark.coursegauge.batchBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -27,6 +28,11 @@ def tile_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ROWS, "16384"))
 
 
+def model_cells(spark: SparkSession) -> int:
+    """Features times labels that a classifier may have and still be broadcast rather than joined."""
+    return int(spark.conf.get(MODEL_CELLS, "4000000"))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """Bytes of landing files that a stream takes in one batch."""
     return int(spark.conf.get(BATCH_BYTES, str(256 << 30)))

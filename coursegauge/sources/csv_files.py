@@ -4,10 +4,10 @@ The dialect is RFC 4180 in UTF-8: inner quotes are doubled, a backslash is an or
 and quoted fields may span lines. Null is an empty field and empty text is ``""``.
 """
 
-import math
+import re
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -22,7 +22,6 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # A multi-line CSV file is read by one task, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
-ROWS_PER_EXPORT = 20_000_000
 
 _DIALECT = {
     "header": "true",
@@ -74,12 +73,30 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
     """
     if schema is None:
         return trim_headers(_reader(spark).csv(path, inferSchema=True))
+    rows = _read_present(spark, path, schema, {})
+    require_columns(rows.columns, schema.names, str(path))
+    return rows
+
+
+def _read_present(
+    spark: SparkSession, path: str | list[str], schema: StructType, renames: Mapping[str, str]
+) -> DataFrame:
+    """Those of the declared columns that the header has, after trimming and renaming."""
     header = _reader(spark).csv(path).columns
-    require_columns([trim_header(name) for name in header], schema.names, str(path))
+    names = [renames.get(name, name) for name in map(trim_header, header)]
     types = {field.name: _as_stored(field).dataType for field in schema}
-    stored = StructType([StructField(name, types.get(trim_header(name), StringType())) for name in header])
-    rows = trim_headers(_reader(spark).csv(path, schema=stored, enforceSchema=False))
-    return rows.select(*map(_as_declared, schema))
+    stored = [StructField(raw, types.get(name, StringType())) for raw, name in zip(header, names, strict=True)]
+    rows = _reader(spark).csv(path, schema=StructType(stored), enforceSchema=False).toDF(*names)
+    return rows.select(*[_as_declared(field) for field in schema if field.name in names])
+
+
+def _by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The distinct paths that exist, grouped by their first line."""
+    groups: dict[bytes | str, list[str]] = {}
+    for path in dict.fromkeys(paths):
+        if storage.exists(spark, path):
+            groups.setdefault(storage.first_line(spark, path) or path, []).append(path)
+    return list(groups.values())
 
 
 def read_csv_many(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -87,14 +104,22 @@ def read_csv_many(spark: SparkSession, paths: Sequence[str], schema: StructType)
 
     Their headers may differ in order and in extra columns. Files with equal headers share a scan.
     """
-    by_header: dict[bytes | str, list[str]] = {}
-    for path in dict.fromkeys(paths):
-        if storage.exists(spark, path):
-            by_header.setdefault(storage.first_line(spark, path) or path, []).append(path)
-    parts = [read_csv(spark, alike, schema) for alike in by_header.values()]
+    parts = [read_csv(spark, alike, schema) for alike in _by_header(spark, paths)]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
+def read_records(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, renames: Mapping[str, str]
+) -> DataFrame:
+    """Store whichever declared columns the files have, with each record's ``_file`` and ``_place``.
+
+    One task reads a multi-line file from start to end, so the places of a file are consecutive numbers.
+    """
+    located = {"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}
+    parts = [_read_present(spark, alike, schema, renames).withColumns(located) for alike in _by_header(spark, paths)]
+    return storage.stage(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts))
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote from rows of this schema, without inspecting headers."""
     return _reader(spark).csv(path, schema=schema).select(*schema.names)
@@ -106,10 +131,11 @@ def write_csv(
     mode: str = "overwrite",
     folder_per: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
+    **options: str,
 ) -> None:
     """Write a CSV dataset in parallel. Every file has a header, so appending is safe too.
 
-    ``folder_per`` gives each value of that column its own folder.
+    ``folder_per`` gives each value of that column its own folder. ``options`` go to Spark's writer.
     """
     # Hadoop publishes whatever lies in its attempt's work folder. With the default attempt number,
     # an append would also publish the files that a killed run left there, and double their rows.
@@ -121,17 +147,22 @@ def write_csv(
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=rows_per_file,
         partitionOverwriteMode="static",
-    ).save(path, "csv", mode, folder_per)
+    ).save(path, "csv", mode, folder_per, **options)
 
 
-def export_csv(rows: DataFrame, path: str, bom: bool = False, max_rows: int = ROWS_PER_EXPORT) -> DataFrame:
-    """Write rows as a single file for spreadsheets and loaders, and return them.
+def export_csv(rows: DataFrame, path: str, bom: bool = False) -> DataFrame:
+    """Write rows as a dataset of exactly one file, for spreadsheets and loaders, and return them.
 
-    The rows are computed in parallel first; one task only copies them into the file. A result
-    above ``max_rows`` continues in further files, each with its own header.
+    The rows are computed and encoded in parallel, as parts without a header. Only joining the parts'
+    bytes is sequential, and the dataset is marked complete after that.
     """
-    staged = storage.stage(rows)
-    first = staged.columns[0]
-    marked = staged.withColumnRenamed(first, BYTE_ORDER_MARK + first) if bom else staged
-    write_csv(marked.coalesce(max(1, math.ceil(staged.count() / max_rows))), path, rows_per_file=max_rows)
-    return staged
+    spark, first = rows.sparkSession, rows.columns[0]
+    encoded = f"{storage.scratch_folder(spark)}/parts"
+    write_csv(rows, encoded, header="false")
+    names = rows.withColumnRenamed(first, BYTE_ORDER_MARK * bom + first).limit(0)
+    write_csv(names, path, **dict.fromkeys(storage.MARK_SUCCESS, "false"))
+    (file,) = storage.glob(spark, f"{path}/part-*")
+    parts = sorted(storage.glob(spark, f"{encoded}/part-*"), key=lambda part: int(re.findall(r"/part-(\d+)", part)[-1]))
+    storage.write_file(spark, file, storage.read_text(spark, file), followed_by=parts)
+    storage.write_file(spark, f"{path}/{storage.SUCCESS_MARKER}", "")
+    return _reader(spark).csv(encoded, schema=rows.schema, header=False)

@@ -8,11 +8,13 @@ folder of one job can be an input folder of the next.
 import json
 import logging
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coursegauge.sources import csv_files, storage
+from coursegauge.sources.built_in import built_in_table
 from coursegauge.sources.parquet_files import read_parquet
 from coursegauge.sources.schemas import declared
 
@@ -21,6 +23,12 @@ Source = str | Sequence[str]
 log = logging.getLogger(__name__)
 
 
+def numbered_shards(spark: SparkSession, base: str) -> list[str]:
+    """The paths ``base_1.csv``, ``base_2.csv`` and so on, but no sample such as ``base_5000rows.csv``."""
+    shard = re.compile(rf"/{re.escape(base.rpartition('/')[2])}_[0-9]+\.csv$")
+    return [path for path in storage.glob(spark, f"{base}_[0-9]*.csv") if shard.search(path)]
+
+
 class Inputs:
     """Reads declared tables from one folder, or from the first of several that has them."""
 
@@ -29,7 +37,10 @@ class Inputs:
         self.folders = [source] if isinstance(source, str | os.PathLike) else list(source)
 
     def table(self, name: str, *columns: str) -> DataFrame:
-        """The named columns of a table, or all declared ones. A missing column is refused."""
+        """The named columns of a table, or all declared ones. A missing column is refused.
+
+        The word lists and the lexicon have built-in defaults for when no folder holds them.
+        """
         schema = declared(name, *columns)
         for folder in self.folders:
             base = f"{folder}/{name}"
@@ -37,8 +48,11 @@ class Inputs:
                 return read_parquet(self.spark, f"{base}.parquet", schema)
             if storage.exists(self.spark, f"{base}.csv"):
                 return csv_files.read_csv(self.spark, f"{base}.csv", schema)
-            if shards := storage.glob(self.spark, f"{base}_[0-9]*.csv"):
+            if shards := numbered_shards(self.spark, base):
                 return csv_files.read_csv_many(self.spark, shards, schema)
+        if (default := built_in_table(self.spark, name)) is not None:
+            log.info("No table %s in %s; using the built-in one", name, self.folders)
+            return default.select(*schema.names)
         raise FileNotFoundError(f"No table {name} in {self.folders}")
 
 
@@ -73,7 +87,7 @@ class Outputs:
         """Write the dataset ``name.csv`` with a single file in it."""
         return csv_files.export_csv(rows, self.path(f"{name}.csv"), bom)
 
-    def report(self, **figures: float | None) -> None:
+    def report(self, **figures: object) -> None:
         """Log a run's figures and keep them in ``report.json``."""
         log.info("%s: %s", self.folder, figures)
-        storage.write_file(self.spark, self.path("report.json"), json.dumps(figures) + "\n")
+        storage.write_file(self.spark, self.path("report.json"), json.dumps(figures, default=str) + "\n")

@@ -93,6 +93,7 @@ SCHEMAS: dict[str, StructType] = {
     "keyword_lists": _table(id=_LONG, keywords=_TEXT),
     "course_tags": _table(id=_LONG, **dict.fromkeys(TAG_SLOTS, _TEXT)),
     "listing_pages": _responses(kind=_TEXT, category=_TEXT, page=_INT),
+    "listing_totals": _table(report_id=_LONG, kind=_TEXT, category=_TEXT, page_count=_INT),
     "review_pages": _responses(lecture_id=_LONG, page=_INT),
     "detail_responses": _responses(course_id=_LONG),
     "word_vectors": _table(word=_TEXT, vector=ArrayType(FloatType())),

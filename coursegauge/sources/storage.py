@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
@@ -47,11 +47,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def write_file(spark: SparkSession, path: str, content: str | bytes) -> None:
-    """Write a small file; text is stored as UTF-8."""
+def write_file(spark: SparkSession, path: str, content: str | bytes, followed_by: Sequence[str] = ()) -> None:
+    """Write a short content, text as UTF-8, and stream the bytes of the files ``followed_by`` after it."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(content.encode() if isinstance(content, str) else content)
+        for part in followed_by:
+            part_system, part_location = _locate(spark, part)
+            with closing(part_system.open(part_location)) as source:
+                source.transferTo(stream)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -91,6 +95,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/coursegauge-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under the shared one, which is removed when the application ends."""
+    path = new_folder(spark, "stage")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    if (scope := _short_lived.get()) is not None:
+        scope.append(path)
+    else:
+        file_system.deleteOnExit(location)
+    return path
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and return that table.
 
@@ -98,13 +114,8 @@ def stage(rows: DataFrame) -> DataFrame:
     its true size. Its folder is made here and removed when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    if (scope := _short_lived.get()) is not None:
-        scope.append(path)
-    else:
-        file_system, location = _locate(spark, path)
-        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -57,6 +57,7 @@ class StreamRun:
         self.outputs = Outputs(spark, output)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
+        self._write_empty: dict[str, Callable[[], bool]] = {}
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The landing files of a table as a stream with its declared schema."""
@@ -79,10 +80,12 @@ class StreamRun:
                 # Spark commits a batch's state only if its rows are computed, even on a replay.
                 rows.write.save(format="noop", mode="append")
 
+        checkpoint = self.outputs.path(f"checkpoints/{name}")
+        self._write_empty[checkpoint] = lambda: write(self.spark.createDataFrame([], stream.schema).limit(0), "empty")
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**self._trigger)
         width = {settings.SHUFFLE_PARTITIONS: str(settings.shuffle_partitions(self.spark))}
         with settings.defaults(self.spark, _STATE_ON_DISK | width):
-            self._queries.append(writer.start(checkpointLocation=self.outputs.path(f"checkpoints/{name}")))
+            self._queries.append(writer.start(checkpointLocation=checkpoint))
 
     def upsert(self, stream: DataFrame, name: str, keys: Sequence[str], finish: Transform = _unchanged) -> KeyedTable:
         """Start keeping a table current with a streaming aggregate; ``finish`` completes each batch."""
@@ -99,11 +102,15 @@ class StreamRun:
         self.each_batch(stream, name, write)
 
     def appended(self, name: str) -> DataFrame:
-        """Everything that has been appended to the table ``name``."""
-        return self.spark.read.parquet(self.outputs.path(f"{name}.parquet")).drop("batch")
+        """The rows of all batches that have been appended to the table ``name`` in full."""
+        markers = storage.glob(self.spark, self.outputs.path(f"{name}.parquet/batch=*/{storage.SUCCESS_MARKER}"))
+        return self.spark.read.parquet(*[marker.rpartition("/")[0] for marker in markers])
 
     def wait(self) -> None:
-        """Block until all queries have ended. If one fails, the others are stopped."""
+        """Block until all queries have ended. If one fails, the others are stopped.
+
+        A query that has never had a batch writes an empty one, so that its table exists.
+        """
         try:
             running = self._queries
             while running:
@@ -111,3 +118,6 @@ class StreamRun:
         finally:
             for query in self._queries:
                 query.stop()
+        for checkpoint, write_empty in self._write_empty.items():
+            if not storage.glob(self.spark, f"{checkpoint}/commits/[0-9]*"):
+                write_empty()
