@@ -59,6 +59,8 @@ def either_scale(request, spark) -> Iterator[None]:
 
 def data_folder(scale: str) -> str:
     """One of the folders under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

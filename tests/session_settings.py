@@ -14,6 +14,7 @@ LARGE_SCALE = {
     settings.ROWS_PER_TASK: "7",
     settings.INLINE_TERMS: "1",
     settings.TILE_ROWS: "40",
+    settings.MODEL_CELLS: "4",
 }
 
 

@@ -68,6 +68,16 @@ def test_card_links_on_tricky_markup(spark):
     assert_maps(spark, lambda body: card_links(body, "course-card"), cases)
 
 
+def test_links_are_decoded_by_the_rules_for_attributes(spark):
+    cases = {
+        "&sol;c&quest;a&equals;1&AMP;b&#38c": "/c?a=1&b&c",
+        "&copy=3&copyright&copy-&notit;&amp;amp;&": "&copy=3&copyright©-&notit;&amp;&",
+        "&#x1F600;&#X41&#128;&#0;&#xD800;&#99999999999;&#;&NotEqualTilde;": "😀A€\ufffd\ufffd\ufffd&#;≂̸",
+    }
+    pages = {f'<a href="{written}">{CARD}': [decoded] for written, decoded in cases.items()}
+    assert_maps(spark, lambda body: card_links(body, "course-card"), pages)
+
+
 def test_script_text_takes_the_first_script_with_both_attributes(spark):
     cases = {
         '<script id="d">1</script><SCRIPT type=\'application/json\' defer ID=d>"<a>"</SCRIPT>': '"<a>"',

@@ -8,17 +8,22 @@ from collections import Counter
 from pathlib import Path
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from coursegauge import settings
 from coursegauge.operators.bayes import NaiveBayes, count_features
 from coursegauge.operators.language import LanguageDetector, train_detector
 from coursegauge.operators.sentiment import SentimentFeatures, SentimentModel, train_sentiment
-from coursegauge.plans import ingestion_sql, review_text_sql, sentiment, tags
+from coursegauge.plans import drills, ingestion_sql, review_text_sql, sentiment, tags
 from coursegauge.plans.course_data_sql import MARKET_CATALOG
 from coursegauge.sources.folders import Inputs
+from coursegauge.sources.storage import stage
 from coursegauge.streaming import backfill
 from tests.comparison import assert_same_rows, spark_rows, sql_rows, tuples
+from tests.session_settings import configured
 
 
 def has_hangul(text: str | None) -> bool:
@@ -37,7 +42,7 @@ def reviews(small_db) -> dict[int, dict]:
     return {row["review_id"]: row for row in sql_rows(small_db, sql)}
 
 
-def test_naive_bayes_agrees_with_the_textbook_formula(spark):
+def test_naive_bayes_agrees_with_the_textbook_formula(spark, either_scale):
     examples = [("x", "a a a b"), ("x", "a c"), ("x", ""), ("y", "b b c"), ("y", "c d"), ("z", "d d d e"), (None, "a")]
     texts = ["a", "b", "c", "d", "e", "a d", "b c c", "d e e", "unseen", "a b c d e"]
     vocabulary = {word for _, text in examples for word in text.split()}
@@ -58,28 +63,40 @@ def test_naive_bayes_agrees_with_the_textbook_formula(spark):
     features = F.array_remove(F.split("text", " "), "")
     counts = count_features(spark.createDataFrame(examples, "label string, text string"), features, F.col("label"))
     asked = spark.createDataFrame([(text,) for text in texts], "text string")
-    predicted = asked.select("text", NaiveBayes(counts, smoothing=1).predict(features))
+    predicted = NaiveBayes(counts, smoothing=1).classify(asked, features, "label")
     assert dict(predicted.collect()) == {text: likeliest(text) for text in texts}
 
 
-def test_a_model_over_budget_keeps_its_frequent_features(spark):
-    examples = [("x", ["common"] * 9 + [f"rare{n}" for n in range(20)]), ("y", ["usual"] * 9)]
-    counts = count_features(
-        spark.createDataFrame(examples, "label string, f array<string>"), F.col("f"), F.col("label")
-    )
-    asked = spark.createDataFrame([("common",), ("usual",), ("rare3",)], "word string")
-    predicted = asked.select("word", NaiveBayes(counts, smoothing=1, budget=6).predict(F.array("word"), abstain=True))
-    assert dict(predicted.collect()) == {"common": "x", "usual": "y", "rare3": None}
+@pytest.mark.parametrize("cells", ["4000000", "1000"], ids=["broadcast", "joined"])
+def test_a_large_model_uses_every_count_and_label(spark, cells):
+    chance = np.random.default_rng(5)
+    matrix = chance.integers(0, 6, (150, 4400))
+    matrix[:, -150:] = np.eye(150)
+    examples = chance.integers(50, 60, 150)
+    label, feature = np.nonzero(matrix)
+    names = [*map(str, feature), *[None] * 150]
+    counts = {"feature": names, "label": np.r_[label, :150], "count": np.r_[matrix[label, feature], examples]}
+    assert len(names) > 500_000
+
+    texts = [[4250 + own] for own in range(150)] + chance.integers(0, 4400, (50, 6)).tolist()
+    likelihoods = np.log((matrix + 0.1) / (matrix + 0.1).sum(axis=1, keepdims=True))
+    expected = [(np.log(examples) + likelihoods[:, text].sum(axis=1)).argmax() for text in texts]
+    assert expected[:150] == list(range(150))
+    asked = spark.createDataFrame(list(enumerate(texts)), "place int, words array<int>")
+    with configured(spark, {settings.MODEL_CELLS: cells}):
+        model = NaiveBayes(stage(spark.createDataFrame(pa.table(counts))), smoothing=0.1)
+    predicted = model.classify(asked, F.col("words").cast("array<string>"), "label")
+    assert [row[-1] for row in tuples(predicted)] == expected
 
 
 def test_hundreds_of_stray_labels_do_not_crowd_out_the_real_ones(spark):
     examples = [("hello", "en"), ("bonjour", "fr")] * 3 + [("hello", f"a typo {number}") for number in range(300)]
     labelled = spark.createDataFrame(examples, "text string, label string")
-    detected = labelled.select("text", LanguageDetector(train_detector(labelled, "text", "label")).language("text"))
+    detected = LanguageDetector(train_detector(labelled, "text", "label")).with_language(labelled.drop("label"), "text")
     assert set(tuples(detected)) == {("hello", "en"), ("bonjour", "fr")}
 
 
-def test_detector_rules(spark):
+def test_detector_rules(spark, either_scale):
     examples = [
         ("the course is good", "en"), ("le cours est très bon", "fr"), ("とても良い", "ja"), ("좋아요", "en"), (None, "de")
     ]
@@ -98,14 +115,14 @@ def test_detector_rules(spark):
         None: "Unknown",
     }
     asked = spark.createDataFrame([(text,) for text in expected], "text string")
-    assert dict(asked.select("text", detector.language("text")).collect()) == expected
+    assert dict(detector.with_language(asked, "text").collect()) == expected
 
 
 def test_models_without_examples_still_answer(spark):
     nothing = spark.createDataFrame([], "text string, label string, stars double")
     asked = spark.createDataFrame([("hello",)], "text string")
     detector = LanguageDetector(train_detector(nothing, "text", "label"))
-    assert asked.select(detector.language("text")).first()[0] == "Unknown"
+    assert detector.with_language(asked, "text").first()["language"] == "Unknown"
     features = SentimentFeatures()
     model = SentimentModel(train_sentiment(nothing, "text", "stars", features), features)
     assert model.classify(asked, "text").first()["sentiment"] == 2
@@ -135,8 +152,8 @@ def test_detected_languages_fit_the_labels_and_the_saved_detector(spark, small,
     assert mean(detected[key] == "Unknown" for key, label in long.items() if not label) <= 0.02
 
     loaded = LanguageDetector(Inputs(spark, tmp_path).table("language_model"))
-    again = Inputs(spark, small).table("market_reviews").select("review_id", loaded.language("comment"))
-    assert dict(again.collect()) == detected
+    again = loaded.with_language(Inputs(spark, small).table("market_reviews"), "comment")
+    assert dict(again.select("review_id", "language").collect()) == detected
 
 
 def test_detector_is_accurate_on_held_out_reviews(spark, small, reviews):
@@ -226,3 +243,24 @@ def test_streamed_academy_reviews_are_labelled_by_their_text(spark, small, small
     rated = [(row["rating"], row["sentiment_label"]) for row in rows if row["rating"] is not None]
     assert mean(label == "positive" for rating, label in rated if rating > 3) >= 0.65
     assert mean(label == "negative" for rating, label in rated if rating <= 3) >= 0.65
+
+
+def test_saved_models_label_both_sites_and_plain_csv_without_being_changed(spark, small, small_db, reviews, tmp_path):
+    rows = spark_rows(drills.label_reviews_with_saved_models(spark, small, tmp_path))
+    stars = {("market", key): row["rate"] for key, row in reviews.items()}
+    stars |= {("academy", row["seq"]): row["rating"] for row in sql_rows(small_db, "FROM academy_reviews")}
+    labelled = {(row["platform"], row["review_key"]): row for row in rows}
+    assert labelled.keys() == stars.keys() and len(rows) == len(stars)
+    assert all((row["sentiment"] is None) == (row["language"] not in ("en", "ko")) for row in rows)
+    long = {key: row["lang_label"] for key, row in reviews.items() if len(row["comment"] or "") >= 20}
+    assert mean(labelled["market", key]["language"] == label for key, label in long.items() if label) >= 0.9
+    for site in ("market", "academy"):
+        rated = [(stars[key] or 0, row["sentiment_label"]) for key, row in labelled.items() if key[0] == site]
+        assert mean(label == "positive" for rate, label in rated if label and 3 < rate <= 5) >= 0.65
+        assert mean(label == "negative" for rate, label in rated if label and 0.5 <= rate <= 3) >= 0.65
+
+    saved = {path: path.stat().st_mtime_ns for path in (tmp_path / "models").rglob("*")}
+    (tmp_path / "market_reviews.csv").write_text('course_id,comment\n7,"좋은\n강의"\n7,"좋은\n강의"\n,\n')
+    plain = sentiment.label_reviews(spark, tmp_path, str(tmp_path / "models"))
+    assert [row[:4] for row in tuples(plain)] == [("market", None, None, "Unknown"), *[("market", None, 7, "ko")] * 2]
+    assert {path: path.stat().st_mtime_ns for path in (tmp_path / "models").rglob("*")} == saved

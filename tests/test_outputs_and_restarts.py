@@ -1,5 +1,6 @@
 """What the jobs write besides their result, and how they come back from a stop."""
 
+import inspect
 import json
 import os
 import shutil
@@ -14,24 +15,28 @@ from coursegauge import cli
 from coursegauge.plans import (
     archive,
     catalogs,
+    imports,
     ingestion,
     ingestion_sql,
+    learners_sql,
     reviews,
     scorecards,
     scorecards_sql,
+    sentiment,
     service,
     skills_sql,
     tags,
     tags_sql,
     thumbnails,
 )
-from coursegauge.sources import csv_files
+from coursegauge.sources import csv_files, storage
 from coursegauge.sources.database import SETTINGS_PREFIX, Database
 from coursegauge.sources.folders import Inputs
 from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import MissingColumnsError, declared
 from coursegauge.streaming import jobs, jobs_sql
-from tests.comparison import assert_same_rows, spark_rows, sql_rows, tuples
+from coursegauge.streaming.runs import StreamRun
+from tests.comparison import assert_same_rows, duck, spark_rows, sql_rows, tuples
 from tests.session_settings import configured
 
 
@@ -171,6 +176,54 @@ def test_a_stream_that_stops_in_a_batch_neither_loses_nor_doubles_rows(
     assert catch_up() == [(date(2024, 1, 1), 2), (date(2024, 1, 30), 2)]
 
 
+STREAMS = {
+    jobs.follow_review_pages: (["review_pages"], jobs_sql.DISTINCT_CRAWLED_REVIEWS),
+    jobs.follow_review_sentiment: (
+        ["review_pages"],
+        f"SELECT fetch_id, pos, comment FROM ({ingestion_sql.ALL_CRAWLED_REVIEWS}) WHERE comment NOT NULL",
+    ),
+    jobs.follow_course_scorecard: (["academy_reviews"], scorecards_sql.ACADEMY_SCORECARD),
+    jobs.follow_daily_review_counts: (["market_reviews"], jobs_sql.DAILY_REVIEW_COUNTS),
+    jobs.follow_thumbnails: (["detail_responses"], jobs_sql.THUMBNAIL_STATES),
+    jobs.follow_learner_profiles: (["enrolments"], learners_sql.PROFILES_BY_EDITOR_TAGS),
+    jobs.follow_crawl_health: (["listing_pages", "review_pages", "detail_responses"], jobs_sql.HOURLY_CRAWL_HEALTH),
+}
+
+
+@pytest.mark.parametrize("follow", STREAMS, ids=lambda job: job.__name__)
+def test_every_stream_survives_an_empty_start_and_a_stop_inside_a_batch(spark, tiny, tmp_path, monkeypatch, follow):
+    (tables, sql), write_once = STREAMS[follow], storage.write_once
+    arguments = {"output": str(tmp_path / "out"), "landing": str(tmp_path / "landing")}
+    if "source" in inspect.signature(follow).parameters:
+        arguments["source"] = [tiny, tmp_path]
+    if follow is jobs.follow_review_sentiment:
+        sentiment.train_academy_sentiment(spark, tiny, tmp_path)
+
+    def stop_after_writing(rows, path):
+        write_once(rows, path)
+        raise RuntimeError("stopped")
+
+    for table in tables:
+        (tmp_path / "landing" / table).mkdir(parents=True)
+    empty = follow(spark, **arguments)
+    assert empty.isEmpty()
+    for table in tables:
+        shutil.copyfile(f"{tiny}/{table}.parquet", tmp_path / "landing" / table / "all.parquet")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(storage, "write_once", stop_after_writing)
+        follow(spark, **arguments)
+    resumed, expected = follow(spark, **arguments), sql_rows(duck(tiny), sql)
+    assert resumed.dtypes == empty.dtypes
+    assert_same_rows(spark_rows(resumed.select(*expected[0])), expected)
+
+
+def test_a_half_written_batch_is_not_read(spark, tmp_path):
+    for batch in range(2):
+        storage.write_once(spark.range(batch, batch + 1), str(tmp_path / f"rows.parquet/batch=batch{batch}"))
+    (tmp_path / "rows.parquet/batch=batch1/_SUCCESS").unlink()
+    assert tuples(StreamRun(spark, "unused", str(tmp_path)).appended("rows")) == [(0,)]
+
+
 def test_a_stream_takes_files_of_any_age_and_keeps_its_state_on_disk(spark, tiny, tmp_path):
     folder = tmp_path / "landing/detail_responses"
     folder.mkdir(parents=True)
@@ -247,3 +300,46 @@ def test_scorecards_go_to_the_database_that_the_session_names(spark, tiny):
     with configured(spark, {f"{SETTINGS_PREFIX}url": url}):
         published = service.publish_scorecards(spark, tiny)
     assert tuples(spark.read.jdbc(url, "lecture_detail")) == tuples(published) != []
+
+
+def test_learned_scorecards_are_published_only_when_both_are_done_and_by_built_in_lists(spark, tiny, tmp_path):
+    source, output, url = tmp_path / "in", tmp_path / "out", Database.in_memory(spark).url
+    source.mkdir()
+    for table in ("academy_reviews", "academy_courses", "market_courses"):
+        shutil.copyfile(f"{tiny}/{table}.parquet", source / f"{table}.parquet")
+    spark.range(1).write.jdbc(url, "lecture_detail")
+    with configured(spark, {f"{SETTINGS_PREFIX}url": url}):
+        with pytest.raises(FileNotFoundError, match="market_reviews"):
+            service.refresh_learned_scorecards(spark, source, output)
+        assert tuples(spark.read.jdbc(url, "lecture_detail")) == [(0,)]
+        finished = set(output.glob("academy/*/*"))
+        shutil.copyfile(f"{tiny}/market_reviews.parquet", source / "market_reviews.parquet")
+        published = spark_rows(service.refresh_learned_scorecards(spark, source, output))
+    assert finished and set(output.glob("academy/*/*")) == finished
+    values = "level, teaching_quality, reference, practice, good, bad, rating"
+    sql = f"""SELECT lecture_type, lecture_id, {values} FROM '{output}/academy/scorecard.csv/*.csv'
+              UNION ALL SELECT 'MARKET', course_id, {values} FROM '{output}/market/scorecard.csv/*.csv'"""
+    assert_same_rows(published, sql_rows(duck(tiny), sql))
+    assert {row["lecture_type"] for row in published if row["level"] != 3} == {"ACADEMY", "MARKET"}
+
+
+def test_plain_exports_are_numbered_in_file_order_and_feed_the_scorecard(spark, tmp_path):
+    files = {
+        "market_courses_10": "stars,id\n1.0,7\n",
+        "market_courses_2": " id , stars ,note\n" + '7.0,4.5,"two\nlines"\n9007199254740993.0,,\n' + "8,2.0,\n" * 4,
+        "market_courses_5000rows": "id\n1\n",
+        "academy_courses": "code,star_rate\n, 3.5 \n",
+        "market_reviews": "course_id,comment\n7,easy\n7,\n",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    output = tmp_path / "out"
+    imported = imports.import_exports(spark, tmp_path, output, renames="stars=avg_rating, code=lecture_id")
+    market = [(7, 4.5), (9007199254740993, None), *[(8, 2.0)] * 4, (7, 1.0)]
+    assert tuples(imported.select("source", "seq", "course_id", "rating")) == [
+        ("academy_courses", 1, None, 3.5),
+        *[("market_courses", seq, *row) for seq, row in enumerate(market, 1)],
+    ]
+    figures = report(output)["market_courses"]
+    assert (figures["rows"], [row["seq"] for row in figures["last_rows"]]) == (7, [3, 4, 5, 6, 7])
+    assert tuples(scorecards.market_scorecard_fixed_weights(spark, [output, tmp_path])) == [(7, 5, 3, 3, 3, 4.5, 2, 0)]

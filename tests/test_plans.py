@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from coursegauge.operators import crawl
+from coursegauge.operators import aspects, crawl
 from coursegauge.plans import ingestion, insights, learners, review_text, reviews, scorecards, sentiment, skills, tags
 from coursegauge.plans.course_data import CourseData
 from tests.session_settings import configured
@@ -40,6 +40,15 @@ def test_the_scorecard_reads_two_review_columns_once_and_aggregates_before_its_s
     assert plan.index("Exchange") < plan.index("partial_min")
 
 
+def test_thousands_of_distinct_weights_are_one_constant_and_cost_no_shuffle(spark):
+    terms = spark.range(5000).selectExpr("string(id) AS term", "id / 8 AS weight")
+    lexicon = terms.selectExpr("*", "'level' AS aspect", "'pos' AS polarity")
+    reviews = spark.range(4).selectExpr("id % 2 AS course", "array(string(id), '4999', 'other') AS tokens")
+    totals = aspects.score_totals(aspects.score_reviews(reviews, aspects.weight_table(lexicon)), "course")
+    assert (plan_of(totals).count("Exchange"), plan_of(totals).count("from_json")) == (1, 0)
+    assert dict(totals.select("course", "level_pos_max").collect()) == {0: 5001 / 8, 1: 5002 / 8}
+
+
 def test_pages_are_filtered_in_the_scan_and_parsed_once(spark, tiny):
     data = CourseData(spark, tiny)
     search = plan_of(crawl.search_courses(data.listing_pages("search")))

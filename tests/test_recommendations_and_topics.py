@@ -1,13 +1,13 @@
 """Course recommendations and topic clusters, whose exact values are open."""
 
 import json
-import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from coursegauge.operators import paths
+from coursegauge.operators import clustering, paths
+from coursegauge.operators.recommender import Recommender
 from coursegauge.plans import learners, tags, tags_sql
 from tests.comparison import spark_rows, sql_rows, tuples
 
@@ -43,26 +43,43 @@ def test_a_learner_who_took_nearly_everything_gets_all_that_is_left(spark, eithe
         [(*pair, seq) for seq, pair in enumerate(taken)], "user_id long, course_id long, seq long"
     )
     steps = paths.learner_paths(enrolments)
-    rows = spark_rows(paths.Recommender.learn(steps).recommend(steps, 10))
+    rows = spark_rows(Recommender.learn(steps, iterations=2).recommend(steps, 10))
     assert {row["course_id"] for row in rows if row["user_id"] == 1} == {40, 41, 42}
     assert Counter(row["user_id"] for row in rows) == {1: 3, 2: 10, 3: 10}
 
 
-def test_recommendations_are_the_models_best_of_all_courses(spark):
-    chance = random.Random(6)
-    taken = [(chance.randrange(40), int(chance.expovariate(0.05)), seq) for seq in range(300)]
-    steps = paths.learner_paths(spark.createDataFrame(taken, "user_id long, course_id long, seq long"))
-    model = paths.Recommender.learn(steps, neighbourhood=2)
-    associations, popularity = tuples(model.associations), dict(tuples(model.popularity.drop("rank")))
+def test_recommendations_are_the_models_best_of_all_courses(spark, large_scale):
+    chance = np.random.default_rng(6)
+    users = chance.integers(-1, 3, (30, 3)).astype(float)
+    courses = chance.integers(-2, 3, (150, 3)) * chance.choice([0.25, 1.0, 4.0], (150, 1))
+    taken = {(int(user), int(course)) for user, course in chance.integers(0, (30, 150), (900, 2))}
     expected = []
-    for user in sorted({row[0] for row in taken}):
-        own = {course for learner, course, _ in taken if learner == user}
-        scores = Counter(popularity)
-        for course, target, score in associations:
-            scores[target] += score * (course in own)
-        best = sorted((-round(score, 9), course) for course, score in scores.items() if course not in own)
-        expected += [(user, rank, course) for rank, (_, course) in enumerate(best[:10], 1)]
-    assert tuples(model.recommend(steps, 10).drop("score")) == expected
+    for user, scores in enumerate(users @ courses.T):
+        best = sorted((-score, course) for course, score in enumerate(scores) if (user, course) not in taken)
+        expected += [(user, rank, course, -score) for rank, (score, course) in enumerate(best[:10], 1)]
+    model = Recommender(
+        spark.createDataFrame(list(enumerate(users.tolist())), "user_id long, factors array<float>"),
+        spark.createDataFrame(list(enumerate(courses.tolist())), "course_id long, factors array<float>"),
+    )
+    assert tuples(model.recommend(spark.createDataFrame(list(taken), "user_id long, course_id long"), 10)) == expected
+
+
+def test_courses_that_are_taken_far_apart_recommend_each_other(spark):
+    # Every learner takes eight courses of their own between the two that their group shares.
+    paths_taken = [(user, [user % 2, *range(100 + 8 * user, 108 + 8 * user), 10 + user % 2]) for user in range(40)]
+    taken = [(user, course) for user, courses in paths_taken for course in courses] + [(-1, 0), (2**40, 1)]
+    pairs = spark.createDataFrame(taken, "user_id long, course_id long")
+    offers = dict(tuples(Recommender.learn(pairs, factors=2).recommend(pairs, 1).select("user_id", "course_id")))
+    assert (offers[-1], offers[2**40]) == (10, 11)
+
+
+def test_the_rarest_of_very_many_terms_decide_a_cluster(spark):
+    # Courses 0 to 5 form two topics of 35,000 terms each. Courses 6 and 7 share only one rarer term with a member.
+    topics = spark.range(210_000).selectExpr("id % 6", "concat(id % 2, '/', id DIV 6)", "3L", "0.001D")
+    rows = [(course, f"topic{course % 2}", 3, 0.8) for course in range(6)]
+    rows += [(0, "zz0", 2, 0.5), (6, "zz0", 2, 1.0), (1, "zz1", 2, 0.5), (7, "zz1", 2, 1.0)]
+    vectors = spark.createDataFrame(rows, "id long, term string, df long, score double").union(topics)
+    assert tuples(clustering.cluster(vectors, 2)) == [(course, course % 2, 4) for course in range(8)]
 
 
 def test_topic_clusters_are_tight_and_their_distances_exact(spark, small, small_db, tmp_path):

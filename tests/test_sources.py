@@ -80,12 +80,18 @@ def test_parquet_partition_columns_and_odd_folder_names(spark, tmp_path):
     assert tuples(Inputs(spark, folder).table("word_lists", "term", "list_name")) == [("the", "stop")]
 
 
-@pytest.mark.parametrize(("rows", "files"), [(0, 1), (10, 1), (25, 3)])
-def test_export_is_one_marked_file_up_to_its_size_limit(spark, tmp_path, rows, files):
-    csv_files.export_csv(spark.range(rows, numPartitions=5), str(tmp_path), bom=True, max_rows=10)
-    written = python_rows(tmp_path)
-    assert [file[0] for file in written] == [["\ufeffid"]] * files
-    assert sorted(int(record[0]) for file in written for record in file[1:]) == list(range(rows))
+@pytest.mark.parametrize("rows", [0, 25, csv_files.ROWS_PER_FILE + 5])
+def test_export_is_one_marked_file_in_order_at_any_size(spark, tmp_path, rows):
+    exported = csv_files.export_csv(spark.range(rows, numPartitions=12 if rows < 100 else 1), str(tmp_path), bom=True)
+    (written,) = python_rows(tmp_path)
+    assert written == [["\ufeffid"], *([str(number)] for number in range(rows))]
+    assert exported.count() == rows and storage.is_complete(spark, str(tmp_path))
+
+
+def test_a_sample_beside_the_shards_is_not_read(spark, tmp_path):
+    for name in ("1", "20", "5000rows", "1_old_2"):
+        (tmp_path / f"market_reviews_{name}.csv").write_text(f"comment\n{name}\n")
+    assert tuples(Inputs(spark, tmp_path).table("market_reviews", "comment")) == [("1",), ("20",)]
 
 
 def test_a_cluster_must_name_its_shared_folder():
