@@ -8,6 +8,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -76,8 +77,16 @@ class Block:
     linked: int
 
 
-def read_page(page: str) -> tuple[list[Path], list[Block]]:
-    """A page's paths, parents first, and its blocks in order, without the text of scripts, styles and furniture."""
+class Page(NamedTuple):
+    """A page's paths, parents first; its blocks in order; and the blocks of each element around an ``h1``."""
+
+    paths: list[Path]
+    blocks: list[Block]
+    headed: list[slice]
+
+
+def read_page(page: str) -> Page:
+    """Read a page, leaving out the text of scripts, styles and furniture."""
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
@@ -89,12 +98,11 @@ def read_page(page: str) -> tuple[list[Path], list[Block]]:
         elif tag:
             reader.open(tag.lower(), attributes)
     reader.add_text(page[position:])
-    reader.end_block()
-    return reader.paths, reader.blocks
+    return reader.finish()
 
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, tuple[str, ...], str]:
-    """An element's kind, the words of its class names, and what marks it as furniture, if anything."""
+    """An element's kind, the names that set it apart from its siblings, and what marks it as furniture, if anything."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
     split = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
@@ -105,7 +113,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, tuple[s
         marks -= {"header"}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         marks |= {"hidden"}
-    return (role if role in ("main", "article") else tag), words, min(marks, default="")
+    return (role if role in ("main", "article") else tag), (values.get("class", ""), *words), min(marks, default="")
 
 
 class _Reader:
@@ -114,7 +122,9 @@ class _Reader:
     def __init__(self):
         self.paths = [Path(None, "body")]
         self.blocks: list[Block] = []
-        self._stack = [("body", self.paths[0])]
+        self._stack = [("body", self.paths[0], 0)]
+        self._headed: list[slice] = []
+        self._last_headline = -1
         self._open = Counter()
         self._pieces: list[str] = []
         self._home = self.paths[0]
@@ -130,6 +140,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).replace("\ufeff", "").split()):
+            if self._home.tag == "h1":
+                self._last_headline = len(self.blocks)
             self.blocks.append(Block(self._home, text, min(self._linked, len(text))))
             # A link that is never closed must not swallow the rest of the page.
             self._in_link = False
@@ -150,7 +162,7 @@ class _Reader:
             _, _, furniture = step = _describe(tag, attributes, parent.in_article)
             if breaks or furniture:
                 path = parent.children.get(step) or self._new_path(parent, step)
-        self._stack.append((tag, path))
+        self._stack.append((tag, path, len(self.blocks)))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -159,6 +171,12 @@ class _Reader:
         while self._open[tag] and self._pop() != tag:
             pass
 
+    def finish(self) -> Page:
+        self.end_block()
+        while len(self._stack) > 1:
+            self._pop()
+        return Page(self.paths, self.blocks, self._headed)
+
     @staticmethod
     def _ends(current: str, tag: str) -> bool:
         return current == "p" or (current in HEADINGS and tag in TEXT_ELEMENTS) or current in _CLOSES.get(tag, ())
@@ -174,7 +192,9 @@ class _Reader:
         return path
 
     def _pop(self) -> str:
-        tag, _ = self._stack.pop()
+        tag, _, first = self._stack.pop()
+        if first <= self._last_headline and slice(first, len(self.blocks)) not in self._headed[-1:]:
+            self._headed.append(slice(first, len(self.blocks)))
         self._open[tag] -= 1
         self._in_link &= tag != "a"
         return tag

@@ -49,13 +49,13 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html_col: str =
 
 def main_text(page: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    paths, blocks = read_page(page)
-    on_path = defaultdict(list)
-    for block in blocks:
-        on_path[block.path].append(block)
-    scores = {path: _fused_score(own) for path, own in on_path.items() if not _is_link_list(path, own)}
+    paths, blocks, headed = read_page(page)
+    scores = _path_scores(blocks)
     if any(path.in_article and score for path, score in scores.items()):
         scores = {path: score * (1 if path.in_article else _ACROSS_ARTICLE) for path, score in scores.items()}
+    elif sum(block.path.tag == "h1" for block in blocks) == 1:
+        blocks = _around_headline(blocks, headed, max(scores.values()), threshold)
+        scores = _path_scores(blocks)
     bar = threshold * max(scores.values(), default=0)
     smoothed = _smoothed(paths, scores)
     # The title often stands one container above the paragraphs.
@@ -63,6 +63,29 @@ def main_text(page: str, threshold: float = 0.5) -> str:
     return " ".join(block.text for block in blocks if block.path in content)
 
 
+def _path_scores(blocks: list[Block]) -> dict[Path, float]:
+    on_path = defaultdict(list)
+    for block in blocks:
+        on_path[block.path].append(block)
+    return {path: _fused_score(own) for path, own in on_path.items() if not _is_link_list(path, own)}
+
+
+def _around_headline(blocks: list[Block], headed: list[slice], best: float, threshold: float) -> list[Block]:
+    """The blocks of the smallest element that holds the headline and a body of text, or else all blocks.
+
+    That tells an article from comments which have the same path, or as much text. A single paragraph is
+    a body only if it outweighs the rest of the page, since it may be a summary under the headline.
+    """
+    for part in headed:
+        scores = _path_scores(blocks[part])
+        body = max(scores, key=scores.get)
+        several = sum(block.path is body for block in blocks[part]) > 1
+        rest = max(_path_scores(blocks[: part.start] + blocks[part.stop :]).values(), default=0)
+        if body.tag != "h1" and scores[body] >= (threshold * best if several else rest / threshold):
+            return blocks[part]
+    return blocks
+
+
 def _fused_score(blocks: list[Block]) -> float:
     """The geometric mean of a path's unlinked text and its punctuation, each in all and per block."""
     text = "".join(block.text for block in blocks)

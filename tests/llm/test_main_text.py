@@ -26,6 +26,9 @@ LAYOUTS = {
     f'<div class="post">{STORY}</div><div class="comments"><p>{CHATTER}</p></div></div>',
     "no hints": f'<div class="a">{MENU}</div><div class="b">{STORY}</div><div class="c"><p>Buy now!</p></div>'
     "<div>Made with care</div>",
+    "numbered classes": f'<div class="c1"><p>We use cookies.</div><div class="c2">{STORY}</div><div class="c3"><p>Bye',
+    "one path for all": f"<div><p>Welcome!</div><div>{STORY}</div><div><p>{FIRST}</div><div><p>Imprint</div>",
+    "summary under the title": f'<div class="a"><h1>Flood</h1><p>{FIRST}</div><div class="b"><p>{SECOND}</div>',
     "title above the body": f'<div class="a"><h1>Flood</h1><div class="b"><p>{FIRST}<p>{SECOND}</div></div><p>Imprint',
     "tables": f'<table><tr><td class="l">{MENU}<td class="m">{STORY}<tr><td>Last change today</table>',
     "one form": f"<form><label>Search the site.</label><input><article>{STORY}</article></form>",
