@@ -78,8 +78,7 @@ def _with_earliest(
         return in_blocks(similarity.sketch, texts)
 
     texts = documents.select(identity(id_col, text_col).alias("document"), whole_text(text_col).alias("text"))
-    sketched = texts.select("document", sketch("text").alias("sketch")).select("document", "sketch.*")
-    sketches = stage(sketched)
+    sketches = stage(texts.select("document", sketch("text").alias("sketch")).select("document", "sketch.*"))
     filled = sketches.where("n_shingles > 0")
     same = [F.first(name).alias(name) for name in ("n_shingles", "bands", "odd")]
     sets = filled.groupBy("digest").agg(F.min("document").alias("document"), F.count("*").alias("members"), *same)
@@ -144,7 +143,7 @@ def _tiles(members: DataFrame, hot: DataFrame | None, tile_shingles: int) -> Dat
         F.ceil(F.max("weight") / tile_shingles).alias("largest_tiles"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("other_tiles"),
     )
-    placed = join_in_lanes(members, grids.where("other_tiles > 0"), ["hub"], hot)
+    placed = join_in_lanes(members, stage(grids.where("other_tiles > 0")), ["hub"], hot)
     in_largest, others, lot = F.col("root") == F.col("largest"), F.col("other_tiles"), F.xxhash64("node")
     tile = F.when(in_largest, others + F.pmod(lot, "largest_tiles")).otherwise(F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(in_largest, others).otherwise(others + F.col("largest_tiles")) - 1)
