@@ -41,6 +41,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if pieces > 2 * (size // _SMALLEST_SCAN_SPLIT) + 1 else rows
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """Merge the partitions of rows that come from small inputs, so that storing them makes no swarm of tiny files.
+
+    There stays a partition per core, and one per few megabytes that are read, so large results are left alone.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(leaf).stats().sizeInBytes()) for leaf in range(leaves.size()))
+    pieces = max(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SCAN_SPLIT)
+    return rows.coalesce(pieces) if pieces < settings.shuffle_partitions(rows.sparkSession) else rows
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
     """The keys with more rows than ``limit`` or than one task should get, with their ``_lanes``.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursegauge.operators.balance import hot_keys, join_in_lanes, join_skewed
+from coursegauge.operators.balance import compact, hot_keys, join_in_lanes, join_skewed
 from coursegauge.operators.keyed import stack
 from coursegauge.sources.storage import stage
 
@@ -60,12 +60,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps alternate until only stars are left (Kiveris et al., 2014). Long chains shrink
     geometrically, and no step gathers a node's neighbours in one place.
     """
-    links = stage(links.select("low", "high"))
+    links = stage(compact(links.select("low", "high")))
     while not _only_stars(links):
         lifted = join_skewed(links, _lowest_neighbours(links, "low"), "low", "left")
-        links = stage(lifted.selectExpr("coalesce(lowest, low) AS low", "high").distinct())
+        links = stage(compact(lifted.selectExpr("coalesce(lowest, low) AS low", "high").distinct()))
         gathered = join_skewed(links, _lowest_neighbours(links, "high"), "high")
-        links = stage(gathered.selectExpr("lowest AS low", "if(low = lowest, high, low) AS high").distinct())
+        links = stage(compact(gathered.selectExpr("lowest AS low", "if(low = lowest, high, low) AS high").distinct()))
     return links.selectExpr("high AS node", "low AS root")
 
 

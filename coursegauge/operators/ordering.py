@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegauge.functions.expressions import ColumnOrName
-from coursegauge.operators.balance import hot_keys, rereadable
+from coursegauge.operators.balance import compact, hot_keys, rereadable
 from coursegauge.sources.storage import stage
 
 
@@ -29,7 +29,7 @@ def running_totals(
         if hot_keys(rows.select(F.struct(*within).alias("group")), ["group"]) is None:
             return rows.withColumns({name: _sum_so_far(amount, within, order) for name, amount in amounts.items()})
 
-    ranged = stage(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = stage(compact(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())))
     cell = [*within, "_range"]
     totals = ranged.groupBy(*cell).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     if within:
