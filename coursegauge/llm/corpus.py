@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coursegauge import settings
 from coursegauge.functions.expressions import ColumnOrName, column
-from coursegauge.operators.balance import hot_among, join_in_lanes
+from coursegauge.operators.balance import compact, hot_among, join_in_lanes
 from coursegauge.sources import storage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,7 +16,7 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and let Spark release the shuffle files that led to them."""
     with settings.defaults(rows.sparkSession, _RELEASE_SHUFFLES):
-        return storage.stage(rows)
+        return storage.stage(compact(rows))
 
 
 def whole_text(text: ColumnOrName) -> Column:

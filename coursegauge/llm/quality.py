@@ -115,8 +115,9 @@ def learn_references(
     """
     texts = documents.select(F.col(language_col).cast("string"), whole_text(text_col)).toDF("language", "text").dropna()
     tallies = stage(_tally(texts, _shares_and_frequent_words))
-    sizes = tallies.where("kind = 'total'").groupBy("language").pivot("key", ["documents", "words"]).sum("count")
-    sizes = sizes.where(F.col("documents") >= min_documents)
+    sums = [F.sum(F.when(F.col("key") == key, F.col("count"))).alias(key) for key in ("documents", "words")]
+    sizes = tallies.where("kind = 'total'").groupBy("language").agg(*sums)
+    sizes = stage(sizes.where(F.col("documents") >= min_documents))
     totals = {row["language"]: row["words"] for row in sizes.limit(MAX_LANGUAGES + 1).collect()}
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"{language_col} names more than {MAX_LANGUAGES} languages")
