@@ -45,8 +45,12 @@ def compact(rows: DataFrame) -> DataFrame:
     """Merge the partitions of rows that come from small inputs, so that storing them makes no swarm of tiny files.
 
     There stays a partition per core, and one per few megabytes that are read, so large results are left alone.
+    So are plans that call Python, whose buffers a merged task would hold for all its partitions.
     """
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if re.search("EvalPython|InArrow", plan.toString()):
+        return rows
+    leaves = plan.collectLeaves()
     size = sum(int(leaves.apply(leaf).stats().sizeInBytes()) for leaf in range(leaves.size()))
     pieces = max(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SCAN_SPLIT)
     return rows.coalesce(pieces) if pieces < settings.shuffle_partitions(rows.sparkSession) else rows
