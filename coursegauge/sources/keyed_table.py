@@ -5,14 +5,19 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegauge.operators.keyed import last_per_key, same_keys
 from coursegauge.sources import storage
 
-_VERSION = "_version"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+BUCKETS = 1024
+
+_VERSION, _BUCKET = "_version", "_bucket"
+_SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
+
+# The table is rewritten only once the changes since its snapshot have reached this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class _Version(NamedTuple):
@@ -22,13 +27,34 @@ class _Version(NamedTuple):
     path: str
 
 
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _live(versions: list[_Version]) -> list[str]:
+    """The folders that hold the current rows: the newest snapshot first, then the changes since."""
+    snapshot = max(version for version in versions if version.kind == _SNAPSHOT)
+    start = max(version.number for version in versions if version.kind != _CHANGES)
+    return [version.path for version in versions if version == snapshot or version.number >= start]
+
+
+def _in_buckets_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow a scan to the buckets of the wanted keys, by a filter that Parquet checks per row group."""
+    touched = wanted.select(_bucket(F.col(key).cast(rows.schema[key].dataType))).distinct().collect()
+    listed = ", ".join(str(bucket) for (bucket,) in touched) or "NULL"
+    return rows.where(f"{_BUCKET} IN ({listed})")
+
+
 class KeyedTable:
     """Each batch writes only its changed rows, to a folder of its own; readers take the newest.
 
     A folder counts once Spark has marked it complete, so a stop midway leaves the table as it
     was. The folder's name records the batch, which makes applying a batch and remembering it one
-    step. Every ``snapshot_every``-th batch writes the whole table to keep reads short. Nothing
-    is ever deleted, and only one job may write at a time.
+    step. Nothing is ever deleted, and only one job may write at a time.
+
+    To keep reads short, every ``snapshot_every``-th batch merges the changes since the last snapshot,
+    or writes a new snapshot if they have grown large beside it. Both are clustered by a hash bucket of
+    the first key, so looking up a batch's keys skips the Parquet row groups of all other buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16):
@@ -58,13 +84,15 @@ class KeyedTable:
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"No batch has been written to {self.path}")
-        start = max(version.number for version in versions if version.kind == _SNAPSHOT)
-        live = [version.path for version in versions if version.number >= start]
+        live = _live(versions)
         rows = self._reader.parquet(*live)
         if matching is not None:
             keys = [key for key in self.keys if key in matching.columns]
+            # A table that was stored without buckets gets them with its next snapshot.
+            if self.keys[0] in keys and _BUCKET in self.spark.read.parquet(live[0]).columns:
+                rows = _in_buckets_of(rows, matching, self.keys[0])
             rows = rows.join(matching, same_keys(rows, matching, keys), "left_semi")
-        return (last_per_key(rows, self.keys, _VERSION) if len(live) > 1 else rows).drop(_VERSION)
+        return (last_per_key(rows, self.keys, _VERSION) if len(live) > 1 else rows).drop(_VERSION, _BUCKET)
 
     def upsert(self, changes: DataFrame, batch: str) -> bool:
         """Insert or replace rows, one per key. Returns False if the batch was applied before."""
@@ -72,14 +100,24 @@ class KeyedTable:
         if any(version.batch == batch for version in versions):
             return False
         number = versions[-1].number + 1 if versions else 0
-        kind = _CHANGES if number % self.snapshot_every else _SNAPSHOT
+        kind, absorbed = (_CHANGES, []) if number % self.snapshot_every else self._compaction(versions)
         rows = changes.withColumn(_VERSION, F.lit(number))
-        if versions and kind == _SNAPSHOT:
-            earlier = self.read().withColumn(_VERSION, F.lit(number - 1))
-            rows = last_per_key(rows.unionByName(earlier), self.keys, _VERSION)
+        if absorbed:
+            rows = last_per_key(rows.unionByName(self._reader.parquet(*absorbed).drop(_BUCKET)), self.keys, _VERSION)
+        rows = rows.withColumn(_BUCKET, _bucket(F.col(self.keys[0])))
+        if kind != _CHANGES:
+            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
         self._reader = self.spark.read.schema(rows.schema)
         return storage.write_once(rows, f"{self.path}/{number:010d}-{kind}-{quote(batch, safe='')}")
 
+    def _compaction(self, versions: list[_Version]) -> tuple[str, list[str]]:
+        """Which kind of folder should shorten the reads now, and the folders whose rows it takes in."""
+        if not versions:
+            return _SNAPSHOT, []
+        live = _live(versions)
+        snapshot, *changes = (storage.stored_bytes(self.spark, path) for path in live)
+        return (_SNAPSHOT, live) if sum(changes) >= _REWRITE_SHARE * snapshot else (_MERGED, live[1:])
+
     def accumulate(self, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: str) -> bool:
         """Add a batch's partial aggregates to the stored ones, unless it was applied before.
 

@@ -47,6 +47,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_file(spark: SparkSession, path: str, content: str | bytes, followed_by: Sequence[str] = ()) -> None:
     """Write a short content, text as UTF-8, and stream the bytes of the files ``followed_by`` after it."""
     file_system, location = _locate(spark, path)

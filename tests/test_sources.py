@@ -128,6 +128,37 @@ def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     assert table.batches() == [f"day/{number} *-" for number in range(5)]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_keyed_table(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2), {}
+    for number, size in enumerate([20_000, 3, 2, 1, 0, 15_000, 1]):
+        changes = spark.range(size, numPartitions=1).selectExpr("id", f"xxhash64(id, {number}) AS value")
+        table.upsert(changes, f"day{number}")
+        expected |= dict(tuples(changes))
+        if number in (4, 6):
+            assert dict(tuples(KeyedTable(spark, str(tmp_path), ["id"]).read())) == expected
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes", "merged", "changes", "merged", "changes", "snapshot"]
+
+
+def test_a_lookup_reads_only_the_row_groups_of_its_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "200"}):
+        table.upsert(spark.range(10_000).selectExpr("nullif(id, 0) AS id", "id AS value"), "all")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(matching=spark.range(12).selectExpr("int(nullif(id, 0)) AS id"))
+        assert dict(found.collect()) == {value or None: value for value in range(12)}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 3000
+    assert table.read(matching=spark.range(0)).isEmpty()
+
+
+def test_a_keyed_table_stored_without_buckets_still_takes_updates(spark, tmp_path):
+    spark.range(3).selectExpr("id", "0 AS value", "0 AS _version").write.parquet(f"{tmp_path}/0000000000-snapshot-old")
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(1).selectExpr("id", "7 AS value"), "new")
+    assert tuples(table.read(matching=spark.range(2))) == [(0, 7), (1, 0)]
+
+
 def test_a_failed_batch_leaves_the_keyed_table_whole_and_can_be_applied_later(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
 
