@@ -116,6 +116,39 @@ def join_in_lanes(
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner equi-join in which a key may hold most of the rows of either side.
+
+    For the keys that are hot in ``right``, that side is dealt into lanes; for all others, ``left`` is.
+    """
+    hot = hot_keys(right, [key])
+    if hot is None:
+        return join_skewed(left, right, key)
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(hot), key, how)
+
+    crowded = join_in_lanes(part(right, "left_semi"), part(left, "left_semi"), [key], hot)
+    return join_skewed(part(left, "left_anti"), part(right, "left_anti"), key).unionByName(crowded)
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of a wide table in which few values of ``key`` repeat.
+
+    The repeated keys are found from their column alone, and only their rows are shuffled. If those
+    keys are too many to broadcast, picking out their rows would shuffle everything, as ``distinct`` does.
+    """
+    counts = rows.groupBy(F.col(key).alias("_repeated")).count()
+    repeated = stage(counts.where("count > 1").drop("count"))
+    if not fits_broadcast(repeated):
+        return rows.distinct()
+
+    def part(how: str) -> DataFrame:
+        return rows.join(F.broadcast(repeated), F.col(key).eqNullSafe(F.col("_repeated")), how)
+
+    return part("left_anti").union(part("left_semi").distinct())
+
+
 def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to its value of ``last``; below 1 gives no rows.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegauge.operators import catalogs, crawl, history
-from coursegauge.operators.balance import join_skewed, spread
+from coursegauge.operators.balance import join_many_to_many, spread
 from coursegauge.operators.concurrency import together
 from coursegauge.operators.keyed import count_per_key, stack
 from coursegauge.plans.course_data import ACADEMY, ACADEMY_URL, MARKET, MARKET_URL, CourseData
@@ -32,7 +32,7 @@ def catalog_level_enrichment(spark: SparkSession, source: Source, output: str |
     courses = catalogs.for_display(data.table("market_courses", *catalogs.DISPLAY_COLUMNS, "course_url"), MARKET_URL)
     parsed = crawl.discovery_listings(spread(data.listing_pages("discovery")))
     listings = stage(parsed.select("id", "image_url", "instructional_level"))
-    with_level = join_skewed(courses, listings.where(F.col("instructional_level").isNotNull()), "id")
+    with_level = join_many_to_many(courses, listings.where(F.col("instructional_level").isNotNull()), "id")
 
     # The figures describe a left join, and follow from the rows per id on either side.
     listed = listings.groupBy("id").agg(F.count("*").alias("listed"), F.count("instructional_level").alias("levels"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursegauge.functions.text import split_spaces
 from coursegauge.operators import aspects, catalogs
-from coursegauge.operators.balance import join_skewed
+from coursegauge.operators.balance import drop_copies, join_skewed
 from coursegauge.operators.keyed import first_per_key
 from coursegauge.operators.term_table import TermTable
 from coursegauge.operators.tokens import CONTENT_TAGS, Morphology, without_stop_words
@@ -42,7 +42,7 @@ class CourseData(Inputs):
 
     def distinct_market_reviews(self, *columns: str) -> DataFrame:
         """Each market review once. Rows with the same ``review_id`` are copies."""
-        return self.table("market_reviews", "review_id", *columns).distinct()
+        return drop_copies(self.table("market_reviews", "review_id", *columns), "review_id")
 
     def enrolments(self, *columns: str, platform: str = MARKET) -> DataFrame:
         """``user_id`` and ``course_id`` of the enrolments in one site's courses."""
