@@ -35,10 +35,10 @@ def append_thumbnails(
 
     The output itself is the record of what is done. Spark publishes only whole files, so after
     a stop each course is either in it or is appended by the next run. Finished courses are taken
-    out of both inputs before any response is parsed.
+    out of both inputs before any response is shuffled or parsed.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output)
-    responses, courses = _responses(inputs), inputs.table("market_courses")
+    responses, courses = inputs.table("detail_responses"), inputs.table("market_courses")
     if last_fetch_id is not None:
         responses = responses.where(F.col("fetch_id") <= last_fetch_id)
     path = outputs.path("courses_with_thumbnails.csv")
@@ -48,5 +48,5 @@ def append_thumbnails(
         responses = join_skewed(responses, done.toDF("course_id"), "course_id", "left_anti")
         courses = join_skewed(courses, done, "id", "left_anti")
     catalog = first_per_key(courses, ["id"], "seq").drop("seq")
-    enriched = thumbnails.with_thumbnails(catalog, thumbnails.course_states(responses))
+    enriched = thumbnails.with_thumbnails(catalog, thumbnails.course_states(spread(responses)))
     return outputs.csv(enriched, "courses_with_thumbnails", mode="append")
