@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import SparkSession
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once, so that one fills the cores that another leaves idle.
 
-    They inherit the caller's job group and scheduler pool. Returns their results in order.
+    They inherit the caller's job group, scheduler pool and lifetime of staged tables. Returns their
+    results in order.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -21,7 +21,7 @@ from coursegauge.plans.sentiment import learn_review_detector
 from coursegauge.plans.vectors import ACADEMY_DIMENSIONS, MARKET_DIMENSIONS
 from coursegauge.sources.folders import Outputs, Source
 from coursegauge.sources.keyed_table import KeyedTable
-from coursegauge.sources.storage import stage
+from coursegauge.sources.storage import leaves_no_stages, stage
 
 
 class Layout(NamedTuple):
@@ -92,6 +92,7 @@ def _rate_by_vectors(
     return outputs.csv(layout.rate(aspects.score_reviews(tokenized, aspects.weight_table(weighted))), "scorecard")
 
 
+@leaves_no_stages
 def scorecard_from_word_vectors(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Rate the academy's courses with term weights taken from existing word vectors."""
     data, outputs = CourseData(spark, source), Outputs(spark, output)
@@ -100,6 +101,7 @@ def scorecard_from_word_vectors(spark: SparkSession, source: Source, output: str
     return _rate_by_vectors(tokenized, layout, data.lexicon("ko"), vectors, "weight_others", outputs)
 
 
+@leaves_no_stages
 def academy_scorecard(
     spark: SparkSession, source: Source, output: str | None = None, method: str = "pmi", seed: int = 42
 ) -> DataFrame:
@@ -119,6 +121,7 @@ def _learned_market_scorecard(
     return _rate_by_vectors(tokenized, layout, lexicon, vectors, "weight_with_self", outputs)
 
 
+@leaves_no_stages
 def market_scorecard_en(
     spark: SparkSession, source: Source, output: str | None = None, method: str = "pmi", seed: int = 42
 ) -> DataFrame:
@@ -136,6 +139,7 @@ def market_scorecard_en(
     return scorecard
 
 
+@leaves_no_stages
 def market_scorecard_ko(
     spark: SparkSession, source: Source, output: str | None = None, method: str = "pmi", seed: int = 42
 ) -> DataFrame:
@@ -145,6 +149,7 @@ def market_scorecard_ko(
     return _learned_market_scorecard(data, Outputs(spark, output), tokenized, "ko", method, seed)
 
 
+@leaves_no_stages
 def scorecard_from_crawl(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge the fetched pages into the academy's reviews and catalog, then rate the courses."""
     data, outputs = CourseData(spark, source), Outputs(spark, output)

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,18 +107,23 @@ def scratch_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "stage")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    _remove_later(spark, path)
+    return path
+
+
+def _remove_later(spark: SparkSession, scratch: str) -> None:
     if (scope := _short_lived.get()) is not None:
-        scope.append(path)
+        scope.append(scratch)
     else:
+        file_system, location = _locate(spark, scratch)
         file_system.deleteOnExit(location)
-    return path
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and return that table.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and gives the planner
-    its true size. Its folder is made here and removed when the application ends.
+    its true size. Its folder is made here and removed when the application ends, at the latest.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
@@ -142,6 +148,37 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def leaves_no_stages[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Remove a job's staged tables when it returns. It takes the session first and returns rows of its output."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with short_lived_stages(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
+def stage_in_turn(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]], store: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
+    """Apply each step to the staged result of the one before, and return the last result.
+
+    Once a result is written, the result before it and all that its step staged on the way are removed, so
+    a chain needs the disk of one step rather than of all. ``store`` is :func:`stage` or ends by calling it.
+    """
+    spark, latest = rows.sparkSession, []
+    for step in steps:
+        with short_lived_stages(spark):
+            made = _short_lived.get()
+            made.extend(latest)
+            rows = store(step(rows))
+            latest = [made.pop()]
+    for scratch in latest:
+        _remove_later(spark, scratch)
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a block uses them several times. Lost parts are recomputed."""

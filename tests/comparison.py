@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from coursegauge.sources import storage
 from coursegauge.sources.schemas import SCHEMAS
 
 
@@ -38,6 +39,11 @@ def tuples(frame: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in spark_rows(frame)), key=_order)
 
 
+def staged_folders(spark: SparkSession) -> set[str]:
+    """The intermediate tables that lie in the shared folder."""
+    return set(storage.glob(spark, f"{storage.shared_root(spark)}/coursegauge-stage-*"))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

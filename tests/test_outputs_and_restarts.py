@@ -36,7 +36,7 @@ from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import MissingColumnsError, declared
 from coursegauge.streaming import jobs, jobs_sql
 from coursegauge.streaming.runs import StreamRun
-from tests.comparison import assert_same_rows, duck, spark_rows, sql_rows, tuples
+from tests.comparison import assert_same_rows, duck, spark_rows, sql_rows, staged_folders, tuples
 from tests.session_settings import configured
 
 
@@ -127,6 +127,14 @@ def test_a_repeated_merge_writes_no_rows(spark, awkward, tmp_path):
     assert spark.read.parquet(str(max(tmp_path.glob("academy_archive/0*")))).isEmpty()
 
 
+@pytest.mark.parametrize(("job", "left"), [(scorecards.market_scorecard_en, 0), (sentiment.review_sentiment, 2)])
+def test_jobs_free_their_copies_of_the_corpus(spark, tiny, job, left):
+    """The sentiment job keeps its result and the ids of the repeated reviews."""
+    before = staged_folders(spark)
+    assert spark_rows(job(spark, tiny))
+    assert len(staged_folders(spark) - before) == left
+
+
 def test_refresh_checks_its_inputs_before_writing(spark, tiny, tmp_path):
     (tmp_path / "enrolments.csv").write_text("seq,user_id\n")
     with pytest.raises(MissingColumnsError):

@@ -10,13 +10,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coursegauge.operators.concurrency import together
 from coursegauge.sources import csv_files, storage
 from coursegauge.sources.database import SETTINGS_PREFIX, Database
 from coursegauge.sources.folders import Inputs
 from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import MissingColumnsError
 from tests.awkward_rows import TEXTS
-from tests.comparison import tuples
+from tests.comparison import staged_folders, tuples
 from tests.session_settings import configured
 
 
@@ -116,6 +117,37 @@ def test_short_lived_stages_remove_only_their_own_tables(spark):
     assert [storage.exists(spark, table.inputFiles()[0]) for table in (lasting, brief)] == [True, False]
 
 
+def test_tables_staged_side_by_side_are_as_short_lived_as_their_callers(spark):
+    with storage.short_lived_stages(spark):
+        tables = together(spark, lambda: storage.stage(spark.range(3)), lambda: storage.stage(spark.range(4)))
+        assert [table.count() for table in tables] == [3, 4]
+    assert not any(storage.exists(spark, table.inputFiles()[0]) for table in tables)
+
+
+def test_a_chain_of_steps_keeps_only_its_input_and_its_latest_result(spark):
+    given = storage.stage(spark.range(3))
+    before, held = staged_folders(spark), []
+
+    def doubled(rows):
+        held.append(len(staged_folders(spark) - before))
+        return storage.stage(rows).selectExpr("2 * id AS id")
+
+    assert tuples(storage.stage_in_turn(given, [doubled] * 3)) == [(0,), (8,), (16,)]
+    assert held == [0, 1, 1] and len(staged_folders(spark) - before) == 1
+    assert tuples(storage.stage_in_turn(given, [])) == [(0,), (1,), (2,)]
+
+
+def test_a_chain_that_fails_leaves_nothing_behind(spark):
+    def failing(rows):
+        storage.stage(rows)
+        raise RuntimeError("stopped")
+
+    before = staged_folders(spark)
+    with pytest.raises(RuntimeError, match="stopped"):
+        storage.stage_in_turn(spark.range(3), [storage.stage, failing])
+    assert staged_folders(spark) == before
+
+
 def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
     expected = {}
