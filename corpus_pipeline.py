@@ -5,6 +5,7 @@ the last return the columns they were given. Run it as ``spark-submit corpus_pip
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from coursegauge.llm.minhash import Similarity
 from coursegauge.llm.mixing import mix_sources
 from coursegauge.llm.near_dedup import drop_near_duplicates
 from coursegauge.llm.quality import drop_low_quality
+from coursegauge.sources.storage import stage_in_turn
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Each stage is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    """The training mix of the folder's documents.
+
+    Each stage is written to the shared folder and read again. Its working tables and the result before it
+    are then removed, so the folder never holds more than two stages' documents.
+    """
+    steps = [partial(step, spark, sf_dir=sf_dir) for _, step in STAGES]
+    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps, store=stage)
 
 
 def main() -> None:
