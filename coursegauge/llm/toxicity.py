@@ -6,7 +6,8 @@ window, and the text gets its highest score, so one abusive passage counts even
 Each word enters as a word and as its character n-grams, which carry what was learned over to unseen
 inflections and spellings. Both inputs are a trained embedding plus the log-count ratio of the labels
 (Wang and Manning, 2012). The ratios let the network find the few words that matter although only whole
-documents are labelled.
+documents are labelled. A third ratio is that of the word's stem, which gains with each form that it takes
+in a text, so that a language with only a few labelled texts is learned too.
 """
 
 import math
@@ -25,16 +26,22 @@ WINDOW = 128
 STRIDE = 96
 
 _GRAM_BYTES = 5
+_STEM_BYTES = (5, 6, 7, 8)
+_UNITS = ("word", "gram", "stem")
 _RATIO_SLOTS = 1 << 22
 _EMBEDDING_SLOTS = 1 << 12
 _EMBEDDING = 2
-_FEATURES = 2 * _EMBEDDING + 3
+_FEATURES = 2 * _EMBEDDING + 5
 _WINDOWS_AT_ONCE = 1024
 
 # A ratio is pulled towards 0 as if by this many further documents, and counts only above the floor.
 _RATIO_SMOOTHING = 10
 _RATIO_FLOOR = 0.3
 
+# What a text adds to a stem's count. One form may be chance, whereas several are a habit of the text.
+_FIRST_FORM = 0.5
+_FURTHER_FORM = 2
+
 
 @dataclass(frozen=True)
 class Training:
@@ -75,7 +82,7 @@ def train_toxicity(
     model = initial_weights(_FEATURES, training.hidden, random)
     for name in ("word", "gram"):
         model[f"{name}_embedding"] = random.normal(0, 0.01, (_EMBEDDING_SLOTS, _EMBEDDING)).astype(np.float32)
-        model[f"{name}_ratio"] = np.zeros(_RATIO_SLOTS, np.float16)
+    model |= {f"{unit}_ratio": np.zeros(_RATIO_SLOTS, np.float16) for unit in _UNITS}
     if all(map(len, by_label)):
         _fit(model, by_label, training, random)
     # Training batches hold both labels equally often, which the corpus does not.
@@ -87,13 +94,14 @@ def score_toxicity(documents: DataFrame, model: Weights, text_col: str = "text")
     """Every row with ``score``, from 0 to 1, which depends on its text alone; nothing is shuffled.
 
     Null texts and texts without words score 0. A column ``score`` of the input is replaced. The model
-    that is broadcast has a fixed size of 16 MB.
+    that is broadcast has a fixed size of 24 MB.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score_block(texts: pa.Array) -> pa.Array:
         windows = _Windows(texts)
-        logits = windows.logits(shared.value, windows.features(shared.value))
+        ratios = windows.per_word({unit: shared.value[f"{unit}_ratio"][windows.slots[unit]] for unit in _UNITS})
+        logits = windows.logits(shared.value, ratios)
         highest = np.full(len(texts), -np.inf)
         np.maximum.at(highest, windows.owners, logits)
         return pa.array(sigmoid(highest).round(5))
@@ -106,23 +114,30 @@ def score_toxicity(documents: DataFrame, model: Weights, text_col: str = "text")
 
 
 class _Windows:
-    """A block of texts as windows of numbered words; the number after the last word's pads short windows."""
+    """A block of texts as windows of numbered words; the number after the last word's pads short windows.
 
-    def __init__(self, texts: pa.Array):
-        words = Words.bare(texts)
-        coded = pa.array(words.hashes()).dictionary_encode()
-        self.codes, self.word_owners, self.padding = coded.indices.to_numpy(), words.owners(), len(coded.dictionary)
-        self.word_slots = (coded.dictionary.to_numpy() % _RATIO_SLOTS).astype(np.int32)
+    Equal words share a number, and if ``per_text`` only within a text. ``slots`` lists, word after word,
+    the hash slots of the words themselves, of their n-grams and of their stems.
+    """
 
-        # The n-grams of a word include the spaces around it; a short word is a single n-gram.
+    def __init__(self, texts: pa.Array, per_text: bool = False):
+        words = Words.bare(texts)
+        hashes, owners = words.hashes(), words.owners()
+        coded = pa.array(hashes + mix(owners) if per_text else hashes).dictionary_encode()
+        self.codes, self.padding = coded.indices.to_numpy(), len(coded.dictionary)
         instance = np.empty(self.padding, np.int64)
         instance[self.codes] = np.arange(len(self.codes))
+        self._word_owners = owners[instance]
+
+        # The n-grams of a word include the spaces around it; a short word is a single n-gram.
         starts, lengths = words.starts[instance] - 1, words.ends[instance] - words.starts[instance] + 2
         self.gram_counts = np.maximum(lengths - _GRAM_BYTES + 1, 1)
-        self.first_grams = np.cumsum(self.gram_counts) - self.gram_counts
+        self._first_grams = np.cumsum(self.gram_counts) - self.gram_counts
         word, place = spell_out(self.gram_counts)
         grams = words.bytes_at(starts[word] + place, np.minimum(lengths, _GRAM_BYTES)[word])
-        self.gram_slots = (mix(grams) % _RATIO_SLOTS).astype(np.int32)
+        stems = words.bytes_at(starts[:, None], np.minimum(lengths[:, None], _STEM_BYTES)).ravel()
+        units = {"word": hashes[instance], "gram": mix(grams), "stem": mix(stems)}
+        self.slots = {unit: (values % _RATIO_SLOTS).astype(np.int32) for unit, values in units.items()}
 
         further = np.maximum(words.counts - WINDOW + STRIDE - 1, 0) // STRIDE
         self.owners, place = spell_out((words.counts > 0) + further)
@@ -135,17 +150,42 @@ class _Windows:
         places = self._starts[windows] + np.arange(WINDOW)[:, None]
         return np.where(places < self._ends[windows], self.codes.take(places, mode="clip"), self.padding)
 
-    def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each n-gram of these numbered words: which of them it belongs to, and its slot."""
+    def grams_of(self, words: np.ndarray) -> np.ndarray:
+        """The slots of the n-grams of these numbered words."""
         word, place = spell_out(self.gram_counts[words])
-        return word, self.gram_slots[self.first_grams[words][word] + place]
-
-    def features(self, model: Weights) -> np.ndarray:
-        """The network's input for each numbered word, and zeros for the padding."""
-        return _features(model, self.word_slots, self.gram_slots, self.gram_counts)
-
-    def logits(self, model: Weights, features: np.ndarray) -> np.ndarray:
-        """The network's output for every window."""
+        return self.slots["gram"][self._first_grams[words][word] + place]
+
+    def votes(self, unit: str) -> tuple[np.ndarray, np.ndarray]:
+        """For each of a unit's ``slots``: how much its text adds to that slot's count, and its own part of that.
+
+        A text adds 1 for a word or an n-gram, and for a stem more with each different word that has it.
+        """
+        slots = self.slots[unit]
+        owners = np.repeat(self._word_owners, {"word": 1, "gram": self.gram_counts, "stem": len(_STEM_BYTES)}[unit])
+        pairs = pa.array(owners * _RATIO_SLOTS + slots).dictionary_encode().indices.to_numpy()
+        added = np.ones(len(slots))
+        if unit == "stem":
+            # The longer stems of a short word are all equal, and count once.
+            forms = np.bincount(pairs, (np.diff(slots.reshape(-1, len(_STEM_BYTES)), prepend=-1) != 0).ravel())
+            added = _FIRST_FORM + _FURTHER_FORM * (forms[pairs] - 1)
+        return added, added / np.bincount(pairs)[pairs]
+
+    def per_word(self, ratios: dict[str, np.ndarray]) -> np.ndarray:
+        """From the ratios of the ``slots``: each word's own, and the highest and mean of its n-grams and stems."""
+        grams, stems = ratios["gram"].astype(np.float32), ratios["stem"].astype(np.float32)
+        by_length = stems.reshape(-1, len(_STEM_BYTES)).T.copy()
+        columns = [
+            ratios["word"],
+            np.maximum.reduceat(grams, self._first_grams),
+            np.add.reduceat(grams, self._first_grams) / self.gram_counts,
+            by_length.max(axis=0),
+            by_length.mean(axis=0),
+        ]
+        return np.stack(columns, axis=1, dtype=np.float32)
+
+    def logits(self, model: Weights, ratios: np.ndarray) -> np.ndarray:
+        """The network's output for every window, given the ratios :meth:`per_word`."""
+        features = _features(model, self.slots["word"], self.slots["gram"], self.gram_counts, ratios)
         logits = np.empty(len(self.owners), np.float32)
         for first in range(0, len(logits), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
@@ -154,19 +194,18 @@ class _Windows:
         return logits
 
 
-def _features(model: Weights, word_slots: np.ndarray, gram_slots: np.ndarray, gram_counts: np.ndarray) -> np.ndarray:
-    """Per word: its embedding, its n-grams' mean embedding, its ratio, and their highest and mean ratio."""
+def _features(
+    model: Weights, word_slots: np.ndarray, gram_slots: np.ndarray, gram_counts: np.ndarray, ratios: np.ndarray
+) -> np.ndarray:
+    """Per word: its embedding, its n-grams' mean embedding and its ratios. A last row of zeros is the padding."""
     firsts, shares = np.cumsum(gram_counts) - gram_counts, (1 / gram_counts).astype(np.float32)
-    gram_ratios = model["gram_ratio"][gram_slots].astype(np.float32)
     gram_embeddings = model["gram_embedding"].take(gram_slots % _EMBEDDING_SLOTS, axis=0)
     columns = [
         model["word_embedding"].take(word_slots % _EMBEDDING_SLOTS, axis=0),
         np.add.reduceat(gram_embeddings, firsts) * shares[:, None],
-        model["word_ratio"][word_slots],
-        np.maximum.reduceat(gram_ratios, firsts),
-        np.add.reduceat(gram_ratios, firsts) * shares,
+        ratios,
     ]
-    return np.pad(np.column_stack(columns), ((0, 1), (0, 0)))
+    return np.pad(np.hstack(columns), ((0, 1), (0, 0)))
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[list[pa.Array], float]:
@@ -203,15 +242,12 @@ def _one_of_each_near_copy(texts: pa.Array) -> np.ndarray:
     return np.array(list(firsts.values()), np.int64)
 
 
-def _document_counts(parts: list[_Windows]) -> dict[str, np.ndarray]:
-    """In how many of the texts each word slot and each n-gram slot occurs."""
-    counts = {name: np.zeros(_RATIO_SLOTS, np.int32) for name in ("word_ratio", "gram_ratio")}
+def _slot_counts(parts: list[_Windows], unit: str) -> np.ndarray:
+    """What all the texts add to each slot of a unit."""
+    counts = np.zeros(_RATIO_SLOTS)
     for part in parts:
-        text, word = np.divmod(distinct(part.word_owners * part.padding + part.codes), part.padding)
-        holder, grams = part.grams_of(word)
-        for name, owners, slots in (("word_ratio", text, part.word_slots[word]), ("gram_ratio", text[holder], grams)):
-            counts[name] += np.bincount(distinct(owners * _RATIO_SLOTS + slots) % _RATIO_SLOTS, minlength=_RATIO_SLOTS)
-    return counts
+        np.add.at(counts, part.slots[unit], part.votes(unit)[1])
+    return counts.astype(np.float32)
 
 
 def _ratios(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
@@ -222,20 +258,32 @@ def _ratios(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     return np.maximum(np.log(odds) - _RATIO_FLOOR, 0).astype(np.float16)
 
 
+def _learn_ratios(model: Weights, parts: list[list[_Windows]]) -> list[list[np.ndarray]]:
+    """Set the model's ratios, and return those of each part's words with their own text left out of the counts.
+
+    The network is thus trained on ratios like those that unseen texts will have.
+    """
+    left_out = [[{} for _ in own] for own in parts]
+    for unit in _UNITS:
+        counts = [_slot_counts(own, unit) for own in parts]
+        share = float(counts[1].sum() / sum(counts).sum())
+        model[f"{unit}_ratio"] = _ratios(*counts, share)
+        for label, own in enumerate(parts):
+            for part, ratios in zip(own, left_out[label], strict=True):
+                others = [count[part.slots[unit]] for count in counts]
+                others[label] -= part.votes(unit)[0]
+                ratios[unit] = _ratios(*others, share)
+    return [list(map(_Windows.per_word, own, ratios)) for own, ratios in zip(parts, left_out, strict=True)]
+
+
 def _fit(model: Weights, by_label: list[pa.Array], training: Training, random: np.random.Generator) -> None:
-    parts = [[_Windows(texts[block]) for block in blocks(texts)] for texts in by_label]
-    clean, toxic = map(_document_counts, parts)
-    share = len(by_label[1]) / sum(map(len, by_label))
-    # Each text is read with ratios that leave its own label out, just as unseen texts will be.
-    views = [
-        model | {name: _ratios(clean[name] - (label == 0), toxic[name] - (label == 1), share) for name in clean}
-        for label in (0, 1)
-    ]
-    trained = model.keys() - clean.keys()
+    parts = [[_Windows(texts[block], per_text=True) for block in blocks(texts)] for texts in by_label]
+    ratios = _learn_ratios(model, parts)
+    trained = [name for name in model if not name.endswith("ratio")]
     optimiser = Adam(model, {name: training.rate / (20 if name.endswith("embedding") else 1) for name in trained})
     labels = np.repeat(np.float32([0, 1]), training.batch // 2)
     for done in range(training.epochs):
-        chosen = [_Chosen(own, view, untrained=not done) for own, view in zip(parts, views, strict=True)]
+        chosen = [_Chosen(*own, model, untrained=not done) for own in zip(parts, ratios, strict=True)]
         for _ in range(training.steps):
             halves = [windows.draw(training.batch // 2, random) for windows in chosen]
             present = np.hstack([half.present for half in halves])
@@ -245,24 +293,23 @@ def _fit(model: Weights, by_label: list[pa.Array], training: Training, random: n
             for half, own in zip(halves, np.hsplit(of_inputs, 2), strict=True):
                 half.add_gradients(own, gradients)
             optimiser.step(gradients)
-    model |= {name: _ratios(clean[name], toxic[name], share) for name in clean}
 
 
 class _Chosen:
     """The highest-scoring window of each text; before any training, that with the highest ratios."""
 
-    def __init__(self, parts: list[_Windows], model: Weights, untrained: bool):
+    def __init__(self, parts: list[_Windows], ratios: list[np.ndarray], model: Weights, untrained: bool):
         self._model, self._windows = model, []
-        for part in parts:
-            features = part.features(model)
+        for part, own in zip(parts, ratios, strict=True):
             if untrained:
-                scores = (features[:, 2 * _EMBEDDING :] ** 3).sum(axis=1)[part.words(slice(None))].sum(axis=0)
+                scores = np.append((own**3).sum(axis=1), 0)[part.words(slice(None))].sum(axis=0)
             else:
-                scores = part.logits(model, features)
+                scores = part.logits(model, own)
             best_first = np.lexsort((-scores, part.owners))
             for words in part.words(best_first[np.flatnonzero(np.diff(part.owners, prepend=-1))]).T:
                 words = words[words != part.padding]
-                self._windows.append((part.word_slots[words], part.grams_of(words)[1], part.gram_counts[words]))
+                grams = part.grams_of(words), part.gram_counts[words]
+                self._windows.append((part.slots["word"][words], *grams, own[words]))
 
     def draw(self, count: int, random: np.random.Generator) -> "_Batch":
         """Some of the windows, at random."""
@@ -273,13 +320,14 @@ class _Batch:
     """Windows as the network's ``inputs`` and ``present``, with the way back to their embeddings."""
 
     def __init__(self, model: Weights, windows: list[tuple[np.ndarray, ...]]):
-        self._word_slots, self._gram_slots, self._gram_counts = map(np.concatenate, zip(*windows, strict=True))
-        window, step = spell_out(np.array([len(slots) for slots, _, _ in windows]))
+        words = list(map(np.concatenate, zip(*windows, strict=True)))
+        self._word_slots, self._gram_slots, self._gram_counts, _ = words
+        window, step = spell_out(np.array([len(slots) for slots, *_ in windows]))
         self._cells = step, window
         self.present = np.zeros((WINDOW, len(windows)), bool)
         self.present[self._cells] = True
         self.inputs = np.zeros((WINDOW, len(windows), _FEATURES), np.float32)
-        self.inputs[self._cells] = _features(model, self._word_slots, self._gram_slots, self._gram_counts)[:-1]
+        self.inputs[self._cells] = _features(model, *words)[:-1]
 
     def add_gradients(self, of_inputs: np.ndarray, gradients: Weights) -> None:
         """Add what the gradients of the inputs mean for the two embedding tables."""

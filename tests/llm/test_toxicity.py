@@ -53,6 +53,21 @@ def test_job_is_accurate_on_held_out_labels(spark, medium):
     assert predicted[toxic].mean() >= 0.93 and toxic[predicted].mean() >= 0.93
 
 
+def test_a_stem_is_learned_from_its_forms_in_two_texts(spark):
+    def inflected(stem: str, seed: int) -> tuple[str, ...]:
+        return tuple(stem + ending for ending in random.Random(seed).sample(VOCABULARY, 5))
+
+    stems = ["grumble", "snarkle", "blither", "drivvel", "mudwump", "nitwick", "oafling", "quibber", "twaddle"]
+    toxic = [ordinary(seed, 90, inflected(stem, seed)) for seed, stem in enumerate(stems * 2)]
+    texts = [*toxic, *(ordinary(seed, 90) for seed in range(100, 280))]
+    labels = frame(spark, [(number, int(text in toxic)) for number, text in enumerate(texts)], LABELS)
+    model = train_toxicity(frame(spark, list(enumerate(texts))), labels)
+
+    rude = [ordinary(seed, 90, inflected(stem, seed)) for seed, stem in enumerate(stems, 500)]
+    unseen = frame(spark, list(enumerate([*rude, *(ordinary(seed, 90) for seed in range(600, 620))])))
+    assert {row["text"] for row in spark_rows(score_toxicity(unseen, model)) if row["score"] >= 0.3} == set(rude)
+
+
 def test_held_out_labels_change_no_score(spark, tiny, tmp_path):
     jobs.read_table(spark, tiny, "documents").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
