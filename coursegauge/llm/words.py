@@ -112,6 +112,12 @@ class Words:
         """One word as text."""
         return self.data[self.starts[word] : self.ends[word]].tobytes().decode()
 
+    def spellings(self) -> pa.Array:
+        """All words as text."""
+        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int32)
+        letters = self.data[self.data != SPACE]
+        return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""
         lengths = self.ends - self.starts
