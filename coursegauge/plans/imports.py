@@ -59,6 +59,26 @@ def import_exports(
     )
 
 
+def import_review_file(
+    spark: SparkSession, file: str, output: str | None = None, shard_rows: int = 10_000, min_ranges: int = 8
+) -> DataFrame:
+    """Import one huge multi-line CSV file of market reviews in parallel, and cut it into numbered shards.
+
+    Records get their place in the file as ``record_no`` and a ``shard``, both from 1. All columns are written
+    as the table ``market_reviews``. ``review_shards.csv`` has a folder per shard, with one file of courses and
+    comments in file order.
+    """
+    outputs, schema = Outputs(spark, output), declared("market_reviews")
+    with storage.short_lived_stages(spark):
+        records = csv_files.read_csv_in_ranges(spark, file, schema, min_ranges)
+        numbered = records.selectExpr("record_no", f"int((record_no - 1) DIV {shard_rows} + 1) AS shard", *schema.names)
+        reviews = outputs.parquet(numbered, "market_reviews")
+    in_order = reviews.repartition("shard").sortWithinPartitions("shard", "record_no")
+    shards = in_order.select("course_id", "comment", "shard")
+    csv_files.write_csv(shards, outputs.path("review_shards.csv"), folder_per="shard", rows_per_file=shard_rows)
+    return reviews
+
+
 def _files(inputs: Inputs, table: str) -> list[str]:
     for base in (f"{folder}/{table}" for folder in inputs.folders):
         if storage.exists(inputs.spark, f"{base}.csv"):

@@ -1,7 +1,7 @@
 """Size limits that decide how work is split. All are read from the Spark session."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,8 @@ INLINE_TERMS = "spark.coursegauge.inlineTerms"
 TILE_ROWS = "spark.coursegauge.tileRows"
 MODEL_CELLS = "spark.coursegauge.modelCells"
 BATCH_BYTES = "spark.coursegauge.batchBytes"
+CSV_BYTES_PER_TASK = "spark.coursegauge.csvBytesPerTask"
+FILTER_BITS = "spark.coursegauge.filterBits"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -38,6 +40,16 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(256 << 30)))
 
 
+def csv_bytes_per_task(spark: SparkSession) -> int:
+    """Bytes that a CSV file may have and still be read by one task rather than in ranges."""
+    return int(spark.conf.get(CSV_BYTES_PER_TASK, str(512 << 20)))
+
+
+def filter_bits(spark: SparkSession) -> int:
+    """The most bits of a Bloom filter that is broadcast."""
+    return int(spark.conf.get(FILTER_BITS, str(1 << 28)))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -55,13 +67,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def defaults(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the settings that the session leaves open."""
-    unset = values.keys() - spark.conf.getAll.keys()
-    for key in unset:
-        spark.conf.set(key, values[key])
+def overriding(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def defaults(spark: SparkSession, values: dict[str, str]) -> AbstractContextManager[None]:
+    """For the length of a block, apply those of the settings that the session leaves open."""
+    return overriding(spark, {key: values[key] for key in values if spark.conf.get(key, None) is None})

@@ -4,6 +4,7 @@ The dialect is RFC 4180 in UTF-8: inner quotes are doubled, a backslash is an or
 and quoted fields may span lines. Null is an empty field and empty text is ``""``.
 """
 
+import csv
 import re
 import secrets
 import uuid
@@ -14,13 +15,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
+from coursegauge import settings
 from coursegauge.functions.numbers import whole_number
 from coursegauge.sources import storage
+from coursegauge.sources.csv_ranges import split_records
 from coursegauge.sources.schemas import require_columns
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A multi-line CSV file is read by one task, so no file may grow without bound.
+# Most tools read a multi-line CSV file in one task, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -35,10 +38,16 @@ _DIALECT = {
 # Spark reads any text equal to the null marker as null, so the marker must not occur in data.
 _NULL_MARKER = uuid.uuid4().hex
 
+# from_csv ends a record at this character, so a marker stands in for it while a record is parsed.
+_RECORD_END, _RECORD_END_MARKER = "\uffff", f"<{uuid.uuid4().hex}>"
+
+
+# By default the parser takes U+0000 for a further escape character and drops it.
+_READING = _DIALECT | {"multiLine": "true", "nullValue": _NULL_MARKER, "charToEscapeQuoteEscaping": '"'}
+
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    # By default the parser takes U+0000 for a further escape character and drops it.
-    return spark.read.options(**_DIALECT, multiLine="true", nullValue=_NULL_MARKER, charToEscapeQuoteEscaping='"')
+    return spark.read.options(**_READING)
 
 
 def trim_header(name: str) -> str:
@@ -69,13 +78,43 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
     """Read CSV files that share a header, finding the declared columns by their trimmed names.
 
     Other columns are skipped, a missing one is refused, and a value that does not fit its type
-    is null. Without a schema the types are inferred, which costs a pass over the files.
+    is null. A file that is too large for one task is read by :func:`read_csv_in_ranges`. Without a
+    schema the types are inferred, which costs a pass over the files and a single task for each.
     """
     if schema is None:
         return trim_headers(_reader(spark).csv(path, inferSchema=True))
-    rows = _read_present(spark, path, schema, {})
-    require_columns(rows.columns, schema.names, str(path))
-    return rows
+    paths, limit = [path] if isinstance(path, str) else path, settings.csv_bytes_per_task(spark)
+    large = [one for one in paths if storage.is_file(spark, one) and storage.stored_bytes(spark, one) > limit]
+    parts = [read_csv_in_ranges(spark, one, schema).select(*schema.names) for one in large]
+    if others := [one for one in paths if one not in large]:
+        parts.append(_read_present(spark, others, schema, {}))
+        require_columns(parts[-1].columns, schema.names, str(path))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_csv_in_ranges(spark: SparkSession, path: str, schema: StructType, min_ranges: int = 1) -> DataFrame:
+    """Read one file as :func:`read_csv` does, but in parallel byte ranges, and with each record's ``record_no``.
+
+    That is its place in the file, from 1 after the header. The ranges change nothing about the rows.
+    """
+    records = split_records(spark, path, min_ranges)
+    header = next(csv.reader(row["record"] for row in records.where("number = 0").collect()), [])
+    names = [trim_header(name) for name in header]
+    require_columns(names, schema.names, path)
+    stored = _stored_columns([f"_{place}" for place in range(len(names))], names, schema)
+    end, marker = F.lit(_RECORD_END), F.lit(_RECORD_END_MARKER)
+    fields = F.from_csv(F.replace("record", end, marker), stored.toDDL(), _READING | {"header": "false"})
+    # A generator parses each record once, however many columns and filters refer to the result.
+    parsed = records.where("number > 0").select("number", F.inline(F.array(fields))).toDF("_number", *names)
+    texts = {field.name: F.replace(field.name, marker, end) for field in schema if field.dataType == StringType()}
+    return parsed.withColumns(texts).select(F.col("_number").alias("record_no"), *map(_as_declared, schema))
+
+
+def _stored_columns(labels: Sequence[str], names: Sequence[str], schema: StructType) -> StructType:
+    """How a file's columns are parsed: as their names are declared, and else as text."""
+    types = {field.name: _as_stored(field).dataType for field in schema}
+    columns = zip(labels, names, strict=True)
+    return StructType([StructField(label, types.get(name, StringType())) for label, name in columns])
 
 
 def _read_present(
@@ -84,9 +123,7 @@ def _read_present(
     """Those of the declared columns that the header has, after trimming and renaming."""
     header = _reader(spark).csv(path).columns
     names = [renames.get(name, name) for name in map(trim_header, header)]
-    types = {field.name: _as_stored(field).dataType for field in schema}
-    stored = [StructField(raw, types.get(name, StringType())) for raw, name in zip(header, names, strict=True)]
-    rows = _reader(spark).csv(path, schema=StructType(stored), enforceSchema=False).toDF(*names)
+    rows = _reader(spark).csv(path, schema=_stored_columns(header, names, schema), enforceSchema=False).toDF(*names)
     return rows.select(*[_as_declared(field) for field in schema if field.name in names])
 
 

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file, rather than a folder, a pattern or nothing."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder has finished."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
