@@ -1,6 +1,6 @@
-"""What the service's table and its resumed refresh hold, in DuckDB SQL."""
+"""What the service's tables and its resumed refresh hold, in DuckDB SQL."""
 
-from coursegauge.plans.learners_sql import PROFILES_BY_CATALOG_TAGS
+from coursegauge.plans.learners_sql import PROFILES_BY_CATALOG_TAGS, PROFILES_BY_EDITOR_TAGS
 from coursegauge.plans.scorecards_sql import ACADEMY_SCORECARD, MARKET_SCORECARD
 from coursegauge.plans.tags_sql import ENGLISH_TAGS, KOREAN_TAGS
 from coursegauge.plans.thumbnails_sql import COURSES_WITH_THUMBNAILS
@@ -19,3 +19,19 @@ UNION ALL SELECT 'market_scorecard_fixed_weights', 3, count(*), 1 FROM ({MARKET_
 UNION ALL SELECT 'course_tags_en', 4, count(*), 1 FROM ({ENGLISH_TAGS})
 UNION ALL SELECT 'course_tags_ko', 5, count(*), 2 FROM ({KOREAN_TAGS})
 UNION ALL SELECT 'learner_profiles_from_catalog', 6, count(*), 2 FROM ({PROFILES_BY_CATALOG_TAGS})"""
+
+
+def _release_totals(attempts: str, details: str, tags: str, profiles: str) -> str:
+    filled = " + ".join(f"count(topword{slot})" for slot in range(1, 6))
+    return f"""
+    SELECT unnest([{attempts}]) AS attempt, * FROM (
+        SELECT 'lecture_detail' AS table_name, count(*) AS row_count, coalesce(sum(good + bad), 0)::BIGINT AS total
+        FROM ({details})
+        UNION ALL SELECT 'lecture_tag', count(*), {filled} FROM ({tags})
+        UNION ALL SELECT 'user_keyword', count(*), {filled} FROM ({profiles}))"""
+
+
+TOTALS_AFTER_EACH_ATTEMPT = f"""
+{_release_totals("1, 2", MARKET_SCORECARD, ENGLISH_TAGS, PROFILES_BY_EDITOR_TAGS)}
+UNION ALL
+{_release_totals("3", LECTURE_DETAILS, f"({ENGLISH_TAGS}) UNION ALL ({KOREAN_TAGS})", PROFILES_BY_CATALOG_TAGS)}"""

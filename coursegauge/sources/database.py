@@ -1,16 +1,34 @@
-"""Publishing a table to a relational database over JDBC."""
+"""Publishing tables to a relational database over JDBC, all together or not at all.
+
+Spark's JDBC writer commits task by task, so readers would see a table half filled, and a retried task would
+double its rows. Each table is therefore sent to a load table of its own, in parts, and every row is marked
+with the task attempt that sent it. One transaction then replaces the content of all published tables,
+taking each part from a single attempt that arrived whole.
+"""
 
 import os
+import secrets
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursegauge.settings import is_local
 
 SETTINGS_PREFIX = "spark.coursegauge.jdbc."
 
+_PART, _ATTEMPT = "load_part", "load_attempt"
+
+
+class IncompleteLoadError(RuntimeError):
+    """Some rows of a table did not reach the database, so nothing was published."""
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,24 +62,184 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
         return cls(f"jdbc:derby:memory:coursegauge{uuid.uuid4().hex};create=true", connections=4)
 
+    def options(self, table: str) -> dict[str, str]:
+        """The options with which Spark's JDBC source reaches a table."""
+        return {**self.properties, "url": self.url, "dbtable": table, "numPartitions": str(self.connections)}
+
+    def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
+        """A table, read in parallel ranges of a whole-number column."""
+        with closing(Connection(spark, self)) as connection:
+            key = connection.quote(split_on)
+            ((low, high),) = connection.numbers(f"SELECT MIN({key}), MAX({key}) FROM {table}")
+        ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
+        return spark.read.load(format="jdbc", **self.options(table), **ranges)
+
+    @contextmanager
+    def release(self, spark: SparkSession) -> Iterator["Release"]:
+        """Publish the tables that a block sends, together, when it ends without an error.
+
+        The load tables are dropped in either case. Only a killed run leaves its ``*_load_*`` tables behind.
+        """
+        release = Release(self)
+        try:
+            yield release
+            with closing(Connection(spark, self)) as connection:
+                release.commit(connection)
+        finally:
+            with closing(Connection(spark, self)) as connection:
+                release.drop_loads(connection)
+
     def overwrite(self, rows: DataFrame, table: str, split_on: str, column_types: str | None = None) -> DataFrame:
-        """Replace a table's content and return it as read back, in ranges of ``split_on``.
+        """Replace one table's content in a :meth:`release`, and return it as :meth:`read` back."""
+        with self.release(rows.sparkSession) as release:
+            release.add(table, rows, column_types).send()
+        return self.read(rows.sparkSession, table, split_on)
+
+
+class Connection:
+    """The driver's own connection, opened as Spark opens those of its tasks. No table's rows pass through it."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        sql = spark._jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(spark._jvm.PythonUtils.toScalaMap(database.options("any")))
+        self._dialect = sql.jdbc.JdbcDialects.get(database.url)
+        self._connection = self._dialect.createConnectionFactory(options).apply(-1)
+        self._serializable = spark._jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE
+
+    def close(self) -> None:
+        """End the connection."""
+        self._connection.close()
+
+    def quote(self, *columns: str) -> str:
+        """Column names as a list in the database's SQL."""
+        return ", ".join(map(self._dialect.quoteIdentifier, columns))
+
+    def execute(self, statement: str) -> int:
+        """Run a statement; returns the number of rows that it changed."""
+        with closing(self._connection.createStatement()) as cursor:
+            return cursor.executeUpdate(statement)
+
+    def numbers(self, query: str) -> list[tuple[int, ...]]:
+        """The rows of a short query of whole numbers; null reads as 0."""
+        with closing(self._connection.createStatement()) as cursor:
+            result, rows = cursor.executeQuery(query), []
+            width = result.getMetaData().getColumnCount()
+            while result.next():
+                rows.append(tuple(result.getLong(place + 1) for place in range(width)))
+            return rows
+
+    def columns(self, table: str) -> set[str]:
+        """A table's column names, or none if it does not exist. Not for use within a transaction."""
+        with closing(self._connection.createStatement()) as cursor:
+            try:
+                described = cursor.executeQuery(self._dialect.getSchemaQuery(table)).getMetaData()
+            except Py4JJavaError:
+                return set()
+            return {described.getColumnLabel(place + 1) for place in range(described.getColumnCount())}
+
+    def undoes_definitions(self) -> bool:
+        """Whether creating and dropping tables can be part of a transaction."""
+        return self._connection.getMetaData().supportsDataDefinitionAndDataManipulationTransactions()
 
-        Readers may see the table partly filled while this runs. JDBC inserts are not idempotent
-        either, so a retried task can double rows. The row count is therefore checked, and a
-        mismatch fails the job; running it again repairs the table.
-        ``rows`` is read more than once and should be a stored table.
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit a block's statements together, in isolation from any other publisher, or roll them back."""
+        self._connection.setTransactionIsolation(self._serializable)
+        self._connection.setAutoCommit(False)
+        try:
+            yield
+            self._connection.commit()
+        finally:
+            self._connection.rollback()
+            self._connection.setAutoCommit(True)
+
+
+class TableLoad:
+    """The new rows of a table on their way into the load table ``name``. ``sizes`` has the rows of each part."""
+
+    def __init__(self, database: Database, table: str, rows: DataFrame, column_types: str | None):
+        self.table, self.columns = table, rows.columns
+        self.name = f"{table}_load_{secrets.token_hex(6)}"
+        self._database, self._types = database, {"createTableColumnTypes": column_types} if column_types else {}
+        self._rows = rows.withColumn(_PART, F.pmod(F.xxhash64("*"), F.lit(database.connections)).cast("int"))
+        self.sizes = dict(self._rows.groupBy(_PART).count().collect())
+
+    def send(self, parts: Sequence[int] | None = None) -> None:
+        """Send all parts, or some. Sending a part again, as a retried task does, changes nothing."""
+
+        @F.arrow_udf("bigint")
+        def attempt(batch: pa.Array) -> pa.Array:
+            return pa.repeat(TaskContext.get().taskAttemptId(), len(batch))
+
+        rows = self._rows if parts is None else self._rows.where(F.col(_PART).isin(list(parts)))
+        dealt = rows.repartitionById(self._database.connections, _PART)
+        self._append(dealt.withColumn(_ATTEMPT, attempt.asNondeterministic()(_PART)), self.name)
+
+    def create_table(self) -> None:
+        """Create the published table without rows."""
+        self._append(self._rows.drop(_PART).limit(0), self.table)
+
+    def whole_deliveries(self, connection: Connection) -> str:
+        """The SQL condition for the rows of one complete attempt per part."""
+        part_col, attempt_col = connection.quote(_PART), connection.quote(_ATTEMPT)
+        marks = f"{part_col}, {attempt_col}"
+        arrived = connection.numbers(f"SELECT {marks}, COUNT(*) FROM {self.name} GROUP BY {marks}")
+        chosen = {part: attempt for part, attempt, count in arrived if count == self.sizes.get(part)}
+        if missing := sorted(self.sizes.keys() - chosen.keys()):
+            raise IncompleteLoadError(f"The parts {missing} of {self.table} did not arrive whole")
+        pairs = [f"({part_col} = {part} AND {attempt_col} = {attempt})" for part, attempt in chosen.items()]
+        return " OR ".join(pairs) or "1 = 0"
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        rows.write.save(format="jdbc", mode="append", **self._database.options(table), **self._types)
+
+
+class Release:
+    """Tables that are to change together; see :meth:`Database.release`."""
+
+    def __init__(self, database: Database):
+        self._database, self._loads = database, []
+
+    def add(self, table: str, rows: DataFrame, column_types: str | None = None) -> TableLoad:
+        """Make a table part of the release. ``rows`` is read more than once and should be a stored table."""
+        self._loads.append(TableLoad(self._database, table, rows, column_types))
+        return self._loads[-1]
+
+    def commit(self, connection: Connection) -> None:
+        """Replace the content of all tables in one transaction, checking each table's row count within it.
+
+        A table keeps its indexes and grants unless its columns change. Such a change is refused by databases
+        that could not roll it back; there, a table that is new appears empty just before the transaction.
         """
-        options = {**self.properties, "url": self.url, "dbtable": table, "numPartitions": self.connections}
-        expected, low, high = rows.selectExpr("count(*)", f"min({split_on})", f"max({split_on})").first()
-        writer = rows.write.format("jdbc").options(**options, batchsize=10_000)
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
-        writer.save(mode="overwrite")
-        stored = rows.sparkSession.read.load(
-            format="jdbc", **options, partitionColumn=split_on, lowerBound=low or 0, upperBound=high or 0
-        )
-        found = stored.count()
-        if found != expected:
-            raise RuntimeError(f"{table} holds {found} rows after {expected} were published")
-        return stored
+        deliveries = {load: load.whole_deliveries(connection) for load in self._loads}
+        definitions = [statement for load in self._loads for statement in self._definitions(load, connection)]
+        with connection.transaction():
+            for statement in definitions:
+                connection.execute(statement)
+            for load, whole in deliveries.items():
+                table, columns = load.table, connection.quote(*load.columns)
+                connection.execute(f"DELETE FROM {table}")
+                connection.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {load.name} WHERE {whole}")
+                if connection.numbers(f"SELECT COUNT(*) FROM {table}") != [(sum(load.sizes.values()),)]:
+                    raise IncompleteLoadError(f"{table} would not hold exactly the rows that were sent")
+
+    def drop_loads(self, connection: Connection) -> None:
+        """Drop the load tables that this release made."""
+        for load in self._loads:
+            if connection.columns(load.name):
+                connection.execute(f"DROP TABLE {load.name}")
+
+    @staticmethod
+    def _definitions(load: TableLoad, connection: Connection) -> Iterator[str]:
+        """The statements that give the published table the columns of its new rows."""
+        present = connection.columns(load.table)
+        if present == set(load.columns):
+            return
+        if connection.undoes_definitions():
+            if present:
+                yield f"DROP TABLE {load.table}"
+            yield f"CREATE TABLE {load.table} AS SELECT {connection.quote(*load.columns)} FROM {load.name} WITH NO DATA"
+        elif present:
+            raise ValueError(f"{load.table} has the columns {sorted(present)}; change them to {load.columns} first")
+        else:
+            load.create_table()
