@@ -100,6 +100,10 @@ SCHEMAS: dict[str, StructType] = {
     "aspect_lexicon": _table(term=_TEXT, language=_TEXT, aspect=_TEXT, polarity=_TEXT, weight=_DOUBLE),
     "word_lists": _table(term=_TEXT, list_name=_TEXT, pos=_TEXT),
     "language_model": _table(feature=_TEXT, label=_TEXT, count=_LONG),
+    "language_profiles": _table(feature=_TEXT, label=_TEXT, count=_LONG),
+    "morpheme_costs": _table(piece=_TEXT, tag=_TEXT, cost=_LONG),
+    "connection_costs": _table(before=_TEXT, after=_TEXT, cost=_LONG),
+    "review_morphemes": _table(seq=_LONG, lecture_id=_LONG, content_morphemes=ArrayType(_TEXT)),
     "sentiment_model": _table(feature=_TEXT, label=_INT, count=_LONG),
 }
 

@@ -4,10 +4,7 @@ import json
 import math
 from datetime import UTC, date, datetime
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from coursegauge.plans import (
     catalogs,
@@ -23,9 +20,9 @@ from coursegauge.plans import (
     thumbnails,
     vectors,
 )
-from coursegauge.sources.schemas import declared
 from coursegauge.streaming import backfill
 from tests.comparison import assert_same_rows, spark_rows
+from tests.small_tables import named, write_tables
 
 LOGO = "https://market.example/static/logo.svg"
 
@@ -343,18 +340,9 @@ EXPECTED = {
 }
 
 
-def named(columns: list[str], rows: list[tuple]) -> list[dict]:
-    return [dict.fromkeys(columns) | dict(zip(columns, row, strict=False)) for row in rows]
-
-
 @pytest.fixture(scope="module")
 def world(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("world")
-    for heading, rows in TABLES.items():
-        name, columns = heading.split(": ")
-        table = pa.Table.from_pylist(named(columns.split(), rows), to_arrow_schema(declared(name)))
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("world"), TABLES)
 
 
 @pytest.mark.parametrize(("job", "columns"), EXPECTED, ids=[job.__name__ for job, _ in EXPECTED])
