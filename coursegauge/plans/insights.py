@@ -9,6 +9,7 @@ from coursegauge.functions.times import utc_date
 from coursegauge.operators import aspects
 from coursegauge.operators.aspects import ASPECTS, SCORES
 from coursegauge.operators.balance import spread
+from coursegauge.operators.influence import leave_one_out
 from coursegauge.operators.keyed import stack, top_per_key
 from coursegauge.operators.term_table import TermTable
 from coursegauge.plans.course_data import ACADEMY, MARKET, CourseData, with_pieces
@@ -28,6 +29,13 @@ def course_aspect_stats(spark: SparkSession, source: Source) -> DataFrame:
     return aspects.statistics_per_list(market_totals(CourseData(spark, source)), "course_id")
 
 
+def scorecard_review_influence(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how far leaving out one review can move each market course's ratings, and which review moves them most."""
+    data = CourseData(spark, source)
+    scored = data.scored_in_english(data.table("market_reviews", "review_id", "course_id", "comment"))
+    return leave_one_out(scored, "course_id", "review_id").join(data.market_catalog(), "course_id", "left_semi")
+
+
 def aspect_evidence_reviews(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """Pick the reviews that best explain each academy course's praise and complaints per aspect."""
     data = CourseData(spark, source)

@@ -70,3 +70,29 @@ hits AS (SELECT language, term, review, course_id, rate, count(*) AS times FROM
 SELECT language, term, coalesce(sum(times), 0)::BIGINT AS occurrences, count(review) AS reviews,
        count(DISTINCT course_id) AS courses, avg(rate) FILTER (rate BETWEEN 0.5 AND 5) AS mean_stars
 FROM terms LEFT JOIN hits USING (language, term) GROUP BY language, term"""
+
+
+def _rating_over(window: str) -> str:
+    def scaled(score: str) -> str:
+        low, high, mean = (f"{name}({score}) OVER {window}" for name in ("min", "max", "avg"))
+        return f"if({high} - {low} < 1e-9, 0, 10 * ({mean} - {low}) / ({high} - {low}))"
+
+    return f"least(5, greatest(1, 3 + {scaled('pos')} - {scaled('neg')}))"
+
+
+_SIDES = ", ".join(f"{{aspect: '{aspect}', pos: {aspect}_pos, neg: {aspect}_neg}}" for aspect in ASPECTS)
+
+REVIEW_INFLUENCE = f"""
+WITH sides AS (
+    SELECT course_id, review_id, unnest([{_SIDES}], recursive := TRUE)
+    FROM ({scored_market()}) WHERE course_id IN (SELECT id FROM market_courses)),
+ratings AS (
+    SELECT *, count(*) OVER everyone AS reviews, {_rating_over("everyone")} AS value, {_rating_over("rest")} AS other
+    FROM sides
+    WINDOW everyone AS (PARTITION BY course_id, aspect),
+           rest AS (PARTITION BY course_id, aspect
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
+SELECT course_id, aspect, reviews, value, min(other) OVER course AS lowest, max(other) OVER course AS highest,
+       review_id, other AS value_without
+FROM ratings WHERE reviews > 1 WINDOW course AS (PARTITION BY course_id, aspect)
+QUALIFY row_number() OVER (course ORDER BY round(abs(other - value), 9) DESC, review_id) = 1"""

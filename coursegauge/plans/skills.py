@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from coursegauge.functions.keywords import skill_words
 from coursegauge.operators import skills
 from coursegauge.operators.keyed import count_per_key, top_by_count
+from coursegauge.operators.ordering import with_rank
+from coursegauge.operators.word_cloud import MIN_PHRASE_SCORE, cloud_terms
 from coursegauge.plans.course_data import CourseData
-from coursegauge.sources.folders import Source
+from coursegauge.sources.folders import Outputs, Source
+from coursegauge.sources.storage import leaves_no_stages
 
 
 def skill_word_frequencies(spark: SparkSession, source: Source, count: int = 200) -> DataFrame:
@@ -18,6 +21,27 @@ def skill_word_frequencies(spark: SparkSession, source: Source, count: int = 200
     return top_by_count(counts.withColumnRenamed("term", "word"), "word", "frequency", count)
 
 
+@leaves_no_stages
+def skill_cloud_phrases(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    count: int = 200,
+    min_score: float = MIN_PHRASE_SCORE,
+) -> DataFrame:
+    """Rank the academy's skills as its word cloud shows them, with plurals folded and two-word phrases.
+
+    Returns all terms, and writes the first ``count`` with their frequencies for the cloud.
+    """
+    data, outputs = CourseData(spark, source), Outputs(spark, output)
+    courses = data.table("academy_courses", "skills")
+    terms = cloud_terms(courses, skill_words("skills"), data.word_list("stop"), min_score)
+    ranked = with_rank(terms, [F.desc("frequency"), "term"]).withColumn("rank", F.col("rank").cast("int"))
+    stored = outputs.parquet(ranked, "skill_terms")
+    outputs.csv(stored.orderBy("rank").limit(count).select("term", "frequency"), "word_cloud")
+    return stored
+
+
 def skill_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Find which skills are taught together, and how much more often than by chance."""
     sets = skills.skill_sets(CourseData(spark, source).academy_catalog("skills"))
