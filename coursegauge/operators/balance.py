@@ -12,6 +12,9 @@ from coursegauge.sources.storage import stage
 # A key outside the most frequent 4,096 holds less than that share of the rows and needs no split.
 MAX_HOT_KEYS = 4096
 
+_FILTER_BITS_PER_KEY = 32
+_FILTER_PROBES = 6
+
 _SMALLEST_SCAN_SPLIT = 4 << 20
 _SMALLEST_USEFUL_PIECE = 64 << 10
 
@@ -45,10 +48,12 @@ def compact(rows: DataFrame) -> DataFrame:
     """Merge the partitions of rows that come from small inputs, so that storing them makes no swarm of tiny files.
 
     There stays a partition per core, and one per few megabytes that are read, so large results are left alone.
-    So are plans that call Python, whose buffers a merged task would hold for all its partitions.
+    So are plans that call Python, whose buffers a merged task would hold for all its partitions, and those that
+    explode or window their rows after the last aggregate, since the size of the input says little about that work.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
-    if re.search("EvalPython|InArrow", plan.toString()):
+    steps = plan.toString()
+    if re.search("EvalPython|InArrow", steps) or re.search("(Generate|Window) ", steps.partition("Aggregate [")[0]):
         return rows
     leaves = plan.collectLeaves()
     size = sum(int(leaves.apply(leaf).stats().sizeInBytes()) for leaf in range(leaves.size()))
@@ -135,18 +140,29 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """The distinct rows of a wide table in which few values of ``key`` repeat.
 
-    The repeated keys are found from their column alone, and only their rows are shuffled. If those
-    keys are too many to broadcast, picking out their rows would shuffle everything, as ``distinct`` does.
+    The repeated keys are found from their column alone, and only the rows that :func:`split_by_filter` takes
+    for theirs are shuffled.
     """
-    counts = rows.groupBy(F.col(key).alias("_repeated")).count()
-    repeated = stage(counts.where("count > 1").drop("count"))
-    if not fits_broadcast(repeated):
-        return rows.distinct()
+    repeated = stage(rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
+    suspects, others = split_by_filter(rows, repeated, key)
+    return others.union(suspects.distinct())
+
 
-    def part(how: str) -> DataFrame:
-        return rows.join(F.broadcast(repeated), F.col(key).eqNullSafe(F.col("_repeated")), how)
+def split_by_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the stored ``keys``, and those whose key is not, without a shuffle.
 
-    return part("left_anti").union(part("left_semi").distinct())
+    The keys are broadcast as a blocked Bloom filter (Putze et al., 2007): each sets six bits of one 64-bit word.
+    With 32 bits per key, about one in 2,000 other rows passes by chance. Beyond its size limit the filter
+    lets more through: one in 200 at 16 bits per key, and one in 25 at 8. It never misses a key, null included.
+    """
+    words = max(min(keys.count() * _FILTER_BITS_PER_KEY, settings.filter_bits(rows.sparkSession)) // 64, 1)
+    word = F.expr(f"pmod(xxhash64(`{key}`), {words}L)").alias("_word")
+    probes = (f"shiftleft(1L, int(shiftright(xxhash64(`{key}`, 1), {6 * n}) & 63))" for n in range(_FILTER_PROBES))
+    mask = F.expr(" | ".join(probes))
+    bloom = keys.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = mask.bitwiseAND(F.bitwise_not(F.zeroifnull("_bits"))) == 0
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
 
 
 def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from coursegauge.plans.scorecards import Layout, RunningScorecard
 from coursegauge.plans.sentiment import academy_features
 from coursegauge.sources.folders import Source
 from coursegauge.sources.schemas import TAG_SLOTS
-from coursegauge.sources.storage import cached
+from coursegauge.sources.storage import cached, stage
 from coursegauge.streaming.runs import StreamRun, drop_repeats
 
 
@@ -54,9 +54,9 @@ def follow_review_sentiment(
 def follow_course_scorecard(
     spark: SparkSession, source: Source, output: str, landing: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep the academy scorecard current while reviews land."""
+    """Keep the academy scorecard current while reviews land, by the catalog as it is when the run starts."""
     data, run = CourseData(spark, source), StreamRun(spark, landing, output, interval)
-    scorecard = RunningScorecard(Layout.academy(data.academy_catalog("star_rate")), run.outputs)
+    scorecard = RunningScorecard(Layout.academy(stage(data.academy_catalog("star_rate"))), run.outputs)
     reviews = run.read("academy_reviews", "lecture_id", "comment")
     run.each_batch(reviews, "scorecard", lambda rows, batch: scorecard.apply(data.scored_in_korean(rows), batch))
     run.wait()
