@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from coursegauge.plans import (
     imports,
     ingestion,
     insights,
+    korean,
+    languages,
     learners,
     review_text,
     reviews,
@@ -23,11 +26,12 @@ from coursegauge.plans import (
     sentiment,
     service,
     skills,
+    star_estimates,
     tags,
     thumbnails,
     vectors,
 )
-from coursegauge.sources.folders import Outputs
+from coursegauge.sources.folders import BuiltInTableWarning, Outputs
 from coursegauge.streaming import backfill, jobs
 
 Job = Callable[..., DataFrame]
@@ -46,7 +50,10 @@ _MODULES = (
     learners,
     skills,
     vectors,
+    korean,
+    languages,
     sentiment,
+    star_estimates,
     course_pages,
     service,
     drills,
@@ -103,15 +110,24 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A job that writes nothing itself has its result saved as ``<job>.parquet``."""
+    """Run one job. A job that writes nothing itself has its result saved as ``<job>.parquet``.
+
+    The built-in tables that stood in for missing inputs are listed in the output's ``report.json``.
+    """
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coursegauge").setLevel(logging.INFO)
     name = options.pop("job")
     job = available_jobs()[name]
     spark = SparkSession.builder.appName(f"coursegauge {name}").getOrCreate()
-    if "output" in inspect.signature(job).parameters:
-        job(spark, **options)
-    else:
-        outputs = Outputs(spark, options.pop("output"))
-        outputs.parquet(job(spark, **options), name)
+    outputs = Outputs(spark, options["output"])
+    with warnings.catch_warnings(record=True, action="always", category=BuiltInTableWarning) as raised:
+        if "output" in inspect.signature(job).parameters:
+            job(spark, **options)
+        else:
+            del options["output"]
+            outputs.parquet(job(spark, **options), name)
+    for message in dict.fromkeys(str(warning.message) for warning in raised):
+        logging.getLogger(__name__).warning(message)
+    stand_ins = {warning.message.table for warning in raised if warning.category is BuiltInTableWarning}
+    outputs.add_to_report(built_in_tables=sorted(stand_ins))

@@ -9,6 +9,7 @@ import json
 import logging
 import os
 import re
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,14 @@ Source = str | Sequence[str]
 log = logging.getLogger(__name__)
 
 
+class BuiltInTableWarning(UserWarning):
+    """No input folder has the lexicon or the word lists, so a small built-in table stands in."""
+
+    def __init__(self, table: str, folders: Sequence[str]):
+        super().__init__(f"No table {table} in {list(map(str, folders))}; using the small built-in one")
+        self.table = table
+
+
 def numbered_shards(spark: SparkSession, base: str) -> list[str]:
     """The paths ``base_1.csv``, ``base_2.csv`` and so on, but no sample such as ``base_5000rows.csv``."""
     shard = re.compile(rf"/{re.escape(base.rpartition('/')[2])}_[0-9]+\.csv$")
@@ -39,7 +48,8 @@ class Inputs:
     def table(self, name: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all declared ones. A missing column is refused.
 
-        The word lists and the lexicon have built-in defaults for when no folder holds them.
+        The word lists and the lexicon have built-in defaults for when no folder holds them. Those give
+        plausible results too, so using one raises a :class:`BuiltInTableWarning`.
         """
         schema = declared(name, *columns)
         for folder in self.folders:
@@ -51,7 +61,7 @@ class Inputs:
             if shards := numbered_shards(self.spark, base):
                 return csv_files.read_csv_many(self.spark, shards, schema)
         if (default := built_in_table(self.spark, name)) is not None:
-            log.info("No table %s in %s; using the built-in one", name, self.folders)
+            warnings.warn(BuiltInTableWarning(name, self.folders), stacklevel=2)
             return default.select(*schema.names)
         raise FileNotFoundError(f"No table {name} in {self.folders}")
 
@@ -91,3 +101,9 @@ class Outputs:
         """Log a run's figures and keep them in ``report.json``."""
         log.info("%s: %s", self.folder, figures)
         storage.write_file(self.spark, self.path("report.json"), json.dumps(figures, default=str) + "\n")
+
+    def add_to_report(self, **figures: object) -> None:
+        """Like :meth:`report`, but keeping the figures that are there."""
+        path = self.path("report.json")
+        earlier = json.loads(storage.read_text(self.spark, path)) if storage.exists(self.spark, path) else {}
+        self.report(**earlier | figures)

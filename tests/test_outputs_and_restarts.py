@@ -31,7 +31,7 @@ from coursegauge.plans import (
 )
 from coursegauge.sources import csv_files, storage
 from coursegauge.sources.database import SETTINGS_PREFIX, Database
-from coursegauge.sources.folders import Inputs
+from coursegauge.sources.folders import BuiltInTableWarning, Inputs
 from coursegauge.sources.keyed_table import KeyedTable
 from coursegauge.sources.schemas import MissingColumnsError, declared
 from coursegauge.streaming import jobs, jobs_sql
@@ -351,3 +351,17 @@ def test_plain_exports_are_numbered_in_file_order_and_feed_the_scorecard(spark,
     figures = report(output)["market_courses"]
     assert (figures["rows"], [row["seq"] for row in figures["last_rows"]]) == (7, [3, 4, 5, 6, 7])
     assert tuples(scorecards.market_scorecard_fixed_weights(spark, [output, tmp_path])) == [(7, 5, 3, 3, 3, 4.5, 2, 0)]
+
+
+def test_a_missing_lexicon_is_warned_of_and_reported(spark, tiny, tmp_path, caplog):
+    source, output = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    for table in ("market_reviews", "market_courses"):
+        shutil.copyfile(f"{tiny}/{table}.parquet", source / f"{table}.parquet")
+    with pytest.warns(BuiltInTableWarning, match="aspect_lexicon"):
+        Inputs(spark, source).table("aspect_lexicon")
+    arguments = ["market_scorecard_fixed_weights", "--input", str(source), "--output", str(output)]
+    cli.main(arguments)
+    assert report(output) == {"built_in_tables": ["aspect_lexicon"]} and "built-in" in caplog.text
+    cli.main([*arguments, "--input", tiny])
+    assert report(output) == {"built_in_tables": []}
