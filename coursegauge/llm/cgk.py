@@ -5,33 +5,42 @@ writes down the current symbol, and moves on if a coin that depends on the step
 After an edit, two walks fall back into step, so sequences that are close in edit distance get walks
 that are close in Hamming distance. Sampling a few steps of a walk then gives a locality-sensitive hash
 (Zhang and Zhang, 2017). The symbols here are word hashes.
+
+Walks that have met many edits are in step only now and then. The steps of one key therefore lie near each
+other, and a longer walk gets more keys, spread along all of it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import accumulate, batched
 
 import numpy as np
 
 from coursegauge.llm.words import mix, spell_out
 
 _STEPS_PER_KEY = 3
-_KEYS_PER_WALK = 6
+_SPAN_STEPS = 128
+_KEYS_PER_SPAN = 6
 _WALKS_PER_TRY = 8
 _TRIALS = 1000
 _WINDOWS_AT_ONCE = 128
+_ROWS_AT_ONCE = 4096
 
 
 def embed(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, walks: np.ndarray) -> np.ndarray:
     """The numbered walks over the windows ``symbols[start:end]``, as an array of (step, walk, window).
 
-    A walk moves on at every second step on average, so it takes twice ``width`` steps. Beyond the
-    window's end it writes 0.
+    A walk moves on at every second step on average, so it takes twice ``width`` steps, and enough for
+    a key. Beyond the window's end it writes 0.
     """
-    places = starts[:, None] + np.arange(2 * width)
+    steps = max(2 * width, _STEPS_PER_KEY)
+    places = starts[:, None] + np.arange(steps)
     padded = np.where(places < ends[:, None], symbols.take(places, mode="clip"), np.uint64(0)).ravel()
-    coins = mix(np.arange(2 * width)[:, None] + (walks << 16)) | 1
-    pointers = np.tile(np.arange(len(starts)) * 2 * width, (len(walks), 1))
-    written = np.empty((2 * width, len(walks), len(starts)), np.uint64)
+    coins = mix(np.arange(steps)[:, None] + (walks << 16)) | 1
+    pointers = np.tile(np.arange(len(starts)) * steps, (len(walks), 1))
+    written = np.empty((steps, len(walks), len(starts)), np.uint64)
     for step, coin in enumerate(coins):
         written[step] = current = padded.take(pointers)
         pointers += (current * coin[:, None]).view(np.int64) < 0
@@ -39,17 +48,19 @@ def embed(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int,
 
 
 def sampled_keys(embedded: np.ndarray, walks: np.ndarray) -> np.ndarray:
-    """The hash keys of each walk as (walk, key, window); a key reads one random step from each stretch."""
-    stretch = len(embedded) // _STEPS_PER_KEY
-    seeds = mix((walks[:, None] << 32) + np.arange(_KEYS_PER_WALK))
+    """The hash keys of each walk as (walk, key, window); a key reads one random step from each third of a span."""
+    spans = math.ceil(len(embedded) / _SPAN_STEPS)
+    stretch, numbers = len(embedded) // spans // _STEPS_PER_KEY, np.arange(spans * _KEYS_PER_SPAN)
+    seeds = mix((walks[:, None] << 32) + numbers)
     keys = seeds[:, :, None]
     for part in range(_STEPS_PER_KEY):
         seeds = mix(seeds)
-        steps = part * stretch + (seeds % stretch).astype(np.int64)
+        steps = (numbers // _KEYS_PER_SPAN * _STEPS_PER_KEY + part) * stretch + (seeds % stretch).astype(np.int64)
         keys = keys + embedded[steps, np.arange(len(walks))[:, None]] * (seeds[:, :, None] | 1)
     return keys
 
 
+@cache
 def walks_for_recall(width: int, length: int, edits: int, recall: float) -> int:
     """How many walks it takes until that share of randomly edited passages meet their original in a key.
 
@@ -115,24 +126,33 @@ class WalkTables:
         return found
 
 
-def closest_occurrence(passage: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
+def closest_occurrence(passage: Sequence[int], text: Sequence[int], rows: int = _ROWS_AT_ONCE) -> tuple[int, int]:
     """The least edit distance of a passage to any stretch of the text, and where the first such stretch ends.
 
+    The usual table is filled in bands of ``rows`` symbols, which bounds the memory for a passage of any length.
+    """
+    differences = [0] * len(text)
+    for band in batched(passage, rows):
+        differences = list(_last_row(band, text, differences))
+    distances = list(accumulate(differences, initial=len(passage)))
+    return min(distances), distances.index(min(distances))
+
+
+def _last_row(band: Sequence[int], text: Sequence[int], above: Sequence[int]) -> Iterator[int]:
+    """The differences along the last row of a band of the table, given those along the row above it.
+
     This is the bit-parallel algorithm of Myers (1999): ``rises`` and ``falls`` hold the differences
-    between neighbouring cells of one column of the usual table.
+    between neighbouring cells of one column.
     """
     positions: dict[int, int] = {}
-    for place, symbol in enumerate(passage):
+    for place, symbol in enumerate(band):
         positions[symbol] = positions.get(symbol, 0) | 1 << place
-    everything, last = (1 << len(passage)) - 1, 1 << (len(passage) - 1)
-    rises, falls, distance = everything, 0, len(passage)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, 1):
-        equal = positions.get(symbol, 0) | falls
+    everything, last = (1 << len(band)) - 1, 1 << (len(band) - 1)
+    rises, falls = everything, 0
+    for symbol, carried in zip(text, above, strict=True):
+        equal = positions.get(symbol, 0) | falls | (carried < 0)
         level = (((equal & rises) + rises) ^ rises) | equal
         up, down = falls | ~(level | rises), rises & level
-        distance += bool(up & last) - bool(down & last)
-        rises, falls = ((down << 1) | ~(level | up << 1)) & everything, (up << 1) & level & everything
-        if distance < best[0]:
-            best = (distance, end)
-    return best
+        yield bool(up & last) - bool(down & last)
+        up, down = up << 1 | (carried > 0), down << 1 | (carried < 0)
+        rises, falls = (down | ~(level | up)) & everything, up & level & everything

@@ -43,12 +43,6 @@ def unpack(rows: DataFrame, results: dict[str, Column] | None = None) -> DataFra
     return rows.select(*(own | added).values())
 
 
-def with_fields(rows: DataFrame, results: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
-    packed = pack(rows, results=results)
-    return unpack(packed, {name: F.col("results")[name] for name in packed.schema["results"].dataType.names})
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Give each row the aggregate of its key, dealing the rows of large groups over several tasks.
 

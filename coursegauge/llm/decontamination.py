@@ -6,63 +6,75 @@ distance decides. The corpus is never shuffled: the benchmark goes to it, in blo
 
 An edit destroys at most two of an item's word pairs (Ukkonen, 1992). A window with too few of the
 benchmark's word pairs therefore cannot be within the bound of any item, and is not worth embedding.
+
+Embedding every window costs the square of its length. An item of more than 512 words is therefore found
+through its equal parts, of which a quote must have one within the same share of edits. The decision is
+always that of the whole item.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge.llm.cgk import WalkTables, closest_occurrence
 from coursegauge.llm.corpus import identity, pack, stage, unpack, whole_text
-from coursegauge.llm.words import Words, blocks, gram_hashes, spell_out
+from coursegauge.llm.words import Words, blocks, gram_hashes, spell_out, utf8
 from coursegauge.operators.keyed import stack
 from coursegauge.operators.ordering import running_totals
 
-PASSAGE_WORDS = 64
+# The scripts that are written without spaces, the punctuation that goes with them, and the lowest first
+# byte of any of these in UTF-8.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_WIDE_PUNCTUATION = r"[\x{3000}-\x{3003}\x{3008}-\x{301F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+_UNSPACED_FROM = 0xE0
 
+_LONGEST_WINDOW = 512
 _SIZE_RATIO = 1.25
+_MARK_BITS = 16
 _PAIR_BITS = 23
 _SEARCH_BYTES = 4 << 20
 _INDEX_BYTES_PER_ITEM = 200
 
+_MEASURES = ("edits", "end_word", "item_words")
+
 
 def find_quotes(
     documents: DataFrame,
     benchmark: DataFrame,
     max_edit_share: float = 0.2,
     recall: float = 0.99,
-    min_words: int = 5,
     block_bytes: int = 4 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Every row with ``quotes``, the benchmark items that it holds, and ``contaminated`` if there are any.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case and ASCII punctuation are ignored. An item of more
-    than 64 words is cut into equal passages, any of which counts; one of fewer than ``min_words`` words,
-    or without text, is no evidence. A document quotes a passage if some stretch of it differs by word
-    edits of at most ``max_edit_share`` of the passage's length. Verbatim quotes are always found, and
-    those with all these edits at least with probability ``recall``; nothing beyond the bound is reported.
-
-    A quote has ``item_id``, and the ``edits`` and ``end_word`` (exclusive) of the item's closest, then
-    first, occurrence. Quotes are ordered by item, and repeated items count once. Null and empty texts
-    quote nothing. The corpus is read once for each ``block_bytes`` of the benchmark, which is the most
-    that is broadcast at a time. Input columns named like the two results are replaced.
+    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored, and in scripts without spaces
+    each character is a word. A document quotes an item, however short or long, if some stretch of it differs
+    from the whole item by word edits of at most ``max_edit_share`` of its length. Verbatim quotes are always
+    found, and those with all these edits at least with probability ``recall``; nothing beyond the bound is
+    reported. An item without words is never quoted.
+
+    A quote has ``item_id``, the ``edits`` and ``end_word`` (exclusive) of the item's closest, then first,
+    occurrence, and ``item_words``, by which trivial items can be discounted. Quotes are ordered by item, and
+    repeated items count once. Null and empty texts quote nothing, and so do all if the benchmark is empty. The
+    corpus is read once for each ``block_bytes`` of the benchmark, which is the most that is indexed at a time.
+    Input columns named like the two results are replaced.
     """
-    if not (0 <= max_edit_share < 1 / 3 and 0 < recall < 1 and min_words >= 3):
-        raise ValueError("Needs 0 <= max_edit_share < 1/3, 0 < recall < 1 and min_words >= 3")
+    if not (0 <= max_edit_share <= 0.33 and 0 < recall < 1):
+        raise ValueError("Needs 0 <= max_edit_share <= 0.33 and 0 < recall < 1")
     texts = documents.select(identity(id_col, text_col).alias("document"), whole_text(text_col).alias("text"))
-    found = [
-        _search(texts, items, max_edit_share, recall, min_words) for items in _benchmark_blocks(benchmark, block_bytes)
-    ]
-    closest = stack(*found).groupBy("document", "item_id").agg(F.min(F.struct("edits", "end_word")).alias("best"))
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "best.edits", "best.end_word")))
+    found = [_search(texts, items, max_edit_share, recall) for items in _benchmark_blocks(benchmark, block_bytes)]
+    closest = stack(*found).groupBy("document", "item_id").agg(F.min(F.struct(*_MEASURES)).alias("best"))
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "best.*")))
     per_document = closest.groupBy("document").agg(listed.alias("quotes"))
     rows = pack(documents, document=identity(id_col, text_col)).join(per_document, "document", "left")
     return unpack(rows, {"contaminated": F.col("quotes").isNotNull(), "quotes": F.coalesce("quotes", F.array())})
@@ -87,92 +99,121 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFr
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """Passages of about one length. A quote has ``needed`` of their word pairs in ``reach`` words."""
+    """Passages of about one length, by their item and their first word in it.
+
+    A quote has ``needed`` of their runs of ``gram`` words within ``reach`` words.
+    """
 
     items: list[int]
-    passages: list[np.ndarray]
-    budgets: list[int]
+    offsets: list[int]
+    gram: int
     needed: int
     reach: int
     tables: dict
 
 
-def _size_classes(texts: pa.Array, max_edit_share: float, recall: float, min_words: int) -> Iterator[_SizeClass]:
-    words = Words.bare(texts)
-    cut = [
-        (item, passage)
-        for item, symbols in enumerate(np.split(words.hashes(), words.bounds[1:-1]))
-        if len(symbols) >= min_words
-        for passage in np.array_split(symbols, math.ceil(len(symbols) / PASSAGE_WORDS))
-    ]
-    cut.sort(key=lambda entry: len(entry[1]))
-    for _, alike in groupby(cut, key=lambda entry: int(math.log(len(entry[1]), _SIZE_RATIO))):
-        items, passages = map(list, zip(*alike, strict=True))
-        lengths = np.array([len(passage) for passage in passages])
-        budgets = (lengths * max_edit_share + 1e-9).astype(int)
-        tables = WalkTables.of(passages, budgets.max(), recall)
-        needed, reach = min(lengths - 1 - 2 * budgets), max(lengths + budgets)
-        yield _SizeClass(items, passages, budgets.tolist(), needed, reach, vars(tables))
+def _words(texts: pa.Array) -> Words:
+    if utf8(texts)[0].max(initial=0) >= _UNSPACED_FROM:
+        texts = pc.replace_substring_regex(texts, f"({_UNSPACED})|{_WIDE_PUNCTUATION}", r" \1 ")
+    return Words.bare(texts)
 
 
-def _pair_slots(symbols: np.ndarray) -> np.ndarray:
-    return (gram_hashes(symbols, 2) >> (64 - _PAIR_BITS)).view(np.int64)
+def _budget(length: int, max_edit_share: float) -> int:
+    return int(length * max_edit_share + 1e-9)
 
 
-def _search(texts: DataFrame, items: DataFrame, max_edit_share: float, recall: float, min_words: int) -> DataFrame:
-    """``(document, item_id, edits, end_word)`` for the occurrences of one block of items."""
+def _gram_slots(symbols: np.ndarray, gram: int) -> np.ndarray:
+    return (gram_hashes(symbols, gram) >> (64 - _PAIR_BITS)).view(np.int64)
+
+
+def _index(items: list[np.ndarray], max_edit_share: float, recall: float) -> tuple[list[_SizeClass], np.ndarray]:
+    """The size classes of the items' passages, and for each hashed word pair a bit for the classes that have it."""
+    cut = [
+        (item, places[0], symbols[places])
+        for item, symbols in enumerate(items)
+        if len(symbols)
+        for places in np.array_split(np.arange(len(symbols)), math.ceil(len(symbols) / _LONGEST_WINDOW))
+    ]
+    cut.sort(key=lambda entry: len(entry[2]))
+    classes, marks = [], np.zeros(1 << _PAIR_BITS, np.uint16)
+    for _, alike in groupby(cut, key=lambda entry: int(math.log(len(entry[2]), _SIZE_RATIO))):
+        owners, offsets, passages = map(list, zip(*alike, strict=True))
+        lengths, budgets = np.array([(len(own), _budget(len(own), max_edit_share)) for own in passages]).T
+        gram, tables = min(lengths[0], 2), WalkTables.of(passages, budgets.max(), recall)
+        marks[np.concatenate([_gram_slots(passage, gram) for passage in passages])] |= 1 << len(classes) % _MARK_BITS
+        needed, reach = min(lengths - gram + 1 - gram * budgets), max(lengths + budgets)
+        classes.append(_SizeClass(owners, offsets, gram, needed, reach, vars(tables)))
+    return classes, marks
+
+
+def _search(texts: DataFrame, items: DataFrame, max_edit_share: float, recall: float) -> DataFrame:
+    """``(document, item_id, edits, end_word, item_words)`` for the occurrences of one block of items."""
     block = items.toArrow()
-    classes = list(_size_classes(block["text"].combine_chunks(), max_edit_share, recall, min_words))
-    classes_of_pair = np.zeros(1 << _PAIR_BITS, np.uint16)
-    for bit, alike in enumerate(classes):
-        classes_of_pair[np.concatenate([_pair_slots(passage) for passage in alike.passages])] |= 1 << bit
-    index = (block["item_id"].combine_chunks(), classes_of_pair, [vars(alike) for alike in classes])
+    words = _words(block["text"].combine_chunks())
+    symbols = np.split(words.hashes(), words.bounds[1:-1])
+    classes, marks = _index(symbols, max_edit_share, recall)
+    index = (block["item_id"].combine_chunks(), symbols, marks, [vars(alike) for alike in classes])
     shared = texts.sparkSession.sparkContext.broadcast(index)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, classes_of_pair, fields = shared.value
+        item_ids, symbols, marks, fields = shared.value
         classes = [_SizeClass(**values) for values in fields]
         for batch in batches:
             for part in blocks(batch["text"], _SEARCH_BYTES):
-                if quotes := list(_quotes(Words.bare(batch["text"][part]), classes, classes_of_pair)):
-                    text, item, edits, end = np.array(quotes).T
+                if quotes := list(_quotes(_words(batch["text"][part]), symbols, classes, marks, max_edit_share)):
+                    text, item, *measures = np.array(quotes).T
                     keys = {"document": batch["document"][part].take(text), "item_id": item_ids.take(item)}
-                    yield pa.record_batch(keys | {"edits": edits, "end_word": end})
+                    yield pa.record_batch(keys | dict(zip(_MEASURES, measures, strict=True)))
 
-    schema = texts.select("document").schema.add(items.schema["item_id"]).add("edits", "long").add("end_word", "long")
+    schema = texts.select("document").schema.add(items.schema["item_id"])
+    for name in _MEASURES:
+        schema.add(name, "long")
     found = stage(texts.mapInArrow(scan, schema))
     shared.destroy()
     return found
 
 
-def _quotes(words: Words, classes: list[_SizeClass], classes_of_pair: np.ndarray) -> Iterator[tuple[int, ...]]:
-    """``(text, item, edits, end)`` of the verified collisions in a block of texts."""
+def _quotes(
+    words: Words, items: list[np.ndarray], classes: list[_SizeClass], marks: np.ndarray, max_edit_share: float
+) -> Iterator[tuple[int, ...]]:
+    """``(text, item, edits, end, length)`` wherever the whole item is within its budget around a collision."""
     symbols, bounds = words.hashes(), words.bounds
-    marks = classes_of_pair[_pair_slots(symbols)]
-    known = np.flatnonzero(marks)
-    marks = marks[known]
-    for bit, alike in enumerate(classes):
-        starts, limits = _windows_with_enough(known[marks & (1 << bit) > 0], bounds, alike.needed, alike.reach)
-        collisions = WalkTables(**alike.tables).collisions(symbols, starts, limits)
-        # Neighbouring windows collide with the same passage, and are verified together.
-        regions = set()
-        for passage, start in collisions:
+    for (text, item), places in _collisions(symbols, bounds, classes, marks).items():
+        starts, length = np.unique(places), len(items[item])
+        budget = _budget(length, max_edit_share)
+        # Neighbouring windows collide with the same item, and are verified together.
+        for near in np.split(starts, np.flatnonzero(np.diff(starts) > 2 * length) + 1):
+            first = max(near[0] - length - budget, bounds[text])
+            around = symbols[first : min(near[-1] + 2 * (length + budget), bounds[text + 1])]
+            if len(around) >= length - budget:
+                edits, end = closest_occurrence(items[item].tolist(), around.tolist())
+                if edits <= budget:
+                    yield text, item, edits, first - bounds[text] + end, length
+
+
+def _collisions(
+    symbols: np.ndarray, bounds: np.ndarray, classes: list[_SizeClass], marks: np.ndarray
+) -> dict[tuple[int, int], list[int]]:
+    """For each text and item that share a key, the words at which those windows suggest that the item starts."""
+    known, found = {}, defaultdict(list)
+    for gram in {alike.gram for alike in classes}:
+        own = marks[_gram_slots(symbols, gram)]
+        known[gram] = np.flatnonzero(own), own[own > 0]
+    for number, alike in enumerate(classes):
+        places, bits = known[alike.gram]
+        starts, limits = _windows_with_enough(places[bits & (1 << number % _MARK_BITS) > 0], bounds, alike)
+        for passage, start in WalkTables(**alike.tables).collisions(symbols, starts, limits):
             text = np.searchsorted(bounds, start, "right") - 1
-            regions.add((passage, text, (start - bounds[text]) // alike.reach))
-        for passage, text, region in regions:
-            first = max(region - 1, 0) * alike.reach
-            around = symbols[bounds[text] : bounds[text + 1]][first : (region + 3) * alike.reach]
-            edits, end = closest_occurrence(alike.passages[passage].tolist(), around.tolist())
-            if edits <= alike.budgets[passage]:
-                yield text, alike.items[passage], edits, first + end
-
-
-def _windows_with_enough(pairs: np.ndarray, bounds: np.ndarray, needed: int, reach: int) -> tuple[np.ndarray, ...]:
-    """The words that have ``needed`` of the ``pairs`` within ``reach`` and within their text, and its end."""
-    first, last = pairs[: max(len(pairs) - needed + 1, 0)], pairs[needed - 1 :] + 1
-    first, last = first[last - first < reach], last[last - first < reach]
+            found[text, alike.items[passage]].append(start - alike.offsets[passage])
+    return found
+
+
+def _windows_with_enough(grams: np.ndarray, bounds: np.ndarray, alike: _SizeClass) -> tuple[np.ndarray, np.ndarray]:
+    """The words that have enough of the ``grams`` within reach and within their text, and that text's end."""
+    first, last = grams[: max(len(grams) - alike.needed + 1, 0)], grams[alike.needed - 1 :] + alike.gram - 1
+    first, last = first[last - first < alike.reach], last[last - first < alike.reach]
     text = np.searchsorted(bounds, last, "right") - 1
-    earliest = np.maximum(last - reach + 1, bounds[text])
+    earliest = np.maximum(last - alike.reach + 1, bounds[text])
     earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
     run, offset = spell_out(np.maximum(first - earliest + 1, 0))
     return earliest[run] + offset, bounds[text + 1][run]

@@ -1,9 +1,9 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or but for one word.
 
 Near repeats are found by a deletion-neighbourhood join with positions (Bocek et al., 2007). A line
-of n words has 2n + 1 variants: itself with one word deleted, or with nothing deleted at one of its
-gaps, each marked with that place. Two lines share a variant exactly if replacing, inserting or
-deleting one word turns one into the other. All lines of a variant are thus near each other, and
+of n words has up to 2n + 1 variants: itself with one minor word deleted, or with nothing deleted at one
+of its gaps, each marked with that place. Two lines share a variant exactly if replacing, inserting or
+deleting a minor word turns one into the other. All lines of a variant are thus near each other, and
 comparing each with the earliest of them finds every repeat without forming all pairs.
 
 One edit leaves a line's first or second half untouched. Lines that share neither half with another
@@ -24,14 +24,14 @@ _UNUSUAL_SPACING = ("  ", "\t", "\x0b", "\x0c", "\r")
 
 
 def drop_repeated_lines(
-    documents: DataFrame, max_edits: int = 1, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, max_edits: int = 1, minor_percent: int = 33, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Every row, with its :func:`repeated_lines` cut out of the text and counted in ``n_dropped_lines``.
 
     The other lines stay as written and in order. A null text stays null, and a text that loses all
     its lines becomes empty. A column ``n_dropped_lines`` of the input is replaced.
     """
-    repeats = repeated_lines(documents, max_edits, min_words, id_col, text_col)
+    repeats = repeated_lines(documents, max_edits, minor_percent, id_col, text_col)
     per_document = repeats.groupBy("document").agg(F.collect_list("line").alias("dropped"))
     rows = pack(documents, document=identity(id_col, text_col)).join(per_document, "document", "left")
     text, dropped = F.col("row")[text_col], F.col("dropped")
@@ -46,20 +46,22 @@ def drop_repeated_lines(
 
 
 def repeated_lines(
-    documents: DataFrame, max_edits: int = 1, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, max_edits: int = 1, minor_percent: int = 33, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``(document, line)`` of each line that is within ``max_edits`` word edits of an earlier one.
 
     ``document`` is the :func:`identity` of its row. Lines end at LF, are numbered from 0 and are
     compared as sequences of words; the earlier line may be a repeat itself, or stand in the same
-    document. Lines of fewer than ``min_words`` words match only equal lines, and lines without a word
-    match nothing. Repeated rows are one document and do not repeat each other. ``max_edits`` is 0 or
-    1, as the number of variants grows with that power of a line's length.
+    document. A word that is taken out or put in must be minor: at most ``minor_percent`` of the characters
+    of its line's words. So "Page 2 of 9" repeats "Page 1 of 9", but "No" does not repeat "Yes". That one rule
+    holds for lines of every length, and lines without a word match nothing. Repeated rows are one document
+    and do not repeat each other. ``max_edits`` is 0 or 1, as the number of variants grows with that power
+    of a line's length.
     """
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
     texts = documents.select(identity(id_col, text_col).alias("document"), F.col(text_col).alias("text"))
-    lines = stage(_line_keys(texts, min_words))
+    lines = stage(_line_keys(texts))
     contents = stage(
         lines.groupBy("digest").agg(
             F.min("place").alias("earliest"), F.count("*").alias("members"), F.first("halves").alias("halves")
@@ -69,8 +71,8 @@ def repeated_lines(
     repeats = join_groups(lines.drop("halves"), copied, "digest").where("place != earliest").select("place")
     if max_edits:
         candidates = stage(_with_words(_sharing_a_half(contents), texts))
-        repeats = repeats.union(_near_repeats(candidates))
-    return stage(repeats.select("place.*"))
+        repeats = repeats.union(_near_repeats(candidates, minor_percent))
+    return stage(repeats.select("place.*").distinct())
 
 
 def _single_spaced(line: Column) -> Column:
@@ -79,7 +81,7 @@ def _single_spaced(line: Column) -> Column:
     return F.trim(F.when(untidy, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line))
 
 
-def _line_keys(texts: DataFrame, min_words: int) -> DataFrame:
+def _line_keys(texts: DataFrame) -> DataFrame:
     """``(place, digest, halves)`` of each line with a word: a 128-bit hash, and keys for its two ends."""
     words, count = F.col("words"), F.col("count")
     lines = (
@@ -93,12 +95,13 @@ def _line_keys(texts: DataFrame, min_words: int) -> DataFrame:
         part = (F.call_function("substring_index", words, F.lit(" "), side * size) for side in (1, -1))
         return [F.xxhash64(F.lit(side), end) for side, end in enumerate(part)]
 
-    # A half is measured on the shorter line of a pair. It is rounded down to a multiple of four
-    # words, so that only every eighth length needs further keys for partners that are a word shorter.
-    half = F.floor(count / 8).cast("int") * 4
-    halves = F.when((count % 8 == 0) & (count > min_words), F.array(*ends(half), *ends(half - 4))).when(
-        count >= min_words, F.array(*ends(half))
-    )
+    def half(length: Column) -> Column:
+        return F.when(length < 8, F.greatest(F.floor(length / 2), F.lit(1))).otherwise(F.floor(length / 8) * 4)
+
+    # A half is measured on the shorter line of a pair. From eight words on it is rounded down to a multiple
+    # of four, so that few lengths need further keys for partners that are a word shorter.
+    own, shorter = (half(length).cast("int") for length in (count, count - 1))
+    halves = F.when(own == shorter, F.array(*ends(own))).otherwise(F.array(*ends(own), *ends(shorter)))
     digest = F.struct(F.xxhash64(words).alias("high"), F.xxhash64(count, words).alias("low"))
     return lines.select(F.struct("document", "line").alias("place"), digest.alias("digest"), halves.alias("halves"))
 
@@ -122,33 +125,35 @@ def _with_words(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _variants(lines: DataFrame) -> DataFrame:
+def _variants(lines: DataFrame, minor_percent: int) -> DataFrame:
     """``(place, variant)``: the hashed deletion neighbourhood of each line, in time linear in its length.
 
     A variant's key is the XOR of one hash per word: of the word and its distance from the line's start
     if it stands before the deletion, and from the line's end if after. Moving the deletion by one word
     changes one term, so a running XOR gives all keys.
     """
-    split = lines.repartition("place").select("place", F.split("words", " ").alias("words"))
-    words = split.withColumn("count", F.size("words")).select("place", "count", F.posexplode("words"))
+    split = lines.repartition("place").selectExpr("place", "length(words) AS length", "split(words, ' ') AS words")
+    words = split.withColumn("count", F.size("words")).select("place", "count", "length", F.posexplode("words"))
     before, after = F.xxhash64("col", "pos"), F.xxhash64("col", F.col("pos") - F.col("count"))
     line = Window.partitionBy("place").orderBy("pos")
     first_gap = F.bit_xor(after).over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     moved = F.bit_xor(before.bitwiseXOR(after)).over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     summed = words.withColumns({"first_gap": first_gap, "next_gap": first_gap.bitwiseXOR(moved)})
-    keys = F.array("next_gap", F.col("next_gap").bitwiseXOR(before), F.when(F.col("pos") == 0, F.col("first_gap")))
+    minor = F.expr(f"100L * length(col) <= {minor_percent}L * (length - count + 1)")
+    deletion = F.when(minor, F.col("next_gap").bitwiseXOR(before))
+    keys = F.array("next_gap", deletion, F.when(F.col("pos") == 0, F.col("first_gap")))
     return summed.select("place", F.explode(keys).alias("variant")).dropna(subset="variant")
 
 
-def _near_repeats(lines: DataFrame) -> DataFrame:
-    """The ``place`` of each of these distinct lines that is one edit away from an earlier one."""
-    variants = stage(_variants(lines))
+def _near_repeats(lines: DataFrame, minor_percent: int) -> DataFrame:
+    """The ``place`` of each of these distinct lines that is one edit away from an earlier one, once or more."""
+    variants = stage(_variants(lines, minor_percent))
     shared = stage(variants.groupBy("variant").agg(F.count("*").alias("members")).where("members > 1"))
     met = stage(join_groups(variants, shared, "variant"))
     firsts = stage(met.groupBy("variant").agg(F.min("place").alias("earlier"), F.count("*").alias("members")))
     pairs = join_groups(met, firsts, "variant").where("place != earlier").select("place", "earlier").distinct()
     compared = join_skewed(pairs, lines.toDF("earlier", "earlier_words"), "earlier").join(lines, "place")
-    return compared.where(_one_edit_apart(F.col("words"), F.col("earlier_words"))).select("place").distinct()
+    return compared.where(_one_edit_apart(F.col("words"), F.col("earlier_words"))).select("place")
 
 
 def _one_edit_apart(line: Column, other: Column) -> Column:

@@ -8,17 +8,18 @@ lists and other languages. The references are learned from all documents that pa
 
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from coursegauge.llm.corpus import pack, stage, unpack, whole_text, with_fields
+from coursegauge.llm.corpus import pack, stage, unpack, whole_text
 from coursegauge.llm.words import Words, blocks, gram_hashes, in_blocks, mix
+from coursegauge.operators.balance import join_skewed
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -28,10 +29,13 @@ CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "emph
 _SPACE, _LETTER, _CAPITAL, _DIGIT, _PUNCTUATION, _EMPHASIS, _SYMBOL, _OTHER = range(len(CHARACTER_CLASSES))
 _NAMED_CLASSES = {" \t\n\x0b\x0c\r": _SPACE, "#*$%&|<>": _SYMBOL, "!?": _EMPHASIS}
 
-# A word is common if it has this share of its language's words. With the limit on languages, which
-# raises, that bounds what is collected and broadcast.
+# A word is common if it has this share of its language's words, and a language is major if it has this share
+# of the documents. So there are at most 200 and 1,000 of them, which bounds what is broadcast.
 COMMON_SHARE = 0.005
-MAX_LANGUAGES = 2000
+MAJOR_SHARE = 0.001
+
+# A language's character shares lean towards those of the whole corpus as if by this many further documents.
+POOLED_DOCUMENTS = 4
 
 _SHARE_STEPS = 1000
 # By chance alone, n draws diverge from their distribution over k bins by about 0.18 (k - 1) / n bits.
@@ -44,14 +48,6 @@ _RESULTS = ", ".join(
 )
 
 
-@dataclass(frozen=True)
-class Reference:
-    """A language's median document's shares of :data:`CHARACTER_CLASSES`, and the shares of its common words."""
-
-    characters: list[float]
-    words: dict[str, float]
-
-
 @dataclass(frozen=True)
 class Limits:
     """The largest distances that a long text may have, and the lengths below which they are not measured.
@@ -67,12 +63,12 @@ class Limits:
 
 def judge_quality(
     documents: DataFrame,
-    references: Mapping[str, Reference] | None = None,
+    references: DataFrame | None = None,
     limits: Limits = Limits(),
     language_col: str = "lang",
     text_col: str = "text",
 ) -> DataFrame:
-    """Every row with its counts, its two distances and its verdict; nothing is shuffled.
+    """Every row with its counts, its two distances and its verdict.
 
     * ``n_words``; ``word_chars``, their code points; ``n_symbols``, the characters of ``#*$%&|<>``;
     * ``n_dup_lines``: the lines with a word that equal an earlier line of the text;
@@ -81,21 +77,28 @@ def judge_quality(
     * ``character_distance`` and ``word_distance``, from 0 to 1, and null where they are not measured;
     * ``kept``: the base rules pass and no distance is above its limit.
 
-    ``references`` default to :func:`learn_references` of the documents. A text of null language is
-    compared with the reference nearest in words, the first by name on a tie. If a language has no
-    reference, the base rules alone decide. Repeated rows get equal results, and input columns named
-    like a result are replaced.
+    ``references`` default to :func:`learn_references` of the documents; if a given table lacks a language, the
+    base rules alone decide there. A text whose language is null or empty is compared with the major language
+    nearest in words, the first by name on a tie, or with the other such texts if there is none. Repeated rows
+    get equal results, and input columns named like a result are replaced. No text is shuffled unless the
+    references of the minor languages are too many to broadcast.
     """
     if references is None:
         references = learn_references(documents, language_col=language_col, text_col=text_col)
-    profiles = {language: _profile(references[language]) for language in sorted(references)}
-    shared = documents.sparkSession.sparkContext.broadcast(profiles)
+    major = {row["language"]: _profile(row) for row in references.where("major").orderBy("language").collect()}
+    named = {language: profile for language, profile in major.items() if language}
+    shared = documents.sparkSession.sparkContext.broadcast(named or major)
 
     @F.arrow_udf(_RESULTS)
-    def judge(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        return in_blocks(lambda *block: _judge(*block, shared.value, limits), texts, languages)
+    def judge(texts: pa.Array, languages: pa.Array, carried: pa.Array) -> pa.Array:
+        return in_blocks(lambda *block: _judge(*block, shared.value, limits), texts, languages, carried)
 
-    return with_fields(documents, judge(whole_text(text_col), F.col(language_col).cast("string")))
+    rows = pack(documents, language=_language(language_col))
+    minor = references.where("NOT major AND language != ''")
+    minor = minor.select("language", F.struct("characters", "words", "shares").alias("reference"))
+    results = judge(whole_text(F.col("row")[text_col]), "language", "reference")
+    judged = join_skewed(rows, minor, "language", "left").withColumn("results", results)
+    return unpack(judged, {name: F.col("results")[name] for name in judged.schema["results"].dataType.names})
 
 
 def drop_low_quality(documents: DataFrame, language_col: str = "lang", text_col: str = "text", **options) -> DataFrame:
@@ -104,44 +107,45 @@ def drop_low_quality(documents: DataFrame, language_col: str = "lang", text_col:
     return unpack(judge_quality(packed, **options).where("kept"))
 
 
-def learn_references(
-    documents: DataFrame, min_documents: int = 10, language_col: str = "lang", text_col: str = "text"
-) -> dict[str, Reference]:
-    """The reference of each language in which at least ``min_documents`` documents pass the base rules.
+def learn_references(documents: DataFrame, language_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """A stored table with a row for every language, however many, in which a document passes the base rules.
 
-    The counts are exact, yet the vocabulary is not shuffled. A common word has at least half its share
-    in blocks of text that hold half of that share between them, so a first pass over such blocks finds
-    every candidate, and a second counts the candidates everywhere.
+    ``characters`` has the median document's shares of :data:`CHARACTER_CLASSES`, drawn towards those of the
+    whole corpus. ``words`` are the common words in order, with their ``shares``. Null is the empty language.
+
+    The counts are exact, yet the vocabulary of a ``major`` language is not shuffled. A common word has at least
+    half its share in blocks of text that hold half of that share between them, so a first pass over such blocks
+    finds every candidate, and a second counts the candidates everywhere. Minor languages count all their words.
     """
-    texts = documents.select(F.col(language_col).cast("string"), whole_text(text_col)).toDF("language", "text").dropna()
+    texts = documents.select(_language(language_col), whole_text(text_col)).toDF("language", "text")
     tallies = stage(_tally(texts, _shares_and_frequent_words))
-    sums = [F.sum(F.when(F.col("key") == key, F.col("count"))).alias(key) for key in ("documents", "words")]
+    sums = [F.sum(F.when(F.col("key") == key, F.col("count"))).alias(key) for key in ("documents", "size")]
     sizes = tallies.where("kind = 'total'").groupBy("language").agg(*sums)
-    sizes = stage(sizes.where(F.col("documents") >= min_documents))
-    totals = {row["language"]: row["words"] for row in sizes.limit(MAX_LANGUAGES + 1).collect()}
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"{language_col} names more than {MAX_LANGUAGES} languages")
+    is_major = F.col("documents") >= MAJOR_SHARE * sizes.select(F.sum("documents")).scalar()
+    sizes = stage(sizes.withColumn("major", is_major))
 
-    tallies = tallies.join(sizes, "language")
     candidates = defaultdict(list)
-    for row in tallies.where(f"kind = 'word' AND count >= {COMMON_SHARE / 2} * words").collect():
-        candidates[row["language"]].append(row["key"])
+    likely = f"key = 'size' AND kind = 'total' OR kind = 'word' AND count >= {COMMON_SHARE / 2} * size"
+    for row in tallies.join(F.broadcast(sizes.where("major")), "language").where(likely).collect():
+        candidates[row["language"]] += [row["key"]] if row["kind"] == "word" else []
     shared = texts.sparkSession.sparkContext.broadcast(dict(candidates))
 
     def count_candidates(language: str, block: pa.Array) -> Iterator[tuple[str, str, int]]:
-        wanted = shared.value.get(language, [])
+        if (wanted := shared.value.get(language)) is None:
+            return _frequent_words(Words.bare(block), 0)
         counts = np.bincount(_bins(Words.bare(block).hashes(), _hashes(wanted)), minlength=len(wanted))
-        yield from (("word", word, count) for word, count in zip(wanted, counts.tolist(), strict=False))
-
-    common = defaultdict(dict)
-    for language, _, word, count in sorted(_tally(texts, count_candidates).collect()):
-        if count >= COMMON_SHARE * totals[language]:
-            common[language][word] = count / totals[language]
-    medians = {(language, kind): share for language, kind, share in _median_shares(tallies).collect()}
-    return {
-        language: Reference([medians[language, kind] for kind in CHARACTER_CLASSES], common[language])
-        for language in totals
-    }
+        return (("word", word, count) for word, count in zip(wanted, counts.tolist(), strict=False))
+
+    counted = join_skewed(_tally(texts, count_candidates), sizes, "language")
+    listed = F.sort_array(F.collect_list(F.struct("key", F.expr("count / size AS share")))).alias("common")
+    common = counted.where(F.col("count") >= COMMON_SHARE * F.col("size")).groupBy("language").agg(listed)
+    references = _with_character_shares(sizes, tallies).join(common, "language", "left")
+    words, shares = (F.coalesce(f"common.{field}", F.array()) for field in ("key", "share"))
+    return stage(references.select("language", "major", "characters", words.alias("words"), shares.alias("shares")))
+
+
+def _language(language_col: str) -> Column:
+    return whole_text(F.col(language_col).cast("string"))
 
 
 def _tally(texts: DataFrame, count: Callable[[str, pa.Array], Iterator[tuple[str, str, int]]]) -> DataFrame:
@@ -164,27 +168,43 @@ def _tally(texts: DataFrame, count: Callable[[str, pa.Array], Iterator[tuple[str
     return partial.groupBy("language", "kind", "key").agg(F.sum("count").alias("count"))
 
 
-def _shares_and_frequent_words(_language: str, texts: pa.Array) -> Iterator[tuple[str, str, int]]:
+def _frequent_words(words: Words, share: float) -> Iterator[tuple[str, str, int]]:
+    coded = pa.array(words.hashes()).dictionary_encode()
+    codes, instances = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    instances[codes], counts = np.arange(len(codes)), np.bincount(codes)
+    for frequent in np.flatnonzero(counts >= share * len(codes)):
+        yield "word", words.spelling(instances[frequent]), int(counts[frequent])
+
+
+def _shares_and_frequent_words(_: str, texts: pa.Array) -> Iterator[tuple[str, str, int]]:
     words = Words.bare(texts)
-    yield "total", "documents", len(texts)
-    yield "total", "words", len(words.starts)
-    hashes = words.hashes()
-    values, counts = np.unique(hashes, return_counts=True)
-    for frequent in np.flatnonzero(counts >= COMMON_SHARE / 2 * len(hashes)):
-        yield "word", words.spelling((hashes == values[frequent]).argmax()), int(counts[frequent])
+    if len(texts):
+        yield "total", "documents", len(texts)
+        yield "total", "size", len(words.starts)
+    yield from _frequent_words(words, COMMON_SHARE / 2)
     classes = _class_counts(texts)
     steps = np.rint(_SHARE_STEPS * classes / classes.sum(axis=1, keepdims=True)).astype(int)
     for kind, shares in zip(CHARACTER_CLASSES, steps.T, strict=True):
         yield from ((kind, str(step), documents) for step, documents in Counter(shares.tolist()).items())
 
 
-def _median_shares(tallies: DataFrame) -> DataFrame:
-    """``(language, kind, share)``. Unlike a mean, the median is not pulled along by a minority of junk."""
+def _with_character_shares(sizes: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add each language's ``characters``. Unlike a mean, the median is not pulled along by a minority of junk."""
     steps = tallies.where(F.col("kind").isin(*CHARACTER_CLASSES)).withColumn("step", F.col("key").try_cast("int"))
-    histogram = Window.partitionBy("language", "kind")
-    half_reached = 2 * F.sum("count").over(histogram.orderBy("step")) >= F.col("documents")
-    upper_half = steps.withColumn("reached", half_reached).where("reached")
-    return upper_half.groupBy("language", "kind").agg(F.min("step") / _SHARE_STEPS)
+
+    def medians(*group: str) -> DataFrame:
+        histogram = Window.partitionBy(*group, "kind")
+        half_reached = 2 * F.sum("count").over(histogram.orderBy("step")) >= F.sum("count").over(histogram)
+        counts = steps.groupBy(*group, "kind", "step").agg(F.sum("count").alias("count"))
+        lowest = [F.min(F.when(F.col("kind") == kind, F.col("step"))) / _SHARE_STEPS for kind in CHARACTER_CLASSES]
+        upper_half = counts.withColumn("reached", half_reached).where("reached")
+        return upper_half.groupBy(*group).agg(F.array(*lowest).alias("own"))
+
+    def blend(own: Column, pooled: Column) -> Column:
+        return (F.col("documents") * own + POOLED_DOCUMENTS * pooled) / (F.col("documents") + POOLED_DOCUMENTS)
+
+    characters = F.zip_with("own", F.lit(medians().first()["own"]).cast("array<double>"), blend)
+    return sizes.join(medians("language"), "language").withColumn("characters", characters)
 
 
 def _class_of(character: str) -> int:
@@ -236,10 +256,19 @@ def _hashes(words: list[str]) -> np.ndarray:
     return Words(pa.array(words, pa.string())).hashes()
 
 
-def _profile(reference: Reference) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _profile(reference: Row | dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A reference as arrays: class shares, word hashes, and word shares with a last bin for all other words."""
-    shares = list(reference.words.values())
-    return np.array(reference.characters), _hashes(list(reference.words)), np.array([*shares, max(1 - sum(shares), 0)])
+    shares = reference["shares"]
+    return np.array(reference["characters"]), _hashes(reference["words"]), np.array([*shares, max(1 - sum(shares), 0)])
+
+
+def _comparisons(languages: pa.Array, carried: pa.Array, major: dict) -> Iterator[tuple[np.ndarray, tuple]]:
+    """Each profile that a block needs, with the texts to compare with it. Minor languages carry their own."""
+    names = languages.to_numpy(zero_copy_only=False)
+    for language in major if "" in names else major.keys() & set(names):
+        yield (names == language) | (names == ""), major[language]
+    for language, place in {names[place]: place for place in np.flatnonzero(carried.is_valid())}.items():
+        yield names == language, _profile(carried[place].as_py())
 
 
 def _bins(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -261,14 +290,11 @@ def _too_far(distance: np.ndarray, limit: float, bins: np.ndarray | int, draws:
     return distance**2 > limit**2 + _CHANCE_ALLOWANCE * (bins - 1) / np.maximum(draws, 1)
 
 
-def _judge(texts: pa.Array, languages: pa.Array, profiles: dict, limits: Limits) -> pa.Array:
+def _judge(texts: pa.Array, languages: pa.Array, carried: pa.Array, major: dict, limits: Limits) -> pa.Array:
     words, bare, classes = Words(texts), Words.bare(texts), _class_counts(texts)
     hashes, owners, sizes = bare.hashes(), bare.owners(), classes.sum(axis=1)
     by_character, by_word, word_bins = np.full((3, len(texts)), np.nan)
-    named = profiles if languages.null_count else profiles.keys() & set(languages.to_pylist())
-    for language in named:
-        class_shares, common, word_shares = profiles[language]
-        chosen = pc.equal(languages, language).fill_null(True).to_numpy(zero_copy_only=False)
+    for chosen, (class_shares, common, word_shares) in _comparisons(languages, carried, major):
         own, width = chosen[owners], len(word_shares)
         cells = np.bincount(owners[own] * width + _bins(hashes[own], common), minlength=len(texts) * width)
         distance = jensen_shannon(cells.reshape(-1, width), word_shares)

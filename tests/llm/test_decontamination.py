@@ -18,11 +18,26 @@ from tests.llm.corpora import ODD_TEXTS, edit_distances, edited, frame, prose, t
 ITEMS = "item_id bigint, text string"
 
 
+def quote_of(item_id: int, item: list, distances: list[int]) -> dict:
+    least = min(distances)
+    return {"item_id": item_id, "edits": least, "end_word": distances.index(least), "item_words": len(item)}
+
+
+def last_row(item: list[int], text: np.ndarray) -> list[int]:
+    """What ``edit_distances`` gives for a match anywhere, a whole row at a time."""
+    places, row = np.arange(len(text) + 1), np.zeros(len(text) + 1, int)
+    for done, symbol in enumerate(item, 1):
+        row = np.append(done, np.minimum(row[:-1] + (text != symbol), row[1:] + 1))
+        row = np.minimum.accumulate(row - places) + places
+    return row.tolist()
+
+
 @settings(max_examples=300)
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90))
 def test_verification_equals_the_edit_distance_table(passage, text):
     distances = edit_distances(passage, text, anywhere=True)
-    assert closest_occurrence(passage, text) == (min(distances), distances.index(min(distances)))
+    expected = (min(distances), distances.index(min(distances)))
+    assert closest_occurrence(passage, text) == closest_occurrence(passage, text, rows=3) == expected
 
 
 def test_embedding_turns_a_shift_into_a_small_hamming_distance():
@@ -45,7 +60,7 @@ def test_edited_quotes_are_found_with_the_promised_recall_and_exact_distances(sp
         documents.append((doc_id, text))
         distances = edit_distances(words(items[item]), words(text), anywhere=True)
         if min(distances) <= budget:
-            expected[doc_id] = [{"item_id": item, "edits": min(distances), "end_word": distances.index(min(distances))}]
+            expected[doc_id] = [quote_of(item, words(items[item]), distances)]
     rows = spark_rows(find_quotes(frame(spark, documents), frame(spark, enumerate(items), ITEMS), block_bytes=4000))
     found = {row["doc_id"]: row["quotes"] for row in rows if row["contaminated"]}
     assert all(expected.get(doc_id) == quotes for doc_id, quotes in found.items())
@@ -53,6 +68,38 @@ def test_edited_quotes_are_found_with_the_promised_recall_and_exact_distances(sp
     assert 500 < 0.97 * len(expected) <= len(found)
 
 
+def test_items_of_every_length_equal_a_search_of_all_items_in_all_documents(spark):
+    generator = random.Random(4)
+    items = [words(prose(length, length)) for length in (1, 2, 3, 4, 5, 9, 30, 64, 65, 130, 500, 512, 513, 1100)]
+    documents = []
+    for item in items:
+        budget, whole = len(item) // 5, " ".join(item)
+        cut_short = [item[budget:], item[budget + 1 :], item[: len(item) - budget], item[: len(item) * 5 // 12]]
+        quotes = [edited(whole, edits, generator) for edits in (0, *[budget] * 5, budget + 1)]
+        quotes += map(" ".join, cut_short)
+        documents += [f"{prose(generator.random(), 7)} {quote} {prose(generator.random(), 9)}" for quote in quotes]
+    expected = []
+    for doc_id, text in enumerate(documents):
+        symbols = np.array(list(map(hash, words(text))))
+        quotes = (quote_of(number, item, last_row(list(map(hash, item)), symbols)) for number, item in enumerate(items))
+        expected += [(doc_id, *quote.values()) for quote in quotes if quote["edits"] <= quote["item_words"] // 5]
+
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    rows = spark_rows(find_quotes(frame(spark, enumerate(documents)), benchmark))
+    found = {(row["doc_id"], *quote.values()) for row in rows for quote in row["quotes"]}
+    assert {quote for quote in expected if quote[2] == 0} <= found <= set(expected)
+    assert len(found) >= 0.97 * len(expected) > 7 * len(items)
+
+
+def test_a_script_without_spaces_is_compared_by_characters_and_no_items_flag_nothing(spark):
+    problem = "小明有五个苹果，他吃了两个，还剩几个？"
+    documents = frame(spark, [(1, f"练习：{problem}答案是三个。"), (2, problem.replace("五", "六").replace("，", "")), (3, "小明")])
+    rows = spark_rows(find_quotes(documents, frame(spark, [(7, problem)], ITEMS)))
+    found = {row["doc_id"]: [tuple(quote.values()) for quote in row["quotes"]] for row in rows}
+    assert found == {1: [(7, 0, 18, 16)], 2: [(7, 1, 16, 16)], 3: []}
+    assert drop_contaminated(documents, frame(spark, [], ITEMS)).count() == 3
+
+
 def test_job_flags_exactly_the_documents_that_hold_an_item(spark, small):
     def bare(text: str) -> str:
         return f" {' '.join(words(re.sub(f'[{re.escape(string.punctuation)}]', ' ', text.lower())))} "
@@ -67,10 +114,11 @@ def test_job_flags_exactly_the_documents_that_hold_an_item(spark, small):
 def test_odd_rows_have_their_stated_results(spark, large_scale):
     item, long_item = prose("item", 30), prose("long item", 200)
     first_half, second_half = " ".join(words(item)[:15]), " ".join(words(item)[15:])
-    benchmark = frame(spark, [(1, item), (1, item), (None, long_item), (3, None), (4, ""), (5, "one")], ITEMS)
+    benchmark = frame(spark, [(1, item), (1, item), (None, long_item), (3, None), (4, ""), (5, "two")], ITEMS)
     clean = [*enumerate(ODD_TEXTS), (10, first_half), (11, second_half), (20, "same id as a quote"), (None, "nameless")]
     quoting = [(20, item), (20, item), (None, item.upper().replace(" ", "!! ")), (21, f"{prose(1, 200_000)} {item}")]
-    quoting += [(22, " ".join(words(long_item)[100:150]))]
+    quoting += [(22, " ".join(words(long_item)[20:180])), (23, "Two!")]
+    clean += [(24, " ".join(words(long_item)[100:150]))]
     rows = spark_rows(drop_contaminated(with_clashing(frame(spark, clean + quoting)), benchmark))
     assert untouched(rows)
     assert sorted(((row["doc_id"], row["text"]) for row in rows), key=str) == sorted(clean, key=str)

@@ -4,11 +4,13 @@ import math
 import random
 import re
 import string
+import unicodedata
 from collections import Counter
-from statistics import mean
+from statistics import mean, median_low
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coursegauge.llm import jobs
 from coursegauge.llm.quality import COMMON_SHARE, drop_low_quality, jensen_shannon, judge_quality, learn_references
@@ -39,6 +41,83 @@ def in_language(seed: object, common: str, count: int = 150) -> str:
     return " ".join(f"{generator.choice(common.split())} {word}" for word in words(prose(seed, count))) + "."
 
 
+def bare_words(text: str) -> list[str]:
+    return words(re.sub(f"[{re.escape(string.punctuation)}]", " ", text.lower()))
+
+
+def character_counts(text: str) -> list[int]:
+    def kind(character: str) -> str:
+        category = unicodedata.category(character)
+        named = [members for members in (" \t\n\x0b\x0c\r", "!?", "#*$%&|<>") if character in members]
+        return named[0][0] if named else "U" if category == "Lu" else category[0].replace("M", "L")
+
+    counts = Counter(map(kind, text))
+    known = [counts[name] for name in " LUNP!#"]
+    return [*known, len(text) - sum(known)]
+
+
+def plain_distance(counts: list[float], reference: list[float]) -> float:
+    pairs = [(one / sum(counts), other / sum(reference)) for one, other in zip(counts, reference, strict=True)]
+    terms = (share * math.log2(2 * share / sum(pair)) for pair in pairs for share in pair if share)
+    return math.sqrt(abs(sum(terms)) / 2)
+
+
+def plain_verdicts(documents: list[tuple]) -> dict[int, tuple]:
+    """The two distances and ``kept`` of the documents that pass the base rules, all of a named language."""
+    passed = [document for document in documents if not base_counts(document[1])["base_failed"]]
+    classes = {text: character_counts(text) for _, text, _ in passed}
+
+    def medians(texts: list[str]) -> np.ndarray:
+        return np.array([median_low(round(1000 * classes[t][kind] / len(t)) for t in texts) for kind in range(8)])
+
+    pooled, verdicts = medians([text for _, text, _ in passed]), {}
+    for language in {language for _, _, language in passed}:
+        own = {doc_id: text for doc_id, text, other in passed if other == language}
+        characters = (len(own) * medians(list(own.values())) + 4 * pooled).tolist()
+        counts = Counter(bare_words(" ".join(own.values())))
+        common = [word for word, count in counts.items() if count >= COMMON_SHARE * counts.total()]
+        for doc_id, text in own.items():
+            histograms = [[c[word] for word in common] + [c.total()] for c in (Counter(bare_words(text)), counts)]
+            seen, expected = ([*bins[:-1], 2 * bins[-1] - sum(bins)] for bins in histograms)
+            tests = [(classes[text], characters, 200, 0.19), (seen, expected, 50, 0.28)]
+            distances = [plain_distance(one, other) if sum(one) >= least else None for one, other, least, _ in tests]
+            allowed = [limit**2 + 0.4 * (len(one) - 1) / max(sum(one), 1) for one, _, _, limit in tests]
+            verdicts[doc_id] = (*distances, all((d or 0) ** 2 <= most for d, most in zip(distances, allowed)))
+    return verdicts
+
+
+def test_distances_and_verdicts_equal_a_plain_version_for_major_and_minor_languages(spark, tiny, either_scale):
+    documents = [(row["doc_id"], row["text"], row["lang"]) for row in table(tiny, "documents")]
+    documents += [(-1 - place, text, f"rare{place % 9}") for place, (_, text, _) in enumerate(documents[:30])]
+    rows = frame(spark, documents, SCHEMA)
+    references = learn_references(rows).withColumn("major", F.expr("language IN ('en', 'rare1')"))
+    found = {row["doc_id"]: row for row in spark_rows(judge_quality(rows, references))}
+    for doc_id, (by_character, by_word, kept) in plain_verdicts(documents).items():
+        row = found[doc_id]
+        assert [row["character_distance"], row["word_distance"]] == pytest.approx([by_character, by_word], abs=1e-6)
+        assert row["kept"] == kept
+
+
+def test_junk_is_rejected_in_languages_of_any_size_and_number(spark):
+    good = [(number, in_language(number, "a b", 30), f"tag{number}") for number in range(2100)]
+    sizes = (1, 2, 9, 10, 11)
+    good += [(None, in_language(number, "a b", 30), f"of{size}") for size in sizes for number in range(size - 1)]
+    junk = [(None, in_language(0, "a b", 30).replace(" ", "## "), f"of{size}") for size in sizes]
+    rows = spark_rows(judge_quality(frame(spark, good + junk, SCHEMA)))
+    assert len(rows) == len(good + junk) and all(row["kept"] == ("#" not in row["text"]) for row in rows)
+
+
+def test_a_text_without_language_takes_the_first_of_tied_references_or_its_own_kind(spark):
+    text = in_language(1, "a b")
+    capitals, letters = ([float(count) for count in character_counts(own)] for own in (text.upper(), text))
+    schema = "language string, major boolean, characters array<double>, words array<string>, shares array<double>"
+    tied = frame(spark, [("y", True, capitals, ["a"], [0.25]), ("x", True, letters, ["a"], [0.25])], schema)
+    (row,) = spark_rows(judge_quality(frame(spark, [(1, text, None)], SCHEMA), tied))
+    assert row["character_distance"] == pytest.approx(0, abs=1e-6)
+    unnamed = frame(spark, [(1, text, None), (2, in_language(2, "a b"), ""), (3, text.upper(), None)], SCHEMA)
+    assert sorted(row["doc_id"] for row in spark_rows(drop_low_quality(unnamed))) == [1, 2]
+
+
 def test_distance_is_that_of_the_definition():
     counts = np.array([[5, 5, 0], [0, 0, 3], [1, 0, 0]])
     halfway = math.sqrt((math.log2(1 / 0.75) + 0.5 * math.log2(0.5 / 0.75) + 0.5 * math.log2(0.5 / 0.25)) / 2)
@@ -56,15 +135,14 @@ def test_job_counts_exactly_and_agrees_with_the_labels(spark, small):
 
 
 def test_common_words_are_exact_whatever_the_partitioning(spark, tiny):
-    learned = learn_references(jobs.read_table(spark, tiny, "documents").repartition(13))
+    learned = spark_rows(learn_references(jobs.read_table(spark, tiny, "documents").repartition(13)))
     assert len(learned) == 4
-    for language, reference in learned.items():
-        texts = [row["text"] for row in table(tiny, "documents") if row["lang"] == language]
-        passed = " ".join(text for text in texts if not base_counts(text)["base_failed"])
-        counts = Counter(words(re.sub(f"[{re.escape(string.punctuation)}]", " ", passed.lower())))
+    for reference in learned:
+        texts = [row["text"] for row in table(tiny, "documents") if row["lang"] == reference["language"]]
+        counts = Counter(bare_words(" ".join(text for text in texts if not base_counts(text)["base_failed"])))
         total = counts.total()
         common = {word: count / total for word, count in counts.items() if count >= COMMON_SHARE * total}
-        assert reference.words == common
+        assert dict(zip(reference["words"], reference["shares"], strict=True)) == common
 
 
 def test_odd_rows_are_counted_like_any_other(spark):
@@ -73,7 +151,7 @@ def test_odd_rows_are_counted_like_any_other(spark):
     texts = [*ODD_TEXTS, at_the_limit, at_the_limit, "a\na \na\n \n \nb\r\nb\r", prose(3, 200_000), "x " * 9]
     texts += ["".join(generator.choices(["a ", "b ", "a\n", "é#", "\t"], k=90)) for _ in range(100)]
     documents = frame(spark, [(None, text, None, "stale") for text in texts], f"{SCHEMA}, kept string")
-    rows = spark_rows(judge_quality(with_clashing(documents)))
+    rows = spark_rows(judge_quality(with_clashing(documents), learn_references(documents).limit(0)))
     assert untouched(rows) and len(rows) == len(texts)
     for row in rows:
         assert base_counts(row["text"]).items() <= row.items()
