@@ -8,6 +8,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -44,27 +45,43 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, roles and words in class names or ids that mark what surrounds an article.
+# The tags and roles that declare an element to be no part of an article.
 _FURNITURE_TAGS = frozenset("aside button canvas dialog footer form header menu nav select svg template".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+
+# Words in class names and ids that suggest furniture, and words that add nothing to a name.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies copyright disclaimer foot footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
-# A name with one of these words describes a layout or a topic, as in "has-sidebar" and "tag-cookies".
-_DESCRIBING_WORDS = frozenset("and category has no tag with without".split())
+_FILLER_WORDS = frozenset(
+    "area bar block body bottom box buttons container inner item items left links list main outer page panel "
+    "posts reader right section site slot text thread top unit user wrap wrapper".split()
+)
+
+
+class Naming(IntEnum):
+    """How much of a name speaks of furniture: nothing, a part as in "related-work", or all as in "comment-list"."""
+
+    NEUTRAL, MIXED, FURNITURE = range(3)
 
 
 @dataclass(eq=False)
 class Path:
-    """All elements that are reached from the root by the same tags and class names."""
+    """All ``elements`` that are reached from the root by the same tags and class names.
+
+    ``furniture`` is the tag or role that declares them so, and ``worst_naming`` includes their ancestors' names.
+    """
 
     parent: "Path | None"
     tag: str
     furniture: str = ""
     in_article: bool = False
+    naming: Naming = Naming.NEUTRAL
+    worst_naming: Naming = Naming.NEUTRAL
+    elements: int = 0
     children: dict[tuple, "Path"] = field(default_factory=dict)
 
 
@@ -78,7 +95,7 @@ class Block:
 
 
 class Page(NamedTuple):
-    """A page's paths, parents first; its blocks in order; and the blocks of each element around an ``h1``."""
+    """A page's paths, parents first; its blocks in order; and the blocks of each element around a heading."""
 
     paths: list[Path]
     blocks: list[Block]
@@ -86,7 +103,7 @@ class Page(NamedTuple):
 
 
 def read_page(page: str) -> Page:
-    """Read a page, leaving out the text of scripts, styles and furniture."""
+    """Read a page, leaving out the text of scripts, styles and what is hidden or declared as furniture."""
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
@@ -101,30 +118,45 @@ def read_page(page: str) -> Page:
     return reader.finish()
 
 
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, tuple[str, ...], str]:
-    """An element's kind, the names that set it apart from its siblings, and what marks it as furniture, if anything."""
+def naming(name: str) -> Naming:
+    """What a class name, an id or a heading suggests."""
+    words = {word.lower() for word in _NAME_PART.findall(name)} - _FILLER_WORDS
+    if words.isdisjoint(_FURNITURE_WORDS):
+        return Naming.NEUTRAL
+    return Naming.FURNITURE if words <= _FURNITURE_WORDS else Naming.MIXED
+
+
+class _Step(NamedTuple):
+    """What sets an element apart from its siblings."""
+
+    kind: str
+    names: tuple[str, ...]
+    furniture: str
+    naming: Naming
+
+
+def _describe(tag: str, attributes: str, in_article: bool) -> _Step:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
-    split = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    words = tuple(word for parts in split if _DESCRIBING_WORDS.isdisjoint(parts) for word in parts)
+    classes, own_id = values.get("class", "").split(), "" if tag in HEADINGS else values.get("id", "")
     role = values.get("role", "").lower()
-    marks = _FURNITURE_WORDS.intersection(words) | (_FURNITURE_TAGS & {tag}) | (_FURNITURE_ROLES & {role})
+    marks = (_FURNITURE_TAGS & {tag}) | (_FURNITURE_ROLES & {role})
     if in_article:
         marks -= {"header"}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         marks |= {"hidden"}
-    return (role if role in ("main", "article") else tag), (values.get("class", ""), *words), min(marks, default="")
+    kind, names = role if role in ("main", "article") else tag, (*classes, *_NAME_PART.findall(own_id))
+    return _Step(kind, names, min(marks, default=""), max(map(naming, [own_id, *classes])))
 
 
 class _Reader:
     """The open elements, and the text gathered since the last break."""
 
     def __init__(self):
-        self.paths = [Path(None, "body")]
+        self.paths = [Path(None, "body", elements=1)]
         self.blocks: list[Block] = []
         self._stack = [("body", self.paths[0], 0)]
         self._headed: list[slice] = []
-        self._last_headline = -1
+        self._last_heading = -1
         self._open = Counter()
         self._pieces: list[str] = []
         self._home = self.paths[0]
@@ -134,14 +166,16 @@ class _Reader:
         path = self._stack[-1][1]
         if not path.furniture:
             text = html.unescape(raw)
+            if self._pieces and path is not self._home:
+                self.end_block()
             self._home = path
             self._pieces.append(text)
             self._linked += len(text.strip()) * self._in_link
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).replace("\ufeff", "").split()):
-            if self._home.tag == "h1":
-                self._last_headline = len(self.blocks)
+            if self._home.tag in HEADINGS:
+                self._last_heading = len(self.blocks)
             self.blocks.append(Block(self._home, text, min(self._linked, len(text))))
             # A link that is never closed must not swallow the rest of the page.
             self._in_link = False
@@ -159,9 +193,12 @@ class _Reader:
             self._pop()
         path = parent = self._stack[-1][1]
         if not parent.furniture or tag in ("main", "article"):
-            _, _, furniture = step = _describe(tag, attributes, parent.in_article)
-            if breaks or furniture:
+            step = _describe(tag, attributes, parent.in_article)
+            # Within source code, a span of the class "comment" is just highlighted.
+            named = step.naming == Naming.FURNITURE and not (self._open["pre"] or self._open["code"])
+            if breaks or step.furniture or named:
                 path = parent.children.get(step) or self._new_path(parent, step)
+                path.elements += 1
         self._stack.append((tag, path, len(self.blocks)))
         self._open[tag] += 1
 
@@ -181,19 +218,19 @@ class _Reader:
     def _ends(current: str, tag: str) -> bool:
         return current == "p" or (current in HEADINGS and tag in TEXT_ELEMENTS) or current in _CLOSES.get(tag, ())
 
-    def _new_path(self, parent: Path, step: tuple) -> Path:
-        kind, _, furniture = step
-        # Some sites wrap everything in a form, or in a container that is named after its sidebar.
-        released = kind == "main" or (kind == "article" and parent.furniture == "form")
-        inherited = "" if released else parent.furniture
-        path = Path(parent, kind, inherited or furniture, parent.in_article or kind == "article")
+    def _new_path(self, parent: Path, step: _Step) -> Path:
+        # Some sites wrap everything in a form.
+        released = step.kind == "main" or (step.kind == "article" and parent.furniture == "form")
+        furniture = ("" if released else parent.furniture) or step.furniture
+        in_article = parent.in_article or step.kind == "article"
+        path = Path(parent, step.kind, furniture, in_article, step.naming, max(step.naming, parent.worst_naming))
         parent.children[step] = path
         self.paths.append(path)
         return path
 
     def _pop(self) -> str:
         tag, _, first = self._stack.pop()
-        if first <= self._last_headline and slice(first, len(self.blocks)) not in self._headed[-1:]:
+        if first <= self._last_heading and slice(first, len(self.blocks)) not in self._headed[-1:]:
             self._headed.append(slice(first, len(self.blocks)))
         self._open[tag] -= 1
         self._in_link &= tag != "a"

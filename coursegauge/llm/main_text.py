@@ -4,6 +4,8 @@ An article's paragraphs share a path from the root, and that path carries far mo
 in all and per block, than the paths of menus and teasers. These four figures are fused into one score
 per path. Smoothing passes a score on to related paths, which keeps headings, lists and tables with the
 paragraphs they stand among. The paths that reach a share of the best score are the content.
+
+Class names and ids remove nothing. They only weigh a path's score, so an article stays whatever it is called.
 """
 
 from collections import defaultdict
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge.llm.corpus import pack, unpack, whole_text
-from coursegauge.llm.html_paths import HEADINGS, TEXT_ELEMENTS, Block, Path, read_page
+from coursegauge.llm.html_paths import HEADINGS, TEXT_ELEMENTS, Block, Naming, Page, Path, naming, read_page
 from coursegauge.llm.words import in_blocks
 
 # Sentence punctuation of the Latin, Arabic, Devanagari and East Asian scripts.
@@ -23,7 +25,10 @@ _PUNCTUATION = ".,;:!?،؟।。，、！？"
 _ACROSS_LAYOUT = 0.3
 _ACROSS_ARTICLE = 0.1
 
+_NAME_WEIGHTS = {Naming.NEUTRAL: 1, Naming.MIXED: 0.3, Naming.FURNITURE: 0.05}
+
 _MOSTLY_LINKS = 0.8
+_PARAGRAPH_CHARACTERS = 80
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, html_col: str = "html") -> DataFrame:
@@ -47,41 +52,83 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html_col: str =
     return unpack(extracted, {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")})
 
 
-def main_text(page: str, threshold: float = 0.5) -> str:
+def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    paths, blocks, headed = read_page(page)
-    scores = _path_scores(blocks)
-    if any(path.in_article and score for path, score in scores.items()):
-        scores = {path: score * (1 if path.in_article else _ACROSS_ARTICLE) for path, score in scores.items()}
-    elif sum(block.path.tag == "h1" for block in blocks) == 1:
-        blocks = _around_headline(blocks, headed, max(scores.values()), threshold)
-        scores = _path_scores(blocks)
+    page = read_page(html)
+    headline = _headline(page)
+    if headline is not None:
+        _disregard_names(page.paths, page.blocks[headline].path)
+    marked = any(path.in_article and path.worst_naming < Naming.FURNITURE for path in page.paths)
+    blocks = page.blocks if marked or headline is None else _around_headline(page, headline, threshold)
+    scores = _weighed_scores(blocks)
+    if marked:
+        outside = {Naming.NEUTRAL: _ACROSS_ARTICLE, Naming.MIXED: _ACROSS_ARTICLE, Naming.FURNITURE: 0}
+        scores = {path: score * (path.in_article or outside[path.worst_naming]) for path, score in scores.items()}
     bar = threshold * max(scores.values(), default=0)
-    smoothed = _smoothed(paths, scores)
+    smoothed = _smoothed(page.paths, scores)
     # The title often stands one container above the paragraphs.
-    content = {path for path in scores if bar and smoothed[path] >= bar * (0.5 if path.tag == "h1" else 1)}
+    titles = {block.path for place, block in enumerate(page.blocks) if place == headline or block.path.tag == "h1"}
+    content = {path for path in scores if bar and smoothed[path] >= bar * (0.5 if path in titles else 1)}
     return " ".join(block.text for block in blocks if block.path in content)
 
 
-def _path_scores(blocks: list[Block]) -> dict[Path, float]:
+def path_scores(blocks: list[Block]) -> dict[Path, float]:
+    """The fused score of each path with text, unless that is a list of links."""
     on_path = defaultdict(list)
     for block in blocks:
         on_path[block.path].append(block)
     return {path: _fused_score(own) for path, own in on_path.items() if not _is_link_list(path, own)}
 
 
-def _around_headline(blocks: list[Block], headed: list[slice], best: float, threshold: float) -> list[Block]:
+def _weighed_scores(blocks: list[Block]) -> dict[Path, float]:
+    return {path: score * _NAME_WEIGHTS[path.worst_naming] for path, score in path_scores(blocks).items()}
+
+
+def _headline(page: Page) -> int | None:
+    """The place of the one heading that outranks all others, if there is one.
+
+    Headings such as "3 comments" do not compete, and those within named furniture come last.
+    """
+    ranks = {
+        place: (block.path.worst_naming == Naming.FURNITURE, block.path.tag)
+        for place, block in enumerate(page.blocks)
+        if block.path.tag in HEADINGS and naming(block.text) < Naming.FURNITURE
+    }
+    highest = min(ranks.values(), default=None)
+    first, *others = [place for place, rank in ranks.items() if rank == highest] or [None]
+    return None if others else first
+
+
+def _disregard_names(paths: list[Path], headline: Path | None) -> None:
+    """What holds the headline is no furniture, even if it is called a widget or a sidebar's wrapper."""
+    while headline is not None:
+        headline.naming, headline = Naming.NEUTRAL, headline.parent
+    for path in paths[1:]:
+        path.worst_naming = max(path.naming, path.parent.worst_naming)
+
+
+def _around_headline(page: Page, headline: int, threshold: float) -> list[Block]:
     """The blocks of the smallest element that holds the headline and a body of text, or else all blocks.
 
-    That tells an article from comments which have the same path, or as much text. A single paragraph is
-    a body only if it outweighs the rest of the page, since it may be a summary under the headline.
+    That tells an article from comments which have the same path, or more text. Several blocks are a body if they
+    score near the page's best, or are real paragraphs and more than stand together in its rival. A single
+    paragraph is a body only if it outweighs the rest of the page, since it may be a summary under the headline.
     """
-    for part in headed:
-        scores = _path_scores(blocks[part])
-        body = max(scores, key=scores.get)
-        several = sum(block.path is body for block in blocks[part]) > 1
-        rest = max(_path_scores(blocks[: part.start] + blocks[part.stop :]).values(), default=0)
-        if body.tag != "h1" and scores[body] >= (threshold * best if several else rest / threshold):
+    blocks, best = page.blocks, max(_weighed_scores(page.blocks).values())
+    for part in (part for part in page.headed if part.start <= headline < part.stop):
+        others = blocks[: part.start] + blocks[part.stop :]
+        inner, outer = _weighed_scores(blocks[part]), _weighed_scores(others)
+        if not outer:
+            break
+        body, rival = max(inner, key=inner.get), max(outer, key=outer.get)
+        lengths = [len(block.text) for block in blocks[part] if block.path is body]
+        rival_run = sum(block.path is rival for block in others) / (rival.parent or rival).elements
+        if len(lengths) == 1:
+            wins = inner[body] >= outer[rival] / threshold
+        else:
+            prose = sum(lengths) >= _PARAGRAPH_CHARACTERS * len(lengths)
+            wins = inner[body] >= threshold * best or (prose and len(lengths) > rival_run)
+        if wins and body.tag not in HEADINGS:
             return blocks[part]
     return blocks
 
@@ -103,18 +150,21 @@ def _smoothed(paths: list[Path], scores: dict[Path, float]) -> dict[Path, float]
     """For each path the highest score of any path, weakened by the edges that lie between the two.
 
     A score rises from text to the container that holds it, and from there reaches all that the container
-    holds. It weakens where it leaves a container, or enters one of the page's top-level regions.
+    holds. It weakens where it leaves a container, or enters one of the page's top-level regions or something
+    that is named as furniture.
     """
     smoothed = {path: scores.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
         smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * _permeability(path))
     for path in paths[1:]:
-        top_level = path.parent.parent is None
-        smoothed[path] = max(smoothed[path], smoothed[path.parent] * (_permeability(path) if top_level else 1))
+        walled = path.parent.parent is None or path.naming == Naming.FURNITURE
+        smoothed[path] = max(smoothed[path], smoothed[path.parent] * (_permeability(path) if walled else 1))
     return smoothed
 
 
 def _permeability(path: Path) -> float:
+    if path.naming == Naming.FURNITURE:
+        return _NAME_WEIGHTS[path.naming]
     if path.tag in TEXT_ELEMENTS or path.parent.in_article:
         return 1
     if path.tag == "article":

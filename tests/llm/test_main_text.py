@@ -1,14 +1,18 @@
 """Article extraction on made-up pages of several layouts, and on the given pages."""
 
 import html
+import random
 import re
+from collections import defaultdict
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coursegauge.llm import jobs
-from coursegauge.llm.main_text import extract_main_text, main_text
+from coursegauge.llm.html_paths import read_page
+from coursegauge.llm.main_text import extract_main_text, main_text, path_scores
 from tests.comparison import spark_rows
 from tests.llm.corpora import frame, table, untouched, with_clashing
 
@@ -36,6 +40,14 @@ LAYOUTS = {
     f'<div class="advert">{CHATTER}</div><p hidden>Secret.</p><p>{SECOND}<button>Like</button>{MENU}'
     f'<section id="comments"><article><p>{CHATTER}</article></section><footer>Filed under news.</footer></article>',
     "longer text beside the article": f"<article>{STORY}</article><div><p>{CHATTER}</p></div>",
+    "article open to comments": f'<article class="post comments-open">{STORY}</article><div>Made with care</div>',
+    "article on social policy": f'<article class="topic-social-policy">{STORY}</article><div class="ad">{CHATTER}',
+    "wrapper named after its sidebar": f'<div class="content-sidebar-wrap"><article>{STORY}</article>'
+    f'<div class="sidebar">{CHATTER}</div></div>',
+    "article in a widget": f'<div class="widget">{STORY}</div><div class="comment-list">{CHATTER}</div><p>Imprint',
+    "second-level title": f"<div>{STORY.replace('h1', 'h2')}</div><div><h2>1 comment</h2><p>{CHATTER * 5}</div>",
+    "site name above the title": f'<div id="header"><h1>Site</h1></div><div class="a">{STORY.replace("h1", "h2")}</div>'
+    f'<div class="b">{f"<div><p>{CHATTER}</div>" * 9}</div>',
     "upper case and cut off": f"<NAV>{MENU}</NAV><ARTICLE><H1>Flood<P>{FIRST}<P>{SECOND}<a href='/mo",
 }
 
@@ -46,6 +58,49 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"{head}<body><!-- <p>old, old.</p> -->{LAYOUTS[layout]}") == f"Flood {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize("name", ["ad", "comments", "sidebar", "cookie-notice", "related"])
+def test_no_name_alone_removes_text(name):
+    assert main_text(f'<div class="{name}"><p>{FIRST}<p>{SECOND}</div>') == f"{FIRST} {SECOND}"
+    assert main_text(f'<article id="{name}">{STORY}</article><p>Made with care.') == f"Flood {FIRST} {SECOND}"
+
+
+def test_sections_and_code_stay_whatever_they_are_called_and_an_empty_article_gives_no_advert():
+    page = (
+        f'<article>{STORY}<section id="related-work"><p>Earlier.</section><div id="side-effects">Mud.</div>'
+        '<pre>x=1<span class="hljs-comment">#one</span><span class="token comment">#two</span></pre></article>'
+    )
+    assert main_text(page) == f"Flood {FIRST} {SECOND} Earlier. Mud. x=1#one#two"
+    chapter = f"<div><h2>Part</h2><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(chapter * 2) == " ".join([f"Part {FIRST} {SECOND}"] * 2)
+    assert main_text(f'<div class="ad">{CHATTER}</div><article></article>') == ""
+
+
+def test_path_scores_equal_those_of_a_parsed_tree():
+    generator = random.Random(5)
+
+    def element(depth: int) -> str:
+        if not depth or generator.random() < 0.3:
+            pieces = generator.choices(["one, ", "two. ", "<b>three</b> ", '<a href="/">link</a> '], k=5)
+            return f"<p>{''.join(pieces)}</p>"
+        tag, inner = generator.choice(["div", "section"]), "".join(element(depth - 1) for _ in range(3))
+        return f'<{tag} class="{generator.choice("xy")}">{inner}</{tag}>'
+
+    def leaves(node: ElementTree.Element, above: tuple = ()):
+        path = (*above, (node.tag, node.get("class")))
+        yield from [(path, node)] if node.tag == "p" else (leaf for child in node for leaf in leaves(child, path))
+
+    for page in (element(4) for _ in range(40)):
+        on_path, expected = defaultdict(list), []
+        for path, node in leaves(ElementTree.fromstring(page)):
+            on_path[path].append(node)
+        for nodes in on_path.values():
+            text = "".join("".join(node.itertext()).strip() for node in nodes)
+            length, marks = len(text) - 4 * text.count("link"), len(re.findall("[.,]", text))
+            fused = (length**2 / len(nodes) * (1 + marks) * (1 + marks / len(nodes))) ** 0.25
+            expected += [fused] * (length >= 0.2 * len(text))
+        assert list(path_scores(read_page(page).blocks).values()) == pytest.approx(expected)
+
+
 def test_short_blocks_stay_with_the_paragraphs_and_are_decoded():
     page = (
         f"<div><p>{FIRST}</p><h2>Q&amp;A</h2><ul><li>one<li>t<b>w</b>o</ul><table><tr><td>1<td>&#x32;</table>"
