@@ -4,6 +4,11 @@ Explicit rules come first, and also name the seeds. Trust spreads from allowed h
 (TrustRank; Gyongyi et al., 2004). Distrust spreads from blocked hosts against the links, to those who
 point at them (Anti-TrustRank; Krishnan and Raj, 2006). Both are personalised PageRanks on the graph of
 hosts, and are computed together by joins and aggregates.
+
+A seed's distrust is shared among all who link to it, so no fixed threshold on it could catch a large link
+farm. The threshold is on a host's exposure instead: the same reversed flow, but divided by each linking host's
+own number of links. That is the part of the host's own PageRank that ends on blocked seeds (Andersen et al.,
+2007), and it does not depend on who else links to them.
 """
 
 import re
@@ -15,10 +20,11 @@ from pyspark.sql import functions as F
 
 from coursegauge.functions.expressions import matches
 from coursegauge.llm.corpus import join_groups, pack, stage, unpack
-from coursegauge.operators.balance import hot_among, join_in_lanes
+from coursegauge.operators.balance import hot_keys, join_in_lanes
 from coursegauge.operators.keyed import stack
 
 ALLOW, BLOCK = "allow", "block"
+SCORES = ("trust", "distrust", "exposure")
 
 # Words that make a host a blocked seed if one of them is a whole part of its name.
 BLOCKED_WORDS = ("adult", "bets", "betting", "casino", "pills", "porn", "spam", "warez", "xxx")
@@ -34,21 +40,22 @@ def judge_urls(
     pages: DataFrame,
     rules: Mapping[str, str],
     blocked_words: Sequence[str] = BLOCKED_WORDS,
-    min_distrust: float = 0.01,
+    min_exposure: float = 0.01,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Every row with ``host``, ``path``, ``rule``, ``verdict``, and its host's ``trust`` and ``distrust``.
+    """Every row with ``host``, ``path``, ``rule``, ``verdict``, and its host's three :data:`SCORES`.
 
     ``rules`` maps a host and the start of a path, such as ``example.com/en/``, to ``allow`` or
     ``block``. A rule fits that host and its subdomains. The longest fitting rule gives the verdict, and
-    of equally long ones that with the longer host. Without one, a page is blocked if its host's distrust
-    reaches ``min_distrust`` and exceeds its trust; a tie allows it.
+    of equally long ones that with the longer host. Without one, a page is blocked if its host's exposure
+    reaches ``min_exposure`` and its distrust exceeds its trust; a tie allows it.
 
     A host is a trusted or a blocked seed if the rules allow or block most of its rows, and a blocked seed
-    if its name has one of the ``blocked_words``. A null url, or one without ``://``, has an empty host and
-    path, takes no part in the graph and is allowed. Null html has no links. Repeated rows get equal
-    results and add no edges. Input columns named like a result are replaced.
+    if its name has one of the ``blocked_words``; one that is only linked to is judged by its home page. A null
+    url, or one without ``://``, has an empty host and path, takes no part in the graph and is allowed. Null
+    html has no links. Repeated rows get equal results and add no edges. Input columns named like a result
+    are replaced.
     """
     if not set(rules.values()) <= {ALLOW, BLOCK}:
         raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}")
@@ -56,15 +63,18 @@ def judge_urls(
     rows = pack(pages, host=host, path=path, html=F.col(html_col))
     rows = rows.select("*", _longest_rule(F.col("host"), F.col("path"), rules).alias("ruled"))
     named = rows.where(F.col("host") != "")
-    scores = stage(propagate(host_links(named), _seeds(named, blocked_words)))
+    links = stage(host_links(named))
+    linked, visited = links.select(F.col("target").alias("host")).distinct(), named.select("host").distinct()
+    unvisited = linked.join(visited, "host", "left_anti")
+    home_pages = unvisited.withColumn("ruled", _longest_rule(F.col("host"), F.lit("/"), rules))
+    scores = stage(propagate(links, _seeds(named.select("host", "ruled").union(home_pages), blocked_words)))
 
     sizes = stage(rows.groupBy("host").agg(F.count("*").alias("members")).join(scores, "host", "left"))
-    scored = join_groups(rows.drop("html"), sizes.fillna(0, ["trust", "distrust"]), "host")
-    trust, distrust = F.round("trust", 9), F.round("distrust", 9)
-    inferred = F.when((distrust >= min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
+    scored = join_groups(rows.drop("html"), sizes.fillna(0, SCORES), "host")
+    suspect = (F.round("exposure", 9) >= min_exposure) & (F.col("distrust") > F.col("trust") * (1 + 1e-9))
     results = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("ruled.rule")}
-    results |= {"verdict": F.coalesce("ruled.verdict", inferred), "trust": trust, "distrust": distrust}
-    return unpack(scored, results)
+    results["verdict"] = F.coalesce("ruled.verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
+    return unpack(scored, results | {name: F.round(name, 9) for name in SCORES})
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -80,28 +90,32 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, hops: int = 20) -> DataFrame:
-    """``(host, trust, distrust)`` of the hosts that the ``(host, verdict)`` seeds reach within ``hops`` links.
+    """The :data:`SCORES` of each ``host`` that the ``(host, verdict)`` seeds reach within ``hops`` links.
 
     Each seed starts with a mass of 1, so scores do not shrink as the graph grows. At every hop a host keeps
     ``1 - damping`` of what reaches it and shares the rest among its neighbours. That is the power series
-    of personalised PageRank, cut off where ``damping ** hops`` of the mass is still under way.
+    of personalised PageRank, cut off where ``damping ** hops`` of the mass is still under way. ``links`` is read
+    several times.
     """
-    steps = stage(
-        links.selectExpr(f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) AS (verdict, host, next)")
-    )
-    keys = ["verdict", "host"]
-    degrees = stage(steps.groupBy(*keys).agg(F.count("*").alias("degree")))
-    hubs = hot_among(degrees, keys, "degree")
-    waves = [stage(seeds.select(*keys).distinct().withColumn("mass", F.lit(1.0)))]
+    shared = links
+    for end in ("source", "target"):
+        degrees = stage(links.groupBy(end).agg(F.count("*").alias("members")))
+        shared = join_groups(shared, degrees.withColumn(f"of_{end}", 1 / F.col("members")), end)
+    flows = """'trust', source, target, of_source,
+               'distrust', target, source, of_target,
+               'exposure', target, source, of_source"""
+    steps, keys = stage(shared.selectExpr(f"stack(3, {flows}) AS (score, host, next, share)")), ["score", "host"]
+    hubs = hot_keys(steps, keys)
+    started = F.when(F.col("verdict") == ALLOW, F.lit(["trust"])).otherwise(F.lit(["distrust", "exposure"]))
+    waves = [stage(seeds.select(F.explode(started).alias("score"), "host").distinct().withColumn("mass", F.lit(1.0)))]
     while len(waves) <= hops and not waves[-1].isEmpty():
-        shares = waves[-1].join(degrees, keys).select(*keys, (damping * F.col("mass") / F.col("degree")).alias("mass"))
-        passed_on = join_in_lanes(steps, shares, keys, hubs).groupBy("verdict", F.col("next").alias("host"))
-        waves.append(stage(passed_on.agg(F.sum("mass").alias("mass"))))
+        passed_on = join_in_lanes(steps, waves[-1], keys, hubs).groupBy("score", F.col("next").alias("host"))
+        waves.append(stage(passed_on.agg((damping * F.sum(F.col("mass") * F.col("share"))).alias("mass"))))
 
-    def kept(verdict: str) -> Column:
-        return (1 - damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0))
+    def kept(score: str) -> Column:
+        return ((1 - damping) * F.sum(F.when(F.col("score") == score, F.col("mass")).otherwise(0))).alias(score)
 
-    return stack(*waves).groupBy("host").agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
+    return stack(*waves).groupBy("host").agg(*map(kept, SCORES))
 
 
 def _ascii_lower(text: Column) -> Column:

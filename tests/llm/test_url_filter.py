@@ -11,6 +11,15 @@ from tests.comparison import spark_rows
 from tests.llm.corpora import frame, untouched, with_clashing, without_python
 
 
+def linking(*hosts: str) -> str:
+    return "".join(f'<A class="x" HREF="https://{host}/page">link</A>' for host in hosts)
+
+
+def verdicts(spark, links: dict[str, list[str]], rules: dict[str, str]) -> dict[str, str]:
+    pages = frame(spark, [(f"http://{host}/", linking(*own)) for host, own in links.items()], "url string, html string")
+    return {row["host"]: row["verdict"] for row in spark_rows(judge_urls(pages, rules))}
+
+
 def test_job_applies_the_longest_rule_and_needs_no_python(spark, tmp_path):
     cases = {
         "https://Blog.EXAMPLE.com/en/1?x#y": ("blog.example.com", "/en/1", "example.com/en/", "block"),
@@ -51,9 +60,6 @@ def test_scores_equal_the_power_series_with_a_hub_in_the_graph(spark, large_scal
 
 
 def test_distrust_reaches_those_who_link_to_blocked_hosts_unless_they_are_trusted_more(spark):
-    def linking(*hosts: str) -> str:
-        return "".join(f'<A class="x" HREF="https://{host}/page">link</A>' for host in hosts)
-
     cases = [
         ("good.org", linking("reporter.org"), "allow"),
         ("bad.org", linking("victim.org"), "block"),
@@ -71,3 +77,38 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts_unless_they_are_truste
     assert untouched(rows) and len(rows) == len(cases)
     assert [row["verdict"] for row in rows] == [row["expected"] for row in rows]
     assert {row["distrust"] for row in rows if row["host"] == "feeder.org"} == {round(0.15 * 0.85**2 / 2, 9)}
+
+
+def test_link_farms_of_any_size_are_blocked_but_not_a_host_with_one_bad_link_or_a_tie(spark):
+    farms = {f"{number}.farm{size}.org": [f"{size}.bad.org"] for size in (10, 10_000) for number in range(size)}
+    others = {
+        "good.org": ["reporter.org", "library.org"],
+        "reporter.org": ["10.bad.org"],
+        "directory.org": ["10.bad.org", *(f"site{number}.org" for number in range(50))],
+        "also.good.org": ["tied.org"],
+        "tied.org": ["1.bad.org"],
+    }
+    found = verdicts(spark, farms | others, {"good.org/": "allow", "bad.org/": "block"})
+    assert found == dict.fromkeys(farms, "block") | dict.fromkeys(others, "allow")
+
+
+def test_verdicts_of_a_random_web_equal_matrix_arithmetic(spark):
+    generator, size = np.random.default_rng(6), 80
+    layers, hosts = np.arange(size) // 20, np.array([f"h{number}.org" for number in range(size)])
+    edges = (generator.random((size, size)) < 0.07) & (layers[:, None] < layers)
+    trusted, blocked = np.arange(size) < 6, np.arange(size) >= 77
+    forward, backward = (0.85 * own / np.maximum(own.sum(axis=1, keepdims=True), 1) for own in (edges, edges.T))
+    flows = ((trusted, forward), (blocked, backward), (blocked, forward.T))
+    trust, distrust, exposure = (0.15 * start @ np.linalg.inv(np.eye(size) - step) for start, step in flows)
+    expected = np.where(~trusted & (blocked | (exposure >= 0.01) & (distrust > trust + 1e-12)), "block", "allow")
+    assert 10 < (expected == "block").sum() < (distrust > 0).sum()
+
+    rules = {f"{host}/": "allow" for host in hosts[trusted]} | {f"{host}/": "block" for host in hosts[blocked]}
+    links = {str(host): hosts[own].tolist() for host, own in zip(hosts, edges, strict=True)}
+    assert verdicts(spark, links, rules) == dict(zip(links, expected.tolist(), strict=True))
+
+
+def test_of_equally_long_rules_the_one_with_the_longer_host_wins(spark):
+    pages = frame(spark, [("http://ab.org/en/", None)], "url string, html string")
+    (row,) = spark_rows(judge_urls(pages, {"org/en/": "allow", "ab.org/": "block"}))
+    assert (row["rule"], row["verdict"]) == ("ab.org/", "block")
