@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge.llm.corpus import WORD, identity, join_groups, pack, stage, unpack
+from coursegauge.operators.balance import split_by_filter
 from coursegauge.operators.ordering import with_rank
 
 
@@ -23,16 +24,14 @@ class Recipe:
     corpus's words by weight. No target exceeds ``max_repeats`` times its source's size; the excess is
     shared out again among the others.
 
-    A small source can miss its target widely by chance. So ``draws`` seeds, counted up from ``seed``, are
-    tried, and each source uses the one that comes closest. With ``draws=1`` the coins are independent,
-    and a document's coin does not change as the corpus grows.
+    Every document has a coin of its own, which does not change as the corpus grows. A source meets its target
+    on average; its relative miss shrinks with the square root of its number of documents.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     scale: float = 1.0
     max_repeats: int = 3
     seed: int = 0
-    draws: int = 32
 
 
 def plan_mix(
@@ -41,11 +40,11 @@ def plan_mix(
     """For each row: its id, ``size`` in words, ``source_size``, ``target``, ``taken``, ``copies`` and ``rate``.
 
     ``taken`` is ``copies`` times ``size``. Null is a source like any other, and a null text has size 0.
-    A source without words or weight has rate 0. Repeated rows each count and get the same number of
-    copies. The result depends on neither the order nor the partitioning of the rows, nor on other columns.
+    A source without words or weight has rate 0. Repeated rows each count, and each has its own
+    coin. The result depends on neither the order nor the partitioning of the rows, nor on other columns.
     """
     sizes = _sizes(documents, source_col, id_col, text_col)
-    planned = join_groups(sizes, _rates(sizes, recipe), "source").withColumn("copies", _copies(F.col("seed")))
+    planned = _with_copies(sizes, sizes, recipe)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select(F.col("document.id").alias(id_col), "size", "source_size", "target", taken, "copies", "rate")
 
@@ -54,10 +53,10 @@ def mix_sources(
     documents: DataFrame, recipe: Recipe, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Each row as often as :func:`plan_mix` says, numbered from 0 in ``copy``, which replaces such a column."""
-    rates = _rates(_sizes(documents, source_col, id_col, text_col), recipe)
     rows = pack(documents, document=identity(id_col, text_col), source=_source_key(source_col))
-    repeats = F.posexplode(F.array_repeat(F.lit(True), _copies(F.col("seed")).cast("int")))
-    return unpack(join_groups(rows, rates, "source").select("row", repeats), {"copy": F.col("pos")})
+    planned = _with_copies(rows, _sizes(documents, source_col, id_col, text_col), recipe)
+    repeats = F.posexplode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return unpack(planned.select("row", repeats), {"copy": F.col("pos")})
 
 
 def _source_key(source_col: str) -> Column:
@@ -71,24 +70,33 @@ def _sizes(documents: DataFrame, source_col: str, id_col: str, text_col: str) ->
     return stage(keyed.toDF("document", "source", "size"))
 
 
-def _copies(seed: Column) -> Column:
-    coin = F.shiftrightunsigned(F.xxhash64(seed.cast("bigint"), "document"), 11) / 2.0**53
-    return F.floor("rate") + (coin < F.col("rate") - F.floor("rate")).cast("bigint")
+def _with_copies(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    coin = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed).cast("bigint"), "document", "twin"), 11) / 2.0**53
+    copies = F.floor("rate") + (coin < F.col("rate") - F.floor("rate")).cast("bigint")
+    return join_groups(_with_twins(rows, sizes), _rates(sizes, recipe), "source").withColumn("copies", copies)
+
+
+def _with_twins(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Number the rows of each document from 1 in ``twin``. Hardly any rows but the repeated ones are shuffled."""
+    first = F.lit(1).cast("bigint")
+    repeated = stage(sizes.groupBy("document").count().where("count > 1"))
+    if repeated.isEmpty():
+        return rows.withColumn("twin", first)
+    suspects, others = split_by_filter(rows, repeated, "document")
+    content = F.xxhash64(F.struct(*rows.columns).cast("string"))
+    told_apart = stage(suspects.withColumn("order", F.struct(content, F.monotonically_increasing_id())))
+    numbered = with_rank(told_apart, ["order"], ["document"], "twin").drop("order")
+    return others.withColumn("twin", first).unionByName(numbered)
 
 
 def _rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """``(source, members, source_size, target, rate, seed)``; there may be any number of sources."""
+    """``(source, members, source_size, target, rate)``; there may be any number of sources."""
     totals = sizes.groupBy("source").agg(F.count("*").alias("members"), F.sum("size").alias("source_size"))
     sources = stage(_with_weights(totals, recipe.weights))
     most = F.col("source_size") * float(recipe.max_repeats)
     target = F.least(most, F.col("weight") * _words_per_weight(sources, most, recipe.scale))
-    rated = sources.withColumn("target", target).withColumn("rate", F.zeroifnull(F.try_divide(target, "source_size")))
-
-    seeds = [F.lit(recipe.seed + draw) for draw in range(recipe.draws)]
-    misses = [F.struct(F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target")), seed) for seed in seeds]
-    closest = F.array_min(F.array(*misses)).cast("struct<miss: double, seed: bigint>")["seed"]
-    chosen = join_groups(sizes, rated, "source").groupBy("source", "target").agg(closest.alias("seed"))
-    return stage(rated.join(chosen.drop("target"), "source").drop("weight"))
+    rate = F.zeroifnull(F.try_divide(target, "source_size"))
+    return stage(sources.withColumns({"target": target, "rate": rate}).drop("weight"))
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

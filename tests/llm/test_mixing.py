@@ -1,7 +1,8 @@
-"""Mixing against targets that are worked out by hand."""
+"""Mixing against targets that are worked out by hand or by a plain version, and against the laws of a fair coin."""
 
 import math
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
@@ -13,6 +14,17 @@ from tests.llm.corpora import frame, table, untouched, with_clashing, words
 SCHEMA = "doc_id bigint, text string, source string"
 
 
+def plain_targets(sizes: dict[str, int]) -> dict[str, float]:
+    weights, targets = dict(zip(sorted(sizes), cycle((5, 2, 1)), strict=False)), {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        if not (full := [source for source in weights if level * weights[source] > 3 * sizes[source]]):
+            return targets | {source: level * weight for source, weight in weights.items()}
+        for source in full:
+            targets[source] = 3 * sizes[source]
+            del weights[source]
+
+
 def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark, large_scale):
     # In code point order the sources weigh 5, 2, 1, 5 and 2, and share 100,000 words. "Z" is full at once and
     # the wordless "é" always; "a" only with their excess. That leaves 100,000 - 300 - 27,000 for 1 + 2 parts.
@@ -37,15 +49,18 @@ def test_job_comes_near_every_target_and_does_not_depend_on_partitioning(spark,
         assert row["copies"] in (math.floor(row["rate"]), math.ceil(row["rate"]))
         assert row["taken"] == row["copies"] * row["size"] <= 3 * row["size"]
         per_source[documents[row["doc_id"]]["source"]].append(row)
-    for rows in per_source.values():
-        assert sum(row["taken"] for row in rows) == pytest.approx(rows[0]["target"], rel=0.08)
-    assert sum(rows[0]["target"] - rows[0]["source_size"] for rows in per_source.values()) == pytest.approx(0, abs=1e-3)
+    targets = plain_targets({source: sum(row["size"] for row in rows) for source, rows in per_source.items()})
+    for source, rows in per_source.items():
+        fraction = rows[0]["rate"] % 1
+        deviation = math.sqrt(fraction * (1 - fraction) * sum(row["size"] ** 2 for row in rows))
+        assert rows[0]["target"] == pytest.approx(targets[source])
+        assert sum(row["taken"] for row in rows) == pytest.approx(targets[source], abs=3 * deviation)
     assert tuples(plan_mix(jobs.read_table(spark, small, "documents").repartition(3), jobs.RECIPE)) == tuples(planned)
 
 
 def test_mix_repeats_rows_as_planned_and_the_coin_is_fair(spark):
     rows = [(number, "word", "abc"[number % 3]) for number in range(6000)] + [(0, "word", "a"), (None, None, None)]
-    documents, recipe = with_clashing(frame(spark, rows, SCHEMA)), Recipe({"a": 9, "b": 1}, draws=1)
+    documents, recipe = with_clashing(frame(spark, rows, SCHEMA)), Recipe({"a": 9, "b": 1})
     mixed = spark_rows(mix_sources(documents, recipe))
     assert untouched(mixed)
     planned = Counter()
@@ -54,3 +69,16 @@ def test_mix_repeats_rows_as_planned_and_the_coin_is_fair(spark):
     assert Counter(row["doc_id"] for row in mixed) == planned
     copies = Counter((row["source"], row["copy"]) for row in mixed)
     assert copies == pytest.approx({("a", 0): 2001, ("a", 1): 2001, ("a", 2): 1400, ("b", 0): 600}, abs=70)
+
+
+def test_tiny_sources_and_equal_rows_get_their_extra_copy_at_the_stated_rate(spark, either_scale):
+    alone = [(number, "word", f"source {number}") for number in range(1000)]
+    for rows in (alone, [(None, "word", "one")] * 1000):
+        planned = spark_rows(plan_mix(frame(spark, rows, SCHEMA), Recipe((1,), scale=1.375)))
+        assert Counter(row["copies"] for row in planned) == pytest.approx({1: 625, 2: 375}, abs=45)
+
+
+def test_large_sources_come_close_to_their_targets(spark):
+    documents = spark.range(60_000).selectExpr("id AS doc_id", "repeat('w ', int(id % 50)) AS text", "id % 3 AS source")
+    totals = tuples(plan_mix(documents, jobs.RECIPE).groupBy("target").sum("taken"))
+    assert len(totals) == 3 and all(taken == pytest.approx(target, rel=0.03) for target, taken in totals)
