@@ -45,7 +45,11 @@ class Similarity:
         counts = np.maximum(words.counts - gap, words.counts > 0)
         return [distinct(shingles[first : first + count]) for first, count in zip(firsts, counts, strict=True)]
 
-    def reached(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """The :meth:`shingle_sets` as lists of signed numbers."""
+        return pa.array([shingles.view(np.int64) for shingles in self.shingle_sets(texts)], pa.list_(pa.int64()))
+
+    def reached[Counts](self, shared: Counts, sizes: Counts) -> Counts:
         """Whether sets whose sizes add up to ``sizes`` are similar enough, in whole numbers so that ties count."""
         threshold = Fraction(self.threshold).limit_denominator(1_000_000)
         return threshold.denominator * shared >= threshold.numerator * (sizes - shared)

@@ -8,6 +8,8 @@ No bucket is capped and none is expanded into its pairs:
 3. The nodes around a hub that still lie in different components are compared in tiles of bounded size,
    by sketch first. Only the nodes that resemble another component get their texts, and a tile returns
    only the links that join components.
+4. Where more than a tile of such nodes crowds around a hub, as pages made from one template do, they are
+   first regrouped by their rarest shingles. That filter is exact (Xiao et al., 2008).
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegauge import settings
@@ -29,6 +31,9 @@ from coursegauge.operators.graphs import connected_components
 TILE_SHINGLES = 1 << 20
 _SHINGLES_PER_NODE = 1 << 10
 
+# The party of the nodes that need not meet each other, whatever their components.
+_ONLOOKERS = -1
+
 _TILE = ["hub", "low_tile", "high_tile"]
 
 
@@ -59,15 +64,36 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    originals: DataFrame | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`near_duplicate_groups` keeps; of rows equal in id and text, any one."""
-    grouped = _with_earliest(documents, similarity, TILE_SHINGLES, id_col, text_col)
-    copies = stage(grouped.where("document != earliest").select("document"))
-    rows = pack(documents, document=identity(id_col, text_col)).dropDuplicates(["document"])
+    """The rows, unchanged, that :func:`near_duplicate_groups` keeps; of rows equal in id and text, any one.
+
+    If lines were cut from the texts, near copies have lost just what they shared. ``originals`` then gives the
+    documents as they were, and a row also goes if its original is a near copy of an earlier row or of that row's
+    original. An original has the row's id, a different text, and all the row's lines; others are ignored.
+    """
+    key = identity(id_col, text_col)
+    versions = documents.select(key.alias("owner"), F.col(text_col).alias("text"))
+    if originals is not None:
+        versions = versions.union(stage(_originals(versions, originals.select(id_col, text_col).toDF("id", "text"))))
+    grouped = _with_earliest(versions, similarity, TILE_SHINGLES, "owner", "text")
+    copies = stage(grouped.where("document.id != earliest.id").select(F.col("document.id").alias("document")))
+    rows = pack(documents, document=key).dropDuplicates(["document"])
     return unpack(rows.join(copies, "document", "left_anti"))
 
 
+def _originals(versions: DataFrame, originals: DataFrame) -> DataFrame:
+    """``(owner, text)`` of the originals that the versions were cut from. Only hashes of the versions are shuffled."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    cut = versions.select("owner", F.col("owner.id").alias("id"), lines.alias("lines")).distinct()
+    fitting = (F.xxhash64("text") != F.col("owner.digest")) & (F.size(F.array_except("lines", lines)) == 0)
+    return join_skewed(originals, stage(cut), "id").where(fitting).select("owner", "text")
+
+
 def _with_earliest(
     documents: DataFrame, similarity: Similarity, tile_shingles: int, id_col: str, text_col: str
 ) -> DataFrame:
@@ -108,8 +134,14 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_shin
     spokes = candidates.withColumn("hub", F.explode("hubs")).where("hub != node").drop("hubs")
     hot = hot_keys(spokes, ["hub"])
     stars = connected_components(_hub_links(spokes, candidates, hot, similarity))
-    members = stage(_with_roots(spokes.drop("text"), stars))
-    rest = _tile_links(_tiles(members, hot, tile_shingles), candidates.select("node", "text"), similarity)
+    members = stage(_with_roots(spokes.drop("text"), stars)).withColumn("party", F.col("root"))
+    own_texts, grids = candidates.select("node", "text"), _grids(members, tile_shingles)
+    tiles = _tiles(members, grids.where("other_tiles = 1"), hot)
+    if not (crowds := grids.where("other_tiles > 1")).isEmpty():
+        crowded = join_in_lanes(members, crowds, ["hub"], hot, "left_semi").drop("hub", "party")
+        regrouped = _by_rare_shingles(stage(crowded.distinct()), own_texts, similarity)
+        tiles = tiles.union(_tiles(regrouped, _grids(regrouped, tile_shingles), hot_keys(regrouped, ["hub"])))
+    rest = _tile_links(tiles, own_texts, similarity)
     return connected_components(stars.select("root", "node").toDF("low", "high").union(rest.distinct()))
 
 
@@ -131,20 +163,58 @@ def _hub_links(spokes: DataFrame, candidates: DataFrame, hot: DataFrame | None,
     return with_texts.where(similar("text", "hub_text")).select("hub", "node").toDF("low", "high")
 
 
-def _tiles(members: DataFrame, hot: DataFrame | None, tile_shingles: int) -> DataFrame:
-    """Copy the nodes around each hub into pairs of tiles, so that any two of different components meet.
+def _by_rare_shingles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes around new, negative hubs, such that any two similar ones meet in different parties.
 
-    The largest component has tiles of its own, which need not meet each other.
+    With each set ordered from rare to common, two similar sets share a shingle that is among the first few of
+    the larger and the first fewer of the smaller. So only shingles that some node has that early form a group,
+    in which the nodes that have them later are onlookers. Groups with the same lowest such node are merged.
     """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(batch: pa.Array) -> pa.Array:
+        return in_blocks(similarity.shingle_lists, batch)
+
+    own = texts.join(nodes.drop("odd"), "node")
+    held = stage(own.withColumn("shingle", F.explode(shingles("text"))).drop("text"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("members"), F.expr("min(root) < max(root) AS linking"))
+    linking = stage(counts.where("linking").selectExpr("shingle", "members", "members AS frequency"))
+
+    # Shingles of a single component count as the rarest, so what is left of a set is counted from its common end.
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    placed = join_groups(held, linking, "shingle").withColumn("left", F.row_number().over(from_the_end).cast("bigint"))
+    left, size = F.col("left"), F.col("n_shingles")
+    early = placed.where(similarity.reached(left, size + left)).withColumn("leads", similarity.reached(left, 2 * size))
+    early = stage(early.select("node", "root", "shingle", "leads"))
+    groups = early.groupBy("shingle").agg(
+        F.expr("-1 - min(node) FILTER (WHERE leads) AS hub"),
+        F.count("*").alias("members"),
+        F.expr("min(root) < max(root) AS linking"),
+    )
+    joined = join_groups(early, stage(groups.where("linking AND hub IS NOT NULL")), "shingle")
+    members = joined.groupBy("hub", "node").agg(F.bool_or("leads").alias("leads")).join(nodes, "node")
+    return stage(members.withColumn("party", F.when(F.col("leads"), F.col("root")).otherwise(_ONLOOKERS)))
+
+
+def _grids(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """For the hubs with several parties: the ``largest``, and the tiles that it and all the others fill."""
     weight = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_NODE))).alias("weight")
-    components = members.groupBy("hub", "root").agg(weight)
-    grids = components.groupBy("hub").agg(
-        F.max_by("root", F.struct("weight", "root")).alias("largest"),
+    parties = members.groupBy("hub", "party").agg(weight)
+    grids = parties.groupBy("hub").agg(
+        F.max_by("party", F.struct("weight", "party")).alias("largest"),
         F.ceil(F.max("weight") / tile_shingles).alias("largest_tiles"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("other_tiles"),
     )
-    placed = join_in_lanes(members, stage(grids.where("other_tiles > 0")), ["hub"], hot)
-    in_largest, others, lot = F.col("root") == F.col("largest"), F.col("other_tiles"), F.xxhash64("node")
+    return stage(grids.where("other_tiles > 0"))
+
+
+def _tiles(members: DataFrame, grids: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Copy the nodes around each hub of the grids into pairs of tiles, so that any two of different parties meet.
+
+    The largest party has tiles of its own, which need not meet each other.
+    """
+    placed = join_in_lanes(members, grids, ["hub"], hot)
+    in_largest, others, lot = F.col("party") == F.col("largest"), F.col("other_tiles"), F.xxhash64("node")
     tile = F.when(in_largest, others + F.pmod(lot, "largest_tiles")).otherwise(F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(in_largest, others).otherwise(others + F.col("largest_tiles")) - 1)
     paired = placed.withColumn("tile", tile).withColumn("partner", F.explode(partners))

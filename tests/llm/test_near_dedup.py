@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coursegauge.llm import jobs
+from coursegauge.llm import jobs, near_dedup
 from coursegauge.llm.minhash import BITS, SAMPLES, Similarity
 from coursegauge.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import spark_rows, tuples
@@ -63,6 +63,31 @@ def test_crowded_buckets_chains_and_ties_equal_all_pairs(spark, large_scale):
     assert tuples(found) == expected
 
 
+def test_pages_of_one_template_cost_work_in_proportion_and_equal_all_pairs(spark, monkeypatch):
+    tile_rows, compare = [], near_dedup._tile_links
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_tile_links", counting)
+    template = prose("template", 170)
+    for count in (250, 500):
+        texts = [f"{template} {prose(number, 30)}" for number in range(count)]
+        texts += [f"{text} more" for text in texts[5::10]] + [f"{template} {prose(7, 3)}", f"{template} {prose(8, 1)}"]
+        found = near_duplicate_groups(frame(spark, enumerate(texts)), Similarity(3, 0.85), tile_shingles=20_000)
+        assert tuples(found) == brute_force(dict(enumerate(texts)), 3, 85)
+    assert 0 < tile_rows[1] <= 2.3 * tile_rows[0]
+
+
+def test_originals_reveal_the_near_copies_that_lost_their_shared_lines(spark):
+    shared, other = prose("shared", 200), prose("other", 200)
+    originals = [(1, shared), (2, f"{shared}\nsecond"), (3, f"{other}\nthird"), (4, f"fourth\n{other}"), (5, shared)]
+    cut = [(1, shared), (2, "second"), (3, "third"), (4, "fourth"), (5, "not cut from it"), (6, None), (7, "third")]
+    kept = drop_near_duplicates(frame(spark, cut), originals=frame(spark, [*originals, originals[1], (6, None)]))
+    assert [doc_id for doc_id, _ in tuples(kept)] == [1, 3, 5, 6]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, short = prose("long", 100_000), prose("short", 40)
     staying = [(1, long), (3, short), (4, None), (5, None), (6, ""), (7, "same id"), (7, "other text"), (None, "alone")]
