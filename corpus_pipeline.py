@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the documents that the one before kept, and the input folder for any side tables. All but
-the last return the columns they were given. Run it as ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
+the last return the columns they were given, whatever those are called. Every stage reads texts of any length
+whole, and turns an empty table into an empty one. Run it as ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
 import argparse
@@ -17,37 +18,58 @@ from coursegauge.llm.line_dedup import drop_repeated_lines
 from coursegauge.llm.minhash import Similarity
 from coursegauge.llm.mixing import mix_sources
 from coursegauge.llm.near_dedup import drop_near_duplicates
-from coursegauge.llm.quality import drop_low_quality
+from coursegauge.llm.quality import MIN_WORDS, drop_low_quality
 from coursegauge.sources.storage import stage_in_turn
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which includes null and empty texts."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go, very long ones are judged whole, and repeated rows stay or go together. A text just
+    at a limit stays. An empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated lines and update ``n_chars``. A document that this leaves without a word goes."""
+    """Cut out repeated lines and update ``n_chars``. A document that this leaves under 20 words goes.
+
+    Texts that lose no line stay, null and empty ones too, and very long ones are read whole. Repeated rows do not
+    repeat each other, and a tie of ids is broken by a hash of the text. An empty table stays empty.
+    """
     shortened = drop_repeated_lines(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    remaining = shortened.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD))
+    long_enough = F.col("text").rlike(rf"\A(?:\s*+(?>{WORD})){{{MIN_WORDS}}}")
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         results["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return unpack(remaining, results)
+    return unpack(shortened.where((F.col("n_dropped_lines") == 0) | long_enough), results)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents whose 5-word shingles are at least 0.8 similar, keep the earliest, once."""
-    return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
+    """Of each group of documents whose 5-word shingles are at least 0.8 similar, keep the earliest.
+
+    A document that has lost lines is also compared as the folder has it, so that no remnant of a near copy stays.
+    Null and empty texts match nothing and stay, and very long ones are compared whole. Of repeated rows one
+    stays, and a tie of ids is broken by a hash of the text. An empty table stays empty.
+    """
+    return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8), read_table(spark, sf_dir, "documents"))
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark."""
+    """Drop the documents that quote an item of the folder's benchmark.
+
+    Null and empty texts stay, very long ones are searched whole, and repeated rows stay or go together. A quote
+    with exactly the allowed edits counts. An empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source's documents to its weight; ``copy`` numbers a document's repeats."""
+    """Repeat or thin out each source's documents to its weight; ``copy`` numbers a document's repeats.
+
+    Null is a source like any other. Null and empty texts weigh nothing and very long ones all their words, but
+    all are taken at their source's rate, repeated rows each by its own coin. An empty table stays empty.
+    """
     return mix_sources(docs, RECIPE)
 
 
