@@ -17,7 +17,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from coursegauge.llm.corpus import join_groups, stage, whole_text
 from coursegauge.llm.words import SPACE, blocks, utf8
@@ -53,7 +52,7 @@ def count_tokens(
 
     @F.arrow_udf("bigint")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = SentencePieceProcessor(model_proto=shared_model.value)
+        tokenizer = _tokenizer(shared_model.value)
         for pre_tokens in batches:
             # The model adds the first space back, except to the empty rest of a lone space, which is one piece.
             encoded = tokenizer.encode(pc.utf8_slice_codeunits(pre_tokens, 1).to_pylist(), num_threads=1)
@@ -71,11 +70,18 @@ def count_tokens(
     return counted.join(rare_tokens, "row", "left").select(F.col("id").alias(id_col), "n_bytes", total)
 
 
+def _tokenizer(model: bytes):
+    """The model's tokenizer. Its package is optional, so it is imported only when tokens are counted."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model)
+
+
 def _read_model(path: str) -> bytes:
     if Path(path).stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer")
     model = Path(path).read_bytes()
-    tokenizer = SentencePieceProcessor(model_proto=model)
+    tokenizer = _tokenizer(model)
     probe = " A  ﬁ\té\n "
     as_written = tokenizer.normalize(probe) == f" {probe}".replace(" ", _WORD_MARK)
     vocabulary = tokenizer.id_to_piece(list(range(tokenizer.get_piece_size())))
