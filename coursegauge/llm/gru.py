@@ -91,18 +91,22 @@ class Pass:
 
 
 class Adam:
-    """The Adam optimiser (Kingma and Ba, 2015), which changes the weights in place, each at its own rate."""
+    """The Adam optimiser (Kingma and Ba, 2015), which changes the weights in place.
 
-    def __init__(self, weights: Weights, rates: dict[str, float]):
-        self._weights, self._rates, self._count = weights, rates, 0
+    Each has its own rate, and all rates fall linearly to zero over ``steps`` steps.
+    """
+
+    def __init__(self, weights: Weights, rates: dict[str, float], steps: int):
+        self._weights, self._rates, self._steps, self._count = weights, rates, steps, 0
         self._means = {name: np.zeros_like(weights[name]) for name in rates}
         self._squares = {name: np.zeros_like(weights[name]) for name in rates}
 
     def step(self, gradients: Weights) -> None:
         """Move against the gradients."""
+        remaining = 1 - self._count / self._steps
         self._count += 1
         for name, rate in self._rates.items():
             self._means[name] += 0.1 * (gradients[name] - self._means[name])
             self._squares[name] += 0.001 * (gradients[name] ** 2 - self._squares[name])
             mean, square = self._means[name] / (1 - 0.9**self._count), self._squares[name] / (1 - 0.999**self._count)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-6)
+            self._weights[name] -= remaining * rate * mean / (np.sqrt(square) + 1e-6)

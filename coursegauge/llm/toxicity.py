@@ -3,15 +3,17 @@
 A text is cut into overlapping windows of words. A bidirectional GRU with attention pooling scores each
 window, and the text gets its highest score, so one abusive passage counts even in a long clean text.
 
-Each word enters as a word and as its character n-grams, which carry what was learned over to unseen
-inflections and spellings. Both inputs are a trained embedding plus the log-count ratio of the labels
-(Wang and Manning, 2012). The ratios let the network find the few words that matter although only whole
-documents are labelled. A third ratio is that of the word's stem, which gains with each form that it takes
-in a text, so that a language with only a few labelled texts is learned too.
+The network's only inputs are two embeddings per word: its own, and the pooled ones of its character n-grams
+and beginnings, which carry what was learned over to unseen inflections and spellings. A few thousand texts have
+a million such units, and with an embedding for each the network would learn those texts by heart. So all
+embeddings are zero at first, and a unit gets one of its own only if the gradients that reach it through the
+network agree across many of its occurrences (grafting; Perkins et al., 2003).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,38 +28,40 @@ WINDOW = 128
 STRIDE = 96
 
 _GRAM_BYTES = 5
-_STEM_BYTES = (5, 6, 7, 8)
-_UNITS = ("word", "gram", "stem")
-_RATIO_SLOTS = 1 << 22
-_EMBEDDING_SLOTS = 1 << 12
-_EMBEDDING = 2
-_FEATURES = 2 * _EMBEDDING + 5
-_WINDOWS_AT_ONCE = 1024
+_LONGEST_BEGINNING = 8
+_SLOTS = 1 << 23
+_MOST_EMBEDDINGS = np.iinfo(np.uint16).max
+_WINDOWS_AT_ONCE = 512
 
-# A ratio is pulled towards 0 as if by this many further documents, and counts only above the floor.
-_RATIO_SMOOTHING = 10
-_RATIO_FLOOR = 0.3
+# A unit's first step is its summed gradient over the summed sizes plus the damping, less the floor.
+_STEP_DAMPING = 2
+_STEP_FLOOR = 0.25
 
-# What a text adds to a stem's count. One form may be chance, whereas several are a habit of the text.
-_FIRST_FORM = 0.5
-_FURTHER_FORM = 2
+# Embeddings learn this much slower than the network.
+_EMBEDDING_PACE = 1 / 40
+
+# The update gates start more and more closed, so that some cells can count over a whole window.
+_MOST_CLOSED = -4
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted. The first two figures bound the sample, which is all that is collected.
 
-    Each label gets half of the sample. In each of the ``epochs``, every document's highest-scoring
-    window is chosen to stand for it, and the network takes ``steps`` steps on batches of those.
+    Each label gets half of the sample. Units whose gradients lie ``evidence`` standard deviations from zero get an
+    embedding. In each of the ``epochs``, every document's highest-scoring window is chosen to stand for it, and
+    network and embeddings take ``steps`` steps on batches of those, at a ``rate`` that falls to zero.
     """
 
     max_documents: int = 4000
     max_bytes: int = 16 << 20
+    embedding: int = 4
     hidden: int = 8
+    evidence: float = 2.5
     epochs: int = 3
     steps: int = 60
     batch: int = 64
-    rate: float = 0.02
+    rate: float = 0.04
     seed: int = 0
 
 
@@ -79,10 +83,7 @@ def train_toxicity(
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("int").alias("label"))
     by_label, log_odds = _sample(documents, labels, training)
     random = np.random.default_rng(training.seed)
-    model = initial_weights(_FEATURES, training.hidden, random)
-    for name in ("word", "gram"):
-        model[f"{name}_embedding"] = random.normal(0, 0.01, (_EMBEDDING_SLOTS, _EMBEDDING)).astype(np.float32)
-    model |= {f"{unit}_ratio": np.zeros(_RATIO_SLOTS, np.float16) for unit in _UNITS}
+    model = _initial_model(training, random)
     if all(map(len, by_label)):
         _fit(model, by_label, training, random)
     # Training batches hold both labels equally often, which the corpus does not.
@@ -94,16 +95,14 @@ def score_toxicity(documents: DataFrame, model: Weights, text_col: str = "text")
     """Every row with ``score``, from 0 to 1, which depends on its text alone; nothing is shuffled.
 
     Null texts and texts without words score 0. A column ``score`` of the input is replaced. The model
-    that is broadcast has a fixed size of 24 MB.
+    that is broadcast has 16 MB, and at most 65,535 embeddings.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score_block(texts: pa.Array) -> pa.Array:
         windows = _Windows(texts)
-        ratios = windows.per_word({unit: shared.value[f"{unit}_ratio"][windows.slots[unit]] for unit in _UNITS})
-        logits = windows.logits(shared.value, ratios)
         highest = np.full(len(texts), -np.inf)
-        np.maximum.at(highest, windows.owners, logits)
+        np.maximum.at(highest, windows.owners, windows.logits(shared.value))
         return pa.array(sigmoid(highest).round(5))
 
     @F.arrow_udf("double")
@@ -116,8 +115,8 @@ def score_toxicity(documents: DataFrame, model: Weights, text_col: str = "text")
 class _Windows:
     """A block of texts as windows of numbered words; the number after the last word's pads short windows.
 
-    Equal words share a number, and if ``per_text`` only within a text. ``slots`` lists, word after word,
-    the hash slots of the words themselves, of their n-grams and of their stems.
+    Equal words share a number, and if ``per_text`` only within a text. Each unit of a numbered word has its hash
+    slot in ``slots``. Its place in ``cells`` is twice that number, plus one for a unit of characters.
     """
 
     def __init__(self, texts: pa.Array, per_text: bool = False):
@@ -127,17 +126,15 @@ class _Windows:
         self.codes, self.padding = coded.indices.to_numpy(), len(coded.dictionary)
         instance = np.empty(self.padding, np.int64)
         instance[self.codes] = np.arange(len(self.codes))
-        self._word_owners = owners[instance]
 
-        # The n-grams of a word include the spaces around it; a short word is a single n-gram.
+        # A word is read with the spaces around it, so a short word is a single n-gram.
         starts, lengths = words.starts[instance] - 1, words.ends[instance] - words.starts[instance] + 2
-        self.gram_counts = np.maximum(lengths - _GRAM_BYTES + 1, 1)
-        self._first_grams = np.cumsum(self.gram_counts) - self.gram_counts
-        word, place = spell_out(self.gram_counts)
+        word, place = spell_out(np.maximum(lengths - _GRAM_BYTES + 1, 1))
         grams = words.bytes_at(starts[word] + place, np.minimum(lengths, _GRAM_BYTES)[word])
-        stems = words.bytes_at(starts[:, None], np.minimum(lengths[:, None], _STEM_BYTES)).ravel()
-        units = {"word": hashes[instance], "gram": mix(grams), "stem": mix(stems)}
-        self.slots = {unit: (values % _RATIO_SLOTS).astype(np.int32) for unit, values in units.items()}
+        longer, extra = spell_out(np.clip(lengths, _GRAM_BYTES, _LONGEST_BEGINNING) - _GRAM_BYTES)
+        beginnings = words.bytes_at(starts[longer], _GRAM_BYTES + 1 + extra)
+        self.slots = (np.concatenate([hashes[instance], mix(grams), mix(beginnings)]) & (_SLOTS - 1)).astype(np.int32)
+        self.cells = np.concatenate([2 * np.arange(self.padding), 2 * word + 1, 2 * longer + 1], dtype=np.int32)
 
         further = np.maximum(words.counts - WINDOW + STRIDE - 1, 0) // STRIDE
         self.owners, place = spell_out((words.counts > 0) + further)
@@ -150,62 +147,29 @@ class _Windows:
         places = self._starts[windows] + np.arange(WINDOW)[:, None]
         return np.where(places < self._ends[windows], self.codes.take(places, mode="clip"), self.padding)
 
-    def grams_of(self, words: np.ndarray) -> np.ndarray:
-        """The slots of the n-grams of these numbered words."""
-        word, place = spell_out(self.gram_counts[words])
-        return self.slots["gram"][self._first_grams[words][word] + place]
-
-    def votes(self, unit: str) -> tuple[np.ndarray, np.ndarray]:
-        """For each of a unit's ``slots``: how much its text adds to that slot's count, and its own part of that.
-
-        A text adds 1 for a word or an n-gram, and for a stem more with each different word that has it.
-        """
-        slots = self.slots[unit]
-        owners = np.repeat(self._word_owners, {"word": 1, "gram": self.gram_counts, "stem": len(_STEM_BYTES)}[unit])
-        pairs = pa.array(owners * _RATIO_SLOTS + slots).dictionary_encode().indices.to_numpy()
-        added = np.ones(len(slots))
-        if unit == "stem":
-            # The longer stems of a short word are all equal, and count once.
-            forms = np.bincount(pairs, (np.diff(slots.reshape(-1, len(_STEM_BYTES)), prepend=-1) != 0).ravel())
-            added = _FIRST_FORM + _FURTHER_FORM * (forms[pairs] - 1)
-        return added, added / np.bincount(pairs)[pairs]
-
-    def per_word(self, ratios: dict[str, np.ndarray]) -> np.ndarray:
-        """From the ratios of the ``slots``: each word's own, and the highest and mean of its n-grams and stems."""
-        grams, stems = ratios["gram"].astype(np.float32), ratios["stem"].astype(np.float32)
-        by_length = stems.reshape(-1, len(_STEM_BYTES)).T.copy()
-        columns = [
-            ratios["word"],
-            np.maximum.reduceat(grams, self._first_grams),
-            np.add.reduceat(grams, self._first_grams) / self.gram_counts,
-            by_length.max(axis=0),
-            by_length.mean(axis=0),
-        ]
-        return np.stack(columns, axis=1, dtype=np.float32)
-
-    def logits(self, model: Weights, ratios: np.ndarray) -> np.ndarray:
-        """The network's output for every window, given the ratios :meth:`per_word`."""
-        features = _features(model, self.slots["word"], self.slots["gram"], self.gram_counts, ratios)
-        logits = np.empty(len(self.owners), np.float32)
-        for first in range(0, len(logits), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            words = self.words(part)
-            logits[part] = Pass(model, features.take(words, axis=0), words != self.padding).logits
-        return logits
-
-
-def _features(
-    model: Weights, word_slots: np.ndarray, gram_slots: np.ndarray, gram_counts: np.ndarray, ratios: np.ndarray
-) -> np.ndarray:
-    """Per word: its embedding, its n-grams' mean embedding and its ratios. A last row of zeros is the padding."""
-    firsts, shares = np.cumsum(gram_counts) - gram_counts, (1 / gram_counts).astype(np.float32)
-    gram_embeddings = model["gram_embedding"].take(gram_slots % _EMBEDDING_SLOTS, axis=0)
-    columns = [
-        model["word_embedding"].take(word_slots % _EMBEDDING_SLOTS, axis=0),
-        np.add.reduceat(gram_embeddings, firsts) * shares[:, None],
-        ratios,
-    ]
-    return np.pad(np.hstack(columns), ((0, 1), (0, 0)))
+    def embedded(self, model: Weights) -> tuple[np.ndarray, np.ndarray]:
+        """The cells and the embedding rows of the units that have one."""
+        rows = model["rows"][self.slots]
+        return self.cells[rows > 0], rows[rows > 0]
+
+    def passes(self, model: Weights, recorded: bool = False) -> Iterator[tuple[np.ndarray, Pass]]:
+        """Run the network over all windows, some at a time, with their :meth:`words`."""
+        inputs, _ = _pool(model["embedding"], *self.embedded(model), self.padding + 1)
+        for first in range(0, len(self.owners), _WINDOWS_AT_ONCE):
+            words = self.words(slice(first, first + _WINDOWS_AT_ONCE))
+            yield words, Pass(model, inputs.take(words, axis=0), words != self.padding, recorded)
+
+    def logits(self, model: Weights) -> np.ndarray:
+        """The network's output for every window."""
+        return np.concatenate([np.zeros(0, np.float32), *(run.logits for _, run in self.passes(model))])
+
+
+def _pool(table: np.ndarray, cells: np.ndarray, rows: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs of some words, and each unit's share: a cell sums its embeddings over the root of their number."""
+    shares = (np.bincount(cells)[cells] ** -0.5).astype(np.float32)[:, None]
+    inputs = np.zeros((2 * words, table.shape[1]), np.float32)
+    np.add.at(inputs, cells, table[rows] * shares)
+    return inputs.reshape(words, -1), shares
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[list[pa.Array], float]:
@@ -242,97 +206,95 @@ def _one_of_each_near_copy(texts: pa.Array) -> np.ndarray:
     return np.array(list(firsts.values()), np.int64)
 
 
-def _slot_counts(parts: list[_Windows], unit: str) -> np.ndarray:
-    """What all the texts add to each slot of a unit."""
-    counts = np.zeros(_RATIO_SLOTS)
-    for part in parts:
-        np.add.at(counts, part.slots[unit], part.votes(unit)[1])
-    return counts.astype(np.float32)
+def _initial_model(training: Training, random: np.random.Generator) -> Weights:
+    """A network without embeddings: ``rows`` gives each hash slot its row of ``embedding``, where row 0 is none."""
+    model = initial_weights(2 * training.embedding, training.hidden, random)
+    model["gate_bias"][:, training.hidden : 2 * training.hidden, 0] = np.linspace(0, _MOST_CLOSED, training.hidden)
+    return model | {"rows": np.zeros(_SLOTS, np.uint16), "embedding": np.zeros((1, training.embedding), np.float32)}
 
 
-def _ratios(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """How much likelier each slot is in toxic texts than in clean ones, as a logarithm."""
-    odds = (toxic.clip(0).astype(np.float32) / share + _RATIO_SMOOTHING) / (
-        clean.clip(0).astype(np.float32) / (1 - share) + _RATIO_SMOOTHING
-    )
-    return np.maximum(np.log(odds) - _RATIO_FLOOR, 0).astype(np.float16)
+def _fit(model: Weights, by_label: list[pa.Array], training: Training, random: np.random.Generator) -> None:
+    parts = [[_Windows(texts[block], per_text=True) for block in blocks(texts)] for texts in by_label]
+    # No gradient passes an output layer of zeros. It starts by rewarding what the attention looks for.
+    model["output"] += 10 * model["attention"]
+    _graft(model, parts, training.evidence)
+
+    rates = dict.fromkeys(model.keys() - {"rows"}, training.rate) | {"embedding": training.rate * _EMBEDDING_PACE}
+    optimiser, labels = Adam(model, rates, training.epochs * training.steps), np.repeat([0, 1], training.batch // 2)
+    for _ in range(training.epochs):
+        chosen = [[window for part in own for window in _top_windows(part, model)] for own in parts]
+        for _ in range(training.steps):
+            batch = [own[place] for own in chosen for place in random.integers(len(own), size=len(labels) // 2)]
+            optimiser.step(_gradients(model, batch, labels))
 
 
-def _learn_ratios(model: Weights, parts: list[list[_Windows]]) -> list[list[np.ndarray]]:
-    """Set the model's ratios, and return those of each part's words with their own text left out of the counts.
+def _graft(model: Weights, parts: list[list[_Windows]], evidence: float) -> None:
+    """Take the first step of all embeddings, on all windows at once, and keep those that it moves towards toxic."""
+    blank = np.zeros((WINDOW, 1, model["input"].shape[2]), np.float32)
+    _, of_blank = Pass(model, blank, np.ones((WINDOW, 1), bool), recorded=True).gradients(np.ones(1, np.float32))
+    towards_toxic = of_blank.sum(axis=0).reshape(2, -1)
 
-    The network is thus trained on ratios like those that unseen texts will have.
-    """
-    left_out = [[{} for _ in own] for own in parts]
-    for unit in _UNITS:
-        counts = [_slot_counts(own, unit) for own in parts]
-        share = float(counts[1].sum() / sum(counts).sum())
-        model[f"{unit}_ratio"] = _ratios(*counts, share)
-        for label, own in enumerate(parts):
-            for part, ratios in zip(own, left_out[label], strict=True):
-                others = [count[part.slots[unit]] for count in counts]
-                others[label] -= part.votes(unit)[0]
-                ratios[unit] = _ratios(*others, share)
-    return [list(map(_Windows.per_word, own, ratios)) for own, ratios in zip(parts, left_out, strict=True)]
+    sums, sizes, squares = np.zeros((3, _SLOTS), np.float32)
+    kinds, words = np.zeros(_SLOTS, np.int8), [sum(len(part.codes) for part in own) for own in parts]
+    for label, own in enumerate(parts):
+        for part in own:
+            pulls = _pulls(model, part, label, towards_toxic)[part.cells] * (min(words) / words[label])
+            for total, amounts in ((sums, pulls), (sizes, np.abs(pulls)), (squares, pulls**2)):
+                np.add.at(total, part.slots, amounts)
+            kinds[part.slots] = part.cells % 2
 
+    agreed = np.flatnonzero(sums > evidence * np.sqrt(squares))
+    steps = sums[agreed] / (sizes[agreed] + _STEP_DAMPING) - _STEP_FLOOR
+    longest = np.argsort(-steps, kind="stable")[: min((steps > 0).sum(), _MOST_EMBEDDINGS)]
+    directions = (towards_toxic / np.linalg.norm(towards_toxic, axis=1, keepdims=True))[kinds[agreed[longest]]]
+    model["rows"][agreed[longest]] = 1 + np.arange(len(longest))
+    model["embedding"] = np.vstack([model["embedding"], steps[longest, None] * directions])
 
-def _fit(model: Weights, by_label: list[pa.Array], training: Training, random: np.random.Generator) -> None:
-    parts = [[_Windows(texts[block], per_text=True) for block in blocks(texts)] for texts in by_label]
-    ratios = _learn_ratios(model, parts)
-    trained = [name for name in model if not name.endswith("ratio")]
-    optimiser = Adam(model, {name: training.rate / (20 if name.endswith("embedding") else 1) for name in trained})
-    labels = np.repeat(np.float32([0, 1]), training.batch // 2)
-    for done in range(training.epochs):
-        chosen = [_Chosen(*own, model, untrained=not done) for own in zip(parts, ratios, strict=True)]
-        for _ in range(training.steps):
-            halves = [windows.draw(training.batch // 2, random) for windows in chosen]
-            present = np.hstack([half.present for half in halves])
-            run = Pass(model, np.hstack([half.inputs for half in halves]), present, recorded=True)
-            gradients, of_inputs = run.gradients((sigmoid(run.logits) - labels) / len(labels))
-            gradients |= {name: np.zeros_like(model[name]) for name in ("word_embedding", "gram_embedding")}
-            for half, own in zip(halves, np.hsplit(of_inputs, 2), strict=True):
-                half.add_gradients(own, gradients)
-            optimiser.step(gradients)
-
-
-class _Chosen:
-    """The highest-scoring window of each text; before any training, that with the highest ratios."""
-
-    def __init__(self, parts: list[_Windows], ratios: list[np.ndarray], model: Weights, untrained: bool):
-        self._model, self._windows = model, []
-        for part, own in zip(parts, ratios, strict=True):
-            if untrained:
-                scores = np.append((own**3).sum(axis=1), 0)[part.words(slice(None))].sum(axis=0)
-            else:
-                scores = part.logits(model, own)
-            best_first = np.lexsort((-scores, part.owners))
-            for words in part.words(best_first[np.flatnonzero(np.diff(part.owners, prepend=-1))]).T:
-                words = words[words != part.padding]
-                grams = part.grams_of(words), part.gram_counts[words]
-                self._windows.append((part.slots["word"][words], *grams, own[words]))
-
-    def draw(self, count: int, random: np.random.Generator) -> "_Batch":
-        """Some of the windows, at random."""
-        return _Batch(self._model, [self._windows[place] for place in random.integers(len(self._windows), size=count)])
-
-
-class _Batch:
-    """Windows as the network's ``inputs`` and ``present``, with the way back to their embeddings."""
-
-    def __init__(self, model: Weights, windows: list[tuple[np.ndarray, ...]]):
-        words = list(map(np.concatenate, zip(*windows, strict=True)))
-        self._word_slots, self._gram_slots, self._gram_counts, _ = words
-        window, step = spell_out(np.array([len(slots) for slots, *_ in windows]))
-        self._cells = step, window
-        self.present = np.zeros((WINDOW, len(windows)), bool)
-        self.present[self._cells] = True
-        self.inputs = np.zeros((WINDOW, len(windows), _FEATURES), np.float32)
-        self.inputs[self._cells] = _features(model, *words)[:-1]
-
-    def add_gradients(self, of_inputs: np.ndarray, gradients: Weights) -> None:
-        """Add what the gradients of the inputs mean for the two embedding tables."""
-        of_words, of_means, _ = np.hsplit(of_inputs[self._cells], [_EMBEDDING, 2 * _EMBEDDING])
-        of_grams = np.repeat(of_means / self._gram_counts[:, None], self._gram_counts, axis=0)
-        for name, slots, values in (("word", self._word_slots, of_words), ("gram", self._gram_slots, of_grams)):
-            sums = [np.bincount(slots % _EMBEDDING_SLOTS, column, _EMBEDDING_SLOTS) for column in values.T]
-            gradients[f"{name}_embedding"] += np.column_stack(sums)
+
+def _pulls(model: Weights, part: _Windows, label: int, directions: np.ndarray) -> np.ndarray:
+    """For each cell, how hard the loss pulls it along its direction, on average over its word's occurrences.
+
+    Every window takes its text's label, and weighs by its length.
+    """
+    sums, occurrences = np.zeros((part.padding + 1, 2)), np.zeros(part.padding + 1)
+    for words, run in part.passes(model, recorded=True):
+        lengths = (words != part.padding).sum(axis=0, dtype=np.float32)
+        _, of_inputs = run.gradients((label - sigmoid(run.logits)) * lengths)
+        along = np.einsum("wke,ke->kw", of_inputs.reshape(-1, *directions.shape), directions)
+        sums += np.column_stack([np.bincount(words.ravel(), own, len(sums)) for own in along])
+        occurrences += np.bincount(words.ravel(), minlength=len(sums))
+    return (sums / (directions**2).sum(axis=1) / np.maximum(occurrences, 1)[:, None]).astype(np.float32).ravel()
+
+
+class _Window(NamedTuple):
+    """A training window: its number of words, and the cells and rows of their embedded units."""
+
+    length: int
+    cells: np.ndarray
+    rows: np.ndarray
+
+
+def _top_windows(part: _Windows, model: Weights) -> Iterator[_Window]:
+    """The highest-scoring window of each text."""
+    best_first = np.lexsort((-part.logits(model), part.owners))
+    cells, rows = part.embedded(model)
+    order = np.argsort(cells, kind="stable")
+    bounds = np.searchsorted(cells[order], 2 * np.arange(part.padding + 1))
+    for words in part.words(best_first[np.flatnonzero(np.diff(part.owners, prepend=-1))]).T:
+        words = words[words != part.padding]
+        step, place = spell_out(bounds[words + 1] - bounds[words])
+        units = order[bounds[words[step]] + place]
+        yield _Window(len(words), 2 * step + cells[units] % 2, rows[units])
+
+
+def _gradients(model: Weights, windows: list[_Window], labels: np.ndarray) -> Weights:
+    """The gradients of the mean loss of some windows, for the network and for the embeddings."""
+    cells = np.concatenate([2 * WINDOW * number + window.cells for number, window in enumerate(windows)])
+    rows = np.concatenate([window.rows for window in windows])
+    inputs, shares = _pool(model["embedding"], cells, rows, WINDOW * len(windows))
+    present = np.arange(WINDOW)[:, None] < [window.length for window in windows]
+    run = Pass(model, inputs.reshape(len(windows), WINDOW, -1).swapaxes(0, 1), present, recorded=True)
+    gradients, of_inputs = run.gradients((sigmoid(run.logits) - labels).astype(np.float32) / len(labels))
+    gradients["embedding"] = np.zeros_like(model["embedding"])
+    np.add.at(gradients["embedding"], rows, of_inputs.swapaxes(0, 1).reshape(2 * len(inputs), -1)[cells] * shares)
+    return gradients
