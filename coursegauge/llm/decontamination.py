@@ -15,8 +15,7 @@ always that of the whole item.
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from coursegauge.llm.cgk import WalkTables, closest_occurrence
 from coursegauge.llm.corpus import identity, pack, stage, unpack, whole_text
-from coursegauge.llm.words import Words, blocks, gram_hashes, spell_out, utf8
+from coursegauge.llm.words import Words, gram_hashes, row_blocks, spell_out, utf8
 from coursegauge.operators.keyed import stack
 from coursegauge.operators.ordering import running_totals
 
@@ -65,14 +64,17 @@ def find_quotes(
 
     A quote has ``item_id``, the ``edits`` and ``end_word`` (exclusive) of the item's closest, then first,
     occurrence, and ``item_words``, by which trivial items can be discounted. Quotes are ordered by item, and
-    repeated items count once. Null and empty texts quote nothing, and so do all if the benchmark is empty. The
-    corpus is read once for each ``block_bytes`` of the benchmark, which is the most that is indexed at a time.
-    Input columns named like the two results are replaced.
+    repeated items count once. Null and empty texts quote nothing, and so do all if the benchmark is empty. At
+    most ``block_bytes`` of the benchmark are indexed at a time. If there are several such blocks, one scan of the
+    corpus sets aside the texts that could quote any of them, and only those are searched block by block. Input
+    columns named like the two results are replaced.
     """
     if not (0 <= max_edit_share <= 0.33 and 0 < recall < 1):
         raise ValueError("Needs 0 <= max_edit_share <= 0.33 and 0 < recall < 1")
     texts = documents.select(identity(id_col, text_col).alias("document"), whole_text(text_col).alias("text"))
-    found = [_search(texts, items, max_edit_share, recall) for items in _benchmark_blocks(benchmark, block_bytes)]
+    parts = list(_benchmark_blocks(benchmark, block_bytes))
+    suspects = texts if len(parts) == 1 else _suspects(texts, parts, max_edit_share)
+    found = [_search(suspects, items, max_edit_share, recall) for items in parts]
     closest = stack(*found).groupBy("document", "item_id").agg(F.min(F.struct(*_MEASURES)).alias("best"))
     listed = F.sort_array(F.collect_list(F.struct("item_id", "best.*")))
     per_document = closest.groupBy("document").agg(listed.alias("quotes"))
@@ -97,21 +99,6 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFr
         yield numbered.where(F.col("block") == block).select("item_id", "text")
 
 
-@dataclass(frozen=True)
-class _SizeClass:
-    """Passages of about one length, by their item and their first word in it.
-
-    A quote has ``needed`` of their runs of ``gram`` words within ``reach`` words.
-    """
-
-    items: list[int]
-    offsets: list[int]
-    gram: int
-    needed: int
-    reach: int
-    tables: dict
-
-
 def _words(texts: pa.Array) -> Words:
     if utf8(texts)[0].max(initial=0) >= _UNSPACED_FROM:
         texts = pc.replace_substring_regex(texts, f"({_UNSPACED})|{_WIDE_PUNCTUATION}", r" \1 ")
@@ -126,44 +113,92 @@ def _gram_slots(symbols: np.ndarray, gram: int) -> np.ndarray:
     return (gram_hashes(symbols, gram) >> (64 - _PAIR_BITS)).view(np.int64)
 
 
-def _index(items: list[np.ndarray], max_edit_share: float, recall: float) -> tuple[list[_SizeClass], np.ndarray]:
-    """The size classes of the items' passages, and for each hashed word pair a bit for the classes that have it."""
-    cut = [
-        (item, places[0], symbols[places])
-        for item, symbols in enumerate(items)
-        if len(symbols)
-        for places in np.array_split(np.arange(len(symbols)), math.ceil(len(symbols) / _LONGEST_WINDOW))
-    ]
-    cut.sort(key=lambda entry: len(entry[2]))
-    classes, marks = [], np.zeros(1 << _PAIR_BITS, np.uint16)
-    for _, alike in groupby(cut, key=lambda entry: int(math.log(len(entry[2]), _SIZE_RATIO))):
-        owners, offsets, passages = map(list, zip(*alike, strict=True))
-        lengths, budgets = np.array([(len(own), _budget(len(own), max_edit_share)) for own in passages]).T
-        gram, tables = min(lengths[0], 2), WalkTables.of(passages, budgets.max(), recall)
-        marks[np.concatenate([_gram_slots(passage, gram) for passage in passages])] |= 1 << len(classes) % _MARK_BITS
-        needed, reach = min(lengths - gram + 1 - gram * budgets), max(lengths + budgets)
-        classes.append(_SizeClass(owners, offsets, gram, needed, reach, vars(tables)))
-    return classes, marks
+@dataclass
+class _Sieve:
+    """Finds the windows that are worth embedding, for each size class of passages.
 
+    ``marks`` has a bit per hashed word pair for the classes that hold it. A class's rule says that a quote has
+    ``needed`` of its runs of ``gram`` words within ``reach`` words; single words are their own runs.
+    """
 
-def _search(texts: DataFrame, items: DataFrame, max_edit_share: float, recall: float) -> DataFrame:
-    """``(document, item_id, edits, end_word, item_words)`` for the occurrences of one block of items."""
-    block = items.toArrow()
+    marks: np.ndarray = field(default_factory=lambda: np.zeros(1 << _PAIR_BITS, np.uint16))
+    rules: dict[int, tuple[int, int, int]] = field(default_factory=dict)
+
+    def add(self, size: int, passages: list[np.ndarray], max_edit_share: float) -> None:
+        """Let the quotes of some passages of one size class through."""
+        for passage in passages:
+            length, budget = len(passage), _budget(len(passage), max_edit_share)
+            gram, needed, reach = self.rules.get(size, (min(length, 2), length, 0))
+            self.rules[size] = (gram, min(needed, length - gram + 1 - gram * budget), max(reach, length + budget))
+            self.marks[_gram_slots(passage, gram)] |= 1 << size % _MARK_BITS
+
+    def windows(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size class: the words that start a window with enough known runs in it, and their texts."""
+        known = {}
+        for size, (gram, needed, reach) in self.rules.items():
+            if gram not in known:
+                marks = self.marks[_gram_slots(symbols, gram)]
+                known[gram] = np.flatnonzero(marks), marks[marks > 0]
+            places, marks = known[gram]
+            runs = places[marks & (1 << size % _MARK_BITS) > 0]
+            first, last = runs[: max(len(runs) - needed + 1, 0)], runs[needed - 1 :] + gram - 1
+            first, last = first[last - first < reach], last[last - first < reach]
+            text = np.searchsorted(bounds, last, "right") - 1
+            earliest = np.maximum(last - reach + 1, bounds[text])
+            earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
+            run, offset = spell_out(np.maximum(first - earliest + 1, 0))
+            yield size, earliest[run] + offset, text[run]
+
+
+def _read_block(items: DataFrame) -> tuple[pa.Array, list[np.ndarray], dict[int, dict]]:
+    """A block's item ids and words, and per size class its passages by their item and their first word in it."""
+    block, classes = items.toArrow(), defaultdict(dict)
     words = _words(block["text"].combine_chunks())
     symbols = np.split(words.hashes(), words.bounds[1:-1])
-    classes, marks = _index(symbols, max_edit_share, recall)
-    index = (block["item_id"].combine_chunks(), symbols, marks, [vars(alike) for alike in classes])
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    for item in np.flatnonzero(words.counts).tolist():
+        length = len(symbols[item])
+        for places in np.array_split(np.arange(length), math.ceil(length / _LONGEST_WINDOW)):
+            classes[int(math.log(len(places), _SIZE_RATIO))][item, places[0]] = symbols[item][places]
+    return block["item_id"].combine_chunks(), symbols, classes
+
+
+def _suspects(texts: DataFrame, parts: list[DataFrame], max_edit_share: float) -> DataFrame:
+    """The texts in which one sieve for the whole benchmark finds a window, as a stored table."""
+    sieve = _Sieve()
+    for items in parts:
+        for size, passages in _read_block(items)[2].items():
+            sieve.add(size, list(passages.values()), max_edit_share)
+    shared = texts.sparkSession.sparkContext.broadcast(vars(sieve))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks(batches, _SEARCH_BYTES):
+            words, passed = _words(block["text"]), np.zeros(len(block), bool)
+            for _, _, owners in _Sieve(**shared.value).windows(words.hashes(), words.bounds):
+                passed[owners] = True
+            yield block.filter(passed)
+
+    suspects = stage(texts.mapInArrow(sift, texts.schema))
+    shared.destroy()
+    return suspects
+
+
+def _search(texts: DataFrame, items: DataFrame, max_edit_share: float, recall: float) -> DataFrame:
+    """``(document, item_id, edits, end_word, item_words)`` for the occurrences of one block of items."""
+    (item_ids, symbols, classes), sieve, tables = _read_block(items), _Sieve(), {}
+    for size, placed in classes.items():
+        passages = list(placed.values())
+        sieve.add(size, passages, max_edit_share)
+        edits = _budget(max(map(len, passages)), max_edit_share)
+        tables[size] = (list(placed), vars(WalkTables.of(passages, edits, recall)))
+    shared = texts.sparkSession.sparkContext.broadcast((item_ids, symbols, vars(sieve), tables))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, symbols, marks, fields = shared.value
-        classes = [_SizeClass(**values) for values in fields]
-        for batch in batches:
-            for part in blocks(batch["text"], _SEARCH_BYTES):
-                if quotes := list(_quotes(_words(batch["text"][part]), symbols, classes, marks, max_edit_share)):
-                    text, item, *measures = np.array(quotes).T
-                    keys = {"document": batch["document"][part].take(text), "item_id": item_ids.take(item)}
-                    yield pa.record_batch(keys | dict(zip(_MEASURES, measures, strict=True)))
+        item_ids, symbols, sieve, tables = shared.value
+        for block in row_blocks(batches, _SEARCH_BYTES):
+            if quotes := list(_quotes(_words(block["text"]), symbols, _Sieve(**sieve), tables, max_edit_share)):
+                text, item, *measures = np.array(quotes).T
+                keys = {"document": block["document"].take(text), "item_id": item_ids.take(item)}
+                yield pa.record_batch(keys | dict(zip(_MEASURES, measures, strict=True)))
 
     schema = texts.select("document").schema.add(items.schema["item_id"])
     for name in _MEASURES:
@@ -174,11 +209,17 @@ def _search(texts: DataFrame, items: DataFrame, max_edit_share: float, recall: f
 
 
 def _quotes(
-    words: Words, items: list[np.ndarray], classes: list[_SizeClass], marks: np.ndarray, max_edit_share: float
+    words: Words, items: list[np.ndarray], sieve: _Sieve, tables: dict[int, tuple], max_edit_share: float
 ) -> Iterator[tuple[int, ...]]:
     """``(text, item, edits, end, length)`` wherever the whole item is within its budget around a collision."""
-    symbols, bounds = words.hashes(), words.bounds
-    for (text, item), places in _collisions(symbols, bounds, classes, marks).items():
+    symbols, bounds, suggested = words.hashes(), words.bounds, defaultdict(list)
+    for size, starts, texts in sieve.windows(symbols, bounds):
+        origins, fields = tables[size]
+        for passage, start in WalkTables(**fields).collisions(symbols, starts, bounds[texts + 1]):
+            item, offset = origins[passage]
+            suggested[np.searchsorted(bounds, start, "right") - 1, item].append(start - offset)
+
+    for (text, item), places in suggested.items():
         starts, length = np.unique(places), len(items[item])
         budget = _budget(length, max_edit_share)
         # Neighbouring windows collide with the same item, and are verified together.
@@ -189,31 +230,3 @@ def _quotes(
                 edits, end = closest_occurrence(items[item].tolist(), around.tolist())
                 if edits <= budget:
                     yield text, item, edits, first - bounds[text] + end, length
-
-
-def _collisions(
-    symbols: np.ndarray, bounds: np.ndarray, classes: list[_SizeClass], marks: np.ndarray
-) -> dict[tuple[int, int], list[int]]:
-    """For each text and item that share a key, the words at which those windows suggest that the item starts."""
-    known, found = {}, defaultdict(list)
-    for gram in {alike.gram for alike in classes}:
-        own = marks[_gram_slots(symbols, gram)]
-        known[gram] = np.flatnonzero(own), own[own > 0]
-    for number, alike in enumerate(classes):
-        places, bits = known[alike.gram]
-        starts, limits = _windows_with_enough(places[bits & (1 << number % _MARK_BITS) > 0], bounds, alike)
-        for passage, start in WalkTables(**alike.tables).collisions(symbols, starts, limits):
-            text = np.searchsorted(bounds, start, "right") - 1
-            found[text, alike.items[passage]].append(start - alike.offsets[passage])
-    return found
-
-
-def _windows_with_enough(grams: np.ndarray, bounds: np.ndarray, alike: _SizeClass) -> tuple[np.ndarray, np.ndarray]:
-    """The words that have enough of the ``grams`` within reach and within their text, and that text's end."""
-    first, last = grams[: max(len(grams) - alike.needed + 1, 0)], grams[alike.needed - 1 :] + alike.gram - 1
-    first, last = first[last - first < alike.reach], last[last - first < alike.reach]
-    text = np.searchsorted(bounds, last, "right") - 1
-    earliest = np.maximum(last - alike.reach + 1, bounds[text])
-    earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
-    run, offset = spell_out(np.maximum(first - earliest + 1, 0))
-    return earliest[run] + offset, bounds[text + 1][run]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coursegauge import settings
 from coursegauge.llm.corpus import stage
-from coursegauge.llm.words import Words, blocks, gram_hashes, mix, utf8
+from coursegauge.llm.words import Words, gram_hashes, mix, row_blocks, utf8
 
 # No phrase reaches across one of these characters.
 PHRASE_BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -98,7 +98,7 @@ def frequent_phrases(texts: DataFrame, mining: Mining = Mining()) -> DataFrame:
     shared = spark.sparkContext.broadcast(bitmaps.ravel())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in row_blocks(batches, _BLOCK_BYTES):
             yield from _count_candidates(block, shared.value, buckets, mining)
 
     partial = texts.mapInArrow(count, "lang string, phrase string, count bigint")
@@ -116,7 +116,7 @@ def locally_frequent(texts: DataFrame, buckets: int, mining: Mining) -> DataFram
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in row_blocks(batches, _BLOCK_BYTES):
             phrases, found = _Phrases(block), []
             first_key = block["shard"].to_numpy() * (buckets << 32)
             for length in range(1, mining.max_words + 1):
@@ -140,10 +140,6 @@ def locally_frequent(texts: DataFrame, buckets: int, mining: Mining) -> DataFram
     return dealt.groupBy("shard", "bucket").applyInArrow(mine, "shard bigint, key bigint")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in blocks(batch["text"], _BLOCK_BYTES))
-
-
 def _follows_copies(ordered: np.ndarray, copies: int) -> np.ndarray:
     """Whether each of the sorted values comes after at least that many equal ones."""
     later, follows = ordered[copies:], np.zeros(len(ordered), bool)

@@ -73,6 +73,11 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def row_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches of rows into the :func:`blocks` of their column ``text``."""
+    return (batch[part] for batch in batches for part in blocks(batch["text"], size))
+
+
 def in_blocks(function: Callable[..., pa.Array], texts: pa.Array, *more: pa.Array, size: int = BLOCK_BYTES) -> pa.Array:
     """Apply a function that gives one value per text to each of the :func:`blocks`."""
     return pa.concat_arrays([function(*(values[block] for values in (texts, *more))) for block in blocks(texts, size)])

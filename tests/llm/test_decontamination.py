@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coursegauge.llm import jobs
+from coursegauge.llm import decontamination, jobs
 from coursegauge.llm.cgk import closest_occurrence, embed
 from coursegauge.llm.decontamination import drop_contaminated, find_quotes
 from coursegauge.llm.words import mix
@@ -91,6 +91,21 @@ def test_items_of_every_length_equal_a_search_of_all_items_in_all_documents(spar
     assert len(found) >= 0.97 * len(expected) > 7 * len(items)
 
 
+def test_a_benchmark_of_many_blocks_is_searched_only_in_the_texts_that_one_scan_sets_aside(spark, monkeypatch):
+    searched, search = [], decontamination._search
+
+    def counting(texts, *arguments):
+        searched.append(texts.count())
+        return search(texts, *arguments)
+
+    monkeypatch.setattr(decontamination, "_search", counting)
+    items = [prose(f"item{number}", 20 + number) for number in range(12)]
+    documents = [(number, f"{prose(number, 80)} {items[number] if number < 12 else ''}") for number in range(300)]
+    kept = drop_contaminated(frame(spark, documents), frame(spark, enumerate(items), ITEMS), block_bytes=1500)
+    assert sorted(row["doc_id"] for row in spark_rows(kept)) == list(range(12, 300))
+    assert len(searched) >= 3 and set(searched) == {12}
+
+
 def test_a_script_without_spaces_is_compared_by_characters_and_no_items_flag_nothing(spark):
     problem = "小明有五个苹果，他吃了两个，还剩几个？"
     documents = frame(spark, [(1, f"练习：{problem}答案是三个。"), (2, problem.replace("五", "六").replace("，", "")), (3, "小明")])
