@@ -1,7 +1,7 @@
 """Size limits that decide how work is split. All are read from the Spark session."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,21 +67,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def overriding(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def defaults(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session leaves open."""
+    unset = values.keys() - spark.conf.getAll.keys()
+    for key in unset:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
 
 
-def defaults(spark: SparkSession, values: dict[str, str]) -> AbstractContextManager[None]:
-    """For the length of a block, apply those of the settings that the session leaves open."""
-    return overriding(spark, {key: values[key] for key in values if spark.conf.get(key, None) is None})
+def session_with(spark: SparkSession, values: dict[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which jobs in other threads can neither see nor change."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | values).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

@@ -38,11 +38,12 @@ def split_records(spark: SparkSession, path: str, min_ranges: int = 1) -> DataFr
     """
     range_bytes = max(min(storage.stored_bytes(spark, path) // min_ranges, RANGE_BYTES), 1)
     # Both passes must see the same ranges, however many executors come and go between them.
-    fixed = {"maxPartitionBytes": range_bytes, "minPartitionNum": 1}
-    with settings.overriding(spark, {f"spark.sql.files.{name}": str(value) for name, value in fixed.items()}):
-        text = spark.read.text(path, lineSep="\n")
-        lines = text.select("_metadata.file_block_start", F.col("value").cast("binary")).toDF("range", "line")
-        pieces = storage.stage(_pieces(lines, _range_entries(lines)))
+    fixed = {"spark.sql.files.maxPartitionBytes": str(range_bytes), "spark.sql.files.minPartitionNum": "1"}
+    text = settings.session_with(spark, fixed).read.text(path, lineSep="\n")
+    lines = text.select("_metadata.file_block_start", F.col("value").cast("binary")).toDF("range", "line")
+    joined, folder = _pieces(lines, _range_entries(lines)), f"{storage.scratch_folder(spark)}/pieces"
+    joined.write.parquet(folder)
+    pieces = spark.read.schema(joined.schema).parquet(folder)
 
     in_order = F.sort_array(F.collect_list(F.struct("range", "place", "record")))["record"]
     mended = pieces.where("NOT whole").groupBy("number").agg(F.array_join(in_order, "\n").alias("record"))

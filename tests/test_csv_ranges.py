@@ -22,8 +22,9 @@ SCHEMA = StructType().add("first", "string").add("place", "long").add("last", "s
 
 def hard_texts() -> list[str | None]:
     generator = random.Random(1)
-    noise = ["".join(generator.choices('"",,\\\r\n\n #a가😀\x00﻿', k=generator.randrange(9))) for _ in range(150)]
-    return [*[text and text[:200] for text in TEXTS], *noise, 'a,7,b\r\n"c",8,"d"\n\n' * 60, "￿", "a,￿\n"]
+    letters = '"",,\\\r\n\n #a가😀\x00\ufeff\uffff'
+    noise = ["".join(generator.choices(letters, k=generator.randrange(9))) for _ in range(150)]
+    return [*[text and text[:200] for text in TEXTS], *noise, 'a,7,b\r\n"c",8,"d"\n\n' * 60, "\uffff"]
 
 
 def field(text: str | None) -> str:
@@ -36,7 +37,7 @@ def test_rows_do_not_depend_on_ranges_or_batches(spark, tmp_path, ending, ranges
     rows = [(text, place, text) for place, text in enumerate(hard_texts(), 1)]
     records = [f"{field(first)},x,{place}.0,{field(last)}" for first, place, last in rows]
     file = tmp_path / "texts.csv"
-    file.write_bytes(ending.join(['﻿ first ,"a,\nb",place, last', *records[:9], "", *records[9:]]).encode())
+    file.write_bytes(ending.join(['\ufeff first ,"a,\nb",place, last', *records[:9], "", *records[9:]]).encode())
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch)}):
         found = csv_files.read_csv_in_ranges(spark, str(file), SCHEMA, ranges)
     assert tuples(found) == [(row[1], *row) for row in rows]
