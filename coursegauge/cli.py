@@ -5,7 +5,8 @@ import inspect
 import logging
 import typing
 import warnings
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,6 +110,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@contextmanager
+def _logged_warnings() -> Iterator[set[str]]:
+    """Log a block's warnings as they come, and gather the names of the built-in tables that it used."""
+    tables = set()
+
+    def show(warning: Warning, *_: object) -> None:
+        logging.getLogger(__name__).warning("%s", warning)
+        if isinstance(warning, BuiltInTableWarning):
+            tables.add(warning.table)
+
+    with warnings.catch_warnings(action="default", category=BuiltInTableWarning):
+        warnings.showwarning = show
+        yield tables
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A job that writes nothing itself has its result saved as ``<job>.parquet``.
 
@@ -121,13 +137,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = available_jobs()[name]
     spark = SparkSession.builder.appName(f"coursegauge {name}").getOrCreate()
     outputs = Outputs(spark, options["output"])
-    with warnings.catch_warnings(record=True, action="always", category=BuiltInTableWarning) as raised:
+    with _logged_warnings() as stand_ins:
         if "output" in inspect.signature(job).parameters:
             job(spark, **options)
         else:
             del options["output"]
             outputs.parquet(job(spark, **options), name)
-    for message in dict.fromkeys(str(warning.message) for warning in raised):
-        logging.getLogger(__name__).warning(message)
-    stand_ins = {warning.message.table for warning in raised if warning.category is BuiltInTableWarning}
     outputs.add_to_report(built_in_tables=sorted(stand_ins))

@@ -140,11 +140,15 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """The distinct rows of a wide table in which few values of ``key`` repeat.
 
-    The repeated keys are found from their column alone, and only the rows that :func:`split_by_filter` takes
-    for theirs are shuffled.
+    The repeated keys are found from their column alone, and only their rows are shuffled. If those keys are too
+    many to broadcast, :func:`split_by_filter` picks out their rows with a few others.
     """
     repeated = stage(rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
-    suspects, others = split_by_filter(rows, repeated, key)
+    if fits_broadcast(repeated):
+        listed, matching = F.broadcast(repeated.toDF("_repeated")), F.col(key).eqNullSafe(F.col("_repeated"))
+        suspects, others = (rows.join(listed, matching, how) for how in ("left_semi", "left_anti"))
+    else:
+        suspects, others = split_by_filter(rows, repeated, key)
     return others.union(suspects.distinct())
 
 

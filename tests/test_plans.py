@@ -7,6 +7,7 @@ import pytest
 from coursegauge.operators import aspects, crawl
 from coursegauge.plans import ingestion, insights, learners, review_text, reviews, scorecards, sentiment, skills, tags
 from coursegauge.plans.course_data import CourseData
+from coursegauge.streaming import backfill
 from tests.session_settings import configured
 
 
@@ -65,3 +66,16 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tiny):
 def test_language_detection_is_one_arrow_call(spark, tiny):
     plan = plan_of(sentiment.detect_review_language(spark, tiny))
     assert (plan.count("ArrowEvalPython"), plan.count("BatchEvalPython")) == (1, 0)
+
+
+def test_the_scorecard_stream_does_not_aggregate_its_catalog_in_every_batch(spark, tiny, monkeypatch):
+    plans, rate = [], scorecards.RunningScorecard._rate
+
+    def noting(scorecard, totals):
+        rated = rate(scorecard, totals)
+        plans.append(plan_of(rated))
+        return rated
+
+    monkeypatch.setattr(scorecards.RunningScorecard, "_rate", noting)
+    backfill.stream_course_scorecard(spark, tiny)
+    assert len(plans) > 1 and not any("min_by" in plan or "academy_courses" in plan for plan in plans)
