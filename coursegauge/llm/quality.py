@@ -124,6 +124,7 @@ def learn_references(documents: DataFrame, language_col: str = "lang", text_col:
     is_major = F.col("documents") >= MAJOR_SHARE * sizes.select(F.sum("documents")).scalar()
     sizes = stage(sizes.withColumn("major", is_major))
 
+    # A language's total is fetched too, so that one without any candidate is still known to be major.
     candidates = defaultdict(list)
     likely = f"key = 'size' AND kind = 'total' OR kind = 'word' AND count >= {COMMON_SHARE / 2} * size"
     for row in tallies.join(F.broadcast(sizes.where("major")), "language").where(likely).collect():

@@ -26,6 +26,10 @@ from coursegauge.llm.words import spell_out
 
 _CELLS_AT_ONCE = 1 << 20
 
+# The largest component, and the largest for which squares and sums are safe in 64 bits.
+_LARGEST = 1 << 53
+_LARGEST_IN_64_BITS = 1 << 22
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -74,10 +78,10 @@ def compress_vectors(
     A round moves each used entry to the floor of its parts' mean. Ties go to the lower entry.
 
     Rows whose vector is null, or has a null or non-finite component, are dropped. Vectors are padded with
-    zeros to the longest one, and on to a multiple of ``parts``. Components so large that a squared distance
-    could leave 64 bits (above 23,000 for 64 dimensions and the default scale) count as that limit.
-    Repeated rows each count and get equal codes. Other columns pass through unless named like a result,
-    and an empty table gives no rows and empty codebooks.
+    zeros to the longest one, and on to a multiple of ``parts``. All arithmetic is exact, in Python's slower
+    integers where components are large; beyond 2 ** 53 units they count as that, and an error that does not fit
+    64 bits is null. Repeated rows each count and get equal codes. Other columns pass through unless named like
+    a result, and an empty table gives no rows and empty codebooks.
     """
     vector = F.col(vector_col)
     usable = vectors.where(F.forall(vector, lambda component: F.abs(component) < math.inf))
@@ -87,7 +91,7 @@ def compress_vectors(
     codebooks = _whole_parts(first[0].combine_chunks(), shape, quantiser.scale).swapaxes(0, 1)
     pivots = np.stack([far_apart(book, quantiser.pivots) for book in codebooks])
 
-    @F.arrow_udf("parts array<int>, to_pivots array<int>")
+    @F.arrow_udf("parts array<bigint>, to_pivots array<bigint>")
     def measure(batch: pa.Array) -> pa.Array:
         parts = _whole_parts(batch, shape, quantiser.scale)
         to_pivots = np.stack([distances(parts[:, part], own) for part, own in enumerate(pivots)], axis=1)
@@ -102,7 +106,10 @@ def compress_vectors(
 
 def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The Euclidean distance of each point to each pivot, rounded down."""
+    points, pivots = _widened(points, pivots)
     squares = (points**2).sum(axis=1)[:, None] - 2 * points @ pivots.T + (pivots**2).sum(axis=1)
+    if squares.dtype == object:
+        return np.frompyfunc(math.isqrt, 1, 1)(squares).astype(np.int64)
     roots = np.rint(np.sqrt(squares)).astype(np.int64)
     return roots - (roots * roots > squares)
 
@@ -110,7 +117,7 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def far_apart(points: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` of the points, each the farthest from those before it, as the best pivots are."""
     between, chosen = distances(points, points), []
-    remoteness = between.sum(axis=1)
+    remoteness = between.max(axis=1, initial=0)
     for _ in range(min(count, len(points))):
         chosen.append(remoteness.argmax())
         remoteness = between[chosen].min(axis=0)
@@ -128,10 +135,11 @@ def nearest_entries(
     gaps = np.ones((len(points), len(entries)), np.int64)
     for own, theirs in zip(to_pivots.T, entries_to_pivots.T, strict=True):
         np.maximum(gaps, np.abs(own[:, None] - theirs), out=gaps)
-    bounds = (gaps - 1) ** 2
-    best, evaluations = np.zeros((2, len(points)), np.int64)
-    least, undecided = np.full(len(points), np.iinfo(np.int64).max), np.arange(len(points))
-    for next_best in bounds.argsort(axis=1, kind="stable").T:
+    points, entries, gaps = _widened(points, entries, gaps)
+    bounds, order = (gaps - 1) ** 2, gaps.argsort(axis=1, kind="stable")
+    best, evaluations, undecided = order[:, 0].copy(), np.ones(len(points), np.int64), np.arange(len(points))
+    least = ((points - entries[best]) ** 2).sum(axis=1)
+    for next_best in order.T[1:]:
         undecided = undecided[bounds[undecided, next_best[undecided]] <= least[undecided]]
         entry = next_best[undecided]
         squares = ((points[undecided] - entries[entry]) ** 2).sum(axis=1)
@@ -141,19 +149,23 @@ def nearest_entries(
     return np.stack([best, least, evaluations])
 
 
+def _widened(*arrays: np.ndarray) -> list[np.ndarray]:
+    """The arrays as they are, or all in Python's integers if one has a large value."""
+    safe = all(np.abs(values).max(initial=0) <= _LARGEST_IN_64_BITS for values in arrays)
+    return [values if safe else values.astype(object) for values in arrays]
+
+
 def _whole_parts(vectors: pa.Array, shape: tuple[int, int], scale: int) -> np.ndarray:
     """The vectors in whole units, as an array of (row, part, component)."""
-    dimension = math.prod(shape)
-    limit = math.isqrt((1 << 59) // dimension) // scale
-    whole = np.zeros((len(vectors), dimension), np.int64)
-    components = pc.list_flatten(vectors).to_numpy().astype(np.float64)
-    whole[spell_out(pc.list_value_length(vectors).to_numpy())] = np.floor(components.clip(-limit, limit) * scale)
+    whole = np.zeros((len(vectors), math.prod(shape)), np.int64)
+    components = pc.list_flatten(vectors).to_numpy().astype(np.float64).clip(-_LARGEST / scale, _LARGEST / scale)
+    whole[spell_out(pc.list_value_length(vectors).to_numpy())] = np.floor(components * scale)
     return whole.reshape(len(vectors), *shape)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * math.prod(rows.shape[1:])
-    return pa.ListArray.from_arrays(offsets, rows.ravel().astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
 def _search(
@@ -177,15 +189,18 @@ def _recentred(stored: DataFrame, codebooks: np.ndarray, pivots: np.ndarray) ->
     positions, entries, width = codebooks.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((positions, entries, width + 1), np.int64)
+        sums = np.zeros((positions, entries, width + 1), object)
         for batch in batches:
             for points, (best, _, _) in _search(batch["parts"], batch["to_pivots"], codebooks, pivots):
-                np.add.at(sums, (np.arange(positions), best), np.dstack([points, np.ones_like(best)]))
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "amount": sums[sums != 0]})
+                (counted,) = _widened(np.pad(points, [(0, 0), (0, 0), (0, 1)], constant_values=1))
+                own = np.zeros(sums.shape, counted.dtype)
+                np.add.at(own, (np.arange(positions), best.astype(np.int64)), counted)
+                sums += own
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "amount": pa.array(sums[sums != 0], pa.decimal128(38))})
 
-    partial = stored.mapInArrow(add_up, "cell bigint, amount bigint")
+    partial = stored.mapInArrow(add_up, "cell bigint, amount decimal(38, 0)")
     totals = np.zeros((positions, entries, width + 1), object)
-    for cell, total in partial.groupBy("cell").agg(F.sum(F.col("amount").cast("decimal(28, 0)"))).collect():
+    for cell, total in partial.groupBy("cell").agg(F.sum("amount")).collect():
         totals.flat[cell] = int(total)
     sums, counts = totals[..., :width], totals[..., width:]
     return np.where(counts > 0, sums // np.maximum(counts, 1), codebooks).astype(np.int64)
@@ -198,7 +213,8 @@ def _encoded(stored: DataFrame, codebooks: np.ndarray, pivots: np.ndarray) -> Da
     def encode(parts: pa.Array, to_pivots: pa.Array) -> pa.Array:
         best, errors, evaluations = np.hstack([found for _, found in _search(parts, to_pivots, codebooks, pivots)])
         codes = pa.array(map(bytes, best.astype(np.uint8)), pa.binary())
-        return pa.StructArray.from_arrays([codes, errors.sum(axis=1), evaluations.sum(axis=1)], names)
+        totals = pa.array((error if error < 1 << 63 else None for error in errors.sum(axis=1).tolist()), pa.int64())
+        return pa.StructArray.from_arrays([codes, totals, evaluations.sum(axis=1).astype(np.int64)], names)
 
     coded = stored.select("row", encode("parts", "to_pivots").alias("coded"))
     return unpack(coded, {name: F.col("coded")[name] for name in names})

@@ -57,7 +57,7 @@ def test_job_equals_counting_every_phrase(spark, small):
 
 def odd_corpus() -> list[tuple]:
     generator = random.Random(13)
-    pieces = ["a ", "A\t", "b ", "É ", "é  ", "😀 ", "￿ ", "New York ", "c d ", ". ", ",", "\r", "\x0b", "?"]
+    pieces = ["a ", "A\t", "b ", "É ", "é  ", "😀 ", "\uffff ", "New York ", "c d ", ". ", ",", "\r", "\x0b", "?"]
     languages = ["en", "und", None, ""]
     rows = [(generator.choice(languages), "".join(generator.choices(pieces, k=40))) for _ in range(200)]
     rows += [(None, text) for text in ODD_TEXTS] * 4 + [("xx", "ha " * 9), ("yy", "only once")]
