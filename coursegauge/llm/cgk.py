@@ -13,7 +13,6 @@ other, and a longer walk gets more keys, spread along all of it.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import accumulate, batched
 
 import numpy as np
@@ -60,7 +59,6 @@ def sampled_keys(embedded: np.ndarray, walks: np.ndarray) -> np.ndarray:
     return keys
 
 
-@cache
 def walks_for_recall(width: int, length: int, edits: int, recall: float) -> int:
     """How many walks it takes until that share of randomly edited passages meet their original in a key.
 
