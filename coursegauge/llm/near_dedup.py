@@ -24,8 +24,9 @@ from coursegauge import settings
 from coursegauge.llm.corpus import identity, join_groups, pack, stage, unpack, whole_text
 from coursegauge.llm.minhash import BITS, SKETCH, Similarity
 from coursegauge.llm.words import in_blocks, spell_out
-from coursegauge.operators.balance import hot_keys, join_in_lanes, join_skewed
+from coursegauge.operators.balance import hot_keys, join_in_lanes, join_skewed, split_by_filter
 from coursegauge.operators.graphs import connected_components
+from coursegauge.operators.keyed import stack
 
 # A tile holds about this many shingles per side, where every document counts for at least the second number.
 TILE_SHINGLES = 1 << 20
@@ -55,11 +56,13 @@ def near_duplicate_groups(
     results. ``tile_shingles`` bounds a task's memory and does not change the result. Other columns are
     not read.
     """
-    return _with_earliest(documents, similarity, tile_shingles, id_col, text_col).select(
-        F.col("document.id").alias(id_col),
+    texts = _texts(documents, id_col, text_col)
+    sketches = _sketches(texts, similarity).withColumn("owner", F.col("document"))
+    return _with_earliest(sketches, texts, similarity, tile_shingles).select(
+        F.col("owner.id").alias(id_col),
         "n_shingles",
         F.col("earliest.id").alias("component_id"),
-        (F.col("document") == F.col("earliest")).alias("kept"),
+        (F.col("owner") == F.col("earliest")).alias("kept"),
     )
 
 
@@ -76,61 +79,81 @@ def drop_near_duplicates(
     documents as they were, and a row also goes if its original is a near copy of an earlier row or of that row's
     original. An original has the row's id, a different text, and all the row's lines; others are ignored.
     """
-    key = identity(id_col, text_col)
-    versions = documents.select(key.alias("owner"), F.col(text_col).alias("text"))
-    if originals is not None:
-        versions = versions.union(stage(_originals(versions, originals.select(id_col, text_col).toDF("id", "text"))))
-    grouped = _with_earliest(versions, similarity, TILE_SHINGLES, "owner", "text")
-    copies = stage(grouped.where("document.id != earliest.id").select(F.col("document.id").alias("document")))
-    rows = pack(documents, document=key).dropDuplicates(["document"])
+    texts = _texts(documents, id_col, text_col).withColumn("owner", F.col("document"))
+    if originals is None:
+        sketches = _sketches(texts, similarity)
+    else:
+        owners = stage(_owners(originals, documents, id_col, text_col))
+        texts = stack(texts, split_by_filter(_texts(originals, id_col, text_col), owners, "document")[0])
+        both = _sketches(texts, similarity)
+        earlier = both.where("owner IS NULL").drop("owner").join(owners, "document")
+        sketches = both.where("owner IS NOT NULL").unionByName(earlier)
+    grouped = _with_earliest(sketches, texts.drop("owner"), similarity, TILE_SHINGLES)
+    copies = stage(grouped.where("owner != earliest").selectExpr("owner AS document"))
+    rows = pack(documents, document=identity(id_col, text_col)).dropDuplicates(["document"])
     return unpack(rows.join(copies, "document", "left_anti"))
 
 
-def _originals(versions: DataFrame, originals: DataFrame) -> DataFrame:
-    """``(owner, text)`` of the originals that the versions were cut from. Only hashes of the versions are shuffled."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    cut = versions.select("owner", F.col("owner.id").alias("id"), lines.alias("lines")).distinct()
-    fitting = (F.xxhash64("text") != F.col("owner.digest")) & (F.size(F.array_except("lines", lines)) == 0)
-    return join_skewed(originals, stage(cut), "id").where(fitting).select("owner", "text")
+def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return documents.select(identity(id_col, text_col).alias("document"), whole_text(text_col).alias("text"))
 
 
-def _with_earliest(
-    documents: DataFrame, similarity: Similarity, tile_shingles: int, id_col: str, text_col: str
-) -> DataFrame:
-    """``(document, n_shingles, earliest)`` for each row, with the earliest document of its component."""
+def _owners(originals: DataFrame, documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(document, owner)``: each original with the document that was cut from it. Only line hashes are shuffled."""
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        lines = F.transform(F.split(text_col, "\n"), lambda line: F.xxhash64(line))
+        return rows.select(id_col, identity(id_col, text_col), lines).toDF("id", "document", "lines").distinct()
+
+    pairs = hashed(originals).join(hashed(documents).toDF("id", "owner", "kept"), "id")
+    return pairs.where("document != owner AND size(array_except(kept, lines)) = 0").select("document", "owner")
+
+
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows with the fields of their sketch in place of the text, as a stored table."""
 
     @F.arrow_udf(SKETCH)
-    def sketch(texts: pa.Array) -> pa.Array:
-        return in_blocks(similarity.sketch, texts)
+    def sketch(batch: pa.Array) -> pa.Array:
+        return in_blocks(similarity.sketch, batch)
 
-    texts = documents.select(identity(id_col, text_col).alias("document"), whole_text(text_col).alias("text"))
-    sketches = stage(texts.select("document", sketch("text").alias("sketch")).select("document", "sketch.*"))
+    return stage(texts.withColumn("sketch", sketch("text")).select(*texts.drop("text").columns, "sketch.*"))
+
+
+def _with_earliest(sketches: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """``(owner, n_shingles, earliest)`` for each sketch, with the earliest owner in its component."""
     filled = sketches.where("n_shingles > 0")
+    lowest = [F.min(name).alias(name) for name in ("document", "owner")]
     same = [F.first(name).alias(name) for name in ("n_shingles", "bands", "odd")]
-    sets = filled.groupBy("digest").agg(F.min("document").alias("document"), F.count("*").alias("members"), *same)
+    sets = filled.groupBy("digest").agg(*lowest, F.count("*").alias("members"), *same)
     nodes = stage(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    roots = _roots(nodes, texts, similarity, tile_shingles)
-    rooted = stage(_with_roots(nodes.select("node", "digest", "document", "members"), roots))
-    firsts = rooted.groupBy("root").agg(F.min("document").alias("earliest"))
+    roots = _roots(_candidates(nodes, texts), similarity, tile_shingles)
+    rooted = stage(_with_roots(nodes.select("node", "digest", "owner", "members"), roots))
+    firsts = rooted.groupBy("root").agg(F.min("owner").alias("earliest"))
     per_set = stage(join_skewed(rooted, firsts, "root").select("digest", "earliest", "members"))
-    linked = join_groups(filled, per_set, "digest").select("document", "n_shingles", "earliest")
-    return linked.union(sketches.where("n_shingles = 0").select("document", "n_shingles", "document"))
+    linked = join_groups(filled, per_set, "digest").select("owner", "n_shingles", "earliest")
+    return linked.union(sketches.where("n_shingles = 0").select("owner", "n_shingles", "owner"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """``(node, root)`` for every linked node but the root of its component."""
+def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that share a hub with another owner's, with those ``hubs``. Hardly any other text is shuffled."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-    around = join_groups(banded, stage(buckets.where("members > 1")), "bucket")
-    hubs = around.groupBy("node").agg(F.collect_set("hub").alias("hubs"))
-    described = hubs.join(nodes.select("node", "document", "n_shingles", "odd"), "node")
-    candidates = stage(texts.join(described, "document").dropDuplicates(["document"]).drop("document"))
+    around = join_groups(banded, stage(buckets.where("members > 1")), "bucket").select("node", "hub").distinct()
+    spokes = stage(around.join(nodes.select("node", "document", "owner", "n_shingles", "odd"), "node"))
+    stars = spokes.groupBy("hub").agg(F.count("*").alias("members"), F.expr("min(owner) != max(owner) AS mixed"))
+    live = join_groups(spokes, stage(stars.where("mixed")), "hub").groupBy("node", "document", "n_shingles", "odd")
+    described = stage(live.agg(F.collect_set("hub").alias("hubs")))
+    wanted, _ = split_by_filter(texts, described, "document")
+    return stage(wanted.dropDuplicates(["document"]).join(described, "document").drop("document"))
 
+
+def _roots(candidates: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """``(node, root)`` for every linked node but the root of its component."""
     spokes = candidates.withColumn("hub", F.explode("hubs")).where("hub != node").drop("hubs")
     hot = hot_keys(spokes, ["hub"])
     stars = connected_components(_hub_links(spokes, candidates, hot, similarity))
