@@ -77,7 +77,7 @@ def drop_near_duplicates(
 
     If lines were cut from the texts, near copies have lost just what they shared. ``originals`` then gives the
     documents as they were, and a row also goes if its original is a near copy of an earlier row or of that row's
-    original. An original has the row's id, a different text, and all the row's lines; others are ignored.
+    original. An original is the only text with the row's id, and has all the row's lines; others are ignored.
     """
     texts = _texts(documents, id_col, text_col).withColumn("owner", F.col("document"))
     if originals is None:
@@ -103,10 +103,13 @@ def _owners(originals: DataFrame, documents: DataFrame, id_col: str, text_col: s
 
     def hashed(rows: DataFrame) -> DataFrame:
         lines = F.transform(F.split(text_col, "\n"), lambda line: F.xxhash64(line))
-        return rows.select(id_col, identity(id_col, text_col), lines).toDF("id", "document", "lines").distinct()
+        return rows.select(id_col, identity(id_col, text_col), lines).toDF("id", "document", "lines").dropna()
 
-    pairs = hashed(originals).join(hashed(documents).toDF("id", "owner", "kept"), "id")
-    return pairs.where("document != owner AND size(array_except(kept, lines)) = 0").select("document", "owner")
+    only = F.expr("if(min(document) = max(document), first((document, lines)), NULL) AS only")
+    unambiguous = hashed(originals).groupBy("id").agg(only).select("id", "only.*")
+    pairs = join_skewed(stage(hashed(documents)).toDF("id", "owner", "kept"), unambiguous, "id")
+    cut = pairs.where("document != owner AND size(array_except(kept, lines)) = 0")
+    return cut.select("document", "owner").distinct()
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
