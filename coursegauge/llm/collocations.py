@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursegauge.llm.corpus import whole_text
+from coursegauge.llm.corpus import join_groups, stage, whole_text
 from coursegauge.llm.frequent_phrases import Mining, frequent_phrases
 from coursegauge.operators.balance import join_skewed
 from coursegauge.operators.ordering import with_rank
@@ -36,10 +36,14 @@ def mine_collocations(
     language = whole_text(F.coalesce(F.col(language_col).cast("string"), F.lit(UNDETERMINED)))
     counts = frequent_phrases(documents.select(language.alias("lang"), whole_text(text_col).alias("text")), mining)
     scored = _weakest_cuts(_independent(counts.where("length >= 2"), absorbed_percent), counts)
-    ranked = with_rank(scored, [F.desc("score"), F.desc("a"), "phrase"], ["lang"])
-    best = ranked if top is None else ranked.where(F.col("rank") <= top)
+
+    # One language may have most of the phrases, so all are numbered in sorted ranges, and each counts from its first.
+    placed = stage(with_rank(stage(scored), ["lang", F.desc("score"), F.desc("a"), "phrase"], name="place"))
     sizes = counts.where("length = 0").select("lang", F.col("count").alias("n"))
-    return join_skewed(best, sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    languages = placed.groupBy("lang").agg(F.min("place").alias("first"), F.count("*").alias("members"))
+    ranked = join_groups(placed, stage(languages.join(sizes, "lang")), "lang")
+    ranked = ranked.selectExpr("lang", "place - first + 1 AS rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked if top is None else ranked.where(F.col("rank") <= top)
 
 
 def _independent(candidates: DataFrame, absorbed_percent: int) -> DataFrame:
