@@ -5,7 +5,8 @@ The operators take any DataFrame and the names of its id and text columns. They
 * A null text is an empty text, and texts of any length are read whole.
 * A word is a run of characters other than ASCII white space, unless an operator says otherwise.
 * Ids should be unique, but need not be. Documents are ordered by id, null ids last, and equal ids by
-  a hash of their text. Rows that are equal in id and text are one document and get the same result.
+  a hash of their text. Rows that are equal in id and text are one document and get the same result,
+  unless an operator says otherwise.
 * Other columns pass through untouched, whatever they are called; only a column that has the name
   of a result is replaced by it.
 * An empty table gives an empty result with the usual columns.
