@@ -42,7 +42,10 @@ def _word_lists(spark: SparkSession) -> list[tuple]:
     return rows + [(term, "morpheme", "NNG") for term, language, *_ in _lexicon(spark) if language == "ko"]
 
 
-_ROWS = {"aspect_lexicon": _lexicon, "word_lists": _word_lists, "listing_totals": lambda _spark: []}
+# The tables whose absence just means that they have no rows.
+OPTIONAL_TABLES = ("listing_totals",)
+
+_ROWS = {"aspect_lexicon": _lexicon, "word_lists": _word_lists} | dict.fromkeys(OPTIONAL_TABLES, lambda _spark: [])
 
 
 def built_in_table(spark: SparkSession, name: str) -> DataFrame | None:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coursegauge.sources import csv_files, storage
-from coursegauge.sources.built_in import built_in_table
+from coursegauge.sources.built_in import OPTIONAL_TABLES, built_in_table
 from coursegauge.sources.parquet_files import read_parquet
 from coursegauge.sources.schemas import declared
 
@@ -61,7 +61,8 @@ class Inputs:
             if shards := numbered_shards(self.spark, base):
                 return csv_files.read_csv_many(self.spark, shards, schema)
         if (default := built_in_table(self.spark, name)) is not None:
-            warnings.warn(BuiltInTableWarning(name, self.folders), stacklevel=2)
+            if name not in OPTIONAL_TABLES:
+                warnings.warn(BuiltInTableWarning(name, self.folders), stacklevel=2)
             return default.select(*schema.names)
         raise FileNotFoundError(f"No table {name} in {self.folders}")
 
