@@ -57,8 +57,9 @@ _FURNITURE_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 _FILLER_WORDS = frozenset(
-    "area bar block body bottom box buttons container inner item items left links list main outer page panel "
-    "posts reader right section site slot text thread top unit user wrap wrapper".split()
+    "area article articles bar block body bottom box buttons container form inline inner item items left legal "
+    "links list main outer page panel post posts reader right section site slot stories text thread tools top "
+    "unit user wrap wrapper".split()
 )
 
 
@@ -118,9 +119,11 @@ def read_page(page: str) -> Page:
     return reader.finish()
 
 
-def naming(name: str) -> Naming:
-    """What a class name, an id or a heading suggests."""
+def naming(name: str, in_article: bool = False) -> Naming:
+    """What a class name, an id or a heading suggests. An article and its sections have headers of their own."""
     words = {word.lower() for word in _NAME_PART.findall(name)} - _FILLER_WORDS
+    if in_article:
+        words -= {"header"}
     if words.isdisjoint(_FURNITURE_WORDS):
         return Naming.NEUTRAL
     return Naming.FURNITURE if words <= _FURNITURE_WORDS else Naming.MIXED
@@ -145,7 +148,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> _Step:
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         marks |= {"hidden"}
     kind, names = role if role in ("main", "article") else tag, (*classes, *_NAME_PART.findall(own_id))
-    return _Step(kind, names, min(marks, default=""), max(map(naming, [own_id, *classes])))
+    return _Step(kind, names, min(marks, default=""), max(naming(name, in_article) for name in (own_id, *classes)))
 
 
 class _Reader:

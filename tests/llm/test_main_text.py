@@ -67,9 +67,10 @@ def test_no_name_alone_removes_text(name):
 def test_sections_and_code_stay_whatever_they_are_called_and_an_empty_article_gives_no_advert():
     page = (
         f'<article>{STORY}<section id="related-work"><p>Earlier.</section><div id="side-effects">Mud.</div>'
+        '<div class="section-header"><h2>Code</h2></div><p class="inline-ad">Buy!</p>'
         '<pre>x=1<span class="hljs-comment">#one</span><span class="token comment">#two</span></pre></article>'
     )
-    assert main_text(page) == f"Flood {FIRST} {SECOND} Earlier. Mud. x=1#one#two"
+    assert main_text(page) == f"Flood {FIRST} {SECOND} Earlier. Mud. Code x=1#one#two"
     chapter = f"<div><h2>Part</h2><p>{FIRST}<p>{SECOND}</div>"
     assert main_text(chapter * 2) == " ".join([f"Part {FIRST} {SECOND}"] * 2)
     assert main_text(f'<div class="ad">{CHATTER}</div><article></article>') == ""
