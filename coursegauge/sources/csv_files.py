@@ -83,10 +83,9 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
     """
     if schema is None:
         return trim_headers(_reader(spark).csv(path, inferSchema=True))
-    paths, limit = [path] if isinstance(path, str) else path, settings.csv_bytes_per_task(spark)
-    large = [one for one in paths if storage.is_file(spark, one) and storage.stored_bytes(spark, one) > limit]
-    parts = [read_csv_in_ranges(spark, one, schema).select(*schema.names) for one in large]
-    if others := [one for one in paths if one not in large]:
+    large, others = _by_size(spark, [path] if isinstance(path, str) else path)
+    parts = [read_csv_in_ranges(spark, file, schema).drop("record_no") for file in large]
+    if others:
         parts.append(_read_present(spark, others, schema, {}))
         require_columns(parts[-1].columns, schema.names, str(path))
     return reduce(DataFrame.unionByName, parts)
@@ -97,17 +96,33 @@ def read_csv_in_ranges(spark: SparkSession, path: str, schema: StructType, min_r
 
     That is its place in the file, from 1 after the header. The ranges change nothing about the rows.
     """
+    rows = _present_in_ranges(spark, path, schema, {}, min_ranges)
+    require_columns(rows.columns, schema.names, path)
+    return rows.withColumnRenamed("_place", "record_no")
+
+
+def _by_size(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The files that are too large for one task, and the other paths."""
+    limit = settings.csv_bytes_per_task(spark)
+    large = [path for path in paths if storage.is_file(spark, path) and storage.stored_bytes(spark, path) > limit]
+    return large, [path for path in paths if path not in large]
+
+
+def _present_in_ranges(
+    spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str], min_ranges: int = 1
+) -> DataFrame:
+    """Like :func:`_read_present` for one file in byte ranges, after each record's ``_place``."""
     records = split_records(spark, path, min_ranges)
-    header = next(csv.reader(row["record"] for row in records.where("number = 0").collect()), [])
-    names = [trim_header(name) for name in header]
-    require_columns(names, schema.names, path)
+    header = next(csv.reader(row["record"] for row in records.where("number = 0").collect()), [""])
+    names = [renames.get(name, name) for name in map(trim_header, header)]
+    present = [field for field in schema if field.name in names]
     stored = _stored_columns([f"_{place}" for place in range(len(names))], names, schema)
     end, marker = F.lit(_RECORD_END), F.lit(_RECORD_END_MARKER)
     fields = F.from_csv(F.replace("record", end, marker), stored.toDDL(), _READING | {"header": "false"})
     # A generator parses each record once, however many columns and filters refer to the result.
-    parsed = records.where("number > 0").select("number", F.inline(F.array(fields))).toDF("_number", *names)
-    texts = {field.name: F.replace(field.name, marker, end) for field in schema if field.dataType == StringType()}
-    return parsed.withColumns(texts).select(F.col("_number").alias("record_no"), *map(_as_declared, schema))
+    parsed = records.where("number > 0").select("number", F.inline(F.array(fields))).toDF("_place", *names)
+    texts = {field.name: F.replace(field.name, marker, end) for field in present if field.dataType == StringType()}
+    return parsed.withColumns(texts).select("_place", *map(_as_declared, present))
 
 
 def _stored_columns(labels: Sequence[str], names: Sequence[str], schema: StructType) -> StructType:
@@ -150,10 +165,12 @@ def read_records(
 ) -> DataFrame:
     """Store whichever declared columns the files have, with each record's ``_file`` and ``_place``.
 
-    One task reads a multi-line file from start to end, so the places of a file are consecutive numbers.
+    The places of a file are consecutive numbers, whether it is read in ranges or by one task from start to end.
     """
     located = {"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}
-    parts = [_read_present(spark, alike, schema, renames).withColumns(located) for alike in _by_header(spark, paths)]
+    large, others = _by_size(spark, paths)
+    parts = [_read_present(spark, alike, schema, renames).withColumns(located) for alike in _by_header(spark, others)]
+    parts += [_present_in_ranges(spark, file, schema, renames).withColumn("_file", F.lit(file)) for file in large]
     return storage.stage(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from coursegauge import cli, settings
+from coursegauge.plans import imports
 from coursegauge.sources import csv_files
 from coursegauge.sources.csv_ranges import split_records
 from coursegauge.sources.folders import Inputs
@@ -66,6 +67,15 @@ def test_large_files_are_split_for_every_job_and_read_like_small_ones(spark, awk
     assert tuples(split.where("review_id != -7")) == tuples(reviews)
 
 
+def test_exports_are_numbered_alike_across_split_and_unsplit_files(spark, tmp_path):
+    titles = {1: ["a"], 2: [f"line\n{number}" for number in range(30)], 10: ["z"]}
+    for number, own in titles.items():
+        (tmp_path / f"market_courses_{number}.csv").write_text("name\n" + "".join(f'"{title}"\n' for title in own))
+    with configured(spark, {settings.CSV_BYTES_PER_TASK: "100"}):
+        imported = imports.import_exports(spark, str(tmp_path), renames="name=title")
+    assert tuples(imported.select("seq", "title")) == list(enumerate([*titles[1], *titles[2], *titles[10]], 1))
+
+
 def test_compressed_and_empty_files_are_read_and_missing_columns_are_refused(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'last,place,first\n"a\nb",oops,c\nshort\n'))
     (tmp_path / "header.csv").write_text("first,place,last\n")
