@@ -26,6 +26,8 @@ BYTE_ORDER_MARK = "\ufeff"
 # Most tools read a multi-line CSV file in one task, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
+_FEWEST_TASKS = 8
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -84,7 +86,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
     if schema is None:
         return trim_headers(_reader(spark).csv(path, inferSchema=True))
     large, others = _by_size(spark, [path] if isinstance(path, str) else path)
-    parts = [read_csv_in_ranges(spark, file, schema).drop("record_no") for file in large]
+    parts = [read_csv_in_ranges(spark, file, schema, _FEWEST_TASKS).drop("record_no") for file in large]
     if others:
         parts.append(_read_present(spark, others, schema, {}))
         require_columns(parts[-1].columns, schema.names, str(path))
@@ -102,14 +104,18 @@ def read_csv_in_ranges(spark: SparkSession, path: str, schema: StructType, min_r
 
 
 def _by_size(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The files that are too large for one task, and the other paths."""
-    limit = settings.csv_bytes_per_task(spark)
-    large = [path for path in paths if storage.is_file(spark, path) and storage.stored_bytes(spark, path) > limit]
+    """The files to read in ranges, and the other paths.
+
+    Ranges cost several times the work of a plain read, so files that are many enough to share the work stay whole.
+    """
+    sizes = {path: storage.stored_bytes(spark, path) for path in paths if storage.is_file(spark, path)}
+    limit = max(settings.csv_bytes_per_task(spark), sum(sizes.values()) / _FEWEST_TASKS)
+    large = [path for path, size in sizes.items() if size > limit]
     return large, [path for path in paths if path not in large]
 
 
 def _present_in_ranges(
-    spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str], min_ranges: int = 1
+    spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str], min_ranges: int = _FEWEST_TASKS
 ) -> DataFrame:
     """Like :func:`_read_present` for one file in byte ranges, after each record's ``_place``."""
     records = split_records(spark, path, min_ranges)

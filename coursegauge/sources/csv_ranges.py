@@ -42,7 +42,7 @@ def split_records(spark: SparkSession, path: str, min_ranges: int = 1) -> DataFr
     text = settings.session_with(spark, fixed).read.text(path, lineSep="\n")
     lines = text.select("_metadata.file_block_start", F.col("value").cast("binary")).toDF("range", "line")
     joined, folder = _pieces(lines, _range_entries(lines)), f"{storage.scratch_folder(spark)}/pieces"
-    joined.write.parquet(folder)
+    joined.write.option("parquet.enable.dictionary", "false").parquet(folder)
     pieces = spark.read.schema(joined.schema).parquet(folder)
 
     in_order = F.sort_array(F.collect_list(F.struct("range", "place", "record")))["record"]
@@ -56,8 +56,16 @@ class _Lines:
     """Consecutive lines of a range, with what each does to the state of being inside quotes."""
 
     def __init__(self, lines: pa.Array):
-        self._exits = [pc.match_substring_regex(lines, pattern).to_numpy(False) for pattern in _ENDS_QUOTED]
-        self._filled = ~pc.match_substring_regex(lines, r"^\r?$").to_numpy(False)
+        lines = lines.cast(pa.large_binary())
+        _, offsets, data = lines.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[lines.offset : lines.offset + len(lines) + 1]
+        quotes = offsets[0] + np.flatnonzero(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]] == ord('"'))
+        has_quote = np.diff(np.searchsorted(quotes, offsets)) > 0
+        # A line without a quote keeps the state, and need not be matched.
+        self._exits, quoted = [np.full(len(lines), entry) for entry in (False, True)], lines.filter(has_quote)
+        for exits, pattern in zip(self._exits, _ENDS_QUOTED, strict=True):
+            exits[has_quote] = pc.match_substring_regex(quoted, pattern).to_numpy(False)
+        self._filled = (np.diff(offsets) > 0) & pc.not_equal(lines, pa.scalar(b"\r", lines.type)).to_numpy(False)
 
     def follow(self, quoted: bool) -> tuple[np.ndarray, np.ndarray]:
         """From that first state: the state before each line and after the last, and which lines begin a record.

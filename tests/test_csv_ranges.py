@@ -67,6 +67,15 @@ def test_large_files_are_split_for_every_job_and_read_like_small_ones(spark, awk
     assert tuples(split.where("review_id != -7")) == tuples(reviews)
 
 
+def test_many_files_of_a_size_are_left_to_a_task_each(spark, tmp_path):
+    files = [tmp_path / f"{number}.csv" for number in range(9)]
+    for file in files:
+        file.write_text("first,place,last\na,1,b\n")
+    with configured(spark, {settings.CSV_BYTES_PER_TASK: "1"}):
+        rows = csv_files.read_csv(spark, list(map(str, files)), SCHEMA)
+    assert sorted(rows.inputFiles()) == [file.as_uri() for file in files]
+
+
 def test_exports_are_numbered_alike_across_split_and_unsplit_files(spark, tmp_path):
     titles = {1: ["a"], 2: [f"line\n{number}" for number in range(30)], 10: ["z"]}
     for number, own in titles.items():
