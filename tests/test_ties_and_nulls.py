@@ -147,7 +147,7 @@ EXPECTED = {
     ],
     tags.similar_courses: [
         *[(1, 1, 6, LIKE_1), (1, 2, 7, LIKE_1), (2, 1, 6, LIKE_2), (2, 2, 7, LIKE_2)],
-        *[(6, 1, 7, 1), (6, 2, 2, LIKE_2), (6, 3, 1, LIKE_1), (7, 1, 6, 1), (7, 2, 2, LIKE_2), (7, 3, 1, LIKE_1)],
+        *[(6, 1, 7, 1.0), (6, 2, 2, LIKE_2), (6, 3, 1, LIKE_1), (7, 1, 6, 1.0), (7, 2, 2, LIKE_2), (7, 3, 1, LIKE_1)],
     ],
     learners.learner_profiles: [(1, "market", "Ann", *"wyczb"), (2, "market", None, "x", "y"), (3, "market", "Cy")],
     learners.learner_profiles_from_catalog: [
