@@ -1,25 +1,18 @@
 """Course recommendations by matrix factorisation of who took what."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge import settings
 from coursegauge.operators.balance import join_skewed
+from coursegauge.operators.cones import best_matches
 from coursegauge.operators.keyed import top_per_key
 from coursegauge.operators.ordering import with_rank
 from coursegauge.sources.storage import stage
 
-_OFFERS = "user_id bigint, course_id bigint, score double"
-_LENGTH = "sqrt(aggregate(factors, 0D, (total, factor) -> total + double(factor) * factor))"
-_SLAB_CELLS = 1 << 20
-
 
 class Recommender(NamedTuple):
     """Implicit-feedback ALS (Hu, Koren and Volinsky, 2008), kept as two tables of ``factors``.
@@ -52,54 +45,11 @@ class Recommender(NamedTuple):
     def recommend(self, taken: DataFrame, count: int) -> DataFrame:
         """``(user_id, rank, course_id, score)``: exactly the best courses that each learner has not taken.
 
-        Courses are visited a tile at a time, longest factors first. A score is at most the product of two
-        lengths, so a learner drops out once no later course can enter their list (Teflioudi et al., 2015).
+        Ties go to the lower course id. Courses whose factors are too short, or point too far away, to enter
+        a learner's list are never scored; see :func:`best_matches`.
         """
-        spark = taken.sparkSession
-        ranked = with_rank(self.courses.withColumn("length", F.expr(_LENGTH)), [F.desc("length"), "course_id"])
-        courses = stage(ranked.withColumn("tile", F.expr(f"(rank - 1) DIV {settings.tile_rows(spark)}")))
-        searching, lists = self.learners, spark.createDataFrame([], _OFFERS)
-        finished = lists
-        for tile, longest in sorted(courses.groupBy("tile").max("length").collect()):
-            if tile:
-                bars = lists.groupBy("user_id").agg(F.when(F.count("*") == count, F.min("score")).alias("bar"))
-                hopeful = F.col("bar").isNull() | (F.expr(_LENGTH) * longest + 1e-8 >= F.col("bar"))
-                searching = stage(searching.join(bars, "user_id", "left").where(hopeful).drop("bar"))
-                if searching.isEmpty():
-                    break
-                finished = finished.union(lists.join(searching, "user_id", "left_anti"))
-                lists = lists.join(searching, "user_id", "left_semi")
-            found = _best_in_tile(searching, courses.where(F.col("tile") == tile), taken, count)
-            lists = stage(_ranked(lists.union(found), count).drop("rank"))
-        return _ranked(finished.union(lists), count).select("user_id", "rank", "course_id", "score")
-
-
-def _ranked(offers: DataFrame, count: int) -> DataFrame:
-    return top_per_key(offers, ["user_id"], [F.desc("score"), "course_id"], count)
-
-
-def _matrix(factors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(factors).to_numpy().astype(np.float64).reshape(len(factors), -1)
-
-
-def _best_in_tile(learners: DataFrame, tile: DataFrame, taken: DataFrame, count: int) -> DataFrame:
-    """Each learner's best untaken courses of one tile, which bounds both the broadcast and the lists of taken ones."""
-    courses = tile.select("course_id", "factors").toArrow().sort_by("course_id")
-    shared = tile.sparkSession.sparkContext.broadcast((courses["course_id"].to_numpy(), _matrix(courses["factors"])))
-    in_tile = taken.join(F.broadcast(tile.select("course_id")), "course_id")
-    barred = in_tile.groupBy("user_id").agg(F.collect_list("course_id").alias("barred"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, factors = shared.value
-        height = _SLAB_CELLS // len(ids) + 1
-        for slab in (batch[start : start + height] for batch in batches for start in range(0, len(batch), height)):
-            scores, rows = (_matrix(slab["factors"]) @ factors.T).round(9), np.arange(len(slab))
-            owners = np.repeat(rows, pc.list_value_length(slab["barred"]).fill_null(0).to_numpy())
-            scores[owners, np.searchsorted(ids, pc.list_flatten(slab["barred"]).to_numpy())] = -np.inf
-            for _ in range(count):
-                best = scores.argmax(axis=1)
-                offers = {"user_id": slab["user_id"], "course_id": ids[best], "score": scores[rows, best]}
-                yield pa.record_batch(offers).filter(np.isfinite(offers["score"]))
-                scores[rows, best] = -np.inf
-
-    return learners.join(barred, "user_id", "left").mapInArrow(search, _OFFERS)
+        learners = self.learners.selectExpr("user_id AS id", "factors AS vector")
+        courses = self.courses.selectExpr("course_id AS id", "factors AS vector")
+        matches = best_matches(learners, courses, taken.selectExpr("user_id AS query", "course_id AS item"), count)
+        best = top_per_key(matches, ["query"], [F.desc("score"), "item"], count)
+        return best.selectExpr("query AS user_id", "rank", "item AS course_id", "score")
