@@ -6,17 +6,20 @@ what they found in the whole corpus.
 
 The support is an absolute number, and a shard per task would soon lower it to 1, where everything is
 frequent. The number of shards is therefore fixed, and many tasks mine each, a bucket of hashed phrases at a
-time. The union travels as a Bloom filter of fixed size. Hashes that collide and a filter that fills up only
-let more phrases into the second pass, which counts them by their text.
+time. A union that passes a size check is broadcast as a Bloom filter. A larger one stays in its buckets,
+where each block of text looks up its own phrases. Hashes that collide only let a few more phrases into the
+second pass, which counts them by their text.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,10 @@ _BLOCK_BYTES = 2 << 20
 _TEXT_PER_BUCKET = 2 << 20
 _BUCKETS_PER_TASK = 8
 _BITMAP_BITS = 1 << 15
+_FILTER_BITS_PER_KEY = 8
+
+_DEALT = "part bigint, bucket bigint, hashes array<int>"
+_COUNTS = "lang string, phrase string, count bigint"
 
 
 @dataclass(frozen=True)
@@ -90,54 +97,102 @@ def frequent_phrases(texts: DataFrame, mining: Mining = Mining()) -> DataFrame:
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     groups = max((size or 0) // _TEXT_PER_BUCKET, _BUCKETS_PER_TASK * settings.shuffle_partitions(spark))
     buckets = math.ceil(groups / mining.shards)
-    candidates = stage(_bloom_filter(locally_frequent(texts, buckets, mining), mining.filter_bits))
+    union = stage(locally_frequent(texts, buckets, mining).select("key"))
+    fits = union.count() * _FILTER_BITS_PER_KEY <= mining.filter_bits
+    return (_count_by_filter if fits else _count_by_join)(texts, union, buckets, mining)
 
-    bitmaps = np.zeros((math.ceil(mining.filter_bits / _BITMAP_BITS), _BITMAP_BITS // 8), np.uint8)
-    for number, bitmap in candidates.collect():
-        bitmaps[number] = np.frombuffer(bitmap, np.uint8)
-    shared = spark.sparkContext.broadcast(bitmaps.ravel())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, _BLOCK_BYTES):
-            yield from _count_candidates(block, shared.value, buckets, mining)
+def locally_frequent(texts: DataFrame, buckets: int, mining: Mining) -> DataFrame:
+    """``(shard, key)`` of the phrases that reach the local support in a shard, from rows of ``text`` and ``seed``."""
 
-    partial = texts.mapInArrow(count, "lang string, phrase string, count bigint")
-    totals = partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    length = F.regexp_count("phrase", F.lit("[^ ]+")).alias("length")
-    counted = stage(totals.where(F.col("count") >= mining.support).select("lang", "phrase", length, "count"))
-    shared.destroy()
-    return counted
+    def mine(group: pa.Table) -> pa.Table:
+        hashes = np.sort(pc.list_flatten(group["hashes"]).to_numpy().view(np.uint32))
+        enough = _follows_copies(hashes, mining.local_support - 1) & ~_follows_copies(hashes, mining.local_support)
+        keys = (group["bucket"][0].as_py() << 32) + hashes[enough].astype(np.int64)
+        return pa.table({"shard": pa.repeat(group["part"][0], len(keys)), "key": keys})
 
+    sharded = texts.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(mining.shards)))
+    dealt = _deal(sharded, buckets, mining.max_words, mining.local_support)
+    return dealt.groupBy("part", "bucket").applyInArrow(mine, "shard bigint, key bigint")
 
-def locally_frequent(texts: DataFrame, buckets: int, mining: Mining) -> DataFrame:
-    """``(shard, key)`` of the phrases that reach the local support in a shard, from rows of ``text`` and ``seed``.
 
-    A block of text sends a phrase no more often than the local support, so frequent ones crowd no bucket.
+def _deal(texts: DataFrame, buckets: int, max_words: int, copies: int) -> DataFrame:
+    """``(part, bucket, hashes)``: the phrases of each ``part`` of the texts, by bucket.
+
+    A block of text sends a phrase no more than ``copies`` times, so frequent ones crowd no bucket.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, _BLOCK_BYTES):
             phrases, found = _Phrases(block), []
-            first_key = block["shard"].to_numpy() * (buckets << 32)
-            for length in range(1, mining.max_words + 1):
+            parts, places = np.unique(block["part"].to_numpy(), return_inverse=True)
+            first_key = places * (buckets << 32)
+            for length in range(1, max_words + 1):
                 starts = np.flatnonzero(phrases.fits(length))
                 found.append(first_key[phrases.owners[starts]] + phrases.keys(length, starts, buckets))
             keys = np.sort(np.concatenate(found))
-            keys = keys[~_follows_copies(keys, mining.local_support)]
+            keys = keys[~_follows_copies(keys, copies)]
             firsts = np.flatnonzero(~_follows_copies(keys >> 32, 1))
-            shard, bucket = np.divmod(keys[firsts] >> 32, buckets)
+            place, bucket = np.divmod(keys[firsts] >> 32, buckets)
             hashes = pa.ListArray.from_arrays(np.append(firsts, len(keys)).astype(np.int32), keys.astype(np.int32))
-            yield pa.record_batch({"shard": shard, "bucket": bucket, "hashes": hashes})
+            yield pa.record_batch({"part": parts[place], "bucket": bucket, "hashes": hashes})
 
-    def mine(group: pa.Table) -> pa.Table:
-        hashes = np.sort(pc.list_flatten(group["hashes"]).to_numpy().view(np.uint32))
-        enough = _follows_copies(hashes, mining.local_support - 1) & ~_follows_copies(hashes, mining.local_support)
-        keys = (group["bucket"][0].as_py() << 32) + hashes[enough].astype(np.int64)
-        return pa.table({"shard": pa.repeat(group["shard"][0], len(keys)), "key": keys})
+    return texts.select("text", "seed", "part").mapInArrow(deal, _DEALT)
+
+
+def _count_by_filter(texts: DataFrame, union: DataFrame, buckets: int, mining: Mining) -> DataFrame:
+    """The second pass for a small union, which goes to the texts."""
+    bitmaps = np.zeros((math.ceil(mining.filter_bits / _BITMAP_BITS), _BITMAP_BITS // 8), np.uint8)
+    for number, bitmap in _bloom_filter(union, mining.filter_bits).collect():
+        bitmaps[number] = np.frombuffer(bitmap, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(bitmaps.ravel())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_candidate = partial(_in_filter, bitmap=shared.value, bits=mining.filter_bits)
+        for block in row_blocks(batches, _BLOCK_BYTES):
+            yield from _count_candidates(block, is_candidate, buckets, mining.max_words)
 
-    sharded = texts.select("text", "seed", F.pmod(F.xxhash64("text"), F.lit(mining.shards)).alias("shard"))
-    dealt = sharded.mapInArrow(deal, "shard bigint, bucket bigint, hashes array<int>")
-    return dealt.groupBy("shard", "bucket").applyInArrow(mine, "shard bigint, key bigint")
+    counted = _frequent(texts.mapInArrow(count, _COUNTS), mining.support)
+    shared.destroy()
+    return counted
+
+
+def _count_by_join(texts: DataFrame, union: DataFrame, buckets: int, mining: Mining) -> DataFrame:
+    """The second pass for a union of any size: each bucket tells each block which of its phrases to count.
+
+    The texts are stored with the numbers of their blocks, so that a retried task finds the same ones.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, block in enumerate(row_blocks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+            yield block.append_column("part", pa.repeat(part, len(block)))
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        hashes = pc.list_flatten(asked["hashes"]).combine_chunks()
+        hits = pc.is_in(hashes, pa.array(known["key"].to_numpy().astype(np.int32)))
+        ends = np.cumsum(pc.list_value_length(asked["hashes"]).to_numpy())
+        offsets = np.searchsorted(np.flatnonzero(hits), np.append(0, ends)).astype(np.int32)
+        found = pa.ListArray.from_arrays(offsets, hashes.filter(hits))
+        return asked.drop_columns("hashes").append_column("hashes", found).filter(np.diff(offsets) > 0)
+
+    def count(block: pa.Table, told: pa.Table) -> pa.Table:
+        own = np.repeat(told["bucket"].to_numpy(), pc.list_value_length(told["hashes"]).to_numpy())
+        candidates = pa.array((own << 32) + pc.list_flatten(told["hashes"]).to_numpy().view(np.uint32))
+        rows = pa.record_batch({name: block[name].combine_chunks() for name in block.column_names})
+        counts = _count_candidates(rows, partial(pc.is_in, value_set=candidates), buckets, mining.max_words)
+        return pa.Table.from_batches(counts)
+
+    numbered = stage(texts.mapInArrow(number, f"{texts.schema.toDDL()}, part bigint"))
+    questions = _deal(numbered, buckets, mining.max_words, 1).groupBy("bucket")
+    bucketed = union.withColumn("bucket", F.shiftright("key", 32)).groupBy("bucket")
+    answers = stage(questions.cogroup(bucketed).applyInArrow(answer, _DEALT)).groupBy("part")
+    return _frequent(numbered.groupBy("part").cogroup(answers).applyInArrow(count, _COUNTS), mining.support)
+
+
+def _frequent(counts: DataFrame, support: int) -> DataFrame:
+    totals = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    length = F.regexp_count("phrase", F.lit("[^ ]+")).alias("length")
+    return stage(totals.where(F.col("count") >= support).select("lang", "phrase", length, "count"))
 
 
 def _follows_copies(ordered: np.ndarray, copies: int) -> np.ndarray:
@@ -160,7 +215,7 @@ def _in_filter(keys: np.ndarray, bitmap: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _count_candidates(
-    block: pa.RecordBatch, bitmap: np.ndarray, buckets: int, mining: Mining
+    block: pa.RecordBatch, is_candidate: Callable[[np.ndarray], np.ndarray | pa.Array], buckets: int, max_words: int
 ) -> Iterator[pa.RecordBatch]:
     """The occurrences of the candidates in a block. Both shorter phrases within a candidate are candidates too."""
     phrases, languages = _Phrases(block), block["lang"].dictionary_encode()
@@ -179,8 +234,8 @@ def _count_candidates(
 
     yield tally(np.arange(len(codes)), 0)
     wanted = np.ones(len(codes) + 1, bool)
-    for length in range(1, mining.max_words + 1):
+    for length in range(1, max_words + 1):
         wanted = wanted[:-1] & wanted[1:] & phrases.fits(length)
         starts = np.flatnonzero(wanted)
-        wanted[starts] = _in_filter(phrases.keys(length, starts, buckets), bitmap, mining.filter_bits)
+        wanted[starts] = is_candidate(phrases.keys(length, starts, buckets))
         yield tally(np.flatnonzero(wanted), length)

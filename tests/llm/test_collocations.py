@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from coursegauge.llm import jobs
+from coursegauge.llm import frequent_phrases, jobs
 from coursegauge.llm.collocations import _weakest_cuts, mine_collocations
 from coursegauge.llm.frequent_phrases import Mining, locally_frequent
 from tests.comparison import tuples
@@ -71,6 +71,21 @@ def test_shards_and_filter_do_not_change_the_result_on_odd_rows(spark, shards, b
     assert tuples(found) == plain_collocations(odd_corpus(), 4, top)
 
 
+def test_a_union_too_large_to_broadcast_still_keeps_rare_phrases_out_of_the_second_pass(spark, monkeypatch):
+    rows = [("en", f"red fox {n}a {n}b") for n in range(40)] + [("en", f"{n}c {n}d") for n in range(40)]
+    counted, add_up = set(), frequent_phrases._frequent
+
+    def watched(counts, support):
+        counted.update(phrase for (phrase,) in tuples(counts.select("phrase")))
+        return add_up(counts, support)
+
+    monkeypatch.setattr(frequent_phrases, "_frequent", watched)
+    monkeypatch.delattr(frequent_phrases, "_bloom_filter")
+    found = mine_collocations(frame(spark, rows, SCHEMA), Mining(filter_bits=1))
+    assert tuples(found) == plain_collocations(rows, 30, 2000)
+    assert counted == {"", "red", "fox", "red fox"}
+
+
 def test_hot_words_and_languages_are_split_without_changing_the_result(spark, large_scale):
     found = mine_collocations(frame(spark, odd_corpus(), SCHEMA), Mining(support=4, shards=2), top=60)
     assert tuples(found) == plain_collocations(odd_corpus(), 4, 60)
