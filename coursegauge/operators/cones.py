@@ -1,11 +1,11 @@
 """The exact highest dot products between two tables of vectors, of any size.
 
-The items are clustered by direction, and each cluster is cut by length into cones of about √n items. No item
+The items are clustered by direction, and each cluster is cut by length into cones of √n / 2 items. No item
 of a cone is nearer to a query's direction than the cone's rim, which bounds all their products at once (Ram
 and Gray, 2012). Neighbouring cones make up a block that fits a task. A query searches its most promising block
 first, and then only those blocks, and within them those cones, whose bound reaches the scores it has found.
 
-Queries and items meet by a shuffle. Only the outlines of the cones, at most 2 √n + 2, are broadcast.
+Queries and items meet by a shuffle. Only the outlines of the cones, at most 3 √n + 2, are broadcast.
 """
 
 import math
@@ -29,7 +29,7 @@ from coursegauge.sources.storage import stage
 
 _MATCHES = "query bigint, item bigint, score double, scored bigint"
 _OUTLINES = "block bigint, vector array<double>, width double, shortest double, longest double"
-_CONES_PER_CLUSTER = 3
+_CONES_PER_CLUSTER = 8
 _SLAB_CELLS = 1 << 20
 
 
@@ -67,7 +67,8 @@ def best_matches(queries: DataFrame, items: DataFrame, barred: DataFrame, count:
 
     Both tables have a unique ``id`` and a finite ``vector``, and ``barred`` lists the ``(query, item)`` pairs
     to leave out. Scores have nine decimals, and of equal ones the lower item is the better. A query's values
-    of ``scored`` add up to the number of products that were computed in the blocks that gave it a match.
+    of ``scored`` add up to the number of items that were scored for it; a block that was searched in vain
+    reports its number in a row whose ``item`` and ``score`` are null.
     """
     queries, items = (rereadable(rows.selectExpr("bigint(id) AS id", "vector")) for rows in (queries, items))
     size = items.count()
@@ -95,12 +96,13 @@ def best_matches(queries: DataFrame, items: DataFrame, barred: DataFrame, count:
 
 def _in_cones(items: DataFrame, size: int) -> DataFrame:
     """The stored items with their ``cone`` and ``block``."""
-    per_cone = math.isqrt(size) + 1
+    per_cone = math.isqrt(size) // 2 + 1
+    clusters = max(size // per_cone // _CONES_PER_CLUSTER, 2)
     length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
     unit = array_to_vector(F.expr("transform(vector, x -> zeroifnull(try_divide(x, length)))"))
     measured = items.select("id", "vector", length.alias("length")).withColumn("features", unit)
     # The block solver fails if all first centres point the same way.
-    means = KMeans(k=max(per_cone // _CONES_PER_CLUSTER, 2), initMode="random", maxIter=5, seed=1, solver="row")
+    means = KMeans(k=clusters, initMode="random", maxIter=5, seed=1, solver="row")
     clustered = stage(means.fit(measured).transform(measured).drop("features"))
     ranked = with_rank(clustered, ["prediction", F.desc("length"), "id"])
     per_block = max(settings.tile_rows(items.sparkSession) // per_cone, 1) * per_cone
@@ -170,9 +172,11 @@ def _search_tile(probes: pa.Table, members: pa.Table, count: int) -> pa.Table:
             visit(cone, favourite == cone)
         for cone in np.argsort(-outlines.longest):
             visit(cone, favourite != cone)
-        rows, places = np.nonzero(np.isfinite(best) & (best >= bars[:, None]))
-        found = {"query": slab["id"].take(rows), "item": chosen[rows, places], "score": best[rows, places]}
-        return pa.table(found | {"scored": scored[rows] * (places == 0)})
+        missed, leading = np.isinf(best) | (best < bars[:, None]), np.arange(count) == 0
+        rows, places = np.nonzero(~missed | leading)
+        found = [pa.array(values[rows, places], mask=missed[rows, places]) for values in (chosen, best)]
+        columns = [slab["id"].take(rows), *found, scored[rows] * leading[places]]
+        return pa.table(columns, ["query", "item", "score", "scored"])
 
     return pa.concat_tables(map(search, _slabs(probes, max(len(cones), sizes.max() + count))))
 

@@ -51,5 +51,5 @@ class Recommender(NamedTuple):
         learners = self.learners.selectExpr("user_id AS id", "factors AS vector")
         courses = self.courses.selectExpr("course_id AS id", "factors AS vector")
         matches = best_matches(learners, courses, taken.selectExpr("user_id AS query", "course_id AS item"), count)
-        best = top_per_key(matches, ["query"], [F.desc("score"), "item"], count)
+        best = top_per_key(matches.dropna(subset="item"), ["query"], [F.desc("score"), "item"], count)
         return best.selectExpr("query AS user_id", "rank", "item AS course_id", "score")
