@@ -9,10 +9,13 @@ frequent. The number of shards is therefore fixed, and many tasks mine each, a b
 time. A union that passes a size check is broadcast as a Bloom filter. A larger one stays in its buckets,
 where each block of text looks up its own phrases. Hashes that collide only let a few more phrases into the
 second pass, which counts them by their text.
+
+However common a phrase is, a block of text sends it to its bucket only a few times among about a million
+others. Buckets are read as streams, so a task holds their distinct phrases and never all that was sent.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,6 +39,7 @@ _IS_BREAK = np.isin(np.arange(256), list(PHRASE_BREAKS))
 _BLOCK_BYTES = 2 << 20
 _TEXT_PER_BUCKET = 2 << 20
 _BUCKETS_PER_TASK = 8
+_HASHES_AT_ONCE = 1 << 22
 _BITMAP_BITS = 1 << 15
 _FILTER_BITS_PER_KEY = 8
 
@@ -105,11 +109,10 @@ def frequent_phrases(texts: DataFrame, mining: Mining = Mining()) -> DataFrame:
 def locally_frequent(texts: DataFrame, buckets: int, mining: Mining) -> DataFrame:
     """``(shard, key)`` of the phrases that reach the local support in a shard, from rows of ``text`` and ``seed``."""
 
-    def mine(group: pa.Table) -> pa.Table:
-        hashes = np.sort(pc.list_flatten(group["hashes"]).to_numpy().view(np.uint32))
-        enough = _follows_copies(hashes, mining.local_support - 1) & ~_follows_copies(hashes, mining.local_support)
-        keys = (group["bucket"][0].as_py() << 32) + hashes[enough].astype(np.int64)
-        return pa.table({"shard": pa.repeat(group["part"][0], len(keys)), "key": keys})
+    def mine(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (shard, bucket), hashes = group, _thinned(map(_hashes, batches), mining.local_support)
+        keys = (bucket.as_py() << 32) + hashes[_follows_copies(hashes, mining.local_support - 1)].astype(np.int64)
+        yield pa.record_batch({"shard": pa.repeat(shard, len(keys)), "key": keys})
 
     sharded = texts.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(mining.shards)))
     dealt = _deal(sharded, buckets, mining.max_words, mining.local_support)
@@ -130,8 +133,7 @@ def _deal(texts: DataFrame, buckets: int, max_words: int, copies: int) -> DataFr
             for length in range(1, max_words + 1):
                 starts = np.flatnonzero(phrases.fits(length))
                 found.append(first_key[phrases.owners[starts]] + phrases.keys(length, starts, buckets))
-            keys = np.sort(np.concatenate(found))
-            keys = keys[~_follows_copies(keys, copies)]
+            keys = _thinned(found, copies)
             firsts = np.flatnonzero(~_follows_copies(keys >> 32, 1))
             place, bucket = np.divmod(keys[firsts] >> 32, buckets)
             hashes = pa.ListArray.from_arrays(np.append(firsts, len(keys)).astype(np.int32), keys.astype(np.int32))
@@ -167,28 +169,50 @@ def _count_by_join(texts: DataFrame, union: DataFrame, buckets: int, mining: Min
         for part, block in enumerate(row_blocks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
             yield block.append_column("part", pa.repeat(part, len(block)))
 
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        hashes = pc.list_flatten(asked["hashes"]).combine_chunks()
-        hits = pc.is_in(hashes, pa.array(known["key"].to_numpy().astype(np.int32)))
-        ends = np.cumsum(pc.list_value_length(asked["hashes"]).to_numpy())
-        offsets = np.searchsorted(np.flatnonzero(hits), np.append(0, ends)).astype(np.int32)
-        found = pa.ListArray.from_arrays(offsets, hashes.filter(hits))
-        return asked.drop_columns("hashes").append_column("hashes", found).filter(np.diff(offsets) > 0)
-
     def count(block: pa.Table, told: pa.Table) -> pa.Table:
-        own = np.repeat(told["bucket"].to_numpy(), pc.list_value_length(told["hashes"]).to_numpy())
-        candidates = pa.array((own << 32) + pc.list_flatten(told["hashes"]).to_numpy().view(np.uint32))
+        candidates = pa.array(_keys(told))
         rows = pa.record_batch({name: block[name].combine_chunks() for name in block.column_names})
         counts = _count_candidates(rows, partial(pc.is_in, value_set=candidates), buckets, mining.max_words)
         return pa.Table.from_batches(counts)
 
     numbered = stage(texts.mapInArrow(number, f"{texts.schema.toDDL()}, part bigint"))
-    questions = _deal(numbered, buckets, mining.max_words, 1).groupBy("bucket")
-    bucketed = union.withColumn("bucket", F.shiftright("key", 32)).groupBy("bucket")
-    answers = stage(questions.cogroup(bucketed).applyInArrow(answer, _DEALT)).groupBy("part")
+    answers = stage(_in_union(_deal(numbered, buckets, mining.max_words, 1), union)).groupBy("part")
     return _frequent(numbered.groupBy("part").cogroup(answers).applyInArrow(count, _COUNTS), mining.support)
 
 
+def _in_union(dealt: DataFrame, union: DataFrame) -> DataFrame:
+    """The dealt rows with only those of their hashes that are in the union.
+
+    It is a merge join: a bucket's keys are sorted ahead of its dealt rows, which then stream past them.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.empty(0, np.int64)
+        for batch in batches:
+            if len(more := batch["key"].drop_null()):
+                known = np.append(known[known >> 32 == batch["bucket"][0].as_py()], more)
+            asked = batch.filter(batch["key"].is_null())
+            if len(known) and len(asked):
+                keys = _keys(asked)
+                hits = np.flatnonzero(known.take(np.searchsorted(known, keys), mode="clip") == keys)
+                ends = np.cumsum(pc.list_value_length(asked["hashes"]).to_numpy())
+                offsets = np.searchsorted(hits, np.append(0, ends)).astype(np.int32)
+                found = pa.ListArray.from_arrays(offsets, keys[hits].astype(np.int32))
+                yield asked.select(["part", "bucket"]).append_column("hashes", found).filter(np.diff(offsets) > 0)
+
+    both = dealt.unionByName(union.withColumn("bucket", F.shiftright("key", 32)), allowMissingColumns=True)
+    return both.repartition("bucket").sortWithinPartitions("bucket", F.asc_nulls_last("key")).mapInArrow(answer, _DEALT)
+
+
+def _hashes(dealt: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return pc.list_flatten(dealt["hashes"]).to_numpy().view(np.uint32)
+
+
+def _keys(dealt: pa.RecordBatch | pa.Table) -> np.ndarray:
+    sizes = pc.list_value_length(dealt["hashes"]).to_numpy()
+    return np.repeat(dealt["bucket"].to_numpy() << 32, sizes) + _hashes(dealt)
+
+
 def _frequent(counts: DataFrame, support: int) -> DataFrame:
     totals = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     length = F.regexp_count("phrase", F.lit("[^ ]+")).alias("length")
@@ -202,6 +226,22 @@ def _follows_copies(ordered: np.ndarray, copies: int) -> np.ndarray:
     return follows
 
 
+def _thinned(pieces: Iterable[np.ndarray], copies: int) -> np.ndarray:
+    """The values of all pieces in order, none more than ``copies`` times. The surplus goes as it piles up."""
+
+    def thin(held: list[np.ndarray]) -> np.ndarray:
+        ordered = np.sort(np.concatenate(held))
+        return ordered[~_follows_copies(ordered, copies)]
+
+    held, unsorted = [], 0
+    for piece in pieces:
+        if unsorted > _HASHES_AT_ONCE:
+            held, unsorted = [thin(held)], 0
+        held.append(piece)
+        unsorted += len(piece)
+    return thin(held)
+
+
 def _bloom_filter(candidates: DataFrame, bits: int) -> DataFrame:
     """``(number, bitmap)``: the filter in pieces, with the two bits of every key set."""
     slots = candidates.selectExpr(f"explode(array(key % {bits}L, shiftright(key, 7) % {bits}L)) AS slot")

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from coursegauge.llm.collocations import _weakest_cuts, mine_collocations
 from coursegauge.llm.frequent_phrases import Mining, locally_frequent
 from tests.comparison import tuples
 from tests.llm.corpora import ODD_TEXTS, frame, prose, table, with_clashing
+from tests.session_settings import configured
 
 SCHEMA = "lang string, text string"
 
@@ -102,6 +105,24 @@ def test_each_shard_yields_exactly_its_locally_frequent_phrases(spark):
     assert found == {shard: sum(count >= 4 for count in own.values()) for shard, own in counts.items()}
 
 
+def test_buckets_that_span_many_batches_give_the_same_result(spark):
+    rows = odd_corpus()[:-1]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = mine_collocations(frame(spark, rows, SCHEMA), Mining(support=4, shards=2, filter_bits=1), None)
+    assert tuples(found) == plain_collocations(rows, 4, None)
+
+
+def test_a_phrase_that_every_block_sends_does_not_pile_up_in_its_bucket(monkeypatch):
+    monkeypatch.setattr(frequent_phrases, "_HASHES_AT_ONCE", 20_000)
+    forty_megabytes = (np.append(np.zeros(5000, np.int64), 1 + block % 400) for block in range(1000))
+    tracemalloc.start()
+    kept = frequent_phrases._thinned(forty_megabytes, 6)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept.tolist() == sorted([0] * 6 + [1 + block % 400 for block in range(1000)])
+    assert peak < 2 << 20
+
+
 def test_scores_are_exact_beyond_64_bits_and_ties_take_the_first_cut(spark):
     huge = 4 * 10**18
     counts = [("x y z", 3, huge - 1), ("x", 1, 2 * huge), ("y z", 2, huge), ("x y", 2, huge), ("z", 1, 2 * huge + 1)]
