@@ -1,62 +1,162 @@
 """Text classification on the executors with a model that the caller brings.
 
+A language model spends far longer on a text than any shuffle does, so the work is arranged to run it rarely.
+Each distinct text is classified once and remembered by its digest, in a table that belongs to the model. New
+texts go through in waves, each stored before the next begins, so a stopped job resumes and a later one pays
+only for what is new. Tasks are sized by their number of texts rather than by bytes, and a batch holds texts
+with equally many tokens, so no time goes into padding and no result depends on the other texts of its batch.
+
 The model folder holds ``model.onnx`` and ``tokenizer.json``, as common exporters of sequence
 classifiers write them. The executors need the packages ``onnxruntime`` and ``tokenizers``.
 """
 
-from collections.abc import Callable
+import hashlib
+import math
+import uuid
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from coursegauge.functions.expressions import ColumnOrName
+from coursegauge.operators.balance import join_skewed
+from coursegauge.sources import storage
+from coursegauge.sources.keyed_table import KeyedTable
 
 MAX_FILE_BYTES = 1 << 30
 
+_SLOTS = 1 << 16
+_PREDICTIONS = "_digest binary, _class int, _chances array<float>"
 
-def _file_bytes(spark: SparkSession, path: str) -> bytes:
-    file = spark.read.format("binaryFile").load(path)
-    found = file.where(F.col("length") <= MAX_FILE_BYTES).select("content").first()
-    if found is None:
-        raise ValueError(f"{path} is empty or larger than the {MAX_FILE_BYTES} bytes that can be broadcast")
-    return bytes(found["content"])
+# The inputs that a network may ask for, and the fields of an encoded text that fill them.
+_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
 
-def _load(network: bytes, vocabulary: bytes, max_tokens: int) -> Callable[[np.ndarray], np.ndarray]:
-    import onnxruntime
-    from tokenizers import Tokenizer
+@dataclass(frozen=True)
+class Inference:
+    """The tokens that a model reads of a text, and the texts in a batch, a task and a wave.
 
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.enable_truncation(max_tokens)
-    tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
-    options = onnxruntime.SessionOptions()
-    options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(network, options)
-    fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-    wanted = {entry.name: fields[entry.name] for entry in session.get_inputs()}
+    Only ``max_tokens`` changes the result.
+    """
 
-    def classify(texts: np.ndarray) -> np.ndarray:
-        encoded = tokenizer.encode_batch(texts.ravel().tolist())
-        feed = {name: np.array([getattr(text, field) for text in encoded], np.int64) for name, field in wanted.items()}
-        return session.run(None, feed)[0].argmax(axis=1).astype(np.int32)
+    max_tokens: int = 64
+    batch_texts: int = 32
+    task_texts: int = 20_000
+    wave_texts: int = 100_000_000
 
-    return classify
+    def __post_init__(self):
+        if min(astuple(self)) < 1:
+            raise ValueError("The numbers of tokens and texts must all be positive")
 
 
-def pretrained_class(
-    spark: SparkSession, text: ColumnOrName, model: str, batch_size: int = 32, max_tokens: int = 64
-) -> Column:
-    """The index of the model's highest logit for each text; null counts as empty text.
+class PretrainedModel:
+    """The classifier in a model folder. ``texts_run`` counts the texts that it has had to classify.
 
-    Each Python worker loads the model once and runs it on one thread, since Spark already runs
-    a task per core.
+    Its predictions are kept under ``memory``, or else until the application ends. Other model files or another
+    token limit get a table of their own there. Only one job may add to a table at a time.
     """
-    contents = [_file_bytes(spark, f"{model}/{name}") for name in ("model.onnx", "tokenizer.json")]
-    files = spark.sparkContext.broadcast(contents)
-    classify = predict_batch_udf(
-        lambda: _load(*files.value, max_tokens), return_type=IntegerType(), batch_size=batch_size
-    )
-    return classify(F.coalesce(text, F.lit("")))
+
+    def __init__(self, spark: SparkSession, folder: str, inference: Inference = Inference(), memory: str | None = None):
+        self._files = [_file_bytes(spark, f"{folder}/{name}") for name in ("model.onnx", "tokenizer.json")]
+        self._inference = inference
+        fingerprint = hashlib.sha256(b"".join(hashlib.sha256(file).digest() for file in self._files)).hexdigest()
+        path = f"{memory or storage.scratch_folder(spark)}/{fingerprint}-{inference.max_tokens}"
+        self._known = KeyedTable(spark, path, ["_digest"])
+        self.texts_run = 0
+
+    def classify(self, rows: DataFrame, text: str, name: str) -> DataFrame:
+        """Add the likeliest class as ``name``, the lowest on a tie, and the ``chances`` of all classes.
+
+        A null text counts as empty. The rows are read more than once, so store them first if they are costly.
+        """
+        whole = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+        keyed = rows.withColumn("_digest", F.unhex(F.sha2(whole, 256)))
+        self._remember(keyed.groupBy("_digest").agg(F.first(whole).alias("text")))
+        joined = join_skewed(keyed, self._known.read(), "_digest").drop("_digest")
+        return joined.withColumns({name: F.col("_class"), "chances": F.col("_chances")}).drop("_class", "_chances")
+
+    def _remember(self, texts: DataFrame) -> None:
+        """Classify and store those of the distinct texts that are not known yet."""
+        context, inference, has_run = texts.sparkSession.sparkContext, self._inference, self._known.batches()
+        if has_run:
+            texts = texts.join(self._known.read(), "_digest", "left_anti")
+        # In the order of their slots, a wave reads only the Parquet pages of its own texts.
+        pending = storage.stage(texts.withColumn("slot", F.crc32("_digest") % _SLOTS).sortWithinPartitions("slot"))
+        count = pending.count()
+        if has_run and not count:
+            return
+        waves = min(math.ceil(count / inference.wave_texts), _SLOTS) or 1
+        busy_cores = min(context.defaultParallelism, count // (waves * inference.batch_texts))
+        tasks = max(math.ceil(count / (waves * inference.task_texts)), busy_cores, 1)
+        files = context.broadcast(self._files)
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _predictions(batches, _Network(*files.value, inference.max_tokens), inference.batch_texts)
+
+        for wave in range(waves):
+            own = pending.where(F.col("slot").between(wave * _SLOTS // waves, (wave + 1) * _SLOTS // waves - 1))
+            self._known.upsert(own.repartition(tasks, "_digest").mapInArrow(predict, _PREDICTIONS), uuid.uuid4().hex)
+        files.destroy()
+        self.texts_run += count
+
+
+def equal_batches(lengths: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The places of all texts, in batches of at most ``size`` that are equally long."""
+    for length in np.unique(lengths):
+        places = np.flatnonzero(lengths == length)
+        yield from np.split(places, range(size, len(places), size))
+
+
+class _Network:
+    """A task's copy of the model. It runs on one thread, since Spark already runs a task per core."""
+
+    def __init__(self, graph: bytes, vocabulary: bytes, max_tokens: int):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        self._session = onnxruntime.InferenceSession(graph, options)
+        ports = self._session.get_inputs()
+        self._types = {port.name: np.int32 if port.type == "tensor(int32)" else np.int64 for port in ports}
+        # A network that was exported for one length takes no other.
+        fixed = next((size for port in ports for size in port.shape[1:] if isinstance(size, int)), None)
+        self._least_tokens = fixed or 1
+        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        padding = self.tokenizer.padding or {}
+        self._padding = {key: padding[key] for key in ("direction", "pad_id", "pad_type_id") if key in padding}
+        self.tokenizer.no_padding()
+        self.tokenizer.enable_truncation(min(max_tokens, fixed or max_tokens))
+
+    def logits(self, encoded: list) -> np.ndarray:
+        """A row for each of the encoded texts, which are equally long."""
+        for text in encoded:
+            text.pad(self._least_tokens, **self._padding)
+        types = self._types.items()
+        feed = {name: np.array([getattr(text, _INPUTS[name]) for text in encoded], kind) for name, kind in types}
+        return self._session.run(None, feed)[0].astype(np.float32)
+
+
+def _predictions(batches: Iterator[pa.RecordBatch], network: _Network, size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        encoded = [network.tokenizer.encode(text) for text in batch["text"].to_pylist()]
+        groups = list(equal_batches(np.array([len(text) for text in encoded]), size))
+        logits = np.concatenate([network.logits([encoded[place] for place in group]) for group in groups])
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        yield pa.record_batch(
+            {
+                "_digest": batch["_digest"].take(np.concatenate(groups)),
+                "_class": logits.argmax(axis=1).astype(np.int32),
+                "_chances": pa.array(list(odds / odds.sum(axis=1, keepdims=True))),
+            }
+        )
+
+
+def _file_bytes(spark: SparkSession, path: str) -> bytes:
+    file = spark.read.format("binaryFile").load(path)
+    found = file.where(F.col("length") <= MAX_FILE_BYTES).select("content").first()
+    if found is None:
+        raise ValueError(f"{path} is empty or larger than the {MAX_FILE_BYTES} bytes that can be broadcast")
+    return bytes(found["content"])

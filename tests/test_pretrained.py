@@ -1,18 +1,24 @@
 """Inference with a caller's ONNX model, using a tiny one that is made up for the test."""
 
+import json
+from itertools import product
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from coursegauge.operators.pretrained import pretrained_class
+from coursegauge.operators.pretrained import Inference, PretrainedModel, equal_batches
 from coursegauge.plans import sentiment
-from tests.comparison import assert_maps, spark_rows
+from coursegauge.sources import storage
+from tests.comparison import spark_rows
 
 pytest.importorskip("onnxruntime")
 tokenizers = pytest.importorskip("tokenizers")
 
 # Each of these words is one vote for the class at its index.
 VOTES = ["disappointing", "boring", "average", "helpful", "loved"]
-FLOAT, INT64 = 1, 7
+FLOAT, INT32, INT64 = 1, 6, 7
 
 
 def varint(number: int) -> bytes:
@@ -29,19 +35,20 @@ def field(number: int, *values: int | bytes) -> bytes:
     )
 
 
-def voting_network() -> bytes:
+def voting_network(classes: int = 5, fixed_tokens: int | None = None, id_type: int = INT64) -> bytes:
     """An ONNX model: logits = Flatten(ReduceSum(Gather(votes, input_ids), axis))."""
     steps = [
         (b"Gather", [b"votes", b"input_ids"], b"rows"),
         (b"ReduceSum", [b"rows", b"axis"], b"sums"),
         (b"Flatten", [b"sums"], b"logits"),
     ]
-    constants = [(b"votes", np.eye(7, 5, -2, dtype="<f4"), FLOAT), (b"axis", np.array([1], "<i8"), INT64)]
+    constants = [(b"votes", np.eye(7, classes, -2, dtype="<f4"), FLOAT), (b"axis", np.array([1], "<i8"), INT64)]
 
-    def port(name: bytes, kind: int) -> bytes:
-        return field(1, name) + field(2, field(1, field(1, kind)))
+    def port(name: bytes, kind: int, shape: bytes = b"") -> bytes:
+        return field(1, name) + field(2, field(1, field(1, kind) + shape))
 
-    graph = field(2, b"voting") + field(11, port(b"input_ids", INT64), port(b"attention_mask", INT64))
+    shape = field(2, field(1, field(2, b"texts"), field(1, fixed_tokens))) if fixed_tokens else b""
+    graph = field(2, b"voting") + field(11, port(b"input_ids", id_type, shape), port(b"attention_mask", id_type, shape))
     for operation, inputs, output in steps:
         graph += field(1, field(1, *inputs) + field(2, output) + field(4, operation))
     for name, values, kind in constants:
@@ -49,24 +56,88 @@ def voting_network() -> bytes:
     return field(1, 8) + field(7, graph + field(12, port(b"logits", FLOAT))) + field(8, field(2, 13))
 
 
-@pytest.fixture(scope="module")
-def model(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("model")
-    ids = {word: index for index, word in enumerate(["[PAD]", "[UNK]", *VOTES])}
+def write_model(folder: Path, votes: list[str] = VOTES, **network: int) -> str:
+    folder.mkdir(exist_ok=True)
+    ids = {word: index for index, word in enumerate(["[PAD]", "[UNK]", *votes])}
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(ids, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
     tokenizer.save(str(folder / "tokenizer.json"))
-    (folder / "model.onnx").write_bytes(voting_network())
+    (folder / "model.onnx").write_bytes(voting_network(**network))
     return str(folder)
 
 
-def test_texts_are_padded_and_cut_to_the_token_limit(spark, model):
+@pytest.fixture(scope="module")
+def model(tmp_path_factory) -> str:
+    return write_model(tmp_path_factory.mktemp("model"))
+
+
+def classified(spark, classifier: PretrainedModel, texts) -> list[dict]:
+    rows = spark.createDataFrame(pa.table({"body": pa.array(list(texts), pa.string())}))
+    return spark_rows(classifier.classify(rows, "body", "label"))
+
+
+def labels(spark, classifier: PretrainedModel, texts) -> dict:
+    return {row["body"]: row["label"] for row in classified(spark, classifier, texts)}
+
+
+@pytest.mark.parametrize("network", [{}, {"fixed_tokens": 6, "id_type": INT32}], ids=["any length", "one length"])
+def test_texts_are_padded_and_cut_to_the_token_limit(spark, tmp_path, network):
     cases = {"loved": 4, "so boring boring helpful": 1, "a b c average loved loved": 2, "helpful": 3, "": 0, None: 0}
-    assert_maps(spark, lambda text: pretrained_class(spark, text, model, batch_size=3, max_tokens=4), cases)
+    classifier = PretrainedModel(spark, write_model(tmp_path, **network), Inference(max_tokens=4, batch_texts=3))
+    assert labels(spark, classifier, cases) == cases
+
+
+def test_a_batch_holds_only_equally_long_texts():
+    batches = equal_batches(np.array([3, 1, 3, 3, 0, 3, 3]), 2)
+    assert [batch.tolist() for batch in batches] == [[4], [1], [0, 2], [3, 5], [6]]
 
 
-def test_every_english_review_gets_the_models_class(spark, tiny, model):
-    rows = spark_rows(sentiment.pretrained_sentiment(spark, tiny, model))
+def test_a_much_repeated_text_is_classified_once_and_every_row_gets_its_chances(spark, model, large_scale):
+    texts = ["loved it"] * 200 + [" ".join(pair) for pair in product(VOTES, repeat=2)] + ["boring " * 50_000]
+    classifier = PretrainedModel(spark, model)
+    rows = classified(spark, classifier, texts)
+    assert classifier.texts_run == 27 and sorted(row["body"] for row in rows) == sorted(texts)
+    for row in rows:
+        odds = np.exp([row["body"].split()[:64].count(word) for word in VOTES])
+        assert row["label"] == odds.argmax() and row["chances"] == pytest.approx(odds / odds.sum(), abs=1e-6)
+
+
+def test_a_stopped_run_resumes_after_its_last_stored_wave(spark, model, tmp_path, monkeypatch):
+    expected, write_once = {f"{n} {VOTES[n % 5]}": n % 5 for n in range(40)}, storage.write_once
+    first, second = (PretrainedModel(spark, model, Inference(wave_texts=20), str(tmp_path)) for _ in range(2))
+
+    def stop_after_writing(rows, path):
+        write_once(rows, path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(storage, "write_once", stop_after_writing)
+        labels(spark, first, expected)
+    stored = spark.read.parquet(f"{tmp_path}/*/*").count()
+    assert labels(spark, second, expected) == expected
+    assert 0 < stored < 40 and second.texts_run == 40 - stored
+
+
+def test_predictions_serve_only_the_model_and_token_limit_that_made_them(spark, model, tmp_path):
+    text, reversed_model = "boring loved loved", write_model(tmp_path / "reversed", VOTES[::-1])
+    for folder, tokens, label, run in [(model, 3, 4, 1), (model, 1, 1, 1), (reversed_model, 3, 0, 1), (model, 3, 4, 0)]:
+        classifier = PretrainedModel(spark, folder, Inference(max_tokens=tokens), str(tmp_path / "memory"))
+        assert (labels(spark, classifier, [text]), classifier.texts_run) == ({text: label}, run)
+
+
+def test_an_empty_table_gives_no_rows(spark, model):
+    assert classified(spark, PretrainedModel(spark, model), []) == []
+
+
+def test_every_english_review_gets_the_models_class(spark, tiny, model, tmp_path):
+    rows = spark_rows(sentiment.pretrained_sentiment(spark, tiny, model, str(tmp_path)))
     assert {row["sentiment_label"] for row in rows} == {"positive", "negative"}
     for row in rows:
         assert row["sentiment"] == np.argmax([row["comment"].split()[:64].count(word) for word in VOTES])
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report == {"texts_classified": len({row["comment"] for row in rows})}
+
+
+def test_the_job_refuses_a_model_that_has_not_five_classes(spark, tiny, tmp_path):
+    with pytest.raises(Exception, match="must have 5 classes"):
+        sentiment.pretrained_sentiment(spark, tiny, write_model(tmp_path, classes=2))
