@@ -26,6 +26,11 @@ class TermTable:
         found = self.terms.take(limit + 1)
         self._entries = dict(sorted(map(tuple, found))) if len(found) <= limit else None
 
+    @property
+    def inlined(self) -> bool:
+        """Whether the list is compiled into the plan, so that lookups need no join and also work on a stream."""
+        return self._entries is not None
+
     def lengths(self) -> list[int]:
         """The lengths that occur among the terms, longest first."""
         if self._entries is not None:

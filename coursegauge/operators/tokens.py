@@ -40,6 +40,7 @@ class Morphology:
     def __init__(self, stems: DataFrame):
         self._stems = TermTable(stems.select("term", F.col("pos").alias("value")), "stem")
         self._lengths = [length for length in self._stems.lengths() if length]
+        self.inlined = self._stems.inlined
 
     def with_morphemes(self, rows: DataFrame, text: str, name: str, tags: Sequence[str] | None = None) -> DataFrame:
         """Add the morphemes of a text column in order, all or those with the given tags."""

@@ -103,6 +103,11 @@ class CourseData(Inputs):
     def _korean_weights(self) -> TermTable:
         return aspects.weight_table(self.lexicon("ko", "weight"))
 
+    @property
+    def scores_korean_in_place(self) -> bool:
+        """Whether :meth:`scored_in_korean` needs no join, and so can be applied to a stream."""
+        return self.morphology.inlined and self._korean_weights.inlined
+
     def scored_in_english(self, reviews: DataFrame) -> DataFrame:
         """Add the comment's aspect scores and polarity by the English lexicon's own weights."""
         return aspects.score_reviews(with_pieces(reviews), self._english_weights)

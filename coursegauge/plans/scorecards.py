@@ -177,11 +177,18 @@ class RunningScorecard:
 
     def apply(self, scored: DataFrame, batch: str) -> bool:
         """Add a named batch of scored reviews. Returns False, and changes nothing, if it was applied before."""
-        return self._table.accumulate(aspects.score_totals(scored, self._layout.key), self._rate, batch)
+        return self._table.accumulate(aspects.score_totals(scored, self._layout.key), self._merge, batch)
+
+    def replace(self, totals: DataFrame, batch: str) -> bool:
+        """Like :meth:`apply`, for the whole score totals of the changed courses; their stored rows are not read."""
+        return self._table.upsert(self._rate(totals), batch)
+
+    def _merge(self, totals: DataFrame) -> DataFrame:
+        return self._rate(aspects.merge_totals(totals, self._layout.key))
 
     def _rate(self, totals: DataFrame) -> DataFrame:
         key, catalog = self._layout.key, self._layout.catalog.withColumn("catalogued", F.lit(True))
-        return aspects.with_ratings(aspects.merge_totals(totals, key)).join(catalog, key, "left")
+        return aspects.with_ratings(totals).join(catalog, key, "left")
 
     def read(self) -> DataFrame:
         """The current scorecard of the courses that were catalogued when they last got a review."""

@@ -10,9 +10,10 @@ remove repeats therefore remember one small key per review.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursegauge import settings
 from coursegauge.functions.ratings import valid_stars
 from coursegauge.functions.times import utc_date, utc_hour
-from coursegauge.operators import crawl, profiles, thumbnails
+from coursegauge.operators import aspects, crawl, profiles, thumbnails
 from coursegauge.operators.keyed import stack
 from coursegauge.operators.sentiment import SentimentModel
 from coursegauge.plans.course_data import MARKET, CourseData, on_platform
@@ -54,11 +55,21 @@ def follow_review_sentiment(
 def follow_course_scorecard(
     spark: SparkSession, source: Source, output: str, landing: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep the academy scorecard current while reviews land, by the catalog as it is when the run starts."""
+    """Keep the academy scorecard current while reviews land, by the catalog as it is when the run starts.
+
+    The courses' totals are kept in the state store, so a batch writes its own courses and reads no others.
+    Word lists too large to compile into the plan cannot precede a streaming aggregate. A stream that begins with
+    such lists adds each batch to the stored scorecard instead, and keeps to that.
+    """
     data, run = CourseData(spark, source), StreamRun(spark, landing, output, interval)
     scorecard = RunningScorecard(Layout.academy(stage(data.academy_catalog("star_rate"))), run.outputs)
     reviews = run.read("academy_reviews", "lecture_id", "comment")
-    run.each_batch(reviews, "scorecard", lambda rows, batch: scorecard.apply(data.scored_in_korean(rows), batch))
+    if data.scores_korean_in_place and not run.has_begun("scorecard"):
+        run.each_batch(aspects.score_totals(data.scored_in_korean(reviews), "lecture_id"), "totals", scorecard.replace)
+    elif run.has_begun("totals"):
+        raise ValueError(f"The word lists have grown since this stream began; raise {settings.INLINE_TERMS}")
+    else:
+        run.each_batch(reviews, "scorecard", lambda rows, batch: scorecard.apply(data.scored_in_korean(rows), batch))
     run.wait()
     return scorecard.read()
 

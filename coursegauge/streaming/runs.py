@@ -70,6 +70,10 @@ class StreamRun:
         """A keyed table in the output folder."""
         return KeyedTable(self.spark, self.outputs.path(name), keys)
 
+    def has_begun(self, name: str) -> bool:
+        """Whether an earlier start has planned a batch of the query ``name``, which must then go on in that form."""
+        return bool(storage.glob(self.spark, self.outputs.path(f"checkpoints/{name}/offsets/[0-9]*")))
+
     def each_batch(self, stream: DataFrame, name: str, write: Callable[[DataFrame, str], bool]) -> None:
         """Start calling ``write(rows, batch)``, which tells whether the batch was new to it."""
 
