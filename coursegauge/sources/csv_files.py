@@ -8,6 +8,7 @@ import csv
 import re
 import secrets
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -28,6 +29,9 @@ ROWS_PER_FILE = 1_000_000
 
 _FEWEST_TASKS = 8
 
+# Reading in ranges takes about this many times the work of a plain read.
+_RANGE_COST = 6
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -80,16 +84,17 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | No
     """Read CSV files that share a header, finding the declared columns by their trimmed names.
 
     Other columns are skipped, a missing one is refused, and a value that does not fit its type
-    is null. A file that is too large for one task is read by :func:`read_csv_in_ranges`. Without a
+    is null. Files that are too large for one task, also inside a folder, are read in parallel byte ranges. Without a
     schema the types are inferred, which costs a pass over the files and a single task for each.
     """
     if schema is None:
         return trim_headers(_reader(spark).csv(path, inferSchema=True))
     large, others = _by_size(spark, [path] if isinstance(path, str) else path)
-    parts = [read_csv_in_ranges(spark, file, schema, _FEWEST_TASKS).drop("record_no") for file in large]
+    parts = [part.drop("_file", "_place") for part in _present_in_ranges(spark, large, schema, {})]
     if others:
         parts.append(_read_present(spark, others, schema, {}))
-        require_columns(parts[-1].columns, schema.names, str(path))
+    for part in parts:
+        require_columns(part.columns, schema.names, str(path))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -98,37 +103,59 @@ def read_csv_in_ranges(spark: SparkSession, path: str, schema: StructType, min_r
 
     That is its place in the file, from 1 after the header. The ranges change nothing about the rows.
     """
-    rows = _present_in_ranges(spark, path, schema, {}, min_ranges)
+    (rows,) = _present_in_ranges(spark, [path], schema, {}, min_ranges)
     require_columns(rows.columns, schema.names, path)
-    return rows.withColumnRenamed("_place", "record_no")
+    return rows.drop("_file").withColumnRenamed("_place", "record_no")
 
 
 def _by_size(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
     """The files to read in ranges, and the other paths.
 
-    Ranges cost several times the work of a plain read, so files that are many enough to share the work stay whole.
+    A file stays whole if its one task would end before the whole cluster could have read the table in ranges.
+    A folder that holds a file to be split is replaced by its files.
     """
-    sizes = {path: storage.stored_bytes(spark, path) for path in paths if storage.is_file(spark, path)}
-    limit = max(settings.csv_bytes_per_task(spark), sum(sizes.values()) / _FEWEST_TASKS)
-    large = [path for path, size in sizes.items() if size > limit]
-    return large, [path for path in paths if path not in large]
+    per_task = settings.csv_bytes_per_task(spark)
+    sizes = {path: storage.stored_bytes(spark, path) if storage.exists(spark, path) else 0 for path in paths}
+    limit = max(per_task, sum(sizes.values()) / max(_FEWEST_TASKS, settings.shuffle_partitions(spark) / _RANGE_COST))
+    large, others = [], []
+    for path, size in sizes.items():
+        files = storage.file_sizes(spark, path) if size > limit else {}
+        split = [file for file, own in files.items() if own > limit]
+        large += split
+        others += [file for file, own in files.items() if own <= limit] if split else [path]
+    return large, others
 
 
 def _present_in_ranges(
-    spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str], min_ranges: int = _FEWEST_TASKS
-) -> DataFrame:
-    """Like :func:`_read_present` for one file in byte ranges, after each record's ``_place``."""
-    records = split_records(spark, path, min_ranges)
-    header = next(csv.reader(row["record"] for row in records.where("number = 0").collect()), [""])
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    renames: Mapping[str, str],
+    min_ranges: int = _FEWEST_TASKS,
+) -> list[DataFrame]:
+    """Like :func:`_read_present` in byte ranges, with ``_file`` and ``_place``: a table per header of the files."""
+    if not paths:
+        return []
+    records, files = split_records(spark, paths, min_ranges), defaultdict(list)
+    for file, _, header in records.where("number = 0").collect():
+        files[header].append(file)
+    if len(files) <= 1:
+        return [_parsed(records, next(iter(files), '""'), schema, renames)]
+    return [_parsed(records.where(records.file.isin(own)), header, schema, renames) for header, own in files.items()]
+
+
+def _parsed(records: DataFrame, first_record: str, schema: StructType, renames: Mapping[str, str]) -> DataFrame:
+    (header,) = csv.reader([first_record])
     names = [renames.get(name, name) for name in map(trim_header, header)]
     present = [field for field in schema if field.name in names]
     stored = _stored_columns([f"_{place}" for place in range(len(names))], names, schema)
     end, marker = F.lit(_RECORD_END), F.lit(_RECORD_END_MARKER)
     fields = F.from_csv(F.replace("record", end, marker), stored.toDDL(), _READING | {"header": "false"})
     # A generator parses each record once, however many columns and filters refer to the result.
-    parsed = records.where("number > 0").select("number", F.inline(F.array(fields))).toDF("_place", *names)
+    parsed = records.where("number > 0").select("file", "number", F.inline(F.array(fields)))
+    named = parsed.toDF("_file", "_place", *names)
     texts = {field.name: F.replace(field.name, marker, end) for field in present if field.dataType == StringType()}
-    return parsed.withColumns(texts).select("_place", *map(_as_declared, present))
+    return named.withColumns(texts).select("_file", "_place", *map(_as_declared, present))
 
 
 def _stored_columns(labels: Sequence[str], names: Sequence[str], schema: StructType) -> StructType:
@@ -176,7 +203,7 @@ def read_records(
     located = {"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}
     large, others = _by_size(spark, paths)
     parts = [_read_present(spark, alike, schema, renames).withColumns(located) for alike in _by_header(spark, others)]
-    parts += [_present_in_ranges(spark, file, schema, renames).withColumn("_file", F.lit(file)) for file in large]
+    parts += _present_in_ranges(spark, large, schema, renames)
     return storage.stage(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts))
 
 

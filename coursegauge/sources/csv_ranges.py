@@ -1,16 +1,16 @@
-"""Finding the records of one large multi-line CSV file with many tasks.
+"""Finding the records of large multi-line CSV files with many tasks.
 
 Spark reads such a file in one task, because a line break may lie inside a quoted field and only the text
 before it can tell. Here the file is read as plain lines in byte ranges, twice (Ge et al., 2019). The first
 pass sums up each range for both cases, that it begins inside quotes and that it does not. A scan over those
 summaries settles each range's case and its first record number, and the second pass joins lines into
-records. Only the pieces of records that cross a border are shuffled.
+records. Only the pieces of records that cross a border are shuffled. All files share the same two passes.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import pairwise
+import json
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,28 +28,36 @@ _INSIDE, _PLAIN = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
 _OPENING = f'(?:(?:"{_INSIDE}")?{_PLAIN},)*"{_INSIDE}'
 _ENDS_QUOTED = (f"^{_OPENING}$", f'^{_INSIDE}(?:"{_PLAIN},{_OPENING})?$')
 
+# A range is the hash of its file's path and its first byte. Its entry is that file's number, whether the range
+# begins inside quotes, and how many of the file's records began before it.
+_Range, _Entry = tuple[int, int], tuple[int, bool, int]
 
-def split_records(spark: SparkSession, path: str, min_ranges: int = 1) -> DataFrame:
-    """``(number, record)``: the unparsed text of each record of a file, numbered from 0 in file order.
 
-    The file is read in at least ``min_ranges`` ranges of at most 128 MB, which do not change the result.
-    Records end with LF or CRLF, and empty lines between them are skipped. A compressed file that cannot
-    be split is one range.
+def split_records(spark: SparkSession, paths: Sequence[str], min_ranges: int = 1) -> DataFrame:
+    """``(file, number, record)``: the unparsed text of each record of the files, numbered from 0 within its file.
+
+    The files are read in at least ``min_ranges`` ranges of at most 128 MB, which do not change the result.
+    Records end with LF or CRLF, and empty lines between them are skipped. A quote that is left open ends with
+    its file. A compressed file that cannot be split is one range.
     """
-    range_bytes = max(min(storage.stored_bytes(spark, path) // min_ranges, RANGE_BYTES), 1)
+    range_bytes = max(min(sum(storage.stored_bytes(spark, path) for path in paths) // min_ranges, RANGE_BYTES), 1)
     # Both passes must see the same ranges, however many executors come and go between them.
     fixed = {"spark.sql.files.maxPartitionBytes": str(range_bytes), "spark.sql.files.minPartitionNum": "1"}
-    text = settings.session_with(spark, fixed).read.text(path, lineSep="\n")
-    lines = text.select("_metadata.file_block_start", F.col("value").cast("binary")).toDF("range", "line")
-    joined, folder = _pieces(lines, _range_entries(lines)), f"{storage.scratch_folder(spark)}/pieces"
+    text = settings.session_with(spark, fixed).read.text(list(paths), lineSep="\n")
+    lines = text.selectExpr(
+        "xxhash64(_metadata.file_path) AS source", "_metadata.file_block_start AS range", "binary(value) AS line"
+    )
+    files, entries = _range_entries(lines)
+    joined, folder = _pieces(lines, entries), f"{storage.scratch_folder(spark)}/pieces"
     joined.write.option("parquet.enable.dictionary", "false").parquet(folder)
     pieces = spark.read.schema(joined.schema).parquet(folder)
 
     in_order = F.sort_array(F.collect_list(F.struct("range", "place", "record")))["record"]
-    mended = pieces.where("NOT whole").groupBy("number").agg(F.array_join(in_order, "\n").alias("record"))
-    record = F.col("record")
+    mended = pieces.where("NOT whole").groupBy("file", "number").agg(F.array_join(in_order, "\n").alias("record"))
+    record, name = F.col("record"), F.from_json(F.lit(json.dumps(files)), "array<string>")[F.col("file")]
     without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return pieces.where("whole").select("number", "record").union(mended).withColumn("record", without_return)
+    records = pieces.where("whole").select(*mended.columns).union(mended)
+    return records.withColumns({"file": name, "record": without_return})
 
 
 class _Lines:
@@ -79,57 +87,61 @@ class _Lines:
         return states, ~states[:-1] & self._filled
 
 
-def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Range, pa.RecordBatch]]:
     for batch in batches:
-        ranges = batch["range"].to_numpy()
-        for first, end in pairwise(np.flatnonzero(np.diff(ranges, prepend=-1, append=math.inf)).tolist()):
-            yield int(ranges[first]), batch["line"][first:end]
+        sources, starts = batch["source"].to_numpy(), batch["range"].to_numpy()
+        borders = np.flatnonzero(np.diff(sources) | np.diff(starts)) + 1
+        for first, end in pairwise([0, *borders.tolist(), len(batch)]):
+            yield (int(sources[first]), int(starts[first])), batch[first:end]
 
 
-def _range_entries(lines: DataFrame) -> dict[int, tuple[bool, int]]:
-    """For each range, whether it begins inside quotes and how many records began before it.
+def _range_entries(lines: DataFrame) -> tuple[list[str], dict[_Range, _Entry]]:
+    """The names of the files that have a line, and how each range begins.
 
-    This collects one short row per task and case, less than the driver holds to schedule those tasks.
+    This collects one short row per range and case, less than the driver holds to schedule their tasks.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exits, records = {}, defaultdict(int)
-        for start, own in _by_range(batches):
-            measured = _Lines(own)
-            for entry in (False, True):
-                states, begins = measured.follow(exits.get((start, entry), entry))
-                exits[start, entry] = bool(states[-1])
-                records[start, entry] += int(begins.sum())
-        for (start, entry), count in records.items():
-            yield pa.record_batch({"range": [start], "entry": [entry], "exit": [exits[start, entry]], "count": [count]})
-
-    summaries = lines.mapInArrow(summarise, "range bigint, entry boolean, exit boolean, count bigint").collect()
-    outcomes = {(start, entry): (leaving, count) for start, entry, leaving, count in summaries}
-    entries, quoted, before = {}, False, 0
-    for start in sorted({start for start, _ in outcomes}):
-        entries[start] = (quoted, before)
-        quoted, count = outcomes[start, quoted]
-        before += count
-    return entries
-
-
-def _pieces(lines: DataFrame, entries: dict[int, tuple[bool, int]]) -> DataFrame:
+        for (source, start), stretches in groupby(_by_range(batches), itemgetter(0)):
+            exits, counts = [False, True], [0, 0]
+            for _, own in stretches:
+                measured, name = _Lines(own["line"]), own["name"][0].as_py()
+                for case, quoted in enumerate(exits):
+                    states, begins = measured.follow(quoted)
+                    exits[case], counts[case] = bool(states[-1]), counts[case] + int(begins.sum())
+            summary = {"source": source, "range": start, "name": name, "exits": exits, "counts": counts}
+            yield pa.RecordBatch.from_pylist([summary])
+
+    named = lines.withColumn("name", F.expr("if(range = 0, input_file_name(), '')"))
+    schema = "source bigint, range bigint, name string, exits array<boolean>, counts array<bigint>"
+    files, entries = [], {}
+    for source, start, name, exits, counts in sorted(named.mapInArrow(summarise, schema).collect()):
+        if start == 0:
+            file, quoted, before = len(files), False, 0
+            files.append(name)
+        entries[source, start] = (file, quoted, before)
+        quoted, before = exits[quoted], before + counts[quoted]
+    return files, entries
+
+
+def _pieces(lines: DataFrame, entries: dict[_Range, _Entry]) -> DataFrame:
     """The lines of each batch joined by record; a record that is not ``whole`` goes on in another piece."""
     shared = lines.sparkSession.sparkContext.broadcast(entries)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = {}
-        for place, (start, own) in enumerate(_by_range(batches)):
-            quoted, before = reached.get(start) or shared.value[start]
+        for place, ((source, start), stretch) in enumerate(_by_range(batches)):
+            own, (file, quoted, before) = stretch["line"], reached.get((source, start)) or shared.value[source, start]
             states, begins = _Lines(own).follow(quoted)
             numbers = before - 1 + np.cumsum(begins)
-            reached[start] = (states[-1], numbers[-1] + 1)
+            reached[source, start] = (file, states[-1], numbers[-1] + 1)
             kept = np.flatnonzero(begins | states[:-1])
             offsets = np.append(np.flatnonzero(np.diff(numbers[kept], prepend=-1)), len(kept))
             firsts, lasts = kept[offsets[:-1]], kept[offsets[1:] - 1]
             grouped = pa.ListArray.from_arrays(offsets.astype(np.int32), own.take(kept))
             yield pa.record_batch(
                 {
+                    "file": np.full(len(firsts), file, np.int32),
                     "number": numbers[firsts],
                     "range": np.full(len(firsts), start),
                     "place": np.full(len(firsts), place),
@@ -138,5 +150,5 @@ def _pieces(lines: DataFrame, entries: dict[int, tuple[bool, int]]) -> DataFrame
                 }
             )
 
-    joined = lines.mapInArrow(join, "number bigint, range bigint, place bigint, whole boolean, record binary")
+    joined = lines.mapInArrow(join, "file int, number bigint, range bigint, place bigint, whole boolean, record binary")
     return joined.withColumn("record", F.col("record").cast("string"))

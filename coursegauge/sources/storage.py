@@ -1,5 +1,6 @@
 """Paths on the cluster's file system, and intermediate tables that survive executor loss."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -60,6 +61,24 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of a file, or those of the non-empty files that Spark reads in a folder, by their paths.
+
+    There are none if the files cannot stand for the folder: if it has subfolders, whose names may be column
+    values, or if a name would be taken for a pattern.
+    """
+    if is_file(spark, path):
+        return {path: stored_bytes(spark, path)}
+    (file_system, location), sizes = _locate(spark, path), {}
+    for status in file_system.listStatus(location):
+        file = status.getPath().toString()
+        if not re.search(r"/(\.[^/]*|_[^/=]*)$|\._COPYING_$", file):
+            if status.isDirectory() or re.search(r"[\\*?\[\]{}]", file):
+                return {}
+            sizes[file] = status.getLen()
+    return {file: size for file, size in sizes.items() if size}
+
+
 def write_file(spark: SparkSession, path: str, content: str | bytes, followed_by: Sequence[str] = ()) -> None:
     """Write a short content, text as UTF-8, and stream the bytes of the files ``followed_by`` after it."""
     file_system, location = _locate(spark, path)

@@ -1,9 +1,10 @@
-"""Reading one CSV file in byte ranges, against reading it from start to end. The damaged texts are made up."""
+"""Reading CSV files in byte ranges, against reading them from start to end. The damaged texts are made up."""
 
 import csv
 import gzip
 import io
 import random
+from itertools import chain
 
 import pytest
 from pyspark.sql.types import StructType
@@ -15,7 +16,7 @@ from coursegauge.sources.csv_ranges import split_records
 from coursegauge.sources.folders import Inputs
 from coursegauge.sources.schemas import MissingColumnsError, declared
 from tests.awkward_rows import TEXTS
-from tests.comparison import tuples
+from tests.comparison import staged_folders, tuples
 from tests.session_settings import configured
 
 SCHEMA = StructType().add("first", "string").add("place", "long").add("last", "string")
@@ -48,7 +49,7 @@ def test_rows_do_not_depend_on_ranges_or_batches(spark, tmp_path, ending, ranges
 def test_a_border_after_every_byte_finds_the_records_that_python_finds(spark, tmp_path):
     text = 'h\r\n5" disk,"a""\r\n가"\n\n"b"c,"\n,\n"""\r\n"cut\noff'
     (tmp_path / "odd.csv").write_bytes(text.encode())
-    records = tuples(split_records(spark, str(tmp_path / "odd.csv"), min_ranges=1000))
+    records = tuples(split_records(spark, [str(tmp_path / "odd.csv")], min_ranges=1000).drop("file"))
     expected = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
     assert [(number, *csv.reader([record])) for number, record in records] == list(enumerate(expected))
 
@@ -76,6 +77,48 @@ def test_many_files_of_a_size_are_left_to_a_task_each(spark, tmp_path):
     assert sorted(rows.inputFiles()) == [file.as_uri() for file in files]
 
 
+def test_a_wide_cluster_splits_many_files_in_the_same_two_passes(spark, tmp_path):
+    rows = [(text, place, text) for place, text in enumerate(hard_texts())]
+    for number in range(12):
+        records = [f"{field(first)},{place},{field(last)}\n" for first, place, last in rows[number::12]]
+        (tmp_path / f"{number}.csv").write_bytes("".join(["first,place,last\n", *records]).encode())
+    for name, text in {"_notes": "not,a,record", ".hidden": "nor,is,this", "empty.csv": ""}.items():
+        (tmp_path / name).write_text(text)
+    before = staged_folders(spark)
+    with configured(spark, {settings.CSV_BYTES_PER_TASK: "1", settings.SHUFFLE_PARTITIONS: "6000"}):
+        found = csv_files.read_csv(spark, str(tmp_path), SCHEMA)
+    assert len(staged_folders(spark) - before) == 1 and not any(file.endswith(".csv") for file in found.inputFiles())
+    assert sorted(tuples(found), key=lambda row: row[1]) == rows
+
+
+def test_each_split_file_has_its_own_header_and_an_open_quote_ends_with_it(spark, tmp_path):
+    texts = ['first,place,last\na,1,"cut\noff', 'last,extra,place,first\n"b\nc",x,2,"also\ncut', "first" + "\nd" * 20]
+    paths = [str(tmp_path / f"{number}.csv") for number in range(3)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    with configured(spark, {settings.CSV_BYTES_PER_TASK: "1"}):
+        assert tuples(csv_files.read_csv(spark, paths[:2], SCHEMA)) == [("a", 1, "cut\noff"), ("also\ncut", 2, "b\nc")]
+        with pytest.raises(MissingColumnsError):
+            csv_files.read_csv(spark, paths, SCHEMA)
+
+
+def test_a_folder_per_value_keeps_its_column(spark, tmp_path):
+    (tmp_path / "last=z").mkdir()
+    (tmp_path / "last=z/part.csv").write_text("first,place\na,1\n")
+    with configured(spark, {settings.CSV_BYTES_PER_TASK: "1"}):
+        assert tuples(csv_files.read_csv(spark, str(tmp_path), SCHEMA)) == [("a", 1, "z")]
+
+
+def test_the_files_of_an_exported_folder_are_numbered_by_name_whichever_are_split(spark, tmp_path):
+    titles = {"a 1": ["a"], "a 2": [f"b\n{n}" for n in range(30)], "a 3": ["c"], "a 4": [f"d\n{n}" for n in range(30)]}
+    (folder := tmp_path / "market_courses.csv").mkdir()
+    for name, own in titles.items():
+        (folder / f"{name}.csv").write_text("title\n" + "".join(f'"{title}"\n' for title in own))
+    with configured(spark, {settings.CSV_BYTES_PER_TASK: "100"}):
+        imported = imports.import_exports(spark, str(tmp_path))
+    assert tuples(imported.select("seq", "title")) == list(enumerate(chain(*titles.values()), 1))
+
+
 def test_exports_are_numbered_alike_across_split_and_unsplit_files(spark, tmp_path):
     titles = {1: ["a"], 2: [f"line\n{number}" for number in range(30)], 10: ["z"]}
     for number, own in titles.items():
