@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursegauge import settings
+from coursegauge.operators import bayes
 from coursegauge.operators.bayes import NaiveBayes, count_features
 from coursegauge.operators.language import LanguageDetector, train_detector
 from coursegauge.operators.sentiment import SentimentFeatures, SentimentModel, train_sentiment
@@ -24,6 +25,7 @@ from coursegauge.sources.storage import stage
 from coursegauge.streaming import backfill
 from tests.comparison import assert_same_rows, spark_rows, sql_rows, tuples
 from tests.session_settings import configured
+from tests.shuffles import rows_sent
 
 
 def has_hangul(text: str | None) -> bool:
@@ -89,6 +91,25 @@ def test_a_large_model_uses_every_count_and_label(spark, cells):
     assert [row[-1] for row in tuples(predicted)] == expected
 
 
+@pytest.mark.parametrize("abstain", [False, True])
+def test_a_large_model_joins_only_rare_words_and_predicts_as_a_broadcast_one(spark, monkeypatch, abstain):
+    chance = np.random.default_rng(7)
+    texts = [[f"common{word}" for word in words] for words in chance.integers(0, 20, (2000, 10))]
+    for place in range(0, 2000, 5):
+        texts[place] += [f"rare{place % 1250}"] * (1 + place % 2)
+    texts += [None, [], [None], ["new"], ["rare5"], ["rare10", "new", "rare10", "rare20"]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "place int, words array<string>")
+    counts = stage(count_features(rows.where("place < 2000"), F.col("words"), F.col("place") % 3))
+
+    def predicted() -> dict:
+        return dict(NaiveBayes(counts, 0.1).classify(rows, F.col("words"), "label", abstain).drop("words").collect())
+
+    expected, joined = predicted(), rows_sent(monkeypatch, bayes, "join_skewed", lambda words, *_: words)
+    with configured(spark, {settings.MODEL_CELLS: "300"}):
+        assert predicted() == expected
+    assert sum(joined) == sum(not (word or "").startswith("common") for text in texts for word in text or ())
+
+
 def test_hundreds_of_stray_labels_do_not_crowd_out_the_real_ones(spark):
     examples = [("hello", "en"), ("bonjour", "fr")] * 3 + [("hello", f"a typo {number}") for number in range(300)]
     labelled = spark.createDataFrame(examples, "text string, label string")
