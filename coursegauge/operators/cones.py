@@ -2,10 +2,12 @@
 
 The items are clustered by direction, and each cluster is cut by length into cones of √n / 2 items. No item
 of a cone is nearer to a query's direction than the cone's rim, which bounds all their products at once (Ram
-and Gray, 2012). Neighbouring cones make up a block that fits a task. A query searches its most promising block
+and Gray, 2012). Neighbouring cones make up a block that fits a task. The longest items, which win most searches,
+share one block whatever their direction (Teflioudi et al., 2015). A query searches its most promising block
 first, and then only those blocks, and within them those cones, whose bound reaches the scores it has found.
 
-Queries and items meet by a shuffle. Only the outlines of the cones, at most 3 √n + 2, are broadcast.
+Queries and items meet by a shuffle. Only the outlines of the cones, at most 3 √n + 2, and the ids of one block
+are broadcast.
 """
 
 import math
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegauge import settings
-from coursegauge.operators.balance import join_skewed, rereadable
+from coursegauge.operators.balance import count_up, join_skewed, rereadable
 from coursegauge.operators.keyed import stack
 from coursegauge.operators.ordering import with_rank
 from coursegauge.operators.tiles import search_blocks
@@ -31,6 +33,10 @@ _MATCHES = "query bigint, item bigint, score double, scored bigint"
 _OUTLINES = "block bigint, vector array<double>, width double, shortest double, longest double"
 _CONES_PER_CLUSTER = 8
 _SLAB_CELLS = 1 << 20
+_LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+
+# A smaller product is zero at nine decimals.
+_FAINT = 4.9e-10
 
 
 class Outlines(NamedTuple):
@@ -85,27 +91,46 @@ def best_matches(queries: DataFrame, items: DataFrame, barred: DataFrame, count:
         return search_blocks(entries, "id", lambda *sides: _search_tile(*sides, count), _MATCHES)
 
     asking = queries.select("id", "vector", F.lit(-math.inf).alias("bar"))
-    first = stage(search(_routed(asking, outlines, first=True)))
     if pc.count_distinct(outlines["block"]).as_py() == 1:
-        return first
+        return stage(search(_routed(asking, outlines, first=True)))
+    is_faint = F.expr(_LENGTH) * pc.max(outlines["longest"]).as_py() < _FAINT
+    faint, asking = queries.where(is_faint), asking.where(~is_faint)
+    first = stage(search(_routed(asking, outlines, first=True)))
     lowest = F.get(F.sort_array(F.collect_list("score"), asc=False), count - 1)
     bars = first.groupBy(F.col("query").alias("id")).agg(lowest.alias("bar"))
     raised = asking.drop("bar").join(bars, "id", "left").fillna(-math.inf, ["bar"])
-    return first.union(search(_routed(raised, outlines, first=False)))
+    found = first.union(search(_routed(raised, outlines, first=False)))
+    return found if faint.isEmpty() else found.union(_lowest_items(faint, members, barred, count))
+
+
+def _lowest_items(queries: DataFrame, items: DataFrame, barred: DataFrame, count: int) -> DataFrame:
+    """The matches of queries so short that all their scores are zero. No bound excludes a tie, but the ids decide."""
+    queries = queries.toDF("query", "asked")
+    barred = stage(barred.join(queries, "query", "left_semi"))
+    needs = queries.join(barred.groupBy("query").count(), "query", "left")
+    places = count_up(needs.withColumn("count", F.zeroifnull("count") + count), "count", "rank")
+    offered = join_skewed(places, with_rank(items.selectExpr("id AS item", "vector"), ["item"]), "rank")
+    product = "aggregate(zip_with(asked, vector, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)"
+    allowed = offered.join(barred, ["query", "item"], "left_anti")
+    return allowed.selectExpr("query", "item", f"rint({product} * 1E9) / 1E9 AS score", "1L AS scored")
 
 
 def _in_cones(items: DataFrame, size: int) -> DataFrame:
     """The stored items with their ``cone`` and ``block``."""
     per_cone = math.isqrt(size) // 2 + 1
     clusters = max(size // per_cone // _CONES_PER_CLUSTER, 2)
-    length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
     unit = array_to_vector(F.expr("transform(vector, x -> zeroifnull(try_divide(x, length)))"))
-    measured = items.select("id", "vector", length.alias("length")).withColumn("features", unit)
+    measured = items.select("id", "vector", F.expr(_LENGTH).alias("length")).withColumn("features", unit)
     # The block solver fails if all first centres point the same way.
     means = KMeans(k=clusters, initMode="random", maxIter=5, seed=1, solver="row")
     clustered = stage(means.fit(measured).transform(measured).drop("features"))
-    ranked = with_rank(clustered, ["prediction", F.desc("length"), "id"])
     per_block = max(settings.tile_rows(items.sparkSession) // per_cone, 1) * per_cone
+    if size > per_block:
+        # Beyond the first block, the clusters are numbered anew.
+        longest = clustered.select("id", "length").orderBy(F.desc("length"), "id").limit(per_block)
+        marked = clustered.join(F.broadcast(longest.selectExpr("id", "0 AS shift")), "id", "left")
+        clustered = marked.withColumn("prediction", F.expr(f"prediction + coalesce(shift, {clusters})"))
+    ranked = with_rank(clustered, ["prediction", F.desc("length"), "id"])
     # Both terms of a cone's number only grow with the rank, so a cone ends wherever either does.
     cone = f"(rank - 1) DIV {per_cone} + prediction AS cone"
     return stage(ranked.selectExpr("id", "vector", cone, f"(rank - 1) DIV {per_block} AS block"))
