@@ -90,15 +90,19 @@ class PretrainedModel:
         waves = min(math.ceil(count / inference.wave_texts), _SLOTS) or 1
         busy_cores = min(context.defaultParallelism, count // (waves * inference.batch_texts))
         tasks = max(math.ceil(count / (waves * inference.task_texts)), busy_cores, 1)
-        files = context.broadcast(self._files)
+        shared = context.broadcast({"files": self._files})
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _predictions(batches, _Network(*files.value, inference.max_tokens), inference.batch_texts)
+            # A discarded tokenizer does not give all its memory back, so a worker keeps one for all its tasks.
+            held = shared.value
+            if "network" not in held:
+                held["network"] = _Network(*held["files"], inference.max_tokens)
+            return _predictions(batches, held["network"], inference.batch_texts)
 
         for wave in range(waves):
             own = pending.where(F.col("slot").between(wave * _SLOTS // waves, (wave + 1) * _SLOTS // waves - 1))
             self._known.upsert(own.repartition(tasks, "_digest").mapInArrow(predict, _PREDICTIONS), uuid.uuid4().hex)
-        files.destroy()
+        shared.destroy()
         self.texts_run += count
 
 
@@ -110,7 +114,7 @@ def equal_batches(lengths: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 class _Network:
-    """A task's copy of the model. It runs on one thread, since Spark already runs a task per core."""
+    """A worker's copy of the model. It runs on one thread, since Spark already runs a task per core."""
 
     def __init__(self, graph: bytes, vocabulary: bytes, max_tokens: int):
         import onnxruntime

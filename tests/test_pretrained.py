@@ -1,6 +1,7 @@
 """Inference with a caller's ONNX model, using a tiny one that is made up for the test."""
 
 import json
+import os
 from itertools import product
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from coursegauge.operators import pretrained
 from coursegauge.operators.pretrained import Inference, PretrainedModel, equal_batches
 from coursegauge.plans import sentiment
 from coursegauge.sources import storage
@@ -87,6 +89,21 @@ def test_texts_are_padded_and_cut_to_the_token_limit(spark, tmp_path, network):
     assert labels(spark, classifier, cases) == cases
 
 
+def test_a_worker_loads_the_model_once_for_all_its_tasks(spark, model, tmp_path, monkeypatch):
+    network, log = pretrained._Network, str(tmp_path / "loads")
+
+    def logged(*arguments):
+        with open(log, "a") as file:
+            file.write(f"{os.getpid()}\n")
+        return network(*arguments)
+
+    monkeypatch.setattr(pretrained, "_Network", logged)
+    cases = {f"{VOTES[number % 5]} {number}": number % 5 for number in range(100)}
+    assert labels(spark, PretrainedModel(spark, model, Inference(task_texts=1)), cases) == cases
+    workers = Path(log).read_text().split()
+    assert len(workers) == len(set(workers))
+
+
 def test_a_batch_holds_only_equally_long_texts():
     batches = equal_batches(np.array([3, 1, 3, 3, 0, 3, 3]), 2)
     assert [batch.tolist() for batch in batches] == [[4], [1], [0, 2], [3, 5], [6]]
