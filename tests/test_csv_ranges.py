@@ -54,6 +54,37 @@ def test_a_border_after_every_byte_finds_the_records_that_python_finds(spark, tm
     assert [(number, *csv.reader([record])) for number, record in records] == list(enumerate(expected))
 
 
+def test_the_lines_of_a_file_are_scanned_once(spark, tmp_path, monkeypatch):
+    (file := tmp_path / "once.csv").write_text("first,place,last\n" + '"a\nb",1,\n' * 40)
+    frame = type(spark.range(0))
+    original, scanned = frame.mapInArrow, []
+
+    def noting(lines, *arguments):
+        scanned.extend(lines.inputFiles())
+        return original(lines, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", noting)
+    found = csv_files.read_csv_in_ranges(spark, str(file), SCHEMA, 8)
+    assert tuples(found) == [(number, "a\nb", 1, None) for number in range(1, 41)]
+    assert scanned == [file.as_uri()] and file.as_uri() not in found.inputFiles()
+
+
+@pytest.mark.parametrize("ranges", [1, 23])
+def test_records_and_headers_are_found_even_if_quotes_never_tell_the_case(spark, tmp_path, ranges):
+    generator = random.Random(2)
+    texts = ["h\n" + "a,b\n\n" * 60, '"\n\n"\n' * 70, "\n" * 300 + '"' + "h\n" * 200 + '"\nlast']
+    texts += ["".join(generator.choices(['"', '"', ",", "\n", "\r\n", "a"], k=400)) + "a" for _ in range(5)]
+    files = [tmp_path / f"{number}.csv" for number in range(len(texts))]
+    for file, text in zip(files, texts, strict=True):
+        file.write_bytes(text.encode())
+    found = tuples(split_records(spark, list(map(str, files)), ranges, mark_headers=True))
+    assert [(file, number, *csv.reader([record]), header) for file, number, record, header in found] == [
+        (file.as_uri(), number, row, number == 0)
+        for file, text in zip(files, texts, strict=True)
+        for number, row in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
+    ]
+
+
 def test_large_files_are_split_for_every_job_and_read_like_small_ones(spark, awkward, tmp_path):
     reviews = Inputs(spark, awkward).table("market_reviews")
     csv_files.export_csv(reviews, str(tmp_path / "export"))
